@@ -70,7 +70,6 @@ def index_words(
     """
     lexicon = read_lexicon(store.spark, folder, member, columns=("lemme", "cgram", "nombre"))
     corpus = replace(FRENCH_NOUNS, position=("file", "record_no"))
-    store.ensure(corpus.spec)
     run, _ = concurrently(
         store.spark,
         [

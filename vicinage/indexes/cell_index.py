@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vicinage.functions.matrices import to_matrix
 from vicinage.operators.cells import (
@@ -51,6 +52,7 @@ class CellIndex:
     spark: SparkSession
     folder: str
     key: str
+    schema: T.StructType
     cells: Cells
     probes: int
 
@@ -69,30 +71,34 @@ class CellIndex:
             ],
         )
         assigned = checkpoint(assign(items, cells))
-        index = cls(spark, folder, key, count_members(cells, assigned) if total else cells, 0)
+        cells = count_members(cells, assigned) if total else cells
+        index = cls(spark, folder, key, assigned.schema, cells, _FEWEST_PROBES)
         others = range(2, _TUNED_HITS + 2)
         probes, *_ = concurrently(
             spark,
             [
-                lambda: probes_for_recall(index.cells, assigned, trials, others, recall),
+                lambda: probes_for_recall(cells, assigned, trials, others, recall),
                 lambda: index._write(assigned, "errorifexists"),
                 lambda: index._write_sample(items, total),
             ],
         )
-        index = replace(index, probes=max(probes, _FEWEST_PROBES))
-        model = {name: getattr(index.cells, name) for name in ("coarse", "fine", "sizes")}
-        save_arrays(spark, f"{folder}/model", {**model, "key": key, "probes": index.probes})
-        _log.info("a search visits %d of %d cells", index.probes, index.cells.count)
+        index = replace(index, probes=max(probes, index.probes))
+        model = {"coarse": cells.coarse, "fine": cells.fine, "sizes": cells.sizes}
+        settings = {"key": key, "schema": index.schema.toDDL(), "probes": index.probes}
+        save_arrays(spark, f"{folder}/model", model | settings)
+        _log.info("a search visits %d of %d cells", index.probes, cells.count)
         return index
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         model = load_arrays(spark, f"{folder}/model")
         key, probes = str(model.pop("key")), int(model.pop("probes"))
-        return cls(spark, folder, key, Cells(**model), probes)
+        schema = T.StructType.fromDDL(str(model.pop("schema")))
+        return cls(spark, folder, key, schema, Cells(**model), probes)
 
     def entries(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/entries")
+        sharded = T.StructType([*self.schema, T.StructField(_SHARD, T.LongType())])
+        return self.spark.read.schema(sharded).parquet(f"{self.folder}/entries")
 
     def add(self, items: DataFrame) -> None:
         """Append the items whose keys are not indexed yet. Earlier files stay as they are."""

@@ -95,12 +95,12 @@ class Materialized:
 
 def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     """Checkpoint `rows`, measuring their count, their size and `metrics` in the same pass."""
-    row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(0).cast("long"))
+    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     observation = Observation()
     observed = rows.observe(
         observation,
-        F.count("*").alias("_count"),
-        F.sum(row_bytes).alias("_bytes"),
+        F.expr("count(*) AS _count"),
+        F.expr(f"sum({row_bytes}) AS _bytes"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
     saved = checkpoint(observed)
@@ -108,18 +108,22 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     return Materialized(saved, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
 
 
-def _field_bytes(field: T.StructField) -> Column | int:
-    column = F.col(f"`{field.name}`")
-    match field.dataType:
+def _bytes_of(value: str, data_type: T.DataType) -> str:
+    """SQL for the room that a value takes in memory, counting eight bytes for any number."""
+    match data_type:
         case T.StringType() | T.BinaryType():
-            content = F.octet_length(column)
+            content = f"octet_length({value})"
         case T.ArrayType(elementType=T.NumericType()):
-            content = F.array_size(column) * 8
-        case T.ArrayType() | T.MapType() | T.StructType():
-            content = F.octet_length(F.to_json(column))
+            content = f"array_size({value}) * 8L"
+        case T.ArrayType(elementType=element):
+            content = f"aggregate({value}, 0L, (sum, item) -> sum + {_bytes_of('item', element)})"
+        case T.StructType(fields=fields):
+            content = " + ".join(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in fields)
+        case T.MapType() | T.VariantType():
+            content = f"octet_length(to_json({value}))"
         case _:
-            return 8
-    return F.coalesce(content, F.lit(0)) + 8
+            return "8L"
+    return f"8L + coalesce({content}, 0)"
 
 
 def spread(rows: DataFrame, at_most: int | None = None) -> DataFrame:

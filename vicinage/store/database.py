@@ -80,7 +80,9 @@ class VectorStore:
 
     def describe(self) -> DataFrame:
         """One row per table: its columns, its key, its vectors' dimension and its row count."""
-        return stack(map(self._describe, self.table_names()))
+        if names := self.table_names():
+            return stack(map(self._describe, names))
+        raise UnknownCollectionError(f"the store {self.name!r} has no tables yet")
 
     def reset_collection(self, name: str) -> None:
         """Drop one collection with its data, then create it and whatever else is missing."""

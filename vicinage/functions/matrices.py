@@ -11,18 +11,17 @@ DECIMALS = 6
 
 # A pairwise matrix is computed in pieces of at most this many cells (32 MB of doubles).
 _PIECE_CELLS = 1 << 22
-# Below this share of a vector's squared length, |a|² + |b|² - 2ab has lost too many digits.
-_CANCELLATION = 1e-6
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """One matrix row per vector. A null vector becomes zeros, a null element NaN."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, widen: bool = True) -> np.ndarray:
+    """One row per vector, in doubles if `widen`. Null vectors become zeros, null elements NaN."""
     lengths = pc.min_max(pc.list_value_length(vectors)).as_py()
     if lengths["min"] != lengths["max"]:
         raise ValueError(f"vectors differ in length: {lengths['min']} and {lengths['max']}")
     width = lengths["max"] or 0
     values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     filled = values.reshape(len(vectors) - vectors.null_count, width)
+    dtype = np.float64 if widen else filled.dtype
     if not vectors.null_count:
         return filled.astype(dtype, copy=False)
     matrix = np.zeros((len(vectors), width), dtype)
@@ -68,43 +67,3 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale every nonzero row to length 1."""
     lengths = np.sqrt(squared_lengths(matrix))
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
-
-
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All squared distances by one matrix product; near zero they carry rounding noise."""
-    squares = (left * -2) @ right.T
-    squares += squared_lengths(left)[:, None]
-    squares += squared_lengths(right)
-    return squares
-
-
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All Euclidean distances, accurate also between long vectors that are almost equal."""
-    squares = squared_distances(left, right)
-    rows, columns = np.nonzero(squares < _CANCELLATION * squared_lengths(left)[:, None])
-    if len(rows):
-        squares[rows, columns] = _subtracted(left, rows, right, columns)
-    return np.sqrt(squares, out=squares)
-
-
-def _subtracted(
-    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
-) -> np.ndarray:
-    """Squared distances of the given pairs by subtraction; copies are measured only once."""
-    pairs = _first_copy(left, rows) * len(right) + _first_copy(right, columns)
-    distinct, position = np.unique(pairs, return_inverse=True)
-    rows, columns = np.divmod(distinct, len(right))
-    squares = [
-        squared_lengths(left[rows[piece]] - right[columns[piece]])
-        for piece in pieces(len(distinct), left.shape[1])
-    ]
-    return np.concatenate(squares)[position]
-
-
-def _first_copy(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Replace each of `rows` by the first of them that holds the same vector."""
-    seen: dict[bytes, int] = {}
-    first = np.arange(len(matrix))
-    for row in np.flatnonzero(np.bincount(rows)):
-        first[row] = seen.setdefault(matrix[row].tobytes(), row)
-    return first[rows]

@@ -109,7 +109,9 @@ class CellIndex:
         routed = route(queries, self.cells, self._probes_for(k), k)
         return self._find(routed, key, Matcher([self.key], k=k))
 
-    def search_where(self, queries: DataFrame, key: str, k: int, eligible: Eligibility) -> DataFrame:
+    def search_where(
+        self, queries: DataFrame, key: str, k: int, eligible: Eligibility
+    ) -> DataFrame:
         """As `search`, among the entries that are `eligible` for each query.
 
         The narrower a query's filter, the more cells it visits. A query that still finds too few

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vicinage.functions.matrices import chosen_lists, pieces, squared_distances, to_matrix
+from vicinage.functions.distances import distances, squared_distances
+from vicinage.functions.matrices import chosen_lists, pieces, to_matrix
 from vicinage.operators.kmeans import LARGEST_SAMPLE, fit_centres, nearest_centre
 from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.ranking import RANK
@@ -73,6 +74,15 @@ class Cells:
         probed = np.arange(order.shape[1]) < np.reshape(probes, (-1, 1))
         return chosen_lists(order, probed | (rows_before < rows))
 
+    def within_reach(
+        self, matrix: np.ndarray, reach: float | np.ndarray
+    ) -> tuple[np.ndarray, pa.ListArray]:
+        """For cells of one level: each vector's own, and all that begin within `reach` of it."""
+        squares = squared_distances(matrix, self.coarse)
+        own = squares.argmin(axis=1).astype(np.int32)
+        near = squares - squares.min(axis=1, keepdims=True) <= 2 * reach * self._spacing[own]
+        return own, chosen_lists(np.broadcast_to(np.arange(near.shape[1]), near.shape), near)
+
     def _nearest_in_beam(self, matrix: np.ndarray, depth: int, beam: int) -> np.ndarray:
         """Look only at the cells of each vector's `beam` nearest coarse centres."""
         to_coarse = squared_distances(matrix, self.coarse)
@@ -83,6 +93,10 @@ class Cells:
         place, fine = np.divmod(_smallest(to_cells.reshape(len(best), -1), depth), len(self.fine))
         return np.take_along_axis(best, place, 1) * len(self.fine) + fine
 
+    @cached_property
+    def _spacing(self) -> np.ndarray:
+        return distances(self.coarse, self.coarse)
+
     @cached_property
     def _coarse_in_use(self) -> np.ndarray:
         return self.sizes.reshape(len(self.coarse), -1).any(axis=1)

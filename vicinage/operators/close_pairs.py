@@ -13,18 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import (
-    DECIMALS,
-    chosen_lists,
-    distances,
-    pieces,
-    squared_distances,
-    squared_lengths,
-    to_matrix,
-)
+from vicinage.functions.distances import ROUNDING_SLACK, pairs_within, squared_distances
+from vicinage.functions.matrices import chosen_lists, pieces, squared_lengths, to_matrix
 from vicinage.operators.cells import MOST_CENTRES, Cells, cell_count, learn_cells
 from vicinage.operators.components import Forest
-from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher, pairs_within
+from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.neighbours import JOIN_CELL_DENSITY
 from vicinage.operators.selection import attach
 from vicinage.operators.tiles import tiled_join
@@ -91,9 +84,9 @@ def close_links(rows: DataFrame, key: str, radius: float) -> DataFrame:
 
 def _forest(radius: float, visitors: pa.Table, residents: pa.Table) -> Iterator[pa.RecordBatch]:
     forest = Forest(pa.chunked_array([*visitors["node"].chunks, *residents["node"].chunks]))
-    visiting, residing = to_matrix(visitors[VECTOR]), to_matrix(residents[VECTOR])
+    visiting, residing = (to_matrix(side[VECTOR], widen=False) for side in (visitors, residents))
     for piece in pieces(len(visiting), len(residing)):
-        rows, columns = pairs_within(distances(visiting[piece], residing), radius)
+        rows, columns = pairs_within(visiting[piece], residing, radius)
         forest.link(rows + piece.start, columns + len(visiting))
     yield forest.links()
 
@@ -104,8 +97,8 @@ def _place(rows: DataFrame, key: str, radius: float, exact: bool) -> Materialize
     count = cell_count(total, JOIN_CELL_DENSITY)
     learned = learn_cells(rows, [key], total, min(count, MOST_CENTRES) if exact else count)
     cells = Cells.around(_spaced(learned.coarse, radius), learned.fine)
-    borders = _all_borders if exact else _nearest_borders
-    reach = radius * (0.5 if exact else _APPROXIMATE_REACH) + 10.0**-DECIMALS
+    borders = Cells.within_reach if exact else _nearest_borders
+    reach = radius * (0.5 if exact else _APPROXIMATE_REACH) + ROUNDING_SLACK
 
     @F.arrow_udf(f"{SCOPE} int, {SCOPES} array<int>, in_core boolean")
     def place(vectors: pa.Array) -> pa.Array:
@@ -118,18 +111,8 @@ def _place(rows: DataFrame, key: str, radius: float, exact: bool) -> Materialize
     return materialize(placed, core_rows=F.count_if("in_core"))
 
 
-def _all_borders(cells: Cells, matrix: np.ndarray, reach: float) -> tuple[np.ndarray, pa.Array]:
-    """Each vector's home, and every cell whose border with that home is within `reach`."""
-    centres = cells.coarse
-    squares = squared_distances(matrix, centres)
-    home = squares.argmin(axis=1).astype(np.int32)
-    spacing = distances(centres, centres)[home]
-    near = squares - squares.min(axis=1, keepdims=True) <= 2 * reach * spacing
-    return home, chosen_lists(np.broadcast_to(np.arange(len(centres)), near.shape), near)
-
-
 def _nearest_borders(cells: Cells, matrix: np.ndarray, reach: float) -> tuple[np.ndarray, pa.Array]:
-    """The same among each vector's few nearest cells only, however many cells there are."""
+    """As `Cells.within_reach`, but among a few nearest cells, however many there are."""
     order = cells.nearest(matrix, _APPROXIMATE_BORDERS)
     home = cells.centres(order[:, 0])
     to_home = squared_lengths(matrix - home)

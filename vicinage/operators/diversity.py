@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from vicinage.functions.matrices import distances, rounded, to_matrix
+from vicinage.functions.distances import distances
+from vicinage.functions.matrices import rounded, to_matrix
 from vicinage.operators.matching import VECTOR
 from vicinage.operators.ranking import RANK
 

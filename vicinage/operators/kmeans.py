@@ -8,13 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import (
-    pieces,
-    rounded,
-    squared_distances,
-    squared_lengths,
-    to_matrix,
-)
+from vicinage.functions.distances import squared_distances
+from vicinage.functions.matrices import pieces, rounded, squared_lengths, to_matrix
 from vicinage.operators.aggregates import sum_batches
 from vicinage.operators.matching import VECTOR
 from vicinage.operators.selection import draw_sample

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import squared_distances, to_matrix
+from vicinage.functions.distances import squared_distances
+from vicinage.functions.matrices import to_matrix
 from vicinage.operators.cells import cell_count, learn_cells
 from vicinage.operators.matching import VECTOR
 

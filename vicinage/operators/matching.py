@@ -10,17 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import types as T
 
-from vicinage.functions.matrices import (
-    DECIMALS,
-    distances,
-    null_mask,
-    pieces,
-    rounded,
-    to_matrix,
-    unit_rows,
-)
+from vicinage.functions.distances import ROUNDING_SLACK, Pairs, pairs_where
+from vicinage.functions.matrices import null_mask, pieces, rounded, to_matrix
+from vicinage.operators.metrics import EUCLIDEAN, EXCLUDED, Metric
 
 VECTOR = "vector"
 SCOPE = "scope"
@@ -31,35 +26,7 @@ UNROUNDED = "unrounded"
 # Given the other columns of some queries and items, a matrix of the pairs that may match.
 Eligibility = Callable[[pa.Table, pa.Table], np.ndarray]
 
-# Lower costs are better. An item without a vector comes last; an excluded pair never comes.
-_NO_VECTOR = 1e300
-_EXCLUDED = np.inf
-_ROUNDING_SLACK = 2 * 10.0**-DECIMALS
-
-
-@dataclass(frozen=True)
-class Metric:
-    """A pairwise cost, and the column that reports it. A similarity is a negated cost."""
-
-    column: str
-    costs: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    is_similarity: bool = False
-
-
-def _negated_products(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-    return -queries @ items.T
-
-
-def _negated_cosines(queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-    costs = _negated_products(unit_rows(queries), unit_rows(items))
-    costs[~queries.any(axis=1)] = _EXCLUDED
-    costs[:, ~items.any(axis=1)] = _EXCLUDED
-    return costs
-
-
-EUCLIDEAN = Metric("dst", distances)
-INNER_PRODUCT = Metric("score", _negated_products, is_similarity=True)
-COSINE = Metric("score", _negated_cosines, is_similarity=True)
+_HITS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -84,6 +51,10 @@ class Matcher:
     eligible: Eligibility | None = None
     keep_vector: bool = False
 
+    def __post_init__(self) -> None:
+        if self.radius is not None and (self.k is not None or self.metric is not EUCLIDEAN):
+            raise ValueError("a radius goes with Euclidean distance, and not with k")
+
     def schema(self, queries: T.StructType, items: T.StructType) -> T.StructType:
         """Carried query columns, carried item columns, then the rounded and unrounded value."""
         carried = [queries[name] for name in self._query_columns(queries.names)]
@@ -107,48 +78,59 @@ class Matcher:
         return [name for name in names if name not in dropped]
 
     def _match(self, queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
-        items = items.sort_by([(name, "ascending") for name in self.tie_break])
-        stored = _finite_matrix(items[VECTOR])
-        for piece in pieces(queries.num_rows, items.num_rows):
+        asked, stored = _matrices(queries[VECTOR], items[VECTOR])
+        no_vector = null_mask(items[VECTOR])
+        in_order = pc.sort_indices(items, [(name, "ascending") for name in self.tie_break])
+        precedence = in_order.to_numpy().argsort()
+        for piece in pieces(len(asked), len(stored)):
             asking = queries[piece]
-            costs = self._costs(asking, items, stored)
-            if self.radius is not None:
-                rows, columns = pairs_within(costs, self.radius)
-            elif self.k is not None:
-                rows, columns = _best_pairs(costs, np.full(len(costs), self.k))
-            else:
-                rows, columns = _best_pairs(costs, asking[MAX_HITS].to_numpy())
-            yield from self._hits(asking, rows, items, columns, costs[rows, columns])
-
-    def _costs(self, queries: pa.Table, items: pa.Table, stored: np.ndarray) -> np.ndarray:
-        asked = _finite_matrix(queries[VECTOR])
-        no_query, no_item = null_mask(queries[VECTOR]), null_mask(items[VECTOR])
-        if no_query.all() or no_item.all():
-            costs = np.empty((len(asked), len(stored)))
-        elif asked.shape[1] != stored.shape[1]:
-            raise ValueError(f"vectors differ in length: {asked.shape[1]} and {stored.shape[1]}")
-        else:
-            costs = self.metric.costs(asked, stored)
-        costs[:, no_item] = _NO_VECTOR
-        costs[no_query] = _EXCLUDED
-        if self.eligible:
-            costs[~self.eligible(queries, items)] = _EXCLUDED
-        return costs
+            estimates = self.metric.estimate(asked[piece], stored)
+            estimates[:, no_vector] = np.finfo(estimates.dtype).max
+            estimates[null_mask(asking[VECTOR])] = EXCLUDED
+            if self.eligible:
+                estimates[~self.eligible(asking, items)] = EXCLUDED
+
+            rows, columns = self._candidates(asking, asked[piece], estimates)
+            values = self.metric.measure(asked[piece], stored, (rows, columns), estimates)
+            values[no_vector[columns]] = np.nan
+            kept = self._winners(asking, rows, rounded(values), precedence[columns])
+            yield from self._hits(asking, items, (rows[kept], columns[kept]), values[kept])
+
+    def _limits(self, queries: pa.Table) -> np.ndarray:
+        return queries[MAX_HITS].to_numpy() if self.k is None else np.full(len(queries), self.k)
+
+    def _candidates(self, queries: pa.Table, asked: np.ndarray, estimates: np.ndarray) -> Pairs:
+        """The pairs whose estimate leaves open that they are hits."""
+        if self.radius is not None:
+            return pairs_where(estimates <= (self.radius + ROUNDING_SLACK) ** 2)
+        places = np.clip(self._limits(queries), 1, estimates.shape[1])
+        leaders = np.sort(np.partition(estimates, places.max() - 1)[:, : places.max()])
+        cutoffs = self.metric.cutoff(asked, leaders[np.arange(len(places)), places - 1])
+        finite = np.minimum(cutoffs, np.finfo(estimates.dtype).max).astype(estimates.dtype)
+        return pairs_where(estimates <= finite[:, None])
+
+    def _winners(
+        self, queries: pa.Table, rows: np.ndarray, values: np.ndarray, precedence: np.ndarray
+    ) -> np.ndarray:
+        """Which candidates are hits. They come in order of `rows`; NaN stands for no vector."""
+        if self.radius is not None:
+            return values <= self.radius
+        ranked = np.lexsort((precedence, -values if self.metric.descending else values, rows))
+        counts = np.bincount(rows)
+        places = np.arange(len(rows)) - (counts.cumsum() - counts)[rows]
+        return ranked[places < self._limits(queries)[rows]]
 
     def _hits(
-        self,
-        queries: pa.Table,
-        rows: np.ndarray,
-        items: pa.Table,
-        columns: np.ndarray,
-        costs: np.ndarray,
-    ) -> list[pa.RecordBatch]:
-        asked = queries.select(self._query_columns(queries.column_names)).take(rows)
-        found = items.select(self._item_columns(items.column_names)).take(columns)
-        values = -costs if self.metric.is_similarity else costs
-        measured = [pa.array(form, mask=costs == _NO_VECTOR) for form in (rounded(values), values)]
-        names = [*asked.column_names, *found.column_names, self.metric.column, UNROUNDED]
-        return pa.table([*asked.columns, *found.columns, *measured], names).to_batches()
+        self, queries: pa.Table, items: pa.Table, pairs: Pairs, values: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        asking = queries.select(self._query_columns(queries.column_names))
+        stored = items.select(self._item_columns(items.column_names))
+        names = [*asking.column_names, *stored.column_names, self.metric.column, UNROUNDED]
+        for start in range(0, len(values), _HITS_PER_BATCH):
+            rows, columns, exact = (part[start:][:_HITS_PER_BATCH] for part in (*pairs, values))
+            measured = [pa.array(form, mask=np.isnan(exact)) for form in (rounded(exact), exact)]
+            carried = [*asking.take(rows).columns, *stored.take(columns).columns]
+            yield from pa.table(carried + measured, names).to_batches()
 
 
 def positions_by_value(values: pa.Array | pa.ChunkedArray) -> dict[object, np.ndarray]:
@@ -158,33 +140,13 @@ def positions_by_value(values: pa.Array | pa.ChunkedArray) -> dict[object, np.nd
     return dict(zip(groups["value"].to_pylist(), groups["position_list"].to_numpy()))
 
 
-def pairs_within(costs: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the cells whose rounded cost is at most `radius`."""
-    rows, columns = np.nonzero(costs <= radius + _ROUNDING_SLACK)
-    inside = rounded(costs[rows, columns]) <= radius
-    return rows[inside], columns[inside]
-
-
-def _best_pairs(costs: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cells with each row's `limits` lowest rounded costs; earlier columns win ties."""
-    count, width = costs.shape
-    places = np.clip(limits, 1, width)
-    depth = places.max()
-    leaders = np.sort(np.partition(costs, depth - 1, axis=1)[:, :depth], axis=1)
-    last = np.minimum(leaders[np.arange(count), places - 1], _NO_VECTOR)
-
-    rows, columns = np.nonzero(costs <= (last + _ROUNDING_SLACK)[:, None])
-    value, edge = rounded(costs[rows, columns]), rounded(last)[rows]
-    ahead, tied = value < edge, value == edge
-    room = limits - np.bincount(rows[ahead], minlength=count)
-    ties = np.bincount(rows[tied], minlength=count)
-    tie_number = np.cumsum(tied) - (np.cumsum(ties) - ties)[rows]
-    kept = ahead | (tied & (tie_number <= room[rows]))
-    return rows[kept], columns[kept]
-
-
-def _finite_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    matrix = to_matrix(vectors)
-    if not np.isfinite(matrix).all():
+def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
+    """Each side's vectors as a matrix, once they are found to be finite and equally long."""
+    matrices = [to_matrix(vectors, widen=False) for vectors in sides]
+    widths = {rows.shape[1] for rows, side in zip(matrices, sides) if side.null_count < len(side)}
+    if len(widths) > 1:
+        raise ValueError(f"vectors differ in length: {min(widths)} and {max(widths)}")
+    if not all(np.isfinite(matrix).all() for matrix in matrices):
         raise ValueError("a vector holds a null or non-finite element; filter with is_usable")
-    return matrix
+    width = max(widths, default=0)
+    return [matrix if matrix.size else np.zeros((len(matrix), width)) for matrix in matrices]

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import distances, rounded, to_matrix
+from vicinage.functions.distances import distances
+from vicinage.functions.matrices import rounded, to_matrix
 from vicinage.operators.matching import VECTOR
 from vicinage.operators.selection import attach, lot
 

@@ -84,7 +84,7 @@ def rank_hits(
 ) -> DataFrame:
     """Merge the candidates of all tasks into one ranking per query."""
     group = [*key, matcher.per] if matcher.per else key
-    direction = F.desc_nulls_last if matcher.metric.is_similarity else F.asc_nulls_last
+    direction = F.desc_nulls_last if matcher.metric.descending else F.asc_nulls_last
     order = [direction(matcher.metric.column), *map(F.asc_nulls_last, matcher.tie_break)]
     if matcher.radius is not None:
         return rank_all(candidates, group, order)

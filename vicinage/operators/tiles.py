@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -22,6 +23,8 @@ TileFunction = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 _SMALLEST_BLOCK = 1024
 # Shuffling one vector takes about as long as comparing this many pairs.
 _PAIRS_PER_ROW = 1000
+# Beyond this a task takes several tiles in turn, so that the shuffle keeps a workable width.
+_MOST_TASKS_PER_CORE = 32
 
 
 def tiled_join(
@@ -31,50 +34,44 @@ def tiled_join(
     item_key: Sequence[str],
     compare: TileFunction,
     schema: T.StructType,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Let every query meet every item of its scopes exactly once, in `compare`.
 
     Each scope's queries and items are hashed into as many blocks as their number calls for, and
-    a pair of blocks is a tile. A task's memory and work are therefore bounded however large or
-    skewed the tables are, nothing is broadcast unchecked, and pairs never become Spark rows.
-    Both inputs are read twice, first to count them, so checkpoint those that are costly.
+    a pair of blocks is a tile. Memory is therefore bounded and work even, however large or
+    skewed the tables are; nothing is broadcast unchecked, and pairs never become Spark rows.
+    Unless `sizes` gives the row counts of two sides without scopes, both are read twice, first to
+    count them, so checkpoint those that are costly.
     """
-    spark = items.sparkSession
-    scoped = SCOPES in queries.columns
-    one_scope = F.lit(0)
-    asking = _side(queries, query_key, F.explode(SCOPES) if scoped else one_scope, "_query")
-    stored = _side(items, item_key, F.col(SCOPE) if scoped else one_scope, "_item")
+    spark, scoped, is_item = items.sparkSession, SCOPES in queries.columns, F.col("_is_item")
+    asking = _side(queries, query_key, F.explode(SCOPES) if scoped else F.lit(0), "_query")
+    stored = _side(items, item_key, F.col(SCOPE) if scoped else F.lit(0), "_item")
     both = asking.unionByName(stored, allowMissingColumns=True)
-
-    is_item = F.col("_is_item")
-    counts = [F.count_if(~is_item).alias("_queries"), F.count_if(is_item).alias("_items")]
     if scoped:
-        pairs = F.col("_queries").cast("double") * F.col("_items")
-        sizes = materialize(
-            both.groupBy(SCOPE).agg(*counts).where(pairs > 0),
-            pairs=F.sum(pairs),
-            vectors=F.sum(F.col("_queries") + F.col("_items")),
+        counts = [F.count_if(~is_item).alias("_queries"), F.count_if(is_item).alias("_items")]
+        per_scope = materialize(
+            both.groupBy(SCOPE).agg(*counts).where("_queries > 0 AND _items > 0"),
+            pairs=F.expr("coalesce(sum(double(_queries) * _items), 0)"),
+            vectors=F.expr("coalesce(sum(_queries + _items), 0)"),
         )
-        sized = both.join(sizes.for_join(), SCOPE)
-        block, tasks = _layout(spark, sizes.metrics["pairs"] or 0, sizes.metrics["vectors"] or 0)
+        sized = both.join(per_scope.for_join(), SCOPE)
+        block, tasks = _layout(spark, **per_scope.metrics)
     else:
-        query_count, item_count = both.agg(*counts).first()
+        query_count, item_count = sizes or count_sides(queries, items)
         sized = both.withColumns({"_queries": F.lit(query_count), "_items": F.lit(item_count)})
         block, tasks = _layout(spark, query_count * item_count, query_count + item_count)
 
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(_runs(batches), key=itemgetter(0)):
-            held = []
-            for _, holds_items, rows in runs:
-                if not holds_items:
-                    held.append(rows)
-                elif held:
-                    yield from compare(pa.concat_tables(held), rows)
-
     tiles = sized.select(SCOPE, _tiles(block).alias("_tile"), is_item, "_query", "_item")
     task = F.pmod(F.hash(SCOPE) + F.col("_tile"), F.lit(tasks)).cast("int")
     ordered = tiles.repartitionById(tasks, task).sortWithinPartitions(SCOPE, "_tile", is_item)
-    return ordered.mapInArrow(compare_tiles, schema)
+    return ordered.mapInArrow(partial(_compare_tiles, compare), schema)
+
+
+def count_sides(queries: DataFrame, items: DataFrame) -> tuple[int, int]:
+    """The row counts of both sides, from a single job."""
+    sides = queries.selectExpr("false AS is_item").union(items.selectExpr("true AS is_item"))
+    return tuple(sides.selectExpr("count_if(NOT is_item)", "count_if(is_item)").first())
 
 
 def _side(rows: DataFrame, key: Sequence[str], scope: Column, role: str) -> DataFrame:
@@ -97,7 +94,7 @@ def _layout(spark: SparkSession, pairs: float, vectors: int) -> tuple[int, int]:
     work = pairs + vectors * _PAIRS_PER_ROW
     full_tile = max(largest, _SMALLEST_BLOCK) ** 2
     tasks = max(work / full_tile, min(cores, work / _SMALLEST_BLOCK**2), 1)
-    return block, math.ceil(tasks)
+    return block, min(math.ceil(tasks), cores * _MOST_TASKS_PER_CORE)
 
 
 def _tiles(block: int) -> Column:
@@ -111,6 +108,19 @@ def _tiles(block: int) -> Column:
     return F.explode(F.when(F.col("_is_item"), grid_column).otherwise(grid_row))
 
 
+def _compare_tiles(
+    compare: TileFunction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold each tile's queries, which come first, and stream its items past them."""
+    for _, runs in groupby(_runs(batches), key=itemgetter(0)):
+        held = []
+        for _, are_items, rows in runs:
+            if not are_items:
+                held.append(rows)
+            elif held:
+                yield from compare(pa.concat_tables(held), rows)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.Table]]:
     """Cut sorted batches into (tile, whether these are items, rows)."""
     for batch in filter(len, batches):

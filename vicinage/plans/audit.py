@@ -75,7 +75,8 @@ def _chosen_printings(corpus: Corpus, catalogue: DataFrame) -> DataFrame:
     """Per card name, the row that indexing would choose and the number of `printings`."""
     rows = corpus.candidates(catalogue)
     best = F.min_by(F.struct(*rows.drop(corpus.identity).columns), corpus.preference())
-    per_name = rows.groupBy(corpus.identity).agg(best.alias("best"), F.count("*").alias("printings"))
+    printings = F.count("*").alias("printings")
+    per_name = rows.groupBy(corpus.identity).agg(best.alias("best"), printings)
     return per_name.select(corpus.identity, "printings", "best.*")
 
 

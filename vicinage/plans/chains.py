@@ -11,7 +11,7 @@ from vicinage.operators.aggregates import mean_vectors
 from vicinage.operators.matching import VECTOR, Matcher
 from vicinage.operators.ranking import RANK, top_k
 from vicinage.operators.search import Searches
-from vicinage.operators.selection import attach, stack
+from vicinage.operators.selection import stack
 from vicinage.plans.searches import DEFAULT_HITS, SEARCH_ID, by_text, by_vector
 from vicinage.runtime import materialize
 from vicinage.store import Snapshot
@@ -21,7 +21,7 @@ LINK_PREFIX = "https://catalog.example/serie/"
 _TERM_LABEL = "[{language}] ({unrounded:.3f}) {word}"
 
 
-def nearest_terms(k: int) -> Matcher:
+def _nearest_terms(k: int) -> Matcher:
     """The `k` nearest words of each stacked vocabulary."""
     return Matcher(["word", "language"], k=k, per="collection")
 
@@ -40,7 +40,7 @@ def related_terms(
     best = asked.find(pages, Matcher(["pageid"], k=1, keep_vector=True))
     from_article = Searches(best.select(SEARCH_ID, "pageid", VECTOR), [SEARCH_ID])
     terms = stack(part.vectors("language", part.label) for part in vocabularies)
-    return from_article.find(terms, nearest_terms(k)).select(
+    return from_article.find(terms, _nearest_terms(k)).select(
         SEARCH_ID,
         "pageid",
         F.concat(F.lit(link_prefix), render("{pageid}")).alias("url"),
@@ -69,7 +69,7 @@ def explain_card_hits(
     found = materialize(nearest.select(SEARCH_ID, F.col(RANK).alias("card_rank"), "uuid"))
     from_card = Searches(cards.vectors().join(found.for_join(), "uuid", "left_semi"), ["uuid"])
     terms = stack(part.usable("language", part.label) for part in vocabularies)
-    explained = from_card.find(terms, nearest_terms(k)).join(found.for_join(), "uuid")
+    explained = from_card.find(terms, _nearest_terms(k)).join(found.for_join(), "uuid")
     return explained.select(SEARCH_ID, "card_rank", "uuid", "collection", RANK, "word", "dst")
 
 
@@ -110,13 +110,14 @@ def neighbourhoods(
     key, items = collection.key, collection.usable()
     start = by_vector(searches, [collection]).find(items, Matcher([key], k=1))
     reached = materialize(start.select(SEARCH_ID, key, F.lit(0).alias("hops")))
+    targets = items.withColumnRenamed(key, "target")
     for hops in range(most_hops):
         frontier = reached.for_join().where(F.col("hops") == hops)
         sources = Searches(collection.vectors().join(frontier, key, "left_semi"), [key])
-        near = sources.find(items.withColumnRenamed(key, "target"), Matcher(["target"], k=links + 1))
+        near = sources.find(targets, Matcher(["target"], k=links + 1))
         others = near.where(F.col(key) != F.col("target"))
         onward = top_k(others, [key], ["dst", "target"], links).join(frontier, key)
-        arrived = onward.select(SEARCH_ID, F.col("target").alias(key), F.lit(hops + 1).alias("hops"))
+        arrived = onward.select(SEARCH_ID, "target", F.lit(hops + 1)).toDF(SEARCH_ID, key, "hops")
         fewest = F.min("hops").alias("hops")
         reached = materialize(stack([reached.rows, arrived]).groupBy(SEARCH_ID, key).agg(fewest))
     return reached.rows

@@ -10,7 +10,7 @@ from vicinage.errors import DamagedDumpError
 from vicinage.functions.vectors import l2_norm
 from vicinage.operators.embedding import embed_views
 from vicinage.operators.selection import pending_rows
-from vicinage.operators.validation import REASON, key_conflicts
+from vicinage.operators.validation import key_conflicts
 from vicinage.plans.corpora import ARTICLE_PAGES, Corpus
 from vicinage.plans.indexing import plan_entries, without_rejected
 from vicinage.runtime import checkpoint, materialize, spread

@@ -9,7 +9,8 @@ from vicinage.embedders import Embedder
 from vicinage.functions.text import tokens
 from vicinage.operators.embedding import embed
 from vicinage.operators.keywords import bm25
-from vicinage.operators.matching import COSINE, INNER_PRODUCT, SCOPE, SCOPES, VECTOR, Matcher
+from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
+from vicinage.operators.metrics import COSINE, INNER_PRODUCT
 from vicinage.operators.ranking import RANK, fuse_rankings, top_k
 from vicinage.operators.search import Searches
 from vicinage.operators.selection import stack
@@ -45,7 +46,7 @@ def search_named_collections(
         for part in collections
     )
     hits = asked.find(items, Matcher(["item_key"], k=k)).select(SEARCH_ID, RANK, "item", "dst")
-    return Answers(hits, judged.where(F.isnotnull(REASON)).select(SEARCH_ID, "collection", REASON))
+    return Answers(hits, judged.where(F.isnotnull(REASON)).select(SEARCH_ID, REASON))
 
 
 def search_everywhere(

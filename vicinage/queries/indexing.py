@@ -1,7 +1,6 @@
 """Reading delivered files, embedding text and filling collections."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vicinage import api
 from vicinage.embedders import InProcessService, OnnxEmbedder, ServiceEmbedder

@@ -5,7 +5,8 @@ neighbours AS NOT MATERIALIZED (
     )::INT AS place
     FROM (
         SELECT collection, own.item_key, own.detail, other.item_key AS other_key,
-               other.detail AS other_detail, round(list_distance(own.vector, other.vector), 6) AS dst
+               other.detail AS other_detail,
+               round(list_distance(own.vector, other.vector), 6) AS dst
         FROM usable AS own JOIN usable AS other USING (collection)
         WHERE own.item_key <> other.item_key
     )

@@ -4,7 +4,8 @@ judged AS (
     FROM answers WHERE collection = 'cards'
 ), compared AS (
     SELECT *, fits AND (
-        item_key IN (SELECT uuid FROM card_vectors) OR count(*) OVER (PARTITION BY item_key, fits) > 1
+        item_key IN (SELECT uuid FROM card_vectors)
+        OR count(*) OVER (PARTITION BY item_key, fits) > 1
     ) AS clashes
     FROM judged
 )

@@ -4,7 +4,8 @@ WITH asked AS MATERIALIZED (
     FROM saved_searches
     WHERE len(vector) = 1024 AND len(list_filter(vector, lambda x: isfinite(x))) = 1024
 ), pairs AS (
-    SELECT search_id, uuid, round(list_distance(vector::DOUBLE[], base_embedding::DOUBLE[]), 6) AS dst
+    SELECT search_id, uuid,
+           round(list_distance(vector::DOUBLE[], base_embedding::DOUBLE[]), 6) AS dst
     FROM asked, card_vectors
 )
 SELECT search_id,

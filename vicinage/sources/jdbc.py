@@ -42,7 +42,8 @@ class Database:
         """Copy a collection to a new table, with a slice number for parallel reading."""
         texts = {name: format_vector(name) for name in collection.spec.vectors}
         slice_no = F.pmod(F.hash(collection.key), F.lit(_SLICES))
-        rows = collection.rows.repartition(self.connections).withColumns({**texts, _SLICE: slice_no})
+        shared_out = collection.rows.repartition(self.connections)
+        rows = shared_out.withColumns({**texts, _SLICE: slice_no})
         rows.write.format("jdbc").options(**self._options(table)).save()
 
     def read(

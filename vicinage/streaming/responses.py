@@ -25,7 +25,9 @@ PROGRESS = "embedding_progress"
 _VERSION = (Field("received_at", "timestamp"), Field("response_id", "bigint"))
 
 
-def upsert_newest(store: VectorStore, names: Sequence[str], responses: DataFrame) -> DataStreamWriter:
+def upsert_newest(
+    store: VectorStore, names: Sequence[str], responses: DataFrame
+) -> DataStreamWriter:
     """Apply responses to the named collections so that each key holds its newest valid vector.
 
     An entry remembers the time and id of its response, in the same commit as its vector, so a
@@ -62,10 +64,13 @@ def _upsert_newer(collection: Collection, key: str, entries: DataFrame) -> None:
     version = F.struct(*(field.name for field in _VERSION))
     stored = collection.read().select(key, version.alias("stored_version"))
     newest = first_per_key(entries, key, [version.desc()]).join(stored, key, "left")
-    collection.upsert(newest.where(F.isnull("stored_version") | (version > F.col("stored_version"))))
+    is_newer = F.isnull("stored_version") | (version > F.col("stored_version"))
+    collection.upsert(newest.where(is_newer))
 
 
-def track_progress(store: VectorStore, names: Sequence[str], responses: DataFrame) -> DataStreamWriter:
+def track_progress(
+    store: VectorStore, names: Sequence[str], responses: DataFrame
+) -> DataStreamWriter:
     """Keep hourly counts per collection in the store's table `embedding_progress`.
 
     There is no watermark, because a response of any age must still correct its own hour. Each

@@ -51,23 +51,26 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def awkward_rows() -> dict[str, list[tuple]]:
     random = np.random.default_rng(7)
     pages = [f"p{number}" for number in range(40)]
-    languages = ["fr", None, "en"]
+    french, english = [None, *_WORDS[4:], None], [*_WORDS[:35], None]
+    languages, uuids = ["fr", None, "en"], map(card_id, range(45))
     return {
         "source_files": _source_files(),
         "dictionary_entries": _dictionary(),
         "lexicon_entries": _lexicon(),
         "articles": _articles(pages),
         "cards": _cards(),
-        "word_vectors": list(zip([None, *_WORDS[4:], None], cycle(languages), _vectors(random, 40))),
-        "definition_vectors": list(zip([*_WORDS[:35], None], cycle(languages), _vectors(random, 36))),
+        "word_vectors": list(zip(french, cycle(languages), _vectors(random, 40))),
+        "definition_vectors": list(zip(english, cycle(languages), _vectors(random, 36))),
         "article_vectors": list(zip([*pages[:20], None, *pages[20:32]], _vectors(random, 33))),
         "card_vectors": list(
-            zip(map(card_id, range(45)), cycle(_NAMES), _vectors(random, 45), _vectors(random, 45)[::-1])
+            zip(uuids, cycle(_NAMES), _vectors(random, 45), _vectors(random, 45)[::-1])
         ),
         "model_responses": _responses(random),
         "saved_searches": _searches(random),
         "search_requests": _requests(),
-        "documents": list(zip(range(0, 60, 2), cycle(_TEXTS), cycle(languages), cycle(["web", None]))),
+        "documents": list(
+            zip(range(0, 60, 2), cycle(_TEXTS), cycle(languages), cycle(["web", None]))
+        ),
         "embeddings": list(enumerate([*_vectors(random, 36, 64), [1.0] * 63, [np.nan] * 64])),
         "benchmark": list(enumerate(_TEXTS)),
     }
@@ -92,14 +95,15 @@ def _moment(hours: float | None) -> datetime | None:
 
 
 def _source_files() -> list[tuple]:
-    lexicon = "cgram\tlemme\tnombre\tortho\r\nNOM\tnan\ts\tnan\r\n\r\nNOM\t\ts\nNOM\tchat\ts\t\"\tx\n"
+    lexicon = "cgram\tlemme\tnombre\tortho\r\n"
+    lexicon += 'NOM\tnan\ts\tnan\r\n\r\nNOM\t\ts\nNOM\tchat\ts\t"\tx\n'
     lexicon += f"NOM\t{'y' * 31}\ts\nNOM\tété\ts\nNOM\tchat\ts\nNOM\tchats\tp\n \nNOM\tnull\ts"
     intact = archive({"old/lexicon.tsv": b"lemme\nold", "lexicon.tsv": lexicon.encode()})
     stored = archive({"lexicon.tsv": lexicon.encode()}, zipfile.ZIP_STORED)
     files = [
         ("a.csv", b'word,pos,definition\r\nRow,n.,"A ""row"", of\r\noars"\r\n\r\nVoid,n.\r\n'),
         ("a.csv", b"Row,n.,Later\n\n back\\,n., slash \\,extra\n,n.,No word\n \n,,\n#tag,n.,Sign"),
-        ("../_b.csv", f'Long,n.,"{"long " * 30000}end"\n{"z" * 31},n.,Overlong\nmot39,n.,'.encode()),
+        ("../_b.csv", f'Long,n.,"{"long " * 30000}end"\n{"z" * 31},n.,Over\nmot39,n.,'.encode()),
         ("c.csv", b""),
         ("d.csv", None),
         ("e.CSV", b"Upper,n.,Not read"),
@@ -156,7 +160,7 @@ def _cards() -> list[tuple]:
     ]
     types = cycle(["Creature — Elf", "Instant", None, "creature"])
     costs = cycle([("{R}", 1.0), (None, None), ("{2}{U}", 3.0), ("{½}", 0.5), ("{X}", 1e7)])
-    languages = ["French" if number % 11 == 10 and number < 90 else "English" for number in range(200)]
+    languages = (["English"] * 10 + ["French"]) * 8 + ["English"] * 20
     return [
         (number, uuid, name, languages[number], next(types), *next(costs), text, "Q0")
         for number, (uuid, name, text) in enumerate(rows)
@@ -189,13 +193,15 @@ def _responses(random: np.random.Generator) -> list[tuple]:
     sent = [(*target, body) for target, body in zip(cycle(targets), damaged)]
     targets += [("words", word, "fr") for word in [None, None, "z" * 31, "", *_WORDS[12:24]]]
     targets += [("words", "neuf", None)] * 12
-    targets += [("words", "vieux", "fra"), ("definitions", "neuf", "en"), ("definitions", "Bank", "en")]
+    targets += [("words", "vieux", "fra")]
+    targets += [("definitions", "neuf", "en"), ("definitions", "Bank", "en")]
     targets += [("articles", "toolong", None), ("articles", "p39", "ignored")]
     targets += [("Cards", "a", None), (None, "a", None)]
     keys = [card_id(8), card_id(301), None, "bad", card_id(302), card_id(303), card_id(303)]
     targets += [("cards", key, "Fresh") for key in [*keys, *map(card_id, range(310, 316))]]
     sent += [(*target, answer(vector(), vector())) for target in targets]
-    hours, models = cycle([3.5, None, 0.2, 3.9, 70]), cycle(["tesselmark-r2"] * 3 + ["tesselmark-r1"])
+    hours = cycle([3.5, None, 0.2, 3.9, 70])
+    models = cycle(["tesselmark-r2"] * 3 + ["tesselmark-r1"])
     rows = [
         (number, number // 2, _moment(next(hours)), collection, key, detail, next(models), body)
         for number, (collection, key, detail, body) in enumerate(sent)
@@ -224,5 +230,6 @@ def _searches(random: np.random.Generator) -> list[tuple]:
 
 def _requests() -> list[tuple]:
     collections = cycle(["articles", "cards", "articles", "words", "definitions", None, "other"])
-    rows = zip(range(60), cycle([_moment(1), None]), collections, cycle(_TEXTS), cycle([None, 2, 0, 99]))
+    limits = cycle([None, 2, 0, 99])
+    rows = zip(range(60), cycle([_moment(1), None]), collections, cycle(_TEXTS), limits)
     return [*rows, *[(60, None, "articles", "prix", None)] * 30]

@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 
 Vectors = Mapping[object, np.ndarray]
 
+_LEXICON_COLUMNS = ("ortho", "lemme", "cgram", "nombre")
+
 
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
@@ -24,7 +26,7 @@ def usable_vectors(data_dir: str, table: str, column: str = "embedding") -> dict
     kept = {
         key: vector.astype(np.float64)
         for key, vector in pairs
-        if key is not None and vector is not None and np.isfinite(vector).sum() == len(vector) == 1024
+        if key is not None and np.shape(vector) == (1024,) and np.isfinite(vector).all()
     }
     return dict(sorted(kept.items()))
 
@@ -81,6 +83,6 @@ def lexicon_records(data_dir: str, suffixes: tuple[str, ...]) -> list[dict]:
         header, *lines = (content or b"").decode().replace("\r\n", "\n").split("\n")
         for number, line in enumerate(filter(None, lines), 1):
             fields = dict(zip(header.split("\t"), line.split("\t")))
-            named = {name: fields.get(name) or None for name in ("ortho", "lemme", "cgram", "nombre")}
+            named = {name: fields.get(name) or None for name in _LEXICON_COLUMNS}
             records.append({"file_id": file["file_id"], "record_no": number, **named})
     return records

@@ -6,9 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import awkward_rows, write_tables
+from tests.building import CountingEmbedder
+from vicinage.operators.tiles import tiled_join
+from vicinage.queries.tables import Tables
 from vicinage.runtime import BROADCAST_BYTES, TILE_ROWS, build_session
 from vicinage.store import VectorStore
 
+pytest.register_assert_rewrite("tests.comparing", "tests.result_checks")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -47,6 +53,36 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Tables:
+    return Tables(spark, write_tables(tmp_path_factory.mktemp("awkward"), awkward_rows()))
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> VectorStore:
     return VectorStore(spark, f"test_{uuid.uuid4().hex}", str(tmp_path))
+
+
+@pytest.fixture
+def embedder(spark: SparkSession) -> CountingEmbedder:
+    return CountingEmbedder(spark.sparkContext.accumulator(0))
+
+
+@pytest.fixture
+def count_compared(spark: SparkSession, monkeypatch: pytest.MonkeyPatch):
+    """Given a module, returns a counter of the pairs of vectors that its tiled joins compare."""
+
+    def watch(module):
+        pairs = spark.sparkContext.accumulator(0)
+
+        def counting_join(queries, query_key, items, item_key, compare, *rest):
+            def counted(asking, stored):
+                pairs.add(len(asking) * len(stored))
+                return compare(asking, stored)
+
+            return tiled_join(queries, query_key, items, item_key, counted, *rest)
+
+        monkeypatch.setattr(module, "tiled_join", counting_join)
+        return pairs
+
+    return watch

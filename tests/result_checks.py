@@ -70,7 +70,9 @@ def diverse_card_search(rows: list[dict], data_dir: str) -> None:
             picked.append(uuid)
             expected.append((search_id, len(picked), uuid, dst, gap))
             gaps = [min(distance(cards[row[1]], cards[pick]) for pick in picked) for row in left]
-            left = sorted((-six_decimals(gap - row[2]), *row[1:3], gap) for row, gap in zip(left, gaps))
+            left = sorted(
+                (-six_decimals(gap - row[2]), *row[1:3], gap) for row, gap in zip(left, gaps)
+            )
     assert _as_tuples(rows) == expected
 
 
@@ -114,7 +116,8 @@ def approx_indexed_search(rows: list[dict], data_dir: str) -> None:
 
 def approx_index_append(rows: list[dict], data_dir: str) -> None:
     english = {row["word"] for row in read_rows(data_dir, "definition_vectors")}
-    added = {word: vector for word, vector in _stored(data_dir, "words").items() if word not in english}
+    french = _stored(data_dir, "words")
+    added = {word: vector for word, vector in french.items() if word not in english}
     indexed = _stored(data_dir, "definitions") | added
     _assert_near_hits(rows, ("search_id", "word"), _searches(data_dir), indexed)
     assert all(row["added"] == (row["word"] in added) for row in rows)
@@ -274,7 +277,8 @@ def adapt_to_new_model(rows: list[dict], data_dir: str) -> None:
         assert np.array_equal(adapted, stored)
     if sum(taught) >= 50:
         wanted = np.array([targets[row["word"]] for row in rows if row["has_target"]])
-        assert ((adapted[taught] - wanted) ** 2).sum() <= 0.8 * ((stored[taught] - wanted) ** 2).sum()
+        after, before = (((matrix[taught] - wanted) ** 2).sum() for matrix in (adapted, stored))
+        assert after <= 0.8 * before
 
 
 def train_text_embedder(rows: list[dict], data_dir: str) -> None:

@@ -32,7 +32,7 @@ def test_every_response_is_written_to_exactly_one_output(spark, awkward, tmp_pat
 def test_inserted_responses_are_appended_and_a_second_load_adds_no_key(awkward):
     store, responses = awkward.new_store(WORDS), awkward["model_responses"]
     words = store.collection("words")
-    start = words.table.last_commit
+    start = words.last_commit
     outcomes = loading.load_keeping_stored(store, responses, ["words"])
     inserted = responses.join(outcomes.where("outcome = 'inserted'"), "response_id", "left_semi")
     appended = tuples(words.read(after=start))
@@ -54,7 +54,7 @@ def test_a_collection_with_a_known_model_refuses_responses_of_another(store, awk
 
 def test_nothing_of_a_refused_batch_is_written(awkward):
     store, responses = awkward.new_store(CARDS), awkward["model_responses"]
-    start = store.collection("cards").table.last_commit
+    start = store.collection("cards").last_commit
     batches = loading.load_batches_strictly(store, responses, "cards")
     accepted = responses.where("collection = 'cards'").join(batches.where("accepted"), "batch_id")
     assert tuples(store.collection("cards").read(after=start)) == sent_entries(accepted, 2) != []

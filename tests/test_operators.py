@@ -1,5 +1,7 @@
 """Ranks, close pairs, components and linear models against brute force."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import Window
@@ -32,13 +34,21 @@ def test_a_hot_key_is_trimmed_before_the_shuffle(spark):
     assert "Partial" in plan_of(first_per_key(rows, "key", ["id"])).partition("Exchange")[2]
 
 
-def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
+@pytest.mark.parametrize(
+    ("key_width", "payload_width", "joins"),
+    [
+        (1, 1, [("BroadcastHashJoin", "Inner")]),
+        (1, 2000, [("SortMergeJoin", "Inner"), ("BroadcastHashJoin", "LeftSemi")]),
+        (2000, 1, [("SortMergeJoin", "Inner")]),
+    ],
+)
+def test_only_what_measures_small_is_broadcast(spark, key_width, payload_width, joins):
     session = spark.newSession()
     session.conf.set("spark.vicinage.broadcastBytes", "10000")
-    narrow = session.range(10).withColumn("payload", F.struct(F.array(F.lit("x"))))
-    wide = session.range(10).withColumn("payload", F.struct(F.array(F.lit("x" * 2000))))
-    assert "Broadcast" in plan_of(attach(session.range(100), narrow, "id"))
-    assert "Broadcast" not in plan_of(attach(session.range(100), wide, "id"))
+    rows = session.range(10).selectExpr(f"repeat(id, {key_width}) AS key")
+    lookup = rows.withColumn("payload", F.struct(F.array(F.lit("x" * payload_width))))
+    plan = plan_of(attach(rows, lookup, "key"))
+    assert re.findall(r"(\w+Join) .*?(Inner|LeftSemi)", plan) == joins
 
 
 def test_no_close_pair_is_lost_at_a_border(either_spark):
@@ -82,7 +92,7 @@ def predictions(spark, features, targets):
     rows = spark.createDataFrame(
         zip(range(len(targets)), features, targets), "at int, x array<double>, y array<double>"
     )
-    model = Ridge.fit(rows, "x", "y", (len(features[0]), 2), penalty=0.5)
+    model = Ridge.fit(rows, "x", "y", np.zeros((len(features[0]), 2)), penalty=0.5)
     return [row[1] for row in tuples(rows.select("at", model.predict_unseen("x", "y")))]
 
 

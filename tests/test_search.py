@@ -79,17 +79,18 @@ def test_an_unusable_query_is_an_error(spark, vector, message):
 @settings(deadline=None, database=None, max_examples=300)
 @given(
     seed=st.integers(0, 2**32),
+    count=st.sampled_from([10, 130]),
     k=st.integers(0, 45),
     dimension=st.sampled_from([1, 3, 200]),
     offset=st.sampled_from([0, 1, 3000]),
     spread=st.sampled_from([1e-7, 1e-3, 1, 1e3]),
 )
-def test_a_block_gives_the_brute_force_hits(seed, k, dimension, offset, spread):
+def test_a_block_gives_the_brute_force_hits(seed, count, k, dimension, offset, spread):
     """Few distinct values make many ties, and a large offset strains single precision."""
-    steps = np.random.default_rng(seed).integers(-1, 2, (50, dimension))
-    queries, items = np.split(np.float32(offset + steps * spread), [10])
+    steps = np.random.default_rng(seed).integers(-1, 2, (count + 40, dimension))
+    queries, items = np.split(np.float32(offset + steps * spread), [count])
     hits = Matcher(["key"], k=k)(
-        pa.table({"q": range(10), "vector": to_vectors(queries)}),
+        pa.table({"q": range(count), "vector": to_vectors(queries)}),
         pa.table({"key": range(40), "vector": to_vectors(items)})[::-1],
     )
     found = sorted((hit["q"], hit["dst"], hit["key"]) for part in hits for hit in part.to_pylist())

@@ -38,7 +38,7 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     squares = squared_distances(left, right)
     rows, columns = pairs_where(squares < _CANCELLATION * squared_lengths(left)[:, None])
     if len(rows):
-        pairs = _first_copy(left, rows) * len(right) + _first_copy(right, columns)
+        pairs = first_copy(left, rows) * len(right) + first_copy(right, columns)
         distinct, position = np.unique(pairs, return_inverse=True)
         squares[rows, columns] = _subtracted(left, right, np.divmod(distinct, len(right)))[position]
     return np.sqrt(squares, out=squares)
@@ -107,7 +107,7 @@ def _subtracted(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray
     return squares
 
 
-def _first_copy(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def first_copy(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Replace each of `rows` by the first of them that holds the same vector."""
     seen: dict[bytes, int] = {}
     first = np.arange(len(matrix))

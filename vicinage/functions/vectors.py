@@ -1,14 +1,14 @@
 """Column expressions over `array<float>` vectors.
 
 Checks and conversions use built-in functions. Arithmetic goes through Arrow batches, because
-Spark interprets `aggregate` and `zip_with` element by element, which is several times slower.
+Spark interprets `aggregate` and `zip_with` element by element, which is slower.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,16 @@ def is_usable(vector: Column | str, dimension: int) -> Column:
     return F.array_size(vector).eqNullSafe(dimension) & is_finite(vector)
 
 
+def keep_usable(rows: DataFrame, vector: str, dimension: int) -> DataFrame:
+    """The rows whose vector is usable.
+
+    A plain filter would decode or parse the vector again for each of its tests, which doubles the
+    cost of a scan. The generator makes one copy, which the tests and later steps then share.
+    """
+    copy = F.expr(f"explode(array(slice(`{vector}`, 1, {dimension + 1})))")
+    return rows.withColumn(vector, copy).where(is_usable(vector, dimension))
+
+
 def is_nonzero(vector: Column | str) -> Column:
     return (F.array_min(vector) != 0) | (F.array_max(vector) != 0)
 

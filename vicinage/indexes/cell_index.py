@@ -7,12 +7,14 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinage.functions.matrices import to_matrix
 from vicinage.operators.cells import (
+    MOST_CENTRES,
     Cells,
     assign,
     cell_count,
@@ -114,8 +116,9 @@ class CellIndex:
     ) -> DataFrame:
         """As `search`, among the entries that are `eligible` for each query.
 
-        The narrower a query's filter, the more cells it visits. A query that still finds too few
-        hits is answered exactly, so a result is short only if too few entries pass.
+        The narrower a query's filter, the more cells it visits. A query that would need
+        thousands, or that finds too few hits, is answered exactly instead. So a result is short
+        only if too few entries pass.
         """
         matcher = Matcher([self.key], k=k, eligible=eligible)
         routed = checkpoint(self._route_filtered(queries, k, eligible))
@@ -144,7 +147,9 @@ class CellIndex:
             passing = eligible(asking, sample).sum(axis=1)
             widened = probes * max(sample.num_rows, 1) / np.maximum(passing, 0.5)
             counts = np.minimum(np.ceil(widened), cells.count).astype(int)
-            return cells.visits(to_matrix(asking[VECTOR]), counts, k)
+            listable = counts <= MOST_CENTRES
+            scopes = cells.visits(to_matrix(asking[VECTOR]), counts * listable, k)
+            return pc.if_else(listable, scopes, pa.scalar([], scopes.type))
 
         return queries.withColumn(SCOPES, visits(F.struct(*queries.columns)))
 

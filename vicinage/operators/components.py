@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     that measure less than the broadcast limit are finished in a single step instead.
     """
     held = materialize(_downward(links, "node", "parent"))
-    while not held.fits_broadcast:
+    while not held.fits_broadcast():
         if _is_flat(held.rows):
             return held.rows
         held = materialize(_small_star(_large_star(held.rows)))

@@ -24,7 +24,7 @@ def bm25(
     """
     distinct_terms = F.explode(F.array_distinct(tokens("text"))).alias("term")
     asked = materialize(searches.select(search_key, distinct_terms))
-    postings = _postings(documents, document_key, asked.for_join().select("term").distinct())
+    postings = _postings(documents, document_key, asked.for_join("term").distinct())
     document_count = postings.metrics["documents"] or 1
     mean_length = (postings.metrics["tokens"] or 1) / document_count
 

@@ -95,14 +95,18 @@ class Ridge:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, features: str, target: str, widths: tuple[int, int], penalty: float
+        cls, rows: DataFrame, features: str, target: str, prior: np.ndarray, penalty: float
     ) -> Self:
-        """Learn from the rows that have a target. `widths` are the two vectors' lengths."""
+        """Learn from the rows that have a target.
+
+        `prior` has a row per feature and a column per target element. It holds the weights that
+        the penalty pulls toward: zeros as a rule, or the identity to stay close to the input.
+        """
         examples = rows.where(F.isnotnull(target)).select(features, target)
-        moments = Moments.measure(examples, sum(widths))
-        split = widths[0]
+        moments = Moments.measure(examples, sum(prior.shape))
+        split = len(prior)
         precision = np.linalg.inv(moments.scatter[:split, :split] + penalty * np.eye(split))
-        weights = precision @ moments.scatter[:split, split:]
+        weights = precision @ (moments.scatter[:split, split:] + penalty * prior)
         return cls(moments.count, moments.mean[:split], moments.mean[split:], weights, precision)
 
     def predict_unseen(self, features: Column | str, target: Column | str) -> Column:

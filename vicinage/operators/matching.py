@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import types as T
 
-from vicinage.functions.distances import ROUNDING_SLACK, Pairs, pairs_where
+from vicinage.functions.distances import ROUNDING_SLACK, Pairs, first_copy, pairs_where
 from vicinage.functions.matrices import null_mask, pieces, rounded, to_matrix
 from vicinage.operators.metrics import EUCLIDEAN, EXCLUDED, Metric
 
@@ -27,6 +27,8 @@ UNROUNDED = "unrounded"
 Eligibility = Callable[[pa.Table, pa.Table], np.ndarray]
 
 _HITS_PER_BATCH = 10_000
+# Looking for copies costs about as much as comparing the items with this many queries.
+_QUERIES_WORTH_THINNING = 128
 
 
 @dataclass(frozen=True)
@@ -78,10 +80,11 @@ class Matcher:
         return [name for name in names if name not in dropped]
 
     def _match(self, queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
+        if len(queries) >= _QUERIES_WORTH_THINNING and self.radius is None and not self.eligible:
+            items = self._first_copies(items, self._limits(queries).max(initial=1))
         asked, stored = _matrices(queries[VECTOR], items[VECTOR])
         no_vector = null_mask(items[VECTOR])
-        in_order = pc.sort_indices(items, [(name, "ascending") for name in self.tie_break])
-        precedence = in_order.to_numpy().argsort()
+        precedence = self._tie_order(items).argsort()
         for piece in pieces(len(asked), len(stored)):
             asking = queries[piece]
             estimates = self.metric.estimate(asked[piece], stored)
@@ -96,6 +99,18 @@ class Matcher:
             kept = self._winners(asking, rows, rounded(values), precedence[columns])
             yield from self._hits(asking, items, (rows[kept], columns[kept]), values[kept])
 
+    def _tie_order(self, items: pa.Table) -> np.ndarray:
+        return pc.sort_indices(items, [(name, "ascending") for name in self.tie_break]).to_numpy()
+
+    def _first_copies(self, items: pa.Table, count: int) -> pa.Table:
+        """Of the items with one vector, keep only the first `count`: the others cannot be hits."""
+        in_order = self._tie_order(items).astype(np.int64)
+        originals = first_copy(to_matrix(items[VECTOR], widen=False), in_order)
+        groups = np.where(null_mask(items[VECTOR])[in_order], len(items), originals)
+        grouped = groups.argsort(stable=True)
+        kept = in_order[grouped[_places(groups[grouped]) < count]]
+        return items if len(kept) == len(items) else items.take(kept)
+
     def _limits(self, queries: pa.Table) -> np.ndarray:
         return queries[MAX_HITS].to_numpy() if self.k is None else np.full(len(queries), self.k)
 
@@ -116,9 +131,7 @@ class Matcher:
         if self.radius is not None:
             return values <= self.radius
         ranked = np.lexsort((precedence, -values if self.metric.descending else values, rows))
-        counts = np.bincount(rows)
-        places = np.arange(len(rows)) - (counts.cumsum() - counts)[rows]
-        return ranked[places < self._limits(queries)[rows]]
+        return ranked[_places(rows) < self._limits(queries)[rows]]
 
     def _hits(
         self, queries: pa.Table, items: pa.Table, pairs: Pairs, values: np.ndarray
@@ -140,6 +153,12 @@ def positions_by_value(values: pa.Array | pa.ChunkedArray) -> dict[object, np.nd
     return dict(zip(groups["value"].to_pylist(), groups["position_list"].to_numpy()))
 
 
+def _places(groups: np.ndarray) -> np.ndarray:
+    """For sorted group numbers, each one's place within its group, from 0."""
+    sizes = np.bincount(groups)
+    return np.arange(len(groups)) - (sizes.cumsum() - sizes)[groups]
+
+
 def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     """Each side's vectors as a matrix, once they are found to be finite and equally long."""
     matrices = [to_matrix(vectors, widen=False) for vectors in sides]
@@ -147,6 +166,6 @@ def _matrices(*sides: pa.ChunkedArray) -> list[np.ndarray]:
     if len(widths) > 1:
         raise ValueError(f"vectors differ in length: {min(widths)} and {max(widths)}")
     if not all(np.isfinite(matrix).all() for matrix in matrices):
-        raise ValueError("a vector holds a null or non-finite element; filter with is_usable")
+        raise ValueError("a vector holds a null or non-finite element; see keep_usable")
     width = max(widths, default=0)
     return [matrix if matrix.size else np.zeros((len(matrix), width)) for matrix in matrices]

@@ -32,7 +32,7 @@ class Searches:
         self.rows = held.rows
         self.count = held.count
         self.most_hits = held.metrics.get("most_hits") or 0
-        self._table = held.rows.toArrow() if held.fits_broadcast else None
+        self._table = held.rows.toArrow() if held.fits_broadcast() else None
 
     @property
     def scopes(self) -> list | None:

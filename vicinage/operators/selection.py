@@ -37,9 +37,13 @@ def attach(
     """Join a large or skewed table with a derived one whose size is not known in advance.
 
     `lookup` is computed and measured first. If it is small it is broadcast and `rows` stay in
-    place. Otherwise both sides enter a plain shuffle join, where Spark splits hot keys.
+    place. Otherwise both sides enter a plain shuffle join, where Spark splits hot keys; if at
+    least its keys are small, an inner join shuffles only the rows that match them.
     """
-    return rows.join(materialize(lookup).for_join(), on, how)
+    held, key = materialize(lookup), [on] if isinstance(on, str) else on
+    if how == "inner" and not held.fits_broadcast():
+        rows = held.narrow(rows, *key)
+    return rows.join(held.for_join(), key, how)
 
 
 def lot(key: Sequence[str], seed: int = 0) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.responses import answer_vector
-from vicinage.functions.vectors import is_usable, l2_distance, round_distance
+from vicinage.functions.vectors import VECTOR_TYPE, is_usable, l2_distance, round_distance
 from vicinage.operators.aggregates import mean_vectors
 from vicinage.operators.linear import Ridge
 from vicinage.operators.matching import VECTOR
@@ -68,7 +68,8 @@ def classify_themes(
     themes, theme = F.lit(names).cast("array<string>"), F.col("theme")
     one_hot = F.transform(themes, lambda name: (name == theme).cast("double"))
     examples = pages.withColumn("target", F.when(theme.isNotNull(), one_hot))
-    model = Ridge.fit(examples, VECTOR, "target", (stored.spec.dimension, len(names)), penalty)
+    prior = np.zeros((stored.spec.dimension, len(names)))
+    model = Ridge.fit(examples, VECTOR, "target", prior, penalty)
     save_arrays(pages.sparkSession, model_path, {**vars(model), "themes": np.array(names, str)})
 
     best = F.get(themes, (F.array_position("scores", F.array_max("scores")) - 1).cast("int"))
@@ -92,7 +93,8 @@ def probe_card_views(cards: Snapshot, catalogue: DataFrame, penalty: float = 1.0
     examples = checkpoint(known.select("uuid", cost, "target", *VIEWS.values()))
 
     def probe(view: str) -> DataFrame:
-        model = Ridge.fit(examples, VIEWS[view], "target", (cards.spec.dimension, 1), penalty)
+        prior = np.zeros((cards.spec.dimension, 1))
+        model = Ridge.fit(examples, VIEWS[view], "target", prior, penalty)
         predicted = model.predict_unseen(VIEWS[view], "target")[0].alias("predicted")
         return examples.select("uuid", F.lit(view).alias("view"), cost, predicted)
 
@@ -133,13 +135,11 @@ def adapt_to_model(
     key, spec, column = stored.key, stored.spec, stored.spec.vectors[0]
     targets = materialize(latest_vectors(responses, stored, model)).for_join()
     attributes = [field.name for field in spec.attributes]
-    shift = F.zip_with("target", VECTOR, lambda new, old: new.cast("double") - old)
-    rows = stored.usable(*attributes).join(targets, key, "left").withColumn("shift", shift)
-    mapping = Ridge.fit(rows, VECTOR, "shift", (spec.dimension, spec.dimension), penalty)
+    rows = stored.usable(*attributes).join(targets, key, "left")
+    mapping = Ridge.fit(rows, VECTOR, "target", np.eye(spec.dimension), penalty)
 
-    expected = mapping.predict_unseen(VECTOR, "shift")
-    shifted = F.zip_with(VECTOR, expected, lambda old, step: (old + step).cast("float"))
-    adapted = rows.select(key, *attributes, F.coalesce(shifted, VECTOR).alias(column))
+    mapped = mapping.predict_unseen(VECTOR, "target").cast(VECTOR_TYPE)
+    adapted = rows.select(key, *attributes, F.coalesce(mapped, VECTOR).alias(column))
     concurrently(
         rows.sparkSession,
         [

@@ -139,7 +139,7 @@ def load_batches_strictly(store: VectorStore, responses: DataFrame, name: str) -
     line per `batch_id`, whose `rows_added` is counted in the store.
     """
     collection = store.collection(name)
-    before, last_commit = collection.snapshot(), collection.table.last_commit
+    before, last_commit = collection.snapshot(), collection.last_commit
     meant = responses.where(F.col("collection") == name)
     checked = checkpoint(check_responses(meant, [before.spec]))
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from vicinage.embedders import Embedder
 from vicinage.errors import DamagedDumpError
 from vicinage.functions.vectors import l2_norm
-from vicinage.operators.embedding import embed_views
-from vicinage.operators.selection import pending_rows
+from vicinage.operators.embedding import embed_views, spread_for_model
+from vicinage.operators.selection import pending_rows, stack
 from vicinage.operators.validation import key_conflicts
 from vicinage.plans.corpora import ARTICLE_PAGES, Corpus
-from vicinage.plans.indexing import plan_entries, without_rejected
-from vicinage.runtime import checkpoint, materialize, spread
+from vicinage.plans.indexing import accepted, file_rejected, plan_entries
+from vicinage.runtime import checkpoint, materialize
 from vicinage.sources.dump import read_dump
 from vicinage.store import Collection, Snapshot, VectorStore
 
@@ -24,9 +24,12 @@ def rebuild(store: VectorStore, corpus: Corpus, source: DataFrame, embedder: Emb
     Until then, and if anything fails, readers see the old vectors. Afterwards the collection
     refuses every other model.
     """
-    entries = without_rejected(store, corpus, plan_entries(corpus, source, None))
-    embedded = embed_views(spread(entries), corpus.prompts, embedder)
-    store.ensure(corpus.spec).replace(embedded, embedder.name, embedder.dimension)
+    collection = store.ensure(corpus.spec)
+    old = collection.snapshot()
+    plan = plan_entries(corpus, source, replace(old, rows=old.rows.limit(0)))
+    file_rejected(store, corpus, plan)
+    embedded = embed_views(spread_for_model(accepted(plan), plan.count), corpus.prompts, embedder)
+    collection.replace(embedded, embedder.name, embedder.dimension)
 
 
 def refresh_articles(collection: Collection, articles: DataFrame, embedder: Embedder) -> DataFrame:
@@ -50,9 +53,10 @@ def refresh_articles(collection: Collection, articles: DataFrame, embedder: Embe
     revised = ~F.col("last.content").eqNullSafe(F.col("first_content"))
     action = F.when(F.isnull("is_stored"), "insert").when(revised, "update").alias("action")
     due = pages.join(stored, "pageid", "left").select("pageid", action, "last.*")
-    due = checkpoint(due.where(F.isnotnull("action")))
+    held = materialize(due.where(F.isnotnull("action")))
 
-    changed = checkpoint(embed_views(spread(due), ARTICLE_PAGES.prompts, embedder).drop("content"))
+    texts = spread_for_model(held.rows, held.count)
+    changed = checkpoint(embed_views(texts, ARTICLE_PAGES.prompts, embedder).drop("content"))
     collection.upsert(changed, made_by=embedder)
     return changed
 
@@ -95,7 +99,9 @@ def prune_orphans(collection: Collection, corpus: Corpus, source: DataFrame) ->
     stored = collection.snapshot()
     backing = source if corpus.identified_by else source.where(corpus.is_selected())
     backed = corpus.renamed(backing).select(stored.key).distinct()
-    orphans = materialize(pending_rows(stored.rows.select(stored.key), backed, stored.key))
+    keys, keyless = stored.rows.select(stored.key), F.isnull(stored.key)
+    gone = pending_rows(keys.where(~keyless), backed, stored.key)
+    orphans = materialize(stack([gone, keys.where(keyless)]))
     if orphans.count:
         collection.delete(orphans.rows.distinct())
     return orphans.rows.select(stored.label, stored.item_key)

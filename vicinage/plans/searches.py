@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.embedders import Embedder
-from vicinage.functions.vectors import is_usable
+from vicinage.functions.vectors import keep_usable
 from vicinage.operators.embedding import embed
 from vicinage.operators.matching import MAX_HITS, VECTOR
 from vicinage.operators.search import Searches
@@ -66,7 +66,7 @@ def usable_searches(
     searches: DataFrame, targets: Sequence[Snapshot], *carried: Column | str
 ) -> DataFrame:
     """The searches whose own `embedding` can be compared with the vectors of `targets`."""
-    usable = searches.where(is_usable("embedding", common_dimension(targets)))
+    usable = keep_usable(searches, "embedding", common_dimension(targets))
     return usable.select(SEARCH_ID, *carried, F.col("embedding").alias(VECTOR))
 
 

@@ -1,5 +1,7 @@
 """Reading delivered files, embedding text and filling collections."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage import api
@@ -44,6 +46,12 @@ def _delivered(tables: Tables, *suffixes: str) -> str:
     return folder
 
 
+def _delivered_and_stored(tables: Tables, suffix: str, spec: CollectionSpec) -> list:
+    """A new folder of such files, and a new store that holds the collection they are for."""
+    steps = [partial(_delivered, tables, suffix), partial(tables.new_store, spec)]
+    return concurrently(tables.spark, steps)
+
+
 def load_dictionary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered dictionary files into one table of numbered records."""
     records = read_dictionary(spark, _delivered(Tables(spark, data_dir), ".csv"))
@@ -65,17 +73,16 @@ def load_lexicon_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the new nouns of the delivered dictionary files; return them with their prompts."""
-    tables = Tables(spark, data_dir)
-    run = api.index_definitions(_delivered(tables, ".csv"), tables.new_store(DEFINITIONS))
+    folder, store = _delivered_and_stored(Tables(spark, data_dir), ".csv", DEFINITIONS)
+    run = api.index_definitions(folder, store)
     prompt = render_prompt(ENGLISH_NOUNS.prompts["embedding"]).alias("prompt")
     return run.added.select("word", "language", prompt, "embedding")
 
 
 def index_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the new French nouns of the delivered lexicon archives, and return them."""
-    tables = Tables(spark, data_dir)
-    run = api.index_words(_delivered(tables, ".zip"), tables.new_store(WORDS))
-    return run.added.select(*WORDS.columns)
+    folder, store = _delivered_and_stored(Tables(spark, data_dir), ".zip", WORDS)
+    return api.index_words(folder, store).added.select(*WORDS.columns)
 
 
 def index_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +109,7 @@ def resume_interrupted_indexing(spark: SparkSession, data_dir: str) -> DataFrame
     sources = [(corpus, tables.source(corpus)) for corpus in corpora]
     store = tables.new_store(*(corpus.spec for corpus in corpora))
     collections = [store.ensure(corpus.spec) for corpus in corpora]
-    starts = [collection.table.last_commit for collection in collections]
+    starts = [collection.last_commit for collection in collections]
 
     index_corpora(store, sources, api.DEFAULT_EMBEDDER, commits=2, stop_after=1)
     index_corpora(store, sources, api.DEFAULT_EMBEDDER)

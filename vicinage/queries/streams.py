@@ -32,7 +32,7 @@ def _indexed_from_stream(tables: Tables, corpus: Corpus) -> DataFrame:
     """Stream a corpus, in source order, into its stored collection; return what that adds."""
     store = tables.new_store(corpus.spec)
     collection = store.ensure(corpus.spec)
-    start = collection.table.last_commit
+    start = collection.last_commit
     waves = waves_in_order(tables.source(corpus), *corpus.position)
     job = partial(index_new_rows, store, corpus, DEFAULT_EMBEDDER)
     replay(waves, job, work_folder(tables.spark, "stream"))

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -32,6 +32,7 @@ TILE_ROWS = Setting("spark.vicinage.tileRows", 8192)
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -75,37 +76,53 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def join_side(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Rows as one side of a join: broadcast if they measure small, otherwise shuffled."""
+    fits = measured_bytes < BROADCAST_BYTES.get(rows.sparkSession)
+    return F.broadcast(rows) if fits else rows.hint("merge")
+
+
 @dataclass(frozen=True)
 class Materialized:
     """Checkpointed rows, with what was measured while they were written."""
 
     rows: DataFrame
     count: int
-    size_bytes: int
+    column_bytes: Mapping[str, int]
     metrics: Mapping[str, Any]
 
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.size_bytes < BROADCAST_BYTES.get(self.rows.sparkSession)
+    def fits_broadcast(self, *columns: str) -> bool:
+        """Whether these columns, by default all, are small enough to send to every executor."""
+        return self._bytes(columns) < BROADCAST_BYTES.get(self.rows.sparkSession)
+
+    def for_join(self, *columns: str) -> DataFrame:
+        """These columns, by default all, as a side of a join that is broadcast if they fit."""
+        return join_side(self.rows.select(*columns) if columns else self.rows, self._bytes(columns))
 
-    def for_join(self) -> DataFrame:
-        """The rows as a join side: broadcast if they fit, otherwise left to a shuffle."""
-        return F.broadcast(self.rows) if self.fits_broadcast else self.rows.hint("merge")
+    def narrow(self, others: DataFrame, *key: str) -> DataFrame:
+        """Drop rows of `others` that match no key here, if that can be done without a shuffle."""
+        if self.fits_broadcast(*key):
+            return others.join(self.for_join(*key), list(key), "left_semi")
+        return others
+
+    def _bytes(self, columns: Sequence[str]) -> int:
+        return sum(self.column_bytes[name] for name in columns or self.column_bytes)
 
 
 def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     """Checkpoint `rows`, measuring their count, their size and `metrics` in the same pass."""
-    row_bytes = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
     observation = Observation()
-    observed = rows.observe(
-        observation,
-        F.expr("count(*) AS _count"),
-        F.expr(f"sum({row_bytes}) AS _bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    )
-    saved = checkpoint(observed)
+    named = (metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items())
+    saved = checkpoint(rows.observe(observation, *named, *map(bytes_in, rows.schema)))
     seen = observation.get
-    return Materialized(saved, seen.pop("_count"), seen.pop("_bytes") or 0, seen)
+    column_bytes = {name: seen.pop(f"bytes in {name}") for name in rows.columns}
+    return Materialized(saved, seen.pop("rows"), column_bytes, seen)
+
+
+def bytes_in(column: T.StructField) -> Column:
+    """An aggregate of the room that a column's values take in memory."""
+    size = _bytes_of(f"`{column.name}`", column.dataType)
+    return F.expr(f"coalesce(sum({size}), 0) AS `bytes in {column.name}`")
 
 
 def _bytes_of(value: str, data_type: T.DataType) -> str:

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from vicinage.embedders.base import Embedder
 from vicinage.errors import ConstraintError
-from vicinage.functions.vectors import is_usable
+from vicinage.functions.vectors import keep_usable
 from vicinage.operators.matching import VECTOR
 from vicinage.operators.selection import first_per_key, pending_rows, stack
 from vicinage.operators.validation import REASON, first_reason, key_conflicts
 from vicinage.store.specs import CollectionSpec, Field
-from vicinage.store.table import KeyedTable
+from vicinage.store.table import KeyedTable, TableState
 
 _BROKEN_RULE = re.compile(r"a row breaks a rule \((\w+: \w+)\)")
 
@@ -54,8 +54,8 @@ class Snapshot:
 
     def usable(self, *carried: Column | str) -> DataFrame:
         """As `vectors`, but only the rows with a key and a complete, finite vector."""
-        takes_part = F.isnotnull(self.key) & is_usable(VECTOR, self.spec.dimension)
-        return self.vectors(*carried).where(takes_part)
+        keyed = self.vectors(*carried).where(F.isnotnull(self.key))
+        return keep_usable(keyed, VECTOR, self.spec.dimension)
 
     def labelled(self) -> DataFrame:
         """The usable rows as (`collection`, `item_key`, `vector`)."""
@@ -77,13 +77,20 @@ class Collection:
 
     @property
     def spec(self) -> CollectionSpec:
-        return CollectionSpec.from_dict(self.table.notes["spec"])
+        return _spec_in(self.table.state())
+
+    @property
+    def last_commit(self) -> int:
+        return self.table.state().last_commit
 
     def read(self, after: int = 0) -> DataFrame:
-        return self.table.read(after)
+        """The current rows, or those of them that were written since the commit `after`."""
+        return self.table.read(after=after)
 
     def snapshot(self, after: int = 0) -> Snapshot:
-        return Snapshot(self.spec, self.read(after))
+        """The same rows together with the rules and the model that they were stored under."""
+        state = self.table.state()
+        return Snapshot(_spec_in(state), self.table.read(state, after))
 
     def add_attributes(self, *fields: Field) -> None:
         """Add those of these columns that the collection lacks. Stored rows hold null in them."""
@@ -94,8 +101,8 @@ class Collection:
 
     def insert(self, rows: DataFrame, made_by: Embedder | None = None) -> None:
         """Append rows; a key that is stored already, or comes twice, is an error."""
-        clash = key_conflicts(rows, self.read(), self.spec.key.name).first()
-        if clash:
+        stored = self.snapshot()
+        if clash := key_conflicts(rows, stored.rows, stored.key).first():
             raise ConstraintError(f"{self.table.name}: key {clash[0]!r} is {clash[REASON]}")
         self.append(rows, made_by)
 
@@ -127,12 +134,13 @@ class Collection:
         self.table.replace(self.read().hint("rebalance"))
 
     def _spec_after(self, made_by: Embedder | None) -> CollectionSpec:
-        """Check the model of new rows. An empty collection takes it as its own."""
-        spec = self.spec
+        """Check the model of new rows. A new collection takes it as its own."""
+        state = self.table.state()
+        spec = _spec_in(state)
         if made_by is None:
             return spec
         spec.require_model(made_by)
-        return replace(spec, model=made_by.name) if self.table.is_new else spec
+        return spec if state.shown else replace(spec, model=made_by.name)
 
     def _write(self, write: Callable[..., None], rows: DataFrame, spec: CollectionSpec) -> None:
         """Check every row within the write itself, which a bad row aborts."""
@@ -151,3 +159,7 @@ class Collection:
             if broken := _BROKEN_RULE.search(str(error)):
                 raise ConstraintError(f"{self.table.name}: {broken[1]}") from None
             raise
+
+
+def _spec_in(state: TableState) -> CollectionSpec:
+    return CollectionSpec.from_dict(state.notes["spec"])

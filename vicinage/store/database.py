@@ -64,7 +64,7 @@ class VectorStore:
     def collection(self, name: str) -> Collection:
         if name in self.table_names():
             table = KeyedTable(self.spark, self._path(name))
-            if "spec" in table.notes:
+            if "spec" in table.state().notes:
                 return Collection(table)
         raise UnknownCollectionError(f"the store {self.name!r} has no collection {name!r}")
 
@@ -111,11 +111,12 @@ class VectorStore:
 
     def _describe(self, name: str) -> DataFrame:
         table = KeyedTable(self.spark, self._path(name))
-        rows, spec = table.read(), table.notes.get("spec", {})
+        state = table.state()
+        rows, spec = table.read(state), state.notes.get("spec", {})
         return rows.select(
             F.lit(name).alias("table_name"),
             F.lit(",".join(rows.columns)).alias("column_names"),
-            F.lit(",".join(table.key)).alias("key_column"),
+            F.lit(",".join(state.key)).alias("key_column"),
             F.lit(spec.get("dimension")).cast("int").alias("dimension"),
             F.lit(spec.get("model")).cast("string").alias("model"),
             F.count("*").alias("row_count"),

@@ -11,34 +11,43 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from vicinage.runtime import bytes_in, join_side
+
 COMMIT = "commit_no"
 
 _PROPERTY = "vicinage.state"
 
 # Commit numbers as inclusive [first, last] ranges, so that long runs of writes stay short.
-type _Ranges = list[list[int]]
+_Ranges = list[list[int]]
 
 
 @dataclass(frozen=True)
-class _State:
-    """`shown` commits hold rows; the keys of `overriding` commits hide rows of earlier ones."""
+class TableState:
+    """What a table's property records.
+
+    Attributes:
+        key: the columns by which upserts and deletes find rows.
+        notes: small values that writers have recorded in the same step as their rows.
+        last_commit: the number of the latest write, finished or not.
+        shown: the commits that hold rows.
+        overriding: the commits whose keys hide rows of earlier ones.
+        overriding_bytes: the measured size of those keys.
+    """
 
-    key: list[str]
-    notes: dict[str, Any]
+    key: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
     last_commit: int = 0
     shown: _Ranges = field(default_factory=list)
     overriding: _Ranges = field(default_factory=list)
+    overriding_bytes: int = 0
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Appends, upserts and deletes cost as much as the rows they change, not the whole table.
-
-    Every write takes `notes`: small values that are recorded in the same step as its rows.
-    """
+    """Appends, upserts and deletes cost as much as the rows they change, not the whole table."""
 
     spark: SparkSession
     name: str
@@ -51,75 +60,59 @@ class KeyedTable:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {COMMIT} int) USING parquet "
             f"PARTITIONED BY ({COMMIT}) TBLPROPERTIES ('{_PROPERTY}' = :state)",
-            args={"state": json.dumps(asdict(_State(list(key), notes)))},
+            args={"state": json.dumps(asdict(TableState(list(key), notes)))},
         )
         return cls(spark, name)
 
-    @property
-    def notes(self) -> Mapping[str, Any]:
-        """What the writes so far have recorded; nothing for a table of another kind."""
-        return self._recorded().get("notes", {})
-
-    @property
-    def key(self) -> list[str]:
-        return self._state().key
-
-    @property
-    def last_commit(self) -> int:
-        return self._state().last_commit
-
-    @property
-    def is_new(self) -> bool:
-        """Whether no rows were ever published."""
-        return not self._state().shown
+    def state(self) -> TableState:
+        """The current state; a table that was made in another way has an empty one."""
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return TableState(**json.loads(properties.get(_PROPERTY, "{}")))
 
-    def read(self, after: int = 0) -> DataFrame:
-        """The current rows, or those of them that were written since the commit `after`."""
-        state = self._state()
+    def read(self, state: TableState | None = None, after: int = 0) -> DataFrame:
+        """The rows now or as of `state`, leaving out those of the commits up to `after`."""
+        state = state or self.state()
+        if not state.key:
+            return self.spark.table(self.name)
         stored = self.spark.table(self.name).where(F.col(COMMIT) > after)
         rows = stored.where(_within(state.shown))
-        if not state.overriding:
-            return rows.drop(COMMIT)
-        later = stored.where(_within(state.overriding)).select(
-            F.struct(*state.key).alias("_key"), F.col(COMMIT).alias("_later")
-        )
-        hidden = (F.struct(*state.key) == F.col("_key")) & (F.col(COMMIT) < F.col("_later"))
-        return rows.join(later, hidden, "left_anti").drop(COMMIT)
+        if state.overriding:
+            key = F.struct(*state.key)
+            later = stored.where(_within(state.overriding)).select(key, COMMIT).toDF("_key", "_at")
+            hidden = (key == F.col("_key")) & (F.col(COMMIT) < F.col("_at"))
+            rows = rows.join(join_side(later, state.overriding_bytes), hidden, "left_anti")
+        return rows.drop(COMMIT)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without looking at their keys."""
-        state = self._write(rows, notes)
-        self._save(replace(state, shown=_extended(state.shown, state.last_commit)))
+        self._save(_showing_last(self._write(rows, notes)))
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows in place of all stored rows with the same keys."""
-        state = self._write(rows, notes)
-        shown = _extended(state.shown, state.last_commit)
-        overriding = _extended(state.overriding, state.last_commit) if state.shown else []
-        self._save(replace(state, shown=shown, overriding=overriding))
+        self._save(_showing_last(self._write(rows, notes, overrides=True)))
 
     def delete(self, keys: DataFrame) -> None:
         """Hide the rows with these keys; here null matches null."""
-        all_columns = self.spark.table(self.name).drop(COMMIT).limit(0)
-        state = self._write(all_columns.unionByName(keys, allowMissingColumns=True), {})
-        self._save(replace(state, overriding=_extended(state.overriding, state.last_commit)))
+        no_rows = self.spark.table(self.name).drop(COMMIT).limit(0)
+        markers = no_rows.unionByName(keys, allowMissingColumns=True)
+        self._save(self._write(markers, {}, overrides=True))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the only rows. Replacing a table by its own rows compacts it."""
         state = self._write(rows, notes)
-        self._save(replace(state, shown=_extended([], state.last_commit), overriding=[]))
+        self._save(_showing_last(TableState(state.key, state.notes, state.last_commit)))
 
     def add_columns(self, types: Mapping[str, str], **notes: Any) -> None:
         """Add those of the columns, given with their SQL types, that the table lacks."""
         for column, data_type in types.items():
             if column not in self.spark.table(self.name).columns:
                 self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN `{column}` {data_type}")
-        state = self._state()
-        self._save(replace(state, notes={**state.notes, **notes}))
+        state = self.state()
+        self._save(replace(state, notes=state.notes | notes))
 
     def retired_commits(self) -> list[int]:
         """The partitions that no new reader needs, which an administrator may drop."""
-        state = self._state()
+        state = self.state()
         live = [*state.shown, *state.overriding]
         newest = max((last for _, last in live), default=0)
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -130,29 +123,38 @@ class KeyedTable:
             if number < newest and not any(first <= number <= last for first, last in live)
         ]
 
-    def _write(self, rows: DataFrame, notes: Mapping[str, Any]) -> _State:
+    def _write(self, rows: DataFrame, notes: dict[str, Any], overrides: bool = False) -> TableState:
         """Fill a new partition. Its number is used up first, so leftovers are never adopted."""
-        state = self._state()
+        state = self.state()
         state = replace(state, last_commit=state.last_commit + 1)
         self._save(state)
-        numbered = rows.withColumn(COMMIT, F.lit(state.last_commit))
-        numbered.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
-        return replace(state, notes={**state.notes, **notes})
-
-    def _recorded(self) -> dict[str, Any]:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        return json.loads(properties.get(_PROPERTY, "{}"))
-
-    def _state(self) -> _State:
-        return _State(**self._recorded())
 
-    def _save(self, state: _State) -> None:
+        columns = self.spark.table(self.name).columns
+        numbered = rows.withColumn(COMMIT, F.lit(state.last_commit)).select(*columns)
+        if overrides and state.shown:
+            written = Observation()
+            key_bytes = (bytes_in(rows.schema[name]) for name in state.key)
+            numbered.observe(written, *key_bytes).write.insertInto(self.name)
+            state = replace(
+                state,
+                overriding=_extended(state.overriding, state.last_commit),
+                overriding_bytes=state.overriding_bytes + sum(written.get.values()),
+            )
+        else:
+            numbered.write.insertInto(self.name)
+        return replace(state, notes=state.notes | notes)
+
+    def _save(self, state: TableState) -> None:
         self.spark.sql(
             f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PROPERTY}' = :state)",
             args={"state": json.dumps(asdict(state))},
         )
 
 
+def _showing_last(state: TableState) -> TableState:
+    return replace(state, shown=_extended(state.shown, state.last_commit))
+
+
 def _extended(ranges: _Ranges, number: int) -> _Ranges:
     if ranges and ranges[-1][1] == number - 1:
         return [*ranges[:-1], [ranges[-1][0], number]]

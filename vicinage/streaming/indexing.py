@@ -36,7 +36,7 @@ def index_new_rows(
     store.ensure(corpus.spec).add_attributes(*corpus.spec.attributes)
 
     def index_batch(batch: DataFrame, _: int) -> None:
-        index_corpus(store, strict, batch, embedder)
+        index_corpus(store, strict, batch, embedder, small_source=True)
 
     return arrivals.writeStream.foreachBatch(index_batch)
 
@@ -56,8 +56,9 @@ def index_best_printings(
         merit = F.struct((-F.col("text_length")).alias("shortness"), "uuid", "row_no")
         printings = ENGLISH_CARDS.candidates(batch).withColumn("text_length", F.length("text"))
         fitting = printings.where(first_reason(spec.field_checks()).isNull())
+        best = materialize(first_per_key(fitting, "name", [merit]))
         stored = collection.read().select("name", merit.alias("stored_merit"))
-        compared = first_per_key(fitting, "name", [merit]).join(stored, "name", "left")
+        compared = best.rows.join(best.narrow(stored, "name"), "name", "left")
         better = F.isnull("stored_merit") | (merit < F.col("stored_merit"))
         changed = materialize(compared.where(better).drop("stored_merit"))
         if changed.count:

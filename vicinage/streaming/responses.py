@@ -17,8 +17,9 @@ from vicinage.plans.loading import (
     fits,
     reject_responses,
 )
-from vicinage.runtime import concurrently, materialize
+from vicinage.runtime import Materialized, concurrently, materialize
 from vicinage.store import Collection, Field, VectorStore
+from vicinage.streaming.copies import once_each
 
 PROGRESS = "embedding_progress"
 
@@ -46,9 +47,8 @@ def upsert_newest(
             invalid=F.count_if(~fits()),
             targets=F.collect_set(F.when(fits(), F.col("collection"))),
         )
-        valid = checked.rows.where(fits())
         writes = [
-            partial(_upsert_newer, collection, spec.key.name, as_entries(valid, spec))
+            partial(_upsert_newer, collection, checked)
             for collection, spec in zip(collections, specs)
             if spec.name in checked.metrics["targets"]
         ]
@@ -59,13 +59,16 @@ def upsert_newest(
     return responses.where(F.col("collection").isin(*names)).writeStream.foreachBatch(apply_batch)
 
 
-def _upsert_newer(collection: Collection, key: str, entries: DataFrame) -> None:
+def _upsert_newer(collection: Collection, checked: Materialized) -> None:
     # Null fields sort first, so an entry that no response made is older than any response.
     version = F.struct(*(field.name for field in _VERSION))
-    stored = collection.read().select(key, version.alias("stored_version"))
-    newest = first_per_key(entries, key, [version.desc()]).join(stored, key, "left")
+    stored = collection.snapshot()
+    versions = stored.rows.select(stored.item_key, version.alias("stored_version"))
+    entries = as_entries(checked.rows.where(fits()), stored.spec)
+    newest = first_per_key(entries, "item_key", [version.desc()])
+    compared = newest.join(checked.narrow(versions, "item_key"), "item_key", "left")
     is_newer = F.isnull("stored_version") | (version > F.col("stored_version"))
-    collection.upsert(newest.where(is_newer))
+    collection.upsert(compared.where(is_newer))
 
 
 def track_progress(
@@ -86,7 +89,7 @@ def track_progress(
         F.when(succeeded, F.col("total_duration")).alias("nanos"),
     )
     hourly = (
-        outcomes.dropDuplicates(["response_id"])
+        once_each(outcomes, "response_id")
         .groupBy("hour_start", "collection")
         .agg(
             F.count("*").alias("responses"),

@@ -17,6 +17,7 @@ from vicinage.operators.validation import REASON
 from vicinage.plans.searches import DEFAULT_HITS, SEARCH_ID, own_limit, why_unanswerable
 from vicinage.runtime import concurrently, materialize
 from vicinage.store import CollectionSpec, Snapshot, VectorStore
+from vicinage.streaming.copies import once_each
 
 REQUEST_HITS = "request_hits"
 REJECTED_REQUESTS = "requests"
@@ -31,8 +32,7 @@ def answer_requests(
 ) -> DataStreamWriter:
     """Answer each `request_id` once, into the store's table `request_hits`.
 
-    Every batch searches the collections as they then are. A copy may come at any time, so the
-    ids seen are kept in streaming state without a watermark. Requests that cannot be answered go
+    Every batch searches the collections as they then are. Requests that cannot be answered go
     to the store's rejected rows.
     """
     schema = f"request_id bigint, {RANK} int, item_key string, dst double"
@@ -44,7 +44,7 @@ def answer_requests(
         judged = materialize(batch.withColumn(REASON, reason), rejected=F.count(REASON))
         stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         writes = []
-        if results.notes.get("batch") != [stream, number]:
+        if results.state().notes.get("batch") != [stream, number]:
             hits = partial(_hits, judged.rows.where(F.isnull(REASON)), collections, embedder)
             writes.append(lambda: results.append(hits(), batch=[stream, number]))
         if judged.metrics["rejected"]:
@@ -52,7 +52,7 @@ def answer_requests(
             writes.append(lambda: store.reject(REJECTED_REQUESTS, rejected))
         concurrently(store.spark, writes)
 
-    return requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer_batch)
+    return once_each(requests, "request_id").writeStream.foreachBatch(answer_batch)
 
 
 def _hits(requests: DataFrame, collections: Sequence[Snapshot], embedder: Embedder) -> DataFrame:

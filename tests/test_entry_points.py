@@ -11,10 +11,13 @@ import pytest
 
 import vicinage
 from tests.brute_force import Scan, hashed_embedding, usable_vectors
+from tests.building import plan_of
+from tests.comparing import assert_same_rows, run_sql
 from vicinage import api, sql
 from vicinage.errors import UnknownCollectionError
 from vicinage.plans.card_search import search_by_literal
 from vicinage.plans.retrieval import search_named_collections
+from vicinage.queries.expected import expected_sql
 from vicinage.store import ARTICLES, CARDS, DEFINITIONS, WORDS
 
 
@@ -66,6 +69,14 @@ def test_sql_takes_text_and_limit_as_data(awkward):
     assert [(hit.dst, hit.uuid) for hit in hits] == scan.nearest(hashed_embedding(text), 7)
 
 
+def test_sql_reaches_every_partition_of_a_collection_without_shuffling_it(awkward):
+    spread_out = awkward.new_store(ARTICLES).collection("articles").snapshot()
+    assert spread_out.rows.rdd.getNumPartitions() > 1
+    hits = sql.search_texts(spread_out, api.DEFAULT_EMBEDDER, awkward["saved_searches"])
+    assert plan_of(hits).count("Exchange hashpartitioning") == 1
+    assert_same_rows(hits.toArrow(), run_sql(expected_sql()["sql_text_search"], awkward.folder))
+
+
 def test_a_store_lasts_from_one_command_to_the_next(tmp_path):
     def run(*arguments: str) -> str:
         environment = {**os.environ, "PYTHONPATH": str(Path(vicinage.__file__).parents[1])}

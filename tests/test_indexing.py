@@ -1,8 +1,10 @@
 """Indexing and maintenance: what is embedded, what is rejected, and what a rerun does."""
 
+import os
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import card_id
@@ -100,6 +102,20 @@ def test_a_stopped_run_is_finished_without_embedding_anything_twice(store, artic
     assert embedder.texts.value == 40
 
 
+def test_workers_that_die_midway_lose_and_repeat_no_rows(store, articles):
+    class DyingEmbedder(HashingEmbedder):
+        def open(self):
+            if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 2 == 0:
+                os._exit(1)
+            return super().open()
+
+    source = articles(*((f"p{at}", f"text {at}") for at in range(1100)))
+    index_corpus(store, ARTICLE_PAGES, source, DyingEmbedder(8))
+    assert tuples(store.read("articles")) == [
+        (page, hashed_embedding(text, 8).tolist()) for page, text in tuples(source, "id", "content")
+    ]
+
+
 def test_a_bad_vector_from_the_model_is_rejected_alone(store, articles, embedder):
     index_corpus(store, ARTICLE_PAGES, articles(("p1", "fine"), ("p2", "garble")), embedder)
     assert tuples(store.read("articles"), "pageid") == [("p1",)]

@@ -58,5 +58,5 @@ def test_nothing_of_a_refused_batch_is_written(awkward):
     batches = loading.load_batches_strictly(store, responses, "cards")
     accepted = responses.where("collection = 'cards'").join(batches.where("accepted"), "batch_id")
     assert tuples(store.collection("cards").read(after=start)) == sent_entries(accepted, 2) != []
-    reasons = {reason for _, reason in rejected(store, "responses", "response_id")}
+    reasons = {reason for _, reason in rejected(store, "batches", "response_id")}
     assert {f"item_key: {why}" for why in ("stored", "repeated", "missing", "malformed")} <= reasons

@@ -42,3 +42,8 @@ def _entry_by_entry(body: str) -> Column:
 def answer_vector(position: int = 0) -> Column:
     """The parsed answer's vector at a zero-based position, or null if it has none there."""
     return F.get("embeddings", position)
+
+
+def answer_succeeded() -> Column:
+    """Whether the parsed answer holds at least one vector. Never null."""
+    return (F.array_size("embeddings") > 0).eqNullSafe(True)

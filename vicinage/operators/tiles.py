@@ -19,10 +19,10 @@ from vicinage.runtime import TILE_ROWS, materialize
 # Reduces a block of queries and a block of items to the few rows worth keeping.
 TileFunction = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
-# Smaller blocks would cost more in tasks and copies than they gain in parallelism.
-_SMALLEST_BLOCK = 1024
-# Shuffling one vector takes about as long as comparing this many pairs.
-_PAIRS_PER_ROW = 1000
+# Work is counted in compared pairs. Shuffling one vector takes as long as this many.
+_WORK_PER_ROW = 3000
+# Less work than this does not pay for a task of its own.
+_LEAST_WORK = 3_000_000
 # Beyond this a task takes several tiles in turn, so that the shuffle keeps a workable width.
 _MOST_TASKS_PER_CORE = 32
 
@@ -44,27 +44,18 @@ def tiled_join(
     Unless `sizes` gives the row counts of two sides without scopes, both are read twice, first to
     count them, so checkpoint those that are costly.
     """
-    spark, scoped, is_item = items.sparkSession, SCOPES in queries.columns, F.col("_is_item")
+    scoped = SCOPES in queries.columns
     asking = _side(queries, query_key, F.explode(SCOPES) if scoped else F.lit(0), "_query")
     stored = _side(items, item_key, F.col(SCOPE) if scoped else F.lit(0), "_item")
     both = asking.unionByName(stored, allowMissingColumns=True)
     if scoped:
-        counts = [F.count_if(~is_item).alias("_queries"), F.count_if(is_item).alias("_items")]
-        per_scope = materialize(
-            both.groupBy(SCOPE).agg(*counts).where("_queries > 0 AND _items > 0"),
-            pairs=F.expr("coalesce(sum(double(_queries) * _items), 0)"),
-            vectors=F.expr("coalesce(sum(_queries + _items), 0)"),
-        )
-        sized = both.join(per_scope.for_join(), SCOPE)
-        block, tasks = _layout(spark, **per_scope.metrics)
+        gridded, tasks = _grid_per_scope(both)
     else:
-        query_count, item_count = sizes or count_sides(queries, items)
-        sized = both.withColumns({"_queries": F.lit(query_count), "_items": F.lit(item_count)})
-        block, tasks = _layout(spark, query_count * item_count, query_count + item_count)
+        gridded, tasks = _one_grid(both, *(sizes or count_sides(queries, items)))
 
-    tiles = sized.select(SCOPE, _tiles(block).alias("_tile"), is_item, "_query", "_item")
+    tiles = gridded.select(SCOPE, _tiles().alias("_tile"), "_is_item", "_query", "_item")
     task = F.pmod(F.hash(SCOPE) + F.col("_tile"), F.lit(tasks)).cast("int")
-    ordered = tiles.repartitionById(tasks, task).sortWithinPartitions(SCOPE, "_tile", is_item)
+    ordered = tiles.repartitionById(tasks, task).sortWithinPartitions(SCOPE, "_tile", "_is_item")
     return ordered.mapInArrow(partial(_compare_tiles, compare), schema)
 
 
@@ -86,22 +77,43 @@ def _side(rows: DataFrame, key: Sequence[str], scope: Column, role: str) -> Data
     )
 
 
-def _layout(spark: SparkSession, pairs: float, vectors: int) -> tuple[int, int]:
-    """The rows per block and the number of tasks that keep all cores busy."""
+def _one_grid(both: DataFrame, queries: int, items: int) -> tuple[DataFrame, int]:
+    """Add the grid's `_height` and `_width`: about square tiles, in whole waves of tasks."""
+    block = TILE_ROWS.get(both.sparkSession)
+    least_height, least_width = (math.ceil(rows / block) or 1 for rows in (queries, items))
+    work = queries * items + (queries + items) * _WORK_PER_ROW
+    tasks = _task_count(both.sparkSession, work, least_height * least_width)
+    square_height = math.isqrt(tasks * queries // max(items, 1))
+    height = max(least_height, min(square_height, tasks // least_width))
+    shape = {"_height": height, "_width": max(least_width, tasks // height)}
+    return both.withColumns({name: F.lit(size).cast("long") for name, size in shape.items()}), tasks
+
+
+def _grid_per_scope(both: DataFrame) -> tuple[DataFrame, int]:
+    """The same for each scope that has both sides; a crowded scope gets a larger grid."""
+    spark = both.sparkSession
+    counts = F.expr("count_if(NOT _is_item) AS _queries"), F.expr("count_if(_is_item) AS _items")
+    sizes = materialize(
+        both.groupBy(SCOPE).agg(*counts).where("_queries > 0 AND _items > 0"),
+        work=F.expr(f"sum(double(_queries) * _items + (_queries + _items) * {_WORK_PER_ROW})"),
+    )
+    work, largest = sizes.metrics["work"] or 1, TILE_ROWS.get(spark)
+    tasks = _task_count(spark, work, work / largest**2)
+    block = min(largest, math.sqrt(work / tasks))
+    height, width = (F.ceil(F.col(rows) / block) for rows in ("_queries", "_items"))
+    sized = both.join(sizes.for_join(), SCOPE)
+    return sized.withColumns({"_height": height, "_width": width}), tasks
+
+
+def _task_count(spark: SparkSession, work: float, full_tiles: float) -> int:
     cores = spark.sparkContext.defaultParallelism
-    largest = TILE_ROWS.get(spark)
-    block = min(largest, max(_SMALLEST_BLOCK, math.ceil(math.sqrt(pairs / cores))))
-    work = pairs + vectors * _PAIRS_PER_ROW
-    full_tile = max(largest, _SMALLEST_BLOCK) ** 2
-    tasks = max(work / full_tile, min(cores, work / _SMALLEST_BLOCK**2), 1)
-    return block, min(math.ceil(tasks), cores * _MOST_TASKS_PER_CORE)
+    waves = min(math.ceil(full_tiles / cores), _MOST_TASKS_PER_CORE)
+    return max(1, min(waves * cores, math.ceil(work / _LEAST_WORK)))
 
 
-def _tiles(block: int) -> Column:
+def _tiles() -> Column:
     """The tiles of a row: a query gets one row of its scope's grid, an item one column."""
-    height, width = (
-        F.greatest(F.ceil(F.col(count) / block), F.lit(1)) for count in ("_queries", "_items")
-    )
+    height, width = F.col("_height"), F.col("_width")
     row_start = F.pmod("_hash", height) * width
     grid_row = F.sequence(row_start, row_start + width - 1)
     grid_column = F.sequence(F.pmod("_hash", width), height * width - 1, width)

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.responses import answer_vector
+from vicinage.functions.responses import answer_succeeded, answer_vector
 from vicinage.functions.text import render_prompt
 from vicinage.functions.vectors import fingerprint, is_usable, l2_distance, l2_norm
 from vicinage.operators.matching import VECTOR
 from vicinage.operators.selection import attach, stack
+from vicinage.operators.validation import REASON
 from vicinage.plans.corpora import Corpus
+from vicinage.plans.indexing import plan_entries
 from vicinage.plans.loading import parse_responses
 from vicinage.runtime import checkpoint
 from vicinage.store import Snapshot, common_dimension
@@ -29,6 +31,29 @@ def coverage(corpus: Corpus, source: DataFrame, stored: Snapshot) -> DataFrame:
     )
 
 
+def remaining_time(coverages: DataFrame, responses: DataFrame) -> DataFrame:
+    """The model time that each corpus's pending entries need, at the pace of its responses so far.
+
+    Dividing it by the number of requests that run at once gives the time to wait.
+    """
+    seconds = F.col("total_duration") / 1e9
+    pace = (
+        parse_responses(responses)
+        .where(answer_succeeded())
+        .groupBy("collection")
+        .agg(F.avg(seconds).alias("seconds_each"))
+    )
+    remaining = (F.col("pending") * F.col("seconds_each")).alias("seconds_left")
+    paced = coverages.join(pace, "collection", "left")
+    return paced.select("collection", "pending", "seconds_each", remaining)
+
+
+def preview_rejections(corpus: Corpus, source: DataFrame, stored: Snapshot) -> DataFrame:
+    """The `position` of every source row that indexing would reject, with the `reason`."""
+    rejected = plan_entries(corpus, source, stored).rows.where(F.isnotnull(REASON))
+    return rejected.select(stored.label, F.col(corpus.position[-1]).alias("position"), REASON)
+
+
 def funnel(corpus: Corpus, source: DataFrame, stored: Snapshot) -> DataFrame:
     """The `row_count` of each `outcome` that a source row can meet before indexing.
 

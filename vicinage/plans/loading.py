@@ -18,7 +18,9 @@ from vicinage.runtime import checkpoint, concurrently
 from vicinage.sources.parquet import save
 from vicinage.store import CollectionSpec, VectorStore
 
+# Each loader has its own table of rejected rows, so that they may run at the same time.
 REJECTED_RESPONSES = "responses"
+REJECTED_BATCHES = "batches"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -77,10 +79,12 @@ def as_entries(responses: DataFrame, spec: CollectionSpec) -> DataFrame:
     return responses.where(F.col("collection") == spec.name).withColumns(columns)
 
 
-def reject_responses(store: VectorStore, responses: DataFrame, reason: Column) -> None:
+def reject_responses(
+    store: VectorStore, subject: str, responses: DataFrame, reason: Column
+) -> None:
     """File the responses for which `reason` is not null among the store's rejected rows."""
     named = responses.select("response_id", "collection", "item_key", reason.alias(REASON))
-    store.reject(REJECTED_RESPONSES, named.where(F.isnotnull(REASON)))
+    store.reject(subject, named.where(F.isnotnull(REASON)))
 
 
 def validate(responses: DataFrame, specs: Sequence[CollectionSpec], folder: str) -> DataFrame:
@@ -126,7 +130,7 @@ def load_keeping_stored(
         partial(collection.append, as_entries(inserted, snapshot.spec))
         for collection, snapshot in zip(collections, before)
     ]
-    writes.append(partial(reject_responses, store, checked, first_violation()))
+    writes.append(partial(reject_responses, store, REJECTED_RESPONSES, checked, first_violation()))
     concurrently(store.spark, writes)
     return decided.select("response_id", *target, "outcome")
 
@@ -154,11 +158,12 @@ def load_batches_strictly(store: VectorStore, responses: DataFrame, name: str) -
         F.bool_and(fits() & F.isnull("conflict")).alias("accepted"),
     )
     accepted = attach(checked, batches.where("accepted").select("batch_id"), "batch_id")
+    offence = F.coalesce(first_violation(), "conflict")
     concurrently(
         store.spark,
         [
             lambda: collection.insert(as_entries(accepted, before.spec)),
-            lambda: reject_responses(store, judged, F.coalesce(first_violation(), "conflict")),
+            lambda: reject_responses(store, REJECTED_BATCHES, judged, offence),
         ],
     )
 

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage import api
-from vicinage.embedders import InProcessService, OnnxEmbedder, ServiceEmbedder
+from vicinage.embedders import Embedder, InProcessService, OnnxEmbedder, ServiceEmbedder
 from vicinage.functions.text import render_prompt
 from vicinage.functions.vectors import is_nonzero
 from vicinage.operators.embedding import embed
@@ -21,13 +21,14 @@ from vicinage.plans.corpora import (
     Corpus,
 )
 from vicinage.plans.indexing import index_corpora, index_corpus
+from vicinage.plans.retrieval import search_named_collections
 from vicinage.plans.searches import DEFAULT_HITS
 from vicinage.queries.tables import Tables, publish
 from vicinage.runtime import concurrently, spread, work_folder
 from vicinage.sources.deliveries import land_files
 from vicinage.sources.dictionary import number_records, read_dictionary
 from vicinage.sources.lexicon import read_lexicon
-from vicinage.store import ARTICLES, CARDS, DEFINITIONS, WORDS, CollectionSpec, Field
+from vicinage.store import ARTICLES, CARDS, DEFINITIONS, WORDS, CollectionSpec, Field, Snapshot
 
 # The session setting that names the folder of a pretrained model.
 NEURAL_MODEL_SETTING = "spark.vicinage.neuralModel"
@@ -139,11 +140,22 @@ def index_and_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("item_id", RANK, "doc_id", "lang", "dst")
 
 
+def _index_everything(tables: Tables, embedder: Embedder) -> list[Snapshot]:
+    """The four collections of a new store, filled from their sources alone."""
+    store = tables.new_store()
+    index_corpora(store, [(corpus, tables.source(corpus)) for corpus in STANDARD_CORPORA], embedder)
+    return [store.ensure(corpus.spec).snapshot() for corpus in STANDARD_CORPORA]
+
+
+def index_all_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill an empty store from all four sources, and answer the saved text searches from it."""
+    tables, embedder = Tables(spark, data_dir), api.DEFAULT_EMBEDDER
+    collections = _index_everything(tables, embedder)
+    return search_named_collections(tables["saved_searches"], collections, embedder).hits
+
+
 def index_with_neural_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all four corpora with the pretrained model that `spark.vicinage.neuralModel` names."""
-    tables = Tables(spark, data_dir)
     embedder = OnnxEmbedder.distribute(spark, spark.conf.get(NEURAL_MODEL_SETTING))
-    store = tables.new_store()
-    index_corpora(store, [(corpus, tables.source(corpus)) for corpus in STANDARD_CORPORA], embedder)
-    indexed = (store.ensure(corpus.spec).snapshot().labelled() for corpus in STANDARD_CORPORA)
-    return stack(indexed).withColumnRenamed(VECTOR, "embedding")
+    collections = _index_everything(Tables(spark, data_dir), embedder)
+    return stack(part.labelled() for part in collections).withColumnRenamed(VECTOR, "embedding")

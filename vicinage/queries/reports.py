@@ -1,31 +1,45 @@
 """Read-only reports on corpora and stored vectors."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.operators.quantiles import distance_percentiles
 from vicinage.operators.selection import stack
 from vicinage.plans import audit
-from vicinage.plans.corpora import ENGLISH_CARDS, STANDARD_CORPORA
+from vicinage.plans.corpora import ENGLISH_CARDS, STANDARD_CORPORA, Corpus
 from vicinage.queries.tables import Tables
-from vicinage.store import CARDS
+from vicinage.store import CARDS, Snapshot
 
 
-def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each corpus is indexed, and how much is still to do."""
-    tables = Tables(spark, data_dir)
+def _per_corpus(
+    tables: Tables, report: Callable[[Corpus, DataFrame, Snapshot], DataFrame]
+) -> DataFrame:
     return stack(
-        audit.coverage(corpus, tables.source(corpus), tables.snapshot(corpus.spec))
+        report(corpus, tables.source(corpus), tables.snapshot(corpus.spec))
         for corpus in STANDARD_CORPORA
     )
 
 
+def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each corpus is indexed, and how much is still to do."""
+    return _per_corpus(Tables(spark, data_dir), audit.coverage)
+
+
+def index_remaining_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much model time it will take to finish each corpus."""
+    responses = Tables(spark, data_dir)["model_responses"]
+    return audit.remaining_time(index_coverage(spark, data_dir), responses)
+
+
 def index_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of every source row if indexing ran now."""
-    tables = Tables(spark, data_dir)
-    return stack(
-        audit.funnel(corpus, tables.source(corpus), tables.snapshot(corpus.spec))
-        for corpus in STANDARD_CORPORA
-    )
+    return _per_corpus(Tables(spark, data_dir), audit.funnel)
+
+
+def preview_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that would not fit their collection, so that they can be mended first."""
+    return _per_corpus(Tables(spark, data_dir), audit.preview_rejections)
 
 
 def plan_card_indexing(spark: SparkSession, data_dir: str) -> DataFrame:

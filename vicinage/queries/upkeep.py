@@ -11,7 +11,7 @@ from vicinage import api
 from vicinage.operators.quantization import quantize
 from vicinage.operators.selection import stack
 from vicinage.plans import maintenance
-from vicinage.plans.corpora import ENGLISH_NOUNS, STANDARD_CORPORA, Corpus
+from vicinage.plans.corpora import ARTICLE_PAGES, ENGLISH_NOUNS, STANDARD_CORPORA, Corpus
 from vicinage.queries.tables import SCHEMAS, Tables, publish
 from vicinage.runtime import concurrently, work_folder
 from vicinage.sources.dump import write_dump
@@ -99,6 +99,16 @@ def prune_orphan_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(concurrently(spark, [partial(prune, corpus) for corpus in STANDARD_CORPORA]))
 
 
+def sync_and_compact_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh and prune the articles, fold those changes into one commit, and return all rows."""
+    tables = Tables(spark, data_dir)
+    collection = tables.new_store(ARTICLES).collection(ARTICLES.name)
+    maintenance.refresh_articles(collection, tables["articles"], api.DEFAULT_EMBEDDER)
+    maintenance.prune_orphans(collection, ARTICLE_PAGES, tables["articles"])
+    collection.compact()
+    return collection.read()
+
+
 def dump_and_restore_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cards as text files, restore them into an empty store, and return its rows."""
     tables, folder = Tables(spark, data_dir), work_folder(spark, "dump")

@@ -27,7 +27,7 @@ class Setting:
 # The most measured bytes that are ever sent to every executor.
 BROADCAST_BYTES = Setting("spark.vicinage.broadcastBytes", 32 * 1024 * 1024)
 # The most vectors of either side that one task of a tiled join compares.
-TILE_ROWS = Setting("spark.vicinage.tileRows", 8192)
+TILE_ROWS = Setting("spark.vicinage.tileRows", 16_384)
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

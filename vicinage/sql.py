@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from string import Template
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from vicinage.functions.vectors import l2_distance, l2_norm
 from vicinage.operators.embedding import embedding_function
 from vicinage.operators.matching import MAX_HITS, VECTOR, Matcher
 from vicinage.plans.searches import DEFAULT_HITS, SEARCH_ID, own_limit
-from vicinage.runtime import TILE_ROWS
+from vicinage.runtime import BROADCAST_BYTES, TILE_ROWS
 from vicinage.store import Snapshot
 
 # The subquery embeds the text once instead of once per row.
@@ -23,53 +24,63 @@ ORDER BY dst NULLS LAST, item_key NULLS LAST
 LIMIT :limit
 """
 
-# Searches and items are hashed into blocks, and each pair of blocks is one bounded partition.
-_MANY_TEXTS = """
+_MANY_TEXTS = Template("""
 WITH asked AS (
-    SELECT search_id, max_hits, embed(text) AS vector FROM {searches}
-), tiles AS (
-    SELECT pmod(xxhash64(search_id), :search_blocks) AS search_block, item_block,
-           search_id, max_hits, NULL AS item_key, vector
-    FROM asked LATERAL VIEW explode(sequence(0, :item_blocks - 1)) AS item_block
-    UNION ALL
-    SELECT search_block, pmod(xxhash64(item_key, vector), :item_blocks),
-           NULL, NULL, item_key, vector
-    FROM {items} LATERAL VIEW explode(sequence(0, :search_blocks - 1)) AS search_block
+    SELECT struct(search_id, max_hits, embed(text) AS vector) AS search FROM {searches}
 ), ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY search_id ORDER BY dst NULLS LAST, item_key NULLS LAST
     ) AS rank
-    FROM l2_nearest(TABLE(tiles) PARTITION BY (search_block, item_block))
+    FROM l2_nearest($partitions)
 )
 SELECT search_id, rank, item_key, dst FROM ranked WHERE rank <= max_hits AND rank <= :most_hits
+""")
+
+# A few searches ride on the first row of every partition, so the items are not shuffled.
+_IN_PLACE = """
+TABLE(
+    SELECT CASE WHEN monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)
+                THEN (SELECT collect_list(search) FROM asked) END AS searches,
+           struct(item_key, vector) AS item
+    FROM {items}
+)
+"""
+
+# Many searches and the items are hashed into blocks, and each pair of blocks is one partition.
+_IN_TILES = """
+TABLE(
+    SELECT pmod(xxhash64(search.search_id), :search_blocks) AS search_block, item_block,
+           false AS is_item, array(search) AS searches, NULL AS item
+    FROM asked LATERAL VIEW explode(sequence(0, :item_blocks - 1)) AS item_block
+    UNION ALL
+    SELECT search_block, pmod(xxhash64(item_key, vector), :item_blocks),
+           true, NULL, struct(item_key, vector)
+    FROM {items} LATERAL VIEW explode(sequence(0, :search_blocks - 1)) AS search_block
+) PARTITION BY (search_block, item_block) ORDER BY is_item
 """
 
 
 class _NearestInPartition:
-    """Holds one partition of searches and items, and then returns each search's nearest items."""
+    """Remembers the searches of a partition, and streams the items that follow past them."""
 
     def __init__(self) -> None:
-        self._batches: list[pa.RecordBatch] = []
+        self._searches: list[pa.Table] = []
 
     def eval(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        self._batches.append(rows)
-        return iter(())
-
-    def terminate(self) -> Iterator[pa.RecordBatch]:
-        if self._batches:
-            rows = pa.Table.from_batches(self._batches)
-            searches = rows.filter(rows[SEARCH_ID].is_valid()).select([SEARCH_ID, MAX_HITS, VECTOR])
-            items = rows.filter(rows[SEARCH_ID].is_null()).select(["item_key", VECTOR])
-            for hits in Matcher(["item_key"])(searches, items):
+        if searches := rows["searches"].flatten():
+            self._searches.append(pa.Table.from_struct_array(searches))
+        if self._searches:
+            items = pa.Table.from_struct_array(rows["item"].drop_null())
+            for hits in Matcher(["item_key"])(pa.concat_tables(self._searches), items):
                 yield hits.select([SEARCH_ID, MAX_HITS, "item_key", "dst"])
 
 
 def register_functions(spark: SparkSession, embedder: Embedder) -> None:
     """Give the session `embed(text)`, `l2_distance(a, b)`, `l2_norm(a)` and `l2_nearest(TABLE)`.
 
-    The table function reads rows of (`search_id`, `max_hits`, `item_key`, `vector`), of which
-    those with a `search_id` are searches and the others items. It returns each search's nearest
-    items within its partition as (`search_id`, `max_hits`, `item_key`, `dst`).
+    In each partition, the table function reads a column `searches`, an array of (`search_id`,
+    `max_hits`, `vector`), and from there on a column `item` of (`item_key`, `vector`). It returns
+    candidates (`search_id`, `max_hits`, `item_key`, `dst`) that include each search's nearest.
     """
     spark.udf.register("embed", embedding_function(embedder))
     spark.udf.register("l2_distance", l2_distance)
@@ -92,13 +103,13 @@ def search_texts(collection: Snapshot, embedder: Embedder, searches: DataFrame)
     spark, items = _prepare(collection, embedder)
     asked = searches.where(F.isnotnull("text")).select(SEARCH_ID, "text", own_limit())
     count, most_hits = asked.agg(F.count("*"), F.max(MAX_HITS)).first()
-    block = TILE_ROWS.get(spark)
-    arguments = {
-        "search_blocks": math.ceil(count / block) or 1,
-        "item_blocks": math.ceil(items.count() / block) or 1,
-        "most_hits": most_hits or 0,
-    }
-    hits = spark.sql(_MANY_TEXTS, args=arguments, searches=asked, items=items)
+    partitions, arguments = _IN_PLACE, {"most_hits": most_hits or 0}
+    if count * collection.spec.dimension * 8 >= BROADCAST_BYTES.get(spark):
+        partitions, block = _IN_TILES, TILE_ROWS.get(spark)
+        arguments["search_blocks"] = math.ceil(count / block) or 1
+        arguments["item_blocks"] = math.ceil(items.count() / block) or 1
+    statement = _MANY_TEXTS.substitute(partitions=partitions)
+    hits = spark.sql(statement, args=arguments, searches=asked, items=items)
     return hits.withColumnRenamed("item_key", collection.key)
 
 

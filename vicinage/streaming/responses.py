@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vicinage.functions.responses import parse_answers
+from vicinage.functions.responses import answer_succeeded, parse_answers
 from vicinage.operators.selection import first_per_key
 from vicinage.plans.loading import (
     as_entries,
@@ -22,6 +22,7 @@ from vicinage.store import Collection, Field, VectorStore
 from vicinage.streaming.copies import once_each
 
 PROGRESS = "embedding_progress"
+REJECTED_UPSERTS = "upserts"
 
 _VERSION = (Field("received_at", "timestamp"), Field("response_id", "bigint"))
 
@@ -53,7 +54,8 @@ def upsert_newest(
             if spec.name in checked.metrics["targets"]
         ]
         if checked.metrics["invalid"]:
-            writes.append(partial(reject_responses, store, checked.rows, first_violation()))
+            reason = first_violation()
+            writes.append(partial(reject_responses, store, REJECTED_UPSERTS, checked.rows, reason))
         concurrently(store.spark, writes)
 
     return responses.where(F.col("collection").isin(*names)).writeStream.foreachBatch(apply_batch)
@@ -79,7 +81,7 @@ def track_progress(
     There is no watermark, because a response of any age must still correct its own hour. Each
     batch writes only the hours that it changed. Collections not in `names` count as 'other'.
     """
-    succeeded = F.coalesce(F.array_size("embeddings") > 0, F.lit(False))
+    succeeded = answer_succeeded()
     known = F.when(F.col("collection").isin(*names), F.col("collection")).otherwise("other")
     outcomes = parse_answers(responses.where(F.isnotnull("received_at"))).select(
         "response_id",

@@ -37,7 +37,10 @@ CELL_DENSITY = 2
 
 _SHARD = "shard"
 _ROWS_PER_SHARD = 1_000_000
-# Searches may lie further from the entries than entries lie from each other.
+# Searches lie further from the entries than entries do from each other. So they visit several
+# times the cells that entries need, as long as that stays a small share of all cells.
+_HEADROOM = 4
+_SMALL_SHARE = 0.2
 _FEWEST_PROBES = 8
 _TUNED_HITS = 10
 _ATTRIBUTE_SAMPLE = 4096
@@ -62,7 +65,7 @@ class CellIndex:
     def build(cls, items: DataFrame, key: str, folder: str, recall: float = 0.99) -> Self:
         """Index usable vectors under unique keys in a new folder; other columns are attributes.
 
-        The effort of a search is set so that entries find `recall` of their ten nearest others.
+        The effort of a search follows from what entries need to find `recall` of their neighbours.
         """
         spark, total = items.sparkSession, items.count()
         cells, trials = concurrently(
@@ -74,7 +77,7 @@ class CellIndex:
         )
         assigned = checkpoint(assign(items, cells))
         cells = count_members(cells, assigned) if total else cells
-        index = cls(spark, folder, key, assigned.schema, cells, _FEWEST_PROBES)
+        index = cls(spark, folder, key, assigned.schema, cells, probes=0)
         others = range(2, _TUNED_HITS + 2)
         probes, *_ = concurrently(
             spark,
@@ -84,7 +87,8 @@ class CellIndex:
                 lambda: index._write_sample(items, total),
             ],
         )
-        index = replace(index, probes=max(probes, index.probes))
+        generous = min(probes * _HEADROOM, int(cells.count * _SMALL_SHARE))
+        index = replace(index, probes=max(probes, generous, _FEWEST_PROBES))
         model = {"coarse": cells.coarse, "fine": cells.fine, "sizes": cells.sizes}
         settings = {"key": key, "schema": index.schema.toDDL(), "probes": index.probes}
         save_arrays(spark, f"{folder}/model", model | settings)

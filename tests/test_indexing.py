@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_tables import card_id
 from tests.brute_force import hashed_embedding
-from tests.building import rejected, tuples
+from tests.building import plan_of, rejected, tuples
 from vicinage import api
 from vicinage.embedders import HashingEmbedder
 from vicinage.errors import ModelMismatchError
@@ -78,6 +78,8 @@ def test_one_printing_per_new_name_is_indexed_and_found(store, embedder, tmp_pat
     }
     base, full = api.search_cards(catalogue, "ember costs None", 1, store, embedder).collect()
     assert (base.view, full.label) == ("base", "[0.000] Ember: Burn twice.")
+    by_full_view = api.search("cards", "known costs", 1, store, embedder, "full_embedding")
+    assert tuples(by_full_view) == [(1, "Known", 0.0)]
 
 
 def test_a_source_without_row_numbers_counts_in_file_order(store, articles, tmp_path):
@@ -89,6 +91,12 @@ def test_a_source_without_row_numbers_counts_in_file_order(store, articles, tmp_
     assert api.search("articles", "First!", store=store).first()[1:] == ("p1", 0.0)
 
 
+def test_selection_and_needed_columns_reach_the_file_scan(awkward):
+    assert "EqualTo(pos,n.)" in plan_of(ENGLISH_NOUNS.candidates(awkward["dictionary_entries"]))
+    scan = plan_of(ARTICLE_PAGES.candidates(awkward["articles"]))
+    assert "ReadSchema: struct<row_no:bigint,id:string,content:string>" in scan
+
+
 def test_a_stopped_run_is_finished_without_embedding_anything_twice(store, articles, embedder):
     source, reports = articles(*((f"p{at}", f"text {at}") for at in range(40))), []
     stopped = index_corpus(store, ARTICLE_PAGES, source, embedder, 4, 2, reports.append)

@@ -48,6 +48,24 @@ def test_dictionary_files_read_as_with_pythons_csv_module(spark, tmp_path):
     assert tuples(number_records(read_dictionary(spark, str(tmp_path))).drop("file")) == expected
 
 
+def test_a_broken_dictionary_file_does_not_disturb_the_others(spark, tmp_path):
+    contents = [
+        b'Open,n.,"never closed\nNext,n.,line\n',
+        b"Caf\xe9,n.,not \xff UTF-8\n",
+        b"\xef\xbb\xbfMark,n.,starts with a byte order mark\n",
+        b"Wide,n.," + b"many," * 50_000 + b"\n",
+        b'\x00Nail,n.,a 5" nail\x00\n',
+    ]
+    for file_id, content in enumerate(contents):
+        (tmp_path / f"{file_id}.csv").write_bytes(content)
+    records = tuples(read_dictionary(spark, str(tmp_path)), "file_id", "word", "definition")
+    assert records[-3:] == [
+        (2, "Mark", "starts with a byte order mark"),
+        (3, "Wide", "many"),
+        (4, "\x00Nail", 'a 5" nail\x00'),
+    ]
+
+
 def test_a_large_lexicon_is_read_in_parts_and_keeps_its_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")

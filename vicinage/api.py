@@ -108,10 +108,12 @@ def search(
     limit: int = DEFAULT_HITS,
     store: VectorStore | None = None,
     embedder: Embedder = DEFAULT_EMBEDDER,
+    vector: str | None = None,
 ) -> DataFrame:
-    """The entries of the named collection that are nearest to a text."""
+    """The entries of a collection nearest to a text, by its first or the named `vector` column."""
     store = store or default_store()
-    target = store.collection(collection).snapshot()
+    stored = store.collection(collection).snapshot()
+    target = stored.view(vector) if vector else stored
     asked = one_search(store.spark, text, collection)
     answers = retrieval.search_named_collections(asked, [target], embedder, limit)
     return answers.hits.drop(SEARCH_ID).orderBy(RANK)

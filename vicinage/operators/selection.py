@@ -46,6 +46,15 @@ def attach(
     return rows.join(held.for_join(), key, how)
 
 
+def with_source(vectors: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Join vectors to their source rows by a shuffle, leaving out those that have none.
+
+    Spark must not choose a broadcast here: it goes by file size, and vectors can be a hundred
+    times larger in memory than in Parquet.
+    """
+    return vectors.hint("merge").join(source, key)
+
+
 def lot(key: Sequence[str], seed: int = 0) -> Column:
     """A number from 0 to 1 that looks random but depends only on the key and the seed."""
     return F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(_LOTS)) / _LOTS

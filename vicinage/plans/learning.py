@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.responses import answer_vector
@@ -12,12 +12,12 @@ from vicinage.functions.vectors import VECTOR_TYPE, is_usable, l2_distance, roun
 from vicinage.operators.aggregates import mean_vectors
 from vicinage.operators.linear import Ridge
 from vicinage.operators.matching import VECTOR
-from vicinage.operators.selection import first_per_key, stack
+from vicinage.operators.selection import first_per_key, stack, with_source
 from vicinage.plans.card_search import VIEWS, with_both_views
 from vicinage.plans.corpora import first_listings, first_revisions
 from vicinage.plans.loading import parse_responses
 from vicinage.runtime import checkpoint, concurrently, materialize
-from vicinage.sources.models import save_arrays
+from vicinage.sources.models import load_arrays, save_arrays
 from vicinage.store import Collection, Snapshot
 
 # The classifier has one output per theme, and sums a square matrix of about that width.
@@ -35,7 +35,7 @@ class Evaluation:
 def theme_centroids(stored: Snapshot, articles: DataFrame) -> DataFrame:
     """Each theme's mean vector, its members' mean distance to it, and its most typical page."""
     themes = first_revisions(articles, "theme").where(F.isnotnull("theme"))
-    members = checkpoint(stored.usable().join(themes, "pageid"))
+    members = checkpoint(with_source(stored.usable(), themes, "pageid"))
     centroids = materialize(mean_vectors(members, "theme", VECTOR))
     dst = round_distance(l2_distance(VECTOR, "mean")).alias("dst")
     spreads = (
@@ -65,16 +65,14 @@ def classify_themes(
         raise ValueError(f"cannot learn more than {_MOST_THEMES} themes")
     names = sorted(row.theme for row in distinct)
 
-    themes, theme = F.lit(names).cast("array<string>"), F.col("theme")
-    one_hot = F.transform(themes, lambda name: (name == theme).cast("double"))
+    theme = F.col("theme")
+    one_hot = F.transform(_text_array(names), lambda name: (name == theme).cast("double"))
     examples = pages.withColumn("target", F.when(theme.isNotNull(), one_hot))
     prior = np.zeros((stored.spec.dimension, len(names)))
     model = Ridge.fit(examples, VECTOR, "target", prior, penalty)
     save_arrays(pages.sparkSession, model_path, {**vars(model), "themes": np.array(names, str)})
 
-    best = F.get(themes, (F.array_position("scores", F.array_max("scores")) - 1).cast("int"))
-    scored = examples.withColumn("scores", model.predict_unseen(VECTOR, "target"))
-    predictions = checkpoint(scored.select("pageid", "theme", best.alias("predicted_theme")))
+    predictions = checkpoint(_with_best_theme(examples, model, names))
     right = theme.eqNullSafe(F.col("predicted_theme")).cast("int")
     report = predictions.where(theme.isNotNull()).agg(
         F.count("*").alias("labelled"), F.avg(right).alias("accuracy")
@@ -82,6 +80,26 @@ def classify_themes(
     return Evaluation(predictions, report)
 
 
+def predict_themes(stored: Snapshot, model_path: str) -> DataFrame:
+    """Label further pages with a model that `classify_themes` has saved."""
+    saved = load_arrays(stored.rows.sparkSession, model_path)
+    names = saved.pop("themes").tolist()
+    pages = stored.usable(F.lit(None).cast("array<double>").alias("target"))
+    return _with_best_theme(pages, Ridge(**saved), names)
+
+
+def _with_best_theme(pages: DataFrame, model: Ridge, names: list[str]) -> DataFrame:
+    """Replace `vector` and `target` by the `predicted_theme`."""
+    scored = pages.withColumn("scores", model.predict_unseen(VECTOR, "target"))
+    best = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+    named = scored.withColumn("predicted_theme", F.get(_text_array(names), best))
+    return named.drop(VECTOR, "target", "scores")
+
+
+def _text_array(texts: list[str]) -> Column:
+    return F.lit(texts).cast("array<string>")
+
+
 def probe_card_views(cards: Snapshot, catalogue: DataFrame, penalty: float = 1.0) -> Evaluation:
     """Predict each card's cost from each view alone, to see which prompt puts it in the vector.
 
@@ -89,7 +107,7 @@ def probe_card_views(cards: Snapshot, catalogue: DataFrame, penalty: float = 1.0
     """
     cost = F.col("mana_value")
     costs = first_listings(catalogue, cost).where(F.abs(cost) < float("inf"))
-    known = with_both_views(cards).join(costs, "uuid").withColumn("target", F.array(cost))
+    known = with_source(with_both_views(cards), costs, "uuid").withColumn("target", F.array(cost))
     examples = checkpoint(known.select("uuid", cost, "target", *VIEWS.values()))
 
     def probe(view: str) -> DataFrame:

@@ -13,7 +13,7 @@ from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.metrics import COSINE, INNER_PRODUCT
 from vicinage.operators.ranking import RANK, fuse_rankings, top_k
 from vicinage.operators.search import Searches
-from vicinage.operators.selection import stack
+from vicinage.operators.selection import stack, with_source
 from vicinage.operators.validation import REASON
 from vicinage.plans.corpora import ENGLISH_NOUNS, first_revisions
 from vicinage.plans.searches import (
@@ -87,7 +87,7 @@ def reverse_dictionary(
         .groupBy("word")
         .agg(F.min_by("definition", "line_no").alias("definition"), F.count("*").alias("senses"))
     )
-    items = definitions.usable().join(nouns, "word")
+    items = with_source(definitions.usable(), nouns, "word")
     hits = by_vector(searches, [definitions]).find(items, Matcher(["word"], k=k))
     return hits.select(SEARCH_ID, RANK, "word", "definition", "senses", "dst")
 

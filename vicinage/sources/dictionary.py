@@ -14,6 +14,7 @@ _READ_FIELDS = (*_FIELDS, "further")
 _CSV_OPTIONS = {
     "multiLine": True,
     "escape": '"',
+    "maxColumns": 250_000,
     # With LF fixed as the line end the parser leaves a CRLF inside quotes as it is.
     "lineSep": "\n",
     # A noncharacter, so that a quoted empty field is not turned into null.

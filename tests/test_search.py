@@ -1,5 +1,7 @@
 """Exact search and joins against a brute-force scan, on both the broadcast and the tiled path."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -12,7 +14,7 @@ from tests.brute_force import Scan
 from tests.building import clustered, plan_of, tuples, vector_table
 from vicinage.functions.distances import farthest_for_floor, squared_floors
 from vicinage.functions.matrices import to_vectors
-from vicinage.operators import neighbours
+from vicinage.operators import joined_search, neighbours
 from vicinage.operators.matching import Matcher
 from vicinage.operators.metrics import COSINE, INNER_PRODUCT
 from vicinage.operators.neighbours import knn_graph, knn_join
@@ -141,6 +143,22 @@ def test_a_row_is_not_its_own_neighbour_even_among_many_copies(either_spark):
     ]
 
 
+@pytest.mark.parametrize(("orphans", "whole_joins"), [(32, 0), (33, 1), (100, 1)])
+def test_orphans_take_no_place_and_only_many_of_them_force_a_whole_join(
+    either_spark, monkeypatch, orphans, whole_joins
+):
+    whole_join = Mock(wraps=joined_search.with_source)
+    monkeypatch.setattr(joined_search, "with_source", whole_join)
+    line = np.float32(np.arange(100))[:, None]
+    source = either_spark.range(2 * orphans, 200).selectExpr("id div 2 AS key", "id AS row_no")
+    searches = Searches(vector_table(either_spark, line[[0, 99]], "q"), ["q"])
+    matcher, items = Matcher(["key", "row_no"], k=1), vector_table(either_spark, line)
+    hits = joined_search.find_joined(searches, items, matcher, source, lambda rows: rows)
+    expected = [(0, 1, 2 * orphans, orphans), (1, 1, 198, 0)] if orphans < 100 else []
+    assert tuples(hits, "q", "rank", "row_no", "dst") == expected
+    assert whole_join.call_count == whole_joins
+
+
 def test_a_hot_scope_is_split_into_small_tiles_that_cover_every_pair_once(tiled_spark):
     def sizes(queries, items):
         yield pa.record_batch({"queries": [len(queries)], "items": [len(items)]})

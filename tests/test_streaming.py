@@ -33,11 +33,11 @@ def crash_after_second_batch(monkeypatch):
 
         return register(writer, handle_then_crash)
 
-    def catch_up_with_restart(job, checkpoint):
+    def catch_up_with_restart(*arguments):
         try:
-            catch_up(job, checkpoint)
+            catch_up(*arguments)
         except StreamingQueryException:
-            catch_up(job, checkpoint)
+            catch_up(*arguments)
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", register_crashing)
     monkeypatch.setattr(inbox, "catch_up", catch_up_with_restart)

@@ -9,11 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.functions.matrices import squared_lengths, to_matrix, to_vectors
-from vicinage.functions.vectors import l2_distance, round_distance
 from vicinage.operators.linear import Projection
-from vicinage.operators.matching import VECTOR, Matcher
+from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.quantization import LARGEST_CODE, to_codes
-from vicinage.operators.ranking import top_k
 from vicinage.operators.search import Searches
 from vicinage.operators.selection import attach
 from vicinage.sources.models import load_arrays, save_arrays
@@ -81,6 +79,5 @@ class CodeIndex:
         """
         size = min(max(self.codes().count() // 100, 20 * k), 100 * k)
         listed = attach(items, self.shortlist(queries, key, size), self.key)
-        pairs = attach(listed, queries.select(key, F.col(VECTOR).alias("asked")), key)
-        dst = round_distance(l2_distance("asked", VECTOR)).alias("dst")
-        return top_k(pairs.select(key, self.key, dst), [key], ["dst", self.key], k)
+        own_list = Searches(queries.select(key, VECTOR, F.array(key).alias(SCOPES)), [key])
+        return own_list.find(listed.withColumnRenamed(key, SCOPE), Matcher([self.key], k=k))

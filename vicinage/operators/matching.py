@@ -38,6 +38,7 @@ class Matcher:
     Attributes:
         tie_break: item columns that order equal rounded values, ascending with nulls last.
         k: hits per query; if neither `k` nor `radius` is set, each query's own `max_hits`.
+        spare: further hits to return beyond that limit.
         radius: keep every item up to this rounded distance instead.
         metric: how pairs are measured.
         per: an item column whose values each get a ranking of their own.
@@ -47,6 +48,7 @@ class Matcher:
 
     tie_break: Sequence[str]
     k: int | None = None
+    spare: int = 0
     radius: float | None = None
     metric: Metric = EUCLIDEAN
     per: str | None = None
@@ -65,6 +67,10 @@ class Matcher:
         values = [T.StructField(name, T.DoubleType()) for name in (self.metric.column, UNROUNDED)]
         return T.StructType(fields + values)
 
+    def ranking_key(self, query_key: Sequence[str]) -> list[str]:
+        """The columns that tell one ranking from another."""
+        return [*query_key, self.per] if self.per else list(query_key)
+
     def __call__(self, queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
         if not queries.num_rows or not items.num_rows:
             return
@@ -112,7 +118,8 @@ class Matcher:
         return items if len(kept) == len(items) else items.take(kept)
 
     def _limits(self, queries: pa.Table) -> np.ndarray:
-        return queries[MAX_HITS].to_numpy() if self.k is None else np.full(len(queries), self.k)
+        limits = queries[MAX_HITS].to_numpy() if self.k is None else self.k
+        return limits + np.full(len(queries), self.spare, np.int64)
 
     def _candidates(self, queries: pa.Table, asked: np.ndarray, estimates: np.ndarray) -> Pairs:
         """The pairs whose estimate leaves open that they are hits."""

@@ -83,11 +83,12 @@ def rank_hits(
     candidates: DataFrame, key: Sequence[str], matcher: Matcher, most_hits: int = 0
 ) -> DataFrame:
     """Merge the candidates of all tasks into one ranking per query."""
-    group = [*key, matcher.per] if matcher.per else key
+    group = matcher.ranking_key(key)
     direction = F.desc_nulls_last if matcher.metric.descending else F.asc_nulls_last
     order = [direction(matcher.metric.column), *map(F.asc_nulls_last, matcher.tie_break)]
     if matcher.radius is not None:
         return rank_all(candidates, group, order)
     if matcher.k is not None:
-        return top_k(candidates, group, order, matcher.k)
-    return top_k(candidates, group, order, most_hits).where(F.col(RANK) <= F.col(MAX_HITS))
+        return top_k(candidates, group, order, matcher.k + matcher.spare)
+    ranked = top_k(candidates, group, order, most_hits + matcher.spare)
+    return ranked.where(F.col(RANK) - matcher.spare <= F.col(MAX_HITS))

@@ -14,7 +14,7 @@ from vicinage.functions.responses import answer_vector, parse_answers
 from vicinage.functions.vectors import is_usable, vector_problem
 from vicinage.operators.selection import attach, stack
 from vicinage.operators.validation import REASON, key_conflicts, violations
-from vicinage.runtime import checkpoint, concurrently
+from vicinage.runtime import checkpoint, concurrently, materialize
 from vicinage.sources.parquet import save
 from vicinage.store import CollectionSpec, VectorStore
 
@@ -111,12 +111,13 @@ def load_keeping_stored(
     collections = [store.collection(name) for name in names]
     before = [collection.snapshot() for collection in collections]
     meant = responses.where(F.col("collection").isin(*names))
-    checked = checkpoint(check_responses(meant, [snapshot.spec for snapshot in before]))
+    held = materialize(check_responses(meant, [snapshot.spec for snapshot in before]))
 
-    target = ["collection", "item_key"]
+    checked, target = held.rows, ["collection", "item_key"]
     firsts = checked.where(fits()).groupBy(*target).agg(F.min("response_id").alias("first_id"))
     stored = stack(part.rows.select(part.label, part.item_key) for part in before)
-    per_key = firsts.join(stored.withColumn("is_stored", F.lit(True)), target, "left")
+    taken = held.narrow(stored, *target).withColumn("is_stored", F.lit(True))
+    per_key = firsts.join(taken, target, "left")
     outcome = (
         F.when(~fits(), "rejected")
         .when(F.col("is_stored"), "stored")
@@ -145,9 +146,9 @@ def load_batches_strictly(store: VectorStore, responses: DataFrame, name: str) -
     collection = store.collection(name)
     before, last_commit = collection.snapshot(), collection.last_commit
     meant = responses.where(F.col("collection") == name)
-    checked = checkpoint(check_responses(meant, [before.spec]))
+    held = materialize(check_responses(meant, [before.spec]))
 
-    stored = before.rows.select(before.item_key)
+    checked, stored = held.rows, held.narrow(before.rows.select(before.item_key), "item_key")
     conflicts = key_conflicts(checked.where(fits()), stored, "item_key")
     conflict = F.when(fits(), F.concat(F.lit("item_key: "), REASON))
     judged = attach(checked, conflicts, "item_key", "left").withColumn("conflict", conflict)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from vicinage.embedders import Embedder
 from vicinage.functions.text import tokens
 from vicinage.operators.embedding import embed
+from vicinage.operators.joined_search import find_joined
 from vicinage.operators.keywords import bm25
 from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.metrics import COSINE, INNER_PRODUCT
 from vicinage.operators.ranking import RANK, fuse_rankings, top_k
 from vicinage.operators.search import Searches
-from vicinage.operators.selection import stack, with_source
+from vicinage.operators.selection import stack
 from vicinage.operators.validation import REASON
 from vicinage.plans.corpora import ENGLISH_NOUNS, first_revisions
 from vicinage.plans.searches import (
@@ -82,13 +83,13 @@ def reverse_dictionary(
     searches: DataFrame, definitions: Snapshot, dictionary: DataFrame, k: int = DEFAULT_HITS
 ) -> DataFrame:
     """The nouns nearest to each search vector, with their first definition and their senses."""
-    nouns = (
-        dictionary.where(ENGLISH_NOUNS.is_selected())
-        .groupBy("word")
-        .agg(F.min_by("definition", "line_no").alias("definition"), F.count("*").alias("senses"))
-    )
-    items = with_source(definitions.usable(), nouns, "word")
-    hits = by_vector(searches, [definitions]).find(items, Matcher(["word"], k=k))
+
+    def described(entries: DataFrame) -> DataFrame:
+        first = F.min_by("definition", "line_no").alias("definition")
+        return entries.groupBy("word").agg(first, F.count("*").alias("senses"))
+
+    asked, nouns = by_vector(searches, [definitions]), dictionary.where(ENGLISH_NOUNS.is_selected())
+    hits = find_joined(asked, definitions.usable(), Matcher(["word"], k=k), nouns, described)
     return hits.select(SEARCH_ID, RANK, "word", "definition", "senses", "dst")
 
 

@@ -1,6 +1,7 @@
 """Feeding streaming jobs from a folder in which Parquet files arrive."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,23 +14,43 @@ StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 DEFAULT_WAVES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
     """The rows of all files that arrive in a folder, under a declared schema."""
     return spark.readStream.schema(schema).parquet(folder)
 
 
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
+def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
     """Handle all that has arrived since the checkpoint was last used, and then stop."""
-    job.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    with _one_partition_per_core(spark):
+        query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    query.awaitTermination()
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Replace Spark's default of 200 shuffle partitions, unless the session names a number.
+
+    A stream keeps the number that it starts with, and commits state for each in every batch.
+    """
+    if spark.conf.get(_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
 
 
 def replay(waves: Sequence[DataFrame], job: StreamingJob, folder: str) -> None:
     """Backfill through a streaming job: deliver each wave, then start the job to catch up."""
-    inbox = f"{folder}/inbox"
+    spark, inbox = waves[0].sparkSession, f"{folder}/inbox"
     for wave in waves:
         wave.write.mode("append").parquet(inbox)
-        catch_up(job(read_arrivals(wave.sparkSession, inbox, wave.schema)), f"{folder}/checkpoint")
+        catch_up(spark, job(read_arrivals(spark, inbox, wave.schema)), f"{folder}/checkpoint")
 
 
 def waves_in_order(rows: DataFrame, position: str, count: int = DEFAULT_WAVES) -> list[DataFrame]:

@@ -16,9 +16,18 @@ def session_with(master: str, settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_the_configured_folder_is_used():
+@pytest.mark.parametrize(
+    ("current", "expected"),
+    [
+        (None, "hdfs:///shared"),
+        ("file:/elsewhere/app", "hdfs:///shared"),
+        ("hdfs://node/shared/app", "hdfs://node/shared/app"),
+    ],
+)
+def test_the_folder_that_the_session_names_is_used(current, expected):
     session = session_with("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
-    assert shared_folder(session) == "hdfs:///shared"
+    session.sparkContext.setCheckpointDir(current)
+    assert shared_folder(session) == expected
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

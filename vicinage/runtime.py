@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -56,12 +57,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured:
+        if f"{urlsplit(configured).path.rstrip('/')}/" not in current:
+            context.setCheckpointDir(configured)
+    elif not current:
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="vicinage-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vicinage-"))
     return context.getCheckpointDir()
 
 

@@ -72,7 +72,7 @@ class VectorStore:
         if not self.exists():
             return []
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        return sorted(row.tableName for row in listed if row.namespace == self.name)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any of the store's tables."""

@@ -7,12 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward_tables import card_id
-from tests.building import rejected, tuples
+from tests.building import plan_of, rejected, tuples
 from tests.comparing import assert_same_rows, run_sql
+from vicinage.embedders import HashingEmbedder
 from vicinage.plans.corpora import ARTICLE_PAGES
 from vicinage.queries import streams
 from vicinage.queries.expected import expected_sql
 from vicinage.queries.tables import SCHEMAS
+from vicinage.store import KeyedTable
 from vicinage.streaming import inbox
 from vicinage.streaming.inbox import catch_up, replay, waves_in_any_order
 from vicinage.streaming.indexing import index_best_printings, index_new_rows
@@ -91,3 +93,12 @@ def test_a_popular_question_is_embedded_once_per_batch(store, awkward, embedder,
     assert (store.read("request_hits").count(), embedder.texts.value) == (30, 1)
     reasons = [(20, "unknown_collection"), (21, "no_text"), (22, "no_hits_wanted")]
     assert rejected(store, "requests", "request_id") == reasons
+
+
+def test_hits_are_handed_out_under_adaptive_execution(store, awkward, monkeypatch, tmp_path):
+    """It is what splits a popular question when the hits are too many to broadcast."""
+    plans = []
+    monkeypatch.setattr(KeyedTable, "append", lambda _, rows, **notes: plans.append(plan_of(rows)))
+    job = partial(answer_requests, store, awkward.snapshots, HashingEmbedder())
+    replay(waves_in_any_order(awkward["search_requests"], "request_id", 2), job, str(tmp_path))
+    assert ["AdaptiveSparkPlan" in plan for plan in plans] == [True, True]

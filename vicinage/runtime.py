@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlsplit
@@ -47,6 +48,20 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("vicinage").config(map=settings).getOrCreate()
 
 
+@contextmanager
+def configured_with(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting of a session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether every task runs inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,7 +1,6 @@
 """Feeding streaming jobs from a folder in which Parquet files arrive."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from vicinage.operators.selection import lot
+from vicinage.runtime import configured_with
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -23,26 +23,15 @@ def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType | str)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
-    """Handle all that has arrived since the checkpoint was last used, and then stop."""
-    with _one_partition_per_core(spark):
-        query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-    query.awaitTermination()
-
+    """Handle all that has arrived since the checkpoint was last used, and then stop.
 
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Replace Spark's default of 200 shuffle partitions, unless the session names a number.
-
-    A stream keeps the number that it starts with, and commits state for each in every batch.
+    A stream commits state for every shuffle partition in every batch. So unless the session names
+    a number, it gets one per core instead of Spark's 200.
     """
-    if spark.conf.get(_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)
+    partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    with configured_with(spark, _PARTITIONS, partitions):
+        query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+    query.awaitTermination()
 
 
 def replay(waves: Sequence[DataFrame], job: StreamingJob, folder: str) -> None:

@@ -15,7 +15,7 @@ from vicinage.operators.search import Searches
 from vicinage.operators.selection import attach, stack
 from vicinage.operators.validation import REASON
 from vicinage.plans.searches import DEFAULT_HITS, SEARCH_ID, own_limit, why_unanswerable
-from vicinage.runtime import concurrently, materialize
+from vicinage.runtime import concurrently, configured_with, materialize
 from vicinage.store import CollectionSpec, Snapshot, VectorStore
 from vicinage.streaming.copies import once_each
 
@@ -50,7 +50,9 @@ def answer_requests(
         if judged.metrics["rejected"]:
             rejected = judged.rows.where(F.isnotnull(REASON))
             writes.append(lambda: store.reject(REJECTED_REQUESTS, rejected))
-        concurrently(store.spark, writes)
+        # A stream with state turns adaptive execution off, but from here on this is a batch job.
+        with configured_with(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            concurrently(store.spark, writes)
 
     return once_each(requests, "request_id").writeStream.foreachBatch(answer_batch)
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.plans.corpora import Corpus
-from vicinage.runtime import concurrently, shared_folder, spread, work_folder
+from vicinage.runtime import concurrently, shared_folder, work_folder
 from vicinage.sources.parquet import save
 from vicinage.store import STANDARD_SPECS, CollectionSpec, Snapshot, VectorStore
 
@@ -94,7 +94,7 @@ class Tables:
         store = VectorStore(self.spark, f"run_{uuid.uuid4().hex}", shared_folder(self.spark))
 
         def seed(spec: CollectionSpec) -> None:
-            store.ensure(spec).append(spread(self.snapshot(spec).rows))
+            store.ensure(spec).append(self.snapshot(spec).rows)
 
         concurrently(self.spark, [partial(seed, spec) for spec in seeded])
         return store

@@ -69,8 +69,9 @@ def test_sql_takes_text_and_limit_as_data(awkward):
     assert [(hit.dst, hit.uuid) for hit in hits] == scan.nearest(hashed_embedding(text), 7)
 
 
-def test_sql_reaches_every_partition_of_a_collection_without_shuffling_it(awkward):
-    spread_out = awkward.new_store(ARTICLES).collection("articles").snapshot()
+def test_sql_reaches_every_partition_of_a_collection_without_shuffling_it(store, awkward):
+    store.ensure(ARTICLES).append(awkward["article_vectors"].repartition(8))
+    spread_out = store.collection("articles").snapshot()
     assert spread_out.rows.rdd.getNumPartitions() > 1
     hits = sql.search_texts(spread_out, api.DEFAULT_EMBEDDER, awkward["saved_searches"])
     assert plan_of(hits).count("Exchange hashpartitioning") == 1

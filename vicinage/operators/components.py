@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.operators.selection import attach
-from vicinage.runtime import materialize
+from vicinage.runtime import checkpoint
 
 
 class Forest:
@@ -41,22 +41,20 @@ class Forest:
 def connected_components(links: DataFrame) -> DataFrame:
     """From undirected (`node`, `parent`) links, each node with the smallest of its component.
 
-    That smallest node has no row of its own. Large-star and small-star steps (Kiveris et al.,
-    SoCC 2014) flatten the graph in a number of steps that is polylogarithmic in its size. Links
-    that measure less than the broadcast limit are finished in a single step instead.
+    That smallest node has no row of its own. Each task first contracts the links of each of its
+    batches. Large-star and small-star steps (Kiveris et al., SoCC 2014) then flatten the graph, in
+    a number of steps that is polylogarithmic in its size.
     """
-    held = materialize(_downward(links, "node", "parent"))
-    while not held.fits_broadcast():
-        if _is_flat(held.rows):
-            return held.rows
-        held = materialize(_small_star(_large_star(held.rows)))
-    return held.rows.coalesce(1).mapInArrow(_flatten, held.rows.schema)
-
-
-def _flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if held := list(batches):
-        links = pa.Table.from_batches(held)
-        forest = Forest(pa.chunked_array([*links["node"].chunks, *links["parent"].chunks]))
+    distinct = _downward(links, "node", "parent")
+    held = checkpoint(distinct.mapInArrow(_contract, distinct.schema))
+    while not _is_flat(held):
+        held = checkpoint(_small_star(_large_star(held)))
+    return held
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in batches:
+        forest = Forest(pa.chunked_array([links["node"], links["parent"]]))
         positions = np.arange(links.num_rows)
         forest.link(positions, positions + links.num_rows)
         yield forest.links()

@@ -21,7 +21,7 @@ def land_files(files: DataFrame, folder: str, suffixes: Sequence[str]) -> int:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open(folder)
+        file_system, root = open_folder(folder)
         for batch in batches:
             for file_id, suffix, content in zip(*batch.columns):
                 parent = f"{root}/{file_id.as_py() // _FILES_PER_FOLDER}"
@@ -32,14 +32,15 @@ def land_files(files: DataFrame, folder: str, suffixes: Sequence[str]) -> int:
                 file_system.move(unfinished, f"{parent}/{file_id}{suffix}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    file_system, root = _open(folder)
+    file_system, root = open_folder(folder)
     file_system.create_dir(root)
     suffix = F.coalesce(*(F.when(F.col("path").endswith(ending), ending) for ending in suffixes))
     wanted = files.select("file_id", suffix.alias("suffix"), "content").where(F.isnotnull("suffix"))
     return wanted.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a shared folder, and the folder's path in it."""
     address = urlsplit(folder)
     if address.scheme in ("", "file"):
         return fs.LocalFileSystem(), address.path

@@ -133,7 +133,7 @@ def shared_pieces(
         groups.append(pieces.join(crowded, "anchor", "left_anti"))
         hot = pieces.join(crowded, "anchor", "left_semi").withColumn("digest", F.sha2("text", 256))
         firsts = stage(hot.groupBy("digest").agg(F.min(place).alias("first")), "firsts")
-        marked = hot.join(firsts, "digest")
+        marked = hot.join(firsts, "digest").drop("digest")
         repeats.append(marked.where(later))
         pieces = marked.where(~later).select(pieces.columns)
         if winnowing.anchor == winnowing.window:

@@ -1,5 +1,6 @@
 """Histogram gradient-boosted trees for two classes, kept as flat arrays."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,8 @@ import numpy as np
 _BINS = 64
 # Added to every leaf's curvature, which shrinks the leaves that few rows reach.
 _REGULARISATION = 1.0
+# Each tree sees this share of the features, so that the model never rests on a single one.
+_FEATURE_SHARE = 0.7
 
 
 @dataclass(frozen=True)
@@ -35,19 +38,21 @@ def fit_trees(
     rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2
 ) -> BoostedTrees:
     """Fit logistic loss by Newton steps. Without rows, every chance is one half."""
-    width, edges = 1 << depth, [_bin_edges(column) for column in rows.T]
+    width, edges = 1 << depth, np.array([_bin_edges(column) for column in rows.T])
     bins = np.stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
     base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
     features, leaves = np.zeros((trees, width), np.int64), np.zeros((trees, width))
     thresholds, margins = np.full((trees, width), np.inf), np.full(len(rows), base)
+    random = np.random.default_rng(0)
     for tree in range(trees):
+        seen = random.permutation(len(bins))[: math.ceil(_FEATURE_SHARE * len(bins))]
         chance = _sigmoid(margins)
         slopes, curvatures = labels - chance, chance * (1 - chance)
         nodes = np.zeros(len(rows), np.int64)
         for count in 1 << np.arange(depth):
-            feature, last_left = _best_splits(bins, nodes, count, slopes, curvatures)
-            features[tree, count : 2 * count] = feature
-            thresholds[tree, count : 2 * count] = np.array(edges)[feature, last_left]
+            best, last_left = _best_splits(bins[seen], nodes, count, slopes, curvatures)
+            features[tree, count : 2 * count] = feature = seen[best]
+            thresholds[tree, count : 2 * count] = edges[feature, last_left]
             nodes = 2 * nodes + (bins[feature[nodes], np.arange(len(rows))] > last_left[nodes])
         slope, curvature = (np.bincount(nodes, terms, width) for terms in (slopes, curvatures))
         leaves[tree] = rate * slope / (curvature + _REGULARISATION)

@@ -105,3 +105,17 @@ def test_answers_are_read_strictly_but_never_raise(spark):
     }
     bodies = spark.createDataFrame([(body, body) for body in expected], "sent string, body string")
     assert {row[0]: row[1:] for row in parse_answers(bodies).collect()} == expected
+
+
+@pytest.mark.parametrize("tail", [',"x":1', ',"value":[3]', ',"complete":true}]', "],[3"])
+def test_text_after_a_vector_cannot_pass_for_json(spark, tail):
+    assert spark.range(1).select(parse_vector(F.lit(f"[1,2]{tail}"))).first()[0] is None
+
+
+@pytest.mark.parametrize(
+    ("body", "vectors"),
+    [('{"embeddings":[[0.5]]},"x":1', None), ('{"embeddings":["[0.5]",[1]]}', [None, [1.0]])],
+)
+def test_only_lists_in_a_complete_answer_are_vectors(spark, body, vectors):
+    answers = parse_answers(spark.range(1).withColumn("body", F.lit(body)))
+    assert answers.first().embeddings == vectors

@@ -29,10 +29,10 @@ def parse_answers(responses: DataFrame, body: str = "body") -> DataFrame:
 
 def _entry_by_entry(body: str) -> Column:
     """The slower reading of a list that holds more than numbers: a bad entry is all nulls."""
-    entries = parse_json(body, "struct<embeddings: array<string>>")["embeddings"]
+    entries = parse_json(body, "struct<embeddings: array<variant>>")["embeddings"]
     no_number = F.lit(None).cast("float")
     return F.transform(
-        entries,
+        F.transform(entries, lambda entry: F.to_json(entry)),
         lambda entry: F.coalesce(
             F.from_json(entry, VECTOR_TYPE), F.array_repeat(no_number, F.json_array_length(entry))
         ),

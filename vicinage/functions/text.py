@@ -85,10 +85,12 @@ def parse_json(text: Column | str, data_type: str) -> Column:
     """Parse text that is exactly one complete JSON value; anything else gives null.
 
     `from_json` ignores whatever follows the first value. Here the text is wrapped in an
-    envelope whose last field is only reached if nothing was cut off or left over.
+    envelope whose last field is only reached if nothing was cut off. Leftovers that could pass for
+    further fields of the envelope cannot also pass for a list of one element.
     """
     envelope = F.concat(F.lit('[{"value":'), text, F.lit(',"complete":true}]'))
     parsed = F.from_json(
         envelope, f"array<struct<value: {data_type}, complete: boolean>>", _STRICT_JSON
     )
-    return F.get(F.transform(parsed, lambda entry: F.when(entry["complete"], entry["value"])), 0)
+    value = F.get(F.transform(parsed, lambda entry: F.when(entry["complete"], entry["value"])), 0)
+    return F.when(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, value)

@@ -14,7 +14,9 @@ from vicinage.errors import (
     ModelMismatchError,
     UnknownCollectionError,
 )
+from vicinage.runtime import configured_with
 from vicinage.store import CARDS, STANDARD_SPECS, WORDS, Field, VectorStore
+from vicinage.store.table import COMPACT_AFTER
 
 ONE, TWO = [1.0, 0.0], [0.0, 2.0]
 SMALL_WORDS, SMALL_CARDS = (replace(spec, dimension=2) for spec in (WORDS, CARDS))
@@ -70,7 +72,7 @@ def test_cards_need_a_well_formed_key_of_their_own(store, tmp_path, uuid):
     rows = [(card_id(2), "Tide", ONE, TWO), (uuid, "Ember", ONE, TWO)]
     with pytest.raises(ConstraintError):
         store.ensure(SMALL_CARDS).insert(store.spark.createDataFrame(rows, CARDS.schema))
-    assert not list(tmp_path.glob("*/cards/commit_no=*"))
+    assert not list(tmp_path.glob("*/cards__commits/commit_no=*"))
 
 
 def test_the_latest_change_of_a_key_counts_and_earlier_readers_are_undisturbed(words, entries):
@@ -82,12 +84,47 @@ def test_the_latest_change_of_a_key_counts_and_earlier_readers_are_undisturbed(w
     assert tuples(words.read()) == current
     assert words.table.retired_commits() == []
 
-    words.compact()
+    words.compact(keep_retired=True)
     assert tuples(words.read()) == current
     assert words.table.retired_commits() == [1, 2, 3, 4]
     assert tuples(earlier) == START
 
 
+def test_plain_sql_sees_exactly_the_current_rows(store, words, entries):
+    def selected():
+        return tuples(store.spark.sql(f"SELECT * FROM {store.name}.words"))
+
+    assert selected() == START
+    words.upsert(entries(("chat", "en", TWO)))
+    words.delete(entries(START[1]).select("word"))
+    with pytest.raises(ConstraintError):
+        words.upsert(entries(("chat", "de", ONE), ("mot", "too long", ONE)))
+    assert selected() == [("chat", "en", TWO), START[2]]
+    words.replace(entries(START[1]))
+    assert selected() == [START[1]]
+
+
+def test_compaction_frees_only_what_this_application_wrote(words, entries, tmp_path, monkeypatch):
+    def partitions():
+        return sorted(path.name[-1] for path in tmp_path.glob("*/words__commits/commit_no=*"))
+
+    words.compact()
+    assert partitions() == ["2"]
+    monkeypatch.setattr("pyspark.SparkContext.applicationId", "a later application")
+    words.upsert(entries(START[0]))
+    words.compact()
+    assert (partitions(), words.table.retired_commits()) == (["2", "4"], [2])
+    assert tuples(words.read()) == START
+
+
+def test_a_long_run_of_upserts_compacts_itself(spark, words, entries, tmp_path):
+    with configured_with(spark, COMPACT_AFTER.key, "2"):
+        for number in range(6):
+            words.upsert(entries(("chat", str(number), TWO)))
+    assert tuples(words.read()) == [("chat", "5", TWO), *START[1:]]
+    assert len(list(tmp_path.glob("*/words__commits/commit_no=*"))) == 4
+
+
 def test_files_that_were_written_but_not_published_stay_unseen(words, entries, monkeypatch):
     def crash(*_):
         raise ConnectionError("stopped between writing and publishing")
@@ -119,7 +156,7 @@ def test_resetting_a_collection_removes_only_its_data(store, words, entries, tmp
     other.insert(entries(*START))
     store.reset_collection("words")
     assert (words.spec, words.read().count()) == (SMALL_WORDS, 0)
-    assert not list(tmp_path.glob("*/words/**/*.parquet"))
+    assert not list(tmp_path.glob("*/words__commits/**/*.parquet"))
     assert tuples(other.read()) == START
 
 

@@ -129,9 +129,14 @@ class Collection:
     def delete(self, keys: DataFrame) -> None:
         self.table.delete(keys)
 
-    def compact(self) -> None:
-        """Gather the current rows into well-sized files, so that reading needs no join."""
-        self.table.replace(self.read().hint("rebalance"))
+    def compact(self, keep_retired: bool = False) -> None:
+        """Fold all commits into one, and free those that this application wrote itself.
+
+        Set `keep_retired` while DataFrames that were read earlier are still in use.
+        """
+        self.table.compact()
+        if not keep_retired:
+            self.table.free_retired()
 
     def _spec_after(self, made_by: Embedder | None) -> CollectionSpec:
         """Check the model of new rows. A new collection takes it as its own."""

@@ -14,7 +14,7 @@ from vicinage.operators.selection import stack
 from vicinage.operators.validation import REASON
 from vicinage.store.collection import Collection
 from vicinage.store.specs import STANDARD_SPECS, CollectionSpec
-from vicinage.store.table import KeyedTable
+from vicinage.store.table import COMMITS_SUFFIX, KeyedTable
 
 DEFAULT_STORE = "vectors"
 
@@ -72,7 +72,8 @@ class VectorStore:
         if not self.exists():
             return []
         listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
-        return sorted(row.tableName for row in listed if row.namespace == self.name)
+        names = (row.tableName for row in listed if row.namespace == self.name)
+        return sorted(name for name in names if not name.endswith(COMMITS_SUFFIX))
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any of the store's tables."""
@@ -88,7 +89,7 @@ class VectorStore:
         """Drop one collection with its data, then create it and whatever else is missing."""
         collection = self.collection(name)
         spec = replace(collection.spec, model=None)
-        self.spark.sql(f"DROP TABLE {collection.table.name}")
+        collection.table.drop()
         self.create([spec, *STANDARD_SPECS])
 
     def reset(self, specs: Iterable[CollectionSpec] = STANDARD_SPECS) -> None:
@@ -140,4 +141,6 @@ class VectorStore:
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores")
+    if name.endswith(COMMITS_SUFFIX):
+        raise ValueError(f"names that end in {COMMITS_SUFFIX!r} are reserved")
     return name

@@ -1,9 +1,9 @@
 """A catalog table whose writes become visible all at once.
 
 Plain Parquet tables have neither transactions nor MERGE. So each write goes to a partition of its
-own, and one change of a table property then publishes it. A write that fails is never seen, no
-file is ever rewritten, and a DataFrame that was read earlier stays valid. There must be only one
-writer per table at a time.
+own in `<name>__commits`, and is then published in the view `<name>`, which shows the current rows
+to plain SQL. A write that fails is never seen, no file is ever rewritten, and a DataFrame that was
+read earlier stays valid until its partitions are freed. A table must have one writer at a time.
 """
 
 import json
@@ -11,12 +11,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.runtime import bytes_in, join_side
+from vicinage.runtime import BROADCAST_BYTES, Setting, bytes_in
 
 COMMIT = "commit_no"
+COMMITS_SUFFIX = "__commits"
+
+# A table compacts itself after this many upserts and deletes, so that reading it stays cheap.
+COMPACT_AFTER = Setting("spark.vicinage.compactAfter", 64)
 
 _PROPERTY = "vicinage.state"
 
@@ -26,7 +30,7 @@ _Ranges = list[list[int]]
 
 @dataclass(frozen=True)
 class TableState:
-    """What a table's property records.
+    """What the view's property records.
 
     Attributes:
         key: the columns by which upserts and deletes find rows.
@@ -35,6 +39,8 @@ class TableState:
         shown: the commits that hold rows.
         overriding: the commits whose keys hide rows of earlier ones.
         overriding_bytes: the measured size of those keys.
+        writer: the Spark application that wrote last.
+        writer_since: the commit from which on it has written all.
     """
 
     key: list[str] = field(default_factory=list)
@@ -43,6 +49,8 @@ class TableState:
     shown: _Ranges = field(default_factory=list)
     overriding: _Ranges = field(default_factory=list)
     overriding_bytes: int = 0
+    writer: str = ""
+    writer_since: int = 0
 
 
 @dataclass(frozen=True)
@@ -57,12 +65,22 @@ class KeyedTable:
         cls, spark: SparkSession, name: str, schema: str, key: Sequence[str], **notes: Any
     ) -> Self:
         """Create the table unless it exists."""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema}, {COMMIT} int) USING parquet "
-            f"PARTITIONED BY ({COMMIT}) TBLPROPERTIES ('{_PROPERTY}' = :state)",
-            args={"state": json.dumps(asdict(TableState(list(key), notes)))},
-        )
-        return cls(spark, name)
+        table, state = cls(spark, name), TableState(list(key), notes)
+        if not spark.catalog.tableExists(name):
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {table._commits} ({schema}, {COMMIT} int) "
+                f"USING parquet PARTITIONED BY ({COMMIT})"
+            )
+            spark.sql(
+                f"CREATE VIEW IF NOT EXISTS {name} TBLPROPERTIES ('{_PROPERTY}' = :state) "
+                f"AS {table._query(state)}",
+                args={"state": json.dumps(asdict(state))},
+            )
+        return table
+
+    def drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._commits}")
+        self.spark.sql(f"DROP VIEW {self.name}")
 
     def state(self) -> TableState:
         """The current state; a table that was made in another way has an empty one."""
@@ -74,48 +92,54 @@ class KeyedTable:
         state = state or self.state()
         if not state.key:
             return self.spark.table(self.name)
-        stored = self.spark.table(self.name).where(F.col(COMMIT) > after)
-        rows = stored.where(_within(state.shown))
-        if state.overriding:
-            key = F.struct(*state.key)
-            later = stored.where(_within(state.overriding)).select(key, COMMIT).toDF("_key", "_at")
-            hidden = (key == F.col("_key")) & (F.col(COMMIT) < F.col("_at"))
-            rows = rows.join(join_side(later, state.overriding_bytes), hidden, "left_anti")
-        return rows.drop(COMMIT)
+        return self.spark.sql(self._query(state, after))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows without looking at their keys."""
-        self._save(_showing_last(self._write(rows, notes)))
+        self._publish(_showing_last(self._write(rows, notes)))
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows in place of all stored rows with the same keys."""
-        self._save(_showing_last(self._write(rows, notes, overrides=True)))
+        self._publish(_showing_last(self._write(rows, notes, overrides=True)))
 
     def delete(self, keys: DataFrame) -> None:
         """Hide the rows with these keys; here null matches null."""
-        no_rows = self.spark.table(self.name).drop(COMMIT).limit(0)
+        no_rows = self.spark.table(self._commits).drop(COMMIT).limit(0)
         markers = no_rows.unionByName(keys, allowMissingColumns=True)
-        self._save(self._write(markers, {}, overrides=True))
+        self._publish(self._write(markers, {}, overrides=True))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make `rows` the only rows. Replacing a table by its own rows compacts it."""
+        """Make `rows` the only rows."""
         state = self._write(rows, notes)
-        self._save(_showing_last(TableState(state.key, state.notes, state.last_commit)))
+        self._publish(_showing_last(replace(state, shown=[], overriding=[], overriding_bytes=0)))
+
+    def compact(self) -> None:
+        """Gather the current rows into well-sized files, so that reading needs no join."""
+        self.replace(self.read().hint("rebalance"))
 
     def add_columns(self, types: Mapping[str, str], **notes: Any) -> None:
         """Add those of the columns, given with their SQL types, that the table lacks."""
         for column, data_type in types.items():
-            if column not in self.spark.table(self.name).columns:
-                self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMN `{column}` {data_type}")
+            if column not in self.spark.table(self._commits).columns:
+                self.spark.sql(f"ALTER TABLE {self._commits} ADD COLUMN `{column}` {data_type}")
+        state = self.state()
+        self._publish(replace(state, notes=state.notes | notes))
+
+    def free_retired(self) -> None:
+        """Drop the retired partitions that this very application wrote. Older ones stay."""
         state = self.state()
-        self._save(replace(state, notes=state.notes | notes))
+        if state.writer == self.spark.sparkContext.applicationId:
+            for number in self.retired_commits():
+                if number >= state.writer_since:
+                    partition = f"PARTITION ({COMMIT} = {number})"
+                    self.spark.sql(f"ALTER TABLE {self._commits} DROP {partition}")
 
     def retired_commits(self) -> list[int]:
         """The partitions that no new reader needs, which an administrator may drop."""
         state = self.state()
         live = [*state.shown, *state.overriding]
         newest = max((last for _, last in live), default=0)
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self._commits}").collect()
         numbers = sorted(int(row.partition.removeprefix(f"{COMMIT}=")) for row in partitions)
         return [
             number
@@ -123,30 +147,66 @@ class KeyedTable:
             if number < newest and not any(first <= number <= last for first, last in live)
         ]
 
+    @property
+    def _commits(self) -> str:
+        database, _, table = self.name.rpartition(".")
+        return f"{database}.`{table.strip('`')}{COMMITS_SUFFIX}`".removeprefix(".")
+
+    def _query(self, state: TableState, after: int = 0) -> str:
+        """SQL for the shown rows whose key no later upsert or delete has."""
+
+        def of_commits(columns: str, ranges: _Ranges) -> str:
+            within = " OR ".join(f"{COMMIT} BETWEEN {first} AND {last}" for first, last in ranges)
+            wanted = f"{COMMIT} > {after} AND ({within or 'false'})"
+            return f"(SELECT {columns} FROM {self._commits} WHERE {wanted})"
+
+        rows = f"* EXCEPT ({COMMIT}) FROM {of_commits('*', state.shown)}"
+        if not state.overriding:
+            return f"SELECT {rows}"
+        key = f"struct({', '.join(f'`{name}`' for name in state.key)})"
+        later = of_commits(f"{key} AS _key, {COMMIT} AS _at", state.overriding)
+        how = "BROADCAST" if state.overriding_bytes < BROADCAST_BYTES.get(self.spark) else "MERGE"
+        return (
+            f"SELECT /*+ {how}(later) */ {rows} AS shown "
+            f"LEFT ANTI JOIN {later} AS later ON {key} = _key AND {COMMIT} < _at"
+        )
+
     def _write(self, rows: DataFrame, notes: dict[str, Any], overrides: bool = False) -> TableState:
         """Fill a new partition. Its number is used up first, so leftovers are never adopted."""
         state = self.state()
         state = replace(state, last_commit=state.last_commit + 1)
+        if state.writer != (writer := self.spark.sparkContext.applicationId):
+            state = replace(state, writer=writer, writer_since=state.last_commit)
         self._save(state)
 
-        columns = self.spark.table(self.name).columns
+        columns = self.spark.table(self._commits).columns
         numbered = rows.withColumn(COMMIT, F.lit(state.last_commit)).select(*columns)
         if overrides and state.shown:
             written = Observation()
             key_bytes = (bytes_in(rows.schema[name]) for name in state.key)
-            numbered.observe(written, *key_bytes).write.insertInto(self.name)
+            numbered.observe(written, *key_bytes).write.insertInto(self._commits)
             state = replace(
                 state,
                 overriding=_extended(state.overriding, state.last_commit),
                 overriding_bytes=state.overriding_bytes + sum(written.get.values()),
             )
         else:
-            numbered.write.insertInto(self.name)
+            numbered.write.insertInto(self._commits)
         return replace(state, notes=state.notes | notes)
 
+    def _publish(self, state: TableState) -> None:
+        """The view changes first: if the state is then not saved, a rerun repeats the write."""
+        self.spark.sql(f"ALTER VIEW {self.name} AS {self._query(state)}")
+        self._save(state)
+        changes = sum(last - first + 1 for first, last in state.overriding)
+        if changes and changes >= COMPACT_AFTER.get(self.spark):
+            # What this compaction retires is kept for running readers until the next one.
+            self.free_retired()
+            self.compact()
+
     def _save(self, state: TableState) -> None:
         self.spark.sql(
-            f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_PROPERTY}' = :state)",
+            f"ALTER VIEW {self.name} SET TBLPROPERTIES ('{_PROPERTY}' = :state)",
             args={"state": json.dumps(asdict(state))},
         )
 
@@ -159,8 +219,3 @@ def _extended(ranges: _Ranges, number: int) -> _Ranges:
     if ranges and ranges[-1][1] == number - 1:
         return [*ranges[:-1], [ranges[-1][0], number]]
     return [*ranges, [number, number]]
-
-
-def _within(ranges: _Ranges) -> Column:
-    tests = [f"{COMMIT} BETWEEN {first} AND {last}" for first, last in ranges]
-    return F.expr(" OR ".join(tests) or "false")

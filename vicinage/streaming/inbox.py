@@ -15,21 +15,29 @@ StreamingJob = Callable[[DataFrame], DataStreamWriter]
 DEFAULT_WAVES = 3
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
-    """The rows of all files that arrive in a folder, under a declared schema."""
-    return spark.readStream.schema(schema).parquet(folder)
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: T.StructType | str, batch_bytes: int = 32 << 30
+) -> DataFrame:
+    """The rows of all files that arrive in a folder. A backlog is committed in several batches."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
 def catch_up(spark: SparkSession, job: DataStreamWriter, checkpoint: str) -> None:
     """Handle all that has arrived since the checkpoint was last used, and then stop.
 
     A stream commits state for every shuffle partition in every batch. So unless the session names
-    a number, it gets one per core instead of Spark's 200.
+    a number, it gets one per core instead of Spark's 200. Unless it names a state store, state is
+    kept in RocksDB, off the heap.
     """
     partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    with configured_with(spark, _PARTITIONS, partitions):
+    with (
+        configured_with(spark, _PARTITIONS, partitions),
+        configured_with(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)),
+    ):
         query = job.trigger(availableNow=True).start(checkpointLocation=checkpoint)
     query.awaitTermination()
 

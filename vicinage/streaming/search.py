@@ -92,6 +92,7 @@ def keep_standing_hits(
     def merge_batch(batch: DataFrame, _: int) -> None:
         fresh = searches.find(Snapshot(spec, batch).usable(), Matcher([key], k=k))
         known = stack(hits.select(SEARCH_ID, key, "dst") for hits in (fresh, standing.read()))
+        standing.free_retired()
         standing.replace(top_k(known.distinct(), [SEARCH_ID], ["dst", key], k))
 
     return arrivals.writeStream.foreachBatch(merge_batch)

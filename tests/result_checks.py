@@ -123,6 +123,12 @@ def approx_index_append(rows: list[dict], data_dir: str) -> None:
     assert all(row["added"] == (row["word"] in added) for row in rows)
 
 
+def approx_index_delete(rows: list[dict], data_dir: str) -> None:
+    nouns = {row["word"] for row in read_rows(data_dir, "dictionary_entries") if row["pos"] == "n."}
+    left = {word: own for word, own in _stored(data_dir, "definitions").items() if word in nouns}
+    _assert_near_hits(rows, ("search_id", "word"), _searches(data_dir), left)
+
+
 def approx_filtered_card_search(rows: list[dict], data_dir: str) -> None:
     listings = first_rows(data_dir, "cards", "uuid")
     filters = {row["search_id"]: row for row in read_rows(data_dir, "saved_searches")}

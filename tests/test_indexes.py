@@ -1,5 +1,7 @@
 """Approximate search: how much it looks at, what it finds, and how an index grows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -53,10 +55,50 @@ def test_adding_keeps_earlier_files_and_is_repeatable(spark, tmp_path):
     index.add(items)
     index.add(items)
     assert {path: path.stat().st_mtime_ns for path in earlier} == earlier
-    assert index.entries().count() == len(ITEMS)
+    saved = CellIndex.load(spark, str(tmp_path))
+    assert index.entries().count() == saved.cells.sizes.sum() == len(ITEMS)
     assert recall_of(index.search(vector_table(spark, QUERIES, "q"), "q", 10)) >= 0.9
 
 
+def test_deleted_keys_stay_hidden_until_added_again_and_failed_changes_are_unseen(
+    spark, tmp_path, monkeypatch
+):
+    def saved_keys():
+        saved = CellIndex.load(spark, str(tmp_path))
+        keys = [key for key, in tuples(saved.entries(), "key")]
+        assert saved.cells.sizes.sum() == len(keys)
+        return keys
+
+    items = vector_table(spark, ITEMS[:100])
+    index = CellIndex.build(items, "key", str(tmp_path))
+    index.delete(spark.range(60, 200).toDF("key"))
+    files = set(tmp_path.rglob("*"))
+    index.delete(spark.range(60, 200).toDF("key"))
+    assert set(tmp_path.rglob("*")) == files
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("vicinage.indexes.cell_index.save_arrays", lambda *_: 1 / 0)
+        index.add(items)
+    assert saved_keys() == list(range(60))
+    index.add(items.where(F.col("key") < 70))
+    assert saved_keys() == list(range(70))
+
+
+def test_rows_outside_the_starting_sample_move_the_centres(spark):
+    vectors = clustered(20_000, 4)
+    learned = cells.learn_cells(vector_table(spark, vectors), ["key"], len(vectors), 1)
+    assert learned.coarse[0] == pytest.approx(np.float64(vectors).mean(axis=0))
+
+
+def test_cells_and_shortlists_keep_growing_with_the_collection(spark, monkeypatch):
+    assert cells.cell_count(4096 * 10**8, density=2) == 10**8
+    shortlist = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(CodeIndex, "codes", lambda _: spark.range(5_000_000))
+    monkeypatch.setattr(CodeIndex, "shortlist", shortlist)
+    with pytest.raises(InterruptedError):
+        CodeIndex(spark, "", "key", None).search(None, "q", None, 10)
+    assert shortlist.call_args.args[-1] == 50_000
+
+
 def test_a_filter_that_only_far_entries_pass_still_fills_the_result(spark, tmp_path):
     line = np.float32(np.c_[np.arange(3000), np.zeros(3000)])
     tag = F.when(F.col("key") >= 2997, 2).when(F.col("key") >= 2000, 1).otherwise(0)

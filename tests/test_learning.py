@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import clustered, tuples, vector_table
+from vicinage.errors import NotSettledError
+from vicinage.functions.matrices import to_matrix
 from vicinage.operators import quantiles
 from vicinage.operators.kmeans import kmeans
 from vicinage.operators.linear import Projection
@@ -49,11 +51,33 @@ def test_clusters_settle_on_all_rows_not_just_the_starting_sample(spark):
     assert np.mean(np.linalg.norm(vectors[:, None] - means, axis=2).argmin(1) == labels) >= 0.99
 
 
-def test_percentiles_hold_when_only_some_panels_are_measured(spark, monkeypatch):
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    rows = vector_table(spark, clustered(6000, 16, noise=5))
+    with pytest.raises(NotSettledError):
+        kmeans(rows, "key", 16, count=4, tolerance=0, most_passes=1)
+
+
+def test_there_may_be_thousands_of_themes(spark, tmp_path):
+    table = spark.range(5000).selectExpr("string(id) AS pageid", "string(id) AS theme")
+    stored = Snapshot(PAGES, table.withColumn("embedding", F.lit([1, 0, 0]).cast("array<float>")))
+    articles = table.selectExpr("0 row_no", "pageid id", "theme")
+    assert tuples(classify_themes(stored, articles, str(tmp_path / "model")).report) == [(5000, 0)]
+
+
+def test_every_row_enters_the_percentiles(spark, monkeypatch):
     """Between points spread evenly over a line of length 1, the share within d is 1 - (1 - d)²."""
-    monkeypatch.setattr(quantiles, "_ENOUGH_ROWS", 50_000)
-    line = vector_table(spark, np.linspace(0, 1, 200_000, dtype=np.float32)[:, None])
+    measured = spark.sparkContext.accumulator(0)
+
+    def counting(vectors):
+        measured.add(len(vectors))
+        return to_matrix(vectors)
+
+    monkeypatch.setattr(quantiles, "to_matrix", counting)
+    monkeypatch.setattr(quantiles, "_ROWS_PER_PANEL", 256)
+    monkeypatch.setattr(quantiles, "_POINTS_PER_PANEL", 250)
+    line = vector_table(spark, np.linspace(0, 1, 520_000, dtype=np.float32)[:, None])
     rows = line.withColumn("shape", F.lit("line"))
     estimates = tuples(quantiles.distance_percentiles(rows, "shape", "key", [1, 50, 95]))
     shares = [100 * (1 - (1 - dst) ** 2) for _, _, dst in estimates]
     assert shares == pytest.approx([1, 50, 95], abs=0.5)
+    assert measured.value == 520_000

@@ -51,7 +51,9 @@ def test_only_what_measures_small_is_broadcast(spark, key_width, payload_width,
     assert re.findall(r"(\w+Join) .*?(Inner|LeftSemi)", plan) == joins
 
 
-def test_no_close_pair_is_lost_at_a_border(either_spark):
+@pytest.mark.parametrize("most_centres", [2048, 3])
+def test_no_close_pair_is_lost_at_a_border(either_spark, monkeypatch, most_centres):
+    monkeypatch.setattr("vicinage.operators.cells.MOST_CENTRES", most_centres)
     points = np.float32(np.random.default_rng(0).integers(0, 40, (500, 2)))
     scan = Scan(dict(enumerate(points)))
     expected = [
@@ -71,6 +73,13 @@ def test_close_pairs_compare_a_fraction_of_all_pairs(spark, count_compared, exac
     assert compared.value < 0.15 * 3000**2
 
 
+def test_approximate_pairs_take_the_reach_that_their_data_needs(spark):
+    """In two dimensions many pairs cross a border squarely, so a short fixed reach loses them."""
+    points = np.float32(np.random.default_rng(0).random((3000, 2)))
+    true = np.triu(np.linalg.norm(points[:, None] - points, axis=2) <= 0.06, 1).sum()
+    assert close_pairs(vector_table(spark, points), "key", 0.06, exact=False).count() >= 0.97 * true
+
+
 def test_many_near_copies_are_linked_without_comparing_them(spark, count_compared):
     vectors, compared = clustered(3000, 32, 60), count_compared(pairs_module)
     vectors[:1000] = clustered(1000, 32, clusters=1, noise=0.001)

@@ -131,6 +131,34 @@ def test_a_large_exact_join_skips_cells_but_no_neighbour(
     assert compared.value <= largest_share * 300 * 400
 
 
+def test_a_large_exact_join_is_exact_on_cells_of_two_levels(tiled_spark, monkeypatch):
+    monkeypatch.setattr("vicinage.operators.cells.MOST_CENTRES", 4)
+    queries, items = np.split(clustered(500, 8, noise=1), [200])
+    asked, stored = vector_table(tiled_spark, queries, "q"), vector_table(tiled_spark, items)
+    hits = knn_join(asked, ["q"], stored, Matcher(["key"], k=5))
+    assert tuples(hits, "q", "rank", "key", "dst") == expected_hits(queries, items, 5)
+
+
+@pytest.mark.parametrize("split", [10, 90, 190])
+def test_a_side_of_a_few_broadcasts_spares_the_other_a_shuffle(spark, split):
+    session = spark.newSession()
+    session.conf.set("spark.vicinage.broadcastBytes", "2000")
+    queries, items = np.split(clustered(200, 16), [split])
+    asked, stored = vector_table(session, queries, "q"), vector_table(session, items)
+    matcher = Matcher(["key"], k=3)
+    for hits in knn_join(asked, ["q"], stored, matcher), Searches(asked, ["q"]).find(stored, matcher):
+        assert "Exchange" not in plan_of(hits).partition("MapInArrow")[2]
+        assert tuples(hits, "q", "rank", "key", "dst") == expected_hits(queries, items, 3)
+
+
+def test_each_owner_counts_once_by_its_best_item(either_spark):
+    items = vector_table(either_spark, np.float32(np.arange(60) // 2)[:, None])
+    owned = items.withColumn("owner", F.floor(F.col("key") / 20))
+    searches = Searches(vector_table(either_spark, np.float32([[0]]), "q"), ["q"])
+    hits = searches.find(owned, Matcher(["owner", "key"], k=2, one_per="owner"))
+    assert tuples(hits, "rank", "key", "dst") == [(1, 0, 0), (2, 20, 10)]
+
+
 def test_a_row_is_not_its_own_neighbour_even_among_many_copies(either_spark):
     vectors = clustered(180, 16)
     vectors[::3] = vectors[0]

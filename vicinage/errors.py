@@ -27,3 +27,7 @@ class ServiceError(VicinageError):
 
 class DamagedDumpError(VicinageError):
     """A dump's files do not agree with its manifest."""
+
+
+class NotSettledError(VicinageError):
+    """An iterative job was still changing after its last allowed pass."""

@@ -1,20 +1,21 @@
 """An inverted-file index: vectors stored cell by cell, so that a search reads only a few cells."""
 
+import json
 import logging
 import math
-from dataclasses import dataclass, replace
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinage.functions.matrices import to_matrix
 from vicinage.operators.cells import (
-    MOST_CENTRES,
     Cells,
     assign,
     cell_count,
@@ -28,14 +29,14 @@ from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Eligibility, Matc
 from vicinage.operators.ranking import RANK
 from vicinage.operators.search import Searches
 from vicinage.operators.selection import draw_sample, pending_rows, stack
-from vicinage.runtime import checkpoint, concurrently, materialize
+from vicinage.runtime import checkpoint, concurrently, join_side, materialize
 from vicinage.sources.models import load_arrays, save_arrays
 
 _log = logging.getLogger(__name__)
 
 CELL_DENSITY = 2
 
-_SHARD = "shard"
+_PART, _SHARD = "part", "shard"
 _ROWS_PER_SHARD = 1_000_000
 # Searches lie further from the entries than entries do from each other. So they visit several
 # times the cells that entries need, as long as that stays a small share of all cells.
@@ -43,72 +44,92 @@ _HEADROOM = 4
 _SMALL_SHARE = 0.2
 _FEWEST_PROBES = 8
 _TUNED_HITS = 10
+_RECALL = 0.99
 _ATTRIBUTE_SAMPLE = 4096
+# A filtered search that finds too few hits tries again with this many times the cells.
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
+class _Version:
+    """One state of an index. `parts` and `deletions` name the writes that it consists of."""
+
+    key: str
+    schema: str
+    cells_per_shard: int
+    number: int = 0
+    name: str = ""
+    probes: int = _FEWEST_PROBES
+    parts: Sequence[str] = ()
+    deletions: Sequence[str] = ()
+    deleted_bytes: int = 0
+
+
+@dataclass
 class CellIndex:
-    """A folder with the `model`, the `entries` and a `sample` of their attributes.
+    """A folder with `entries`, `deleted` keys, and per version a `model` and an attribute `sample`.
 
     Entries are partitioned into shards of neighbouring cells and sorted by cell, so a search skips
-    whole folders first and Parquet row groups next.
+    whole folders first and Parquet row groups next. A change only adds files, and counts once a
+    single line in `versions` names them. There must be only one writer at a time.
     """
 
     spark: SparkSession
     folder: str
-    key: str
-    schema: T.StructType
     cells: Cells
-    probes: int
+    _version: _Version
 
     @classmethod
-    def build(cls, items: DataFrame, key: str, folder: str, recall: float = 0.99) -> Self:
+    def build(cls, items: DataFrame, key: str, folder: str, recall: float = _RECALL) -> Self:
         """Index usable vectors under unique keys in a new folder; other columns are attributes.
 
         The effort of a search follows from what entries need to find `recall` of their neighbours.
         """
-        spark, total = items.sparkSession, items.count()
-        cells, trials = concurrently(
-            spark,
-            [
-                lambda: learn_cells(items, [key], total, cell_count(total, CELL_DENSITY)),
-                lambda: draw_trials(items, [key], total),
-            ],
-        )
-        assigned = checkpoint(assign(items, cells))
-        cells = count_members(cells, assigned) if total else cells
-        index = cls(spark, folder, key, assigned.schema, cells, probes=0)
-        others = range(2, _TUNED_HITS + 2)
-        probes, *_ = concurrently(
-            spark,
-            [
-                lambda: probes_for_recall(cells, assigned, trials, others, recall),
-                lambda: index._write(assigned, "errorifexists"),
-                lambda: index._write_sample(items, total),
-            ],
-        )
-        generous = min(probes * _HEADROOM, int(cells.count * _SMALL_SHARE))
-        index = replace(index, probes=max(probes, generous, _FEWEST_PROBES))
-        model = {"coarse": cells.coarse, "fine": cells.fine, "sizes": cells.sizes}
-        settings = {"key": key, "schema": index.schema.toDDL(), "probes": index.probes}
-        save_arrays(spark, f"{folder}/model", model | settings)
-        _log.info("a search visits %d of %d cells", index.probes, cells.count)
+        total = items.count()
+        cells = learn_cells(items, [key], total, cell_count(total, CELL_DENSITY))
+        assigned = assign(items, cells)
+        cells_per_shard = math.ceil(cells.count * _ROWS_PER_SHARD / max(total, 1))
+        empty = _Version(key, assigned.schema.toDDL(), cells_per_shard)
+        index = cls(items.sparkSession, folder, cells, empty)
+        index._publish(index._with_entries(assigned), recall)
         return index
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        model = load_arrays(spark, f"{folder}/model")
-        key, probes = str(model.pop("key")), int(model.pop("probes"))
-        schema = T.StructType.fromDDL(str(model.pop("schema")))
-        return cls(spark, folder, key, schema, Cells(**model), probes)
+        lines = spark.read.text(f"{folder}/versions")
+        newest = lines.agg(F.expr("max_by(value, int(get_json_object(value, '$.number')))")).first()
+        version = _Version(**json.loads(newest[0]))
+        cells = Cells(**load_arrays(spark, f"{folder}/model/{version.name}"))
+        return cls(spark, folder, cells, version)
+
+    @property
+    def key(self) -> str:
+        return self._version.key
+
+    @property
+    def probes(self) -> int:
+        return self._version.probes
 
     def entries(self) -> DataFrame:
-        sharded = T.StructType([*self.schema, T.StructField(_SHARD, T.LongType())])
-        return self.spark.read.schema(sharded).parquet(f"{self.folder}/entries")
+        return self._entries(self._version).drop(_PART)
 
-    def add(self, items: DataFrame) -> None:
+    def add(self, items: DataFrame, recall: float = _RECALL) -> None:
         """Append the items whose keys are not indexed yet. Earlier files stay as they are."""
-        self._write(assign(pending_rows(items, self.entries(), self.key), self.cells), "append")
+        new = materialize(pending_rows(items, self.entries(), self.key))
+        if new.count:
+            every_cell = Cells.around(self.cells.coarse, self.cells.fine)
+            self._publish(self._with_entries(assign(new.rows, every_cell)), recall)
+
+    def delete(self, keys: DataFrame, recall: float = _RECALL) -> None:
+        """Hide the entries with these keys. Absent keys are ignored, and a key may be added again."""
+        version, name = self._version, uuid.uuid4().hex
+        held = self._entries(version).select(self.key, _PART)
+        gone = materialize(held.join(keys, self.key, "left_semi"))
+        if gone.count:
+            gone.rows.write.parquet(f"{self.folder}/deleted/{name}")
+            size = version.deleted_bytes + sum(gone.column_bytes.values())
+            after = replace(version, deletions=[*version.deletions, name], deleted_bytes=size)
+            self._publish(after, recall)
 
     def search(self, queries: DataFrame, key: str, k: int) -> DataFrame:
         """`k` near entries per query, or all if there are fewer, ranked by true distance."""
@@ -120,30 +141,32 @@ class CellIndex:
     ) -> DataFrame:
         """As `search`, among the entries that are `eligible` for each query.
 
-        The narrower a query's filter, the more cells it visits. A query that would need
-        thousands, or that finds too few hits, is answered exactly instead. So a result is short
-        only if too few entries pass.
+        The narrower a query's filter, the more cells it visits. A query that finds too few hits
+        widens its search step by step. So a result is short only if too few entries pass.
         """
-        matcher = Matcher([self.key], k=k, eligible=eligible)
-        routed = checkpoint(self._route_filtered(queries, k, eligible))
-        hits = checkpoint(self._find(routed, key, matcher))
-        unfinished = routed.where(F.size(SCOPES) < self.cells.count).drop(SCOPES)
-        short = materialize(pending_rows(unfinished, hits.where(F.col(RANK) == k), key))
-        if not short.count:
-            return hits
-        exact = Searches(short.rows, [key]).find(self.entries().drop(_SHARD), matcher)
-        return stack([pending_rows(hits, short.for_join(), key), exact])
+        matcher, probes, found = Matcher([self.key], k=k, eligible=eligible), self._probes_for(k), []
+        while True:
+            routed = checkpoint(self._route_filtered(queries, probes, k, eligible))
+            hits = checkpoint(self._find(routed, key, matcher))
+            unfinished = routed.where(F.size(SCOPES) < self.cells.count).drop(SCOPES)
+            short = materialize(pending_rows(unfinished, hits.where(F.col(RANK) == k), key))
+            if not short.count:
+                return stack([*found, hits])
+            found.append(pending_rows(hits, short.for_join(), key))
+            queries, probes = short.rows, probes * _WIDENING
 
     def _find(self, routed: DataFrame, key: str, matcher: Matcher) -> DataFrame:
         searches, entries = Searches(routed, [key]), self.entries()
         if (visited := searches.scopes) is not None:
-            shards = sorted({cell // self._cells_per_shard for cell in visited})
+            shards = sorted({cell // self._version.cells_per_shard for cell in visited})
             entries = entries.where(F.col(_SHARD).isin(shards))
         return searches.find(entries.drop(_SHARD), matcher)
 
-    def _route_filtered(self, queries: DataFrame, k: int, eligible: Eligibility) -> DataFrame:
-        cells, probes = self.cells, self._probes_for(k)
-        sample = self.spark.read.parquet(f"{self.folder}/sample").toArrow()
+    def _route_filtered(
+        self, queries: DataFrame, probes: int, k: int, eligible: Eligibility
+    ) -> DataFrame:
+        cells = self.cells
+        sample = self.spark.read.parquet(f"{self.folder}/sample/{self._version.name}").toArrow()
 
         @F.arrow_udf("array<int>")
         def visits(rows: pa.Array) -> pa.Array:
@@ -151,24 +174,56 @@ class CellIndex:
             passing = eligible(asking, sample).sum(axis=1)
             widened = probes * max(sample.num_rows, 1) / np.maximum(passing, 0.5)
             counts = np.minimum(np.ceil(widened), cells.count).astype(int)
-            listable = counts <= MOST_CENTRES
-            scopes = cells.visits(to_matrix(asking[VECTOR]), counts * listable, k)
-            return pc.if_else(listable, scopes, pa.scalar([], scopes.type))
+            return cells.visits(to_matrix(asking[VECTOR]), counts, k)
 
         return queries.withColumn(SCOPES, visits(F.struct(*queries.columns)))
 
     def _probes_for(self, k: int) -> int:
         return math.ceil(self.probes * max(1, k / _TUNED_HITS))
 
-    @property
-    def _cells_per_shard(self) -> int:
-        return math.ceil(len(self.cells.sizes) * _ROWS_PER_SHARD / self.cells.sizes.sum())
-
-    def _write(self, assigned: DataFrame, mode: str) -> None:
-        sharded = assigned.withColumn(_SHARD, F.floor(F.col(SCOPE) / self._cells_per_shard))
+    def _entries(self, version: _Version) -> DataFrame:
+        root, schema = f"{self.folder}/entries", f"{version.schema}, {_PART} string, {_SHARD} long"
+        parts = (f"{root}/{_PART}={name}" for name in version.parts)
+        rows = self.spark.read.schema(schema).option("basePath", root).parquet(*parts)
+        if not version.deletions:
+            return rows
+        marks = self.spark.read.schema(rows.select(version.key, _PART).schema)
+        deleted = marks.parquet(*(f"{self.folder}/deleted/{name}" for name in version.deletions))
+        return rows.join(join_side(deleted, version.deleted_bytes), deleted.columns, "left_anti")
+
+    def _with_entries(self, assigned: DataFrame) -> _Version:
+        """Write entries, and return the version that would include them."""
+        version, name = self._version, f"p{uuid.uuid4().hex}"
+        sharded = assigned.withColumn(_SHARD, F.floor(F.col(SCOPE) / version.cells_per_shard))
         clustered = sharded.hint("rebalance", SCOPE).sortWithinPartitions(_SHARD, SCOPE)
-        clustered.write.mode(mode).partitionBy(_SHARD).parquet(f"{self.folder}/entries")
-
-    def _write_sample(self, items: DataFrame, total: int) -> None:
-        sample = draw_sample(items.drop(VECTOR), [self.key], _ATTRIBUTE_SAMPLE, total)
-        self.spark.createDataFrame(sample).coalesce(1).write.parquet(f"{self.folder}/sample")
+        clustered.write.partitionBy(_SHARD).parquet(f"{self.folder}/entries/{_PART}={name}")
+        return replace(version, parts=[*version.parts, name])
+
+    def _publish(self, version: _Version, recall: float) -> None:
+        """Measure a version's entries, tune the search to them, and make it the current one."""
+        entries, name = self._entries(version).drop(_PART, _SHARD), uuid.uuid4().hex
+        cells = count_members(self.cells, entries)
+        total = int(cells.sizes.sum())
+
+        def tune() -> int:
+            trials, others = draw_trials(entries, [self.key], total), range(2, _TUNED_HITS + 2)
+            probes = probes_for_recall(cells, entries, trials, others, recall)
+            generous = min(probes * _HEADROOM, int(cells.count * _SMALL_SHARE))
+            return max(probes, generous, _FEWEST_PROBES)
+
+        def save_sample() -> None:
+            sample = draw_sample(entries.drop(VECTOR, SCOPE), [self.key], _ATTRIBUTE_SAMPLE, total)
+            table = self.spark.createDataFrame(sample).coalesce(1)
+            table.write.parquet(f"{self.folder}/sample/{name}")
+
+        def save_model() -> None:
+            model = {"coarse": cells.coarse, "fine": cells.fine, "sizes": cells.sizes}
+            save_arrays(self.spark, f"{self.folder}/model/{name}", model)
+
+        probes, *_ = concurrently(self.spark, [tune, save_sample, save_model])
+        mode = "append" if version.number else "errorifexists"
+        version = replace(version, number=version.number + 1, name=name, probes=probes)
+        line = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(version))))
+        line.write.mode(mode).text(f"{self.folder}/versions")
+        self.cells, self._version = cells, version
+        _log.info("a search visits %d of %d cells", probes, cells.count)

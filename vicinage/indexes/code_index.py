@@ -75,9 +75,9 @@ class CodeIndex:
     def search(self, queries: DataFrame, key: str, items: DataFrame, k: int) -> DataFrame:
         """The `k` nearest of each query's shortlist, measured on the full vectors in `items`.
 
-        The shortlist holds 1% of the items, but between 20 and 100 for each wanted hit.
+        The shortlist holds 1% of the items, but at least 20 for each wanted hit.
         """
-        size = min(max(self.codes().count() // 100, 20 * k), 100 * k)
+        size = max(self.codes().count() // 100, 20 * k)
         listed = attach(items, self.shortlist(queries, key, size), self.key)
         own_list = Searches(queries.select(key, VECTOR, F.array(key).alias(SCOPES)), [key])
         return own_list.find(listed.withColumnRenamed(key, SCOPE), Matcher([self.key], k=k))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # A partial sum travels in chunks of this many numbers, so that many tasks share the adding up.
 _CHUNK = 16_384
-# Each task emits one whole partial sum, so there are at most this many per core.
-_PARTIAL_SUMS_PER_CORE = 4
+# The partial sums of this many tasks are added up first, and then those totals.
+_FAN_IN = 256
 
 
 def mean_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -44,10 +44,11 @@ def sum_batches(
         yield _chunks(totals)
 
     schema = "start long, numbers binary"
-    tasks = rows.sparkSession.sparkContext.defaultParallelism * _PARTIAL_SUMS_PER_CORE
-    partial = rows.coalesce(tasks).mapInArrow(partial_sums, schema)
+    partial = rows.mapInArrow(partial_sums, schema)
+    teamed = partial.withColumn("team", F.floor(F.spark_partition_id() / _FAN_IN))
+    totals = teamed.repartition("team", "start").mapInArrow(add_up, schema)
     result = np.zeros(size)
-    for chunk in partial.repartition("start").mapInArrow(add_up, schema).toArrow().to_pylist():
+    for chunk in totals.repartition("start").mapInArrow(add_up, schema).toArrow().to_pylist():
         result[chunk["start"] :][:_CHUNK] = np.frombuffer(chunk["numbers"])
     return result.reshape(shape)
 

@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 
 from vicinage.functions.distances import distances, squared_distances
 from vicinage.functions.matrices import chosen_lists, pieces, to_matrix
-from vicinage.operators.kmeans import LARGEST_SAMPLE, fit_centres, nearest_centre
+from vicinage.operators.kmeans import LARGEST_SAMPLE, fit_centres, nearest_centre, refine_centres
 from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.ranking import RANK
 from vicinage.operators.search import rank_hits, scan
 from vicinage.operators.selection import draw_sample
 
-# The most centres on either level. Tasks carry the centres, so this bounds what they carry.
+# More cells than this get a second level, so that the centres that tasks carry stay few.
 MOST_CENTRES = 2048
 
 _ROWS_PER_CELL = 4096
@@ -28,6 +28,7 @@ _SAMPLE_PER_CENTRE = 16
 _SMALLEST_SAMPLE = 1024
 _NARROWEST_BEAM = 8
 _TRIALS = 256
+_PASSES_OVER_ALL_ROWS = 2
 
 
 @dataclass(frozen=True, eq=False)
@@ -74,14 +75,45 @@ class Cells:
         probed = np.arange(order.shape[1]) < np.reshape(probes, (-1, 1))
         return chosen_lists(order, probed | (rows_before < rows))
 
+    def homes(self, matrix: np.ndarray) -> np.ndarray:
+        """Each vector's cell by its nearest coarse centre and then its nearest fine one.
+
+        Cells that are filled in this way have flat borders, on which `within_reach` relies.
+        """
+        coarse = nearest_centre(matrix, self.coarse)
+        return coarse * len(self.fine) + nearest_centre(matrix - self.coarse[coarse], self.fine)
+
     def within_reach(
-        self, matrix: np.ndarray, reach: float | np.ndarray
-    ) -> tuple[np.ndarray, pa.ListArray]:
-        """For cells of one level: each vector's own, and all that begin within `reach` of it."""
-        squares = squared_distances(matrix, self.coarse)
-        own = squares.argmin(axis=1).astype(np.int32)
-        near = squares - squares.min(axis=1, keepdims=True) <= 2 * reach * self._spacing[own]
-        return own, chosen_lists(np.broadcast_to(np.arange(near.shape[1]), near.shape), near)
+        self, matrix: np.ndarray, reach: float | np.ndarray, stretch: float = 1
+    ) -> pa.ListArray:
+        """For each vector, all cells that begin within `reach` of it, its home included.
+
+        Under other coarse centres than its own, fine borders count up to `stretch` times as far.
+        """
+        reach, found = np.broadcast_to(reach, len(matrix)), [np.zeros((2, 0), np.int64)]
+        for piece in pieces(len(matrix), len(self.coarse)):
+            own, near = _near_borders(matrix[piece], self.coarse, self._spacing, reach[piece])
+            rows, coarse = np.nonzero(near)
+            fine_reach = reach[piece][rows] * np.where(coarse == own[rows], 1, stretch)
+            rows += piece.start
+            found.append(self._fine_within(matrix, rows, coarse, fine_reach))
+        rows, cells = np.hstack(found)
+        offsets = np.searchsorted(rows, np.arange(len(matrix) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(cells, pa.int32()))
+
+    def _fine_within(
+        self, matrix: np.ndarray, rows: np.ndarray, coarse: np.ndarray, reach: np.ndarray
+    ) -> np.ndarray:
+        """From pairs of a row and a coarse centre, the pairs of a row and a cell."""
+        if len(self.fine) == 1:
+            return np.stack([rows, coarse])
+        found = []
+        for part in pieces(len(rows), len(self.fine) + matrix.shape[1]):
+            residuals = matrix[rows[part]] - self.coarse[coarse[part]]
+            _, near = _near_borders(residuals, self.fine, self._fine_spacing, reach[part])
+            pairs, fine = np.nonzero(near)
+            found.append([rows[part][pairs], coarse[part][pairs] * len(self.fine) + fine])
+        return np.hstack(found)
 
     def _nearest_in_beam(self, matrix: np.ndarray, depth: int, beam: int) -> np.ndarray:
         """Look only at the cells of each vector's `beam` nearest coarse centres."""
@@ -97,6 +129,10 @@ class Cells:
     def _spacing(self) -> np.ndarray:
         return distances(self.coarse, self.coarse)
 
+    @cached_property
+    def _fine_spacing(self) -> np.ndarray:
+        return distances(self.fine, self.fine)
+
     @cached_property
     def _coarse_in_use(self) -> np.ndarray:
         return self.sizes.reshape(len(self.coarse), -1).any(axis=1)
@@ -108,6 +144,15 @@ class Cells:
         return np.where(self.sizes.reshape(terms.shape) > 0, terms, np.inf)
 
 
+def _near_borders(
+    matrix: np.ndarray, centres: np.ndarray, spacing: np.ndarray, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, and which centres' borders with that one are within reach."""
+    squares = squared_distances(matrix, centres)
+    own = squares.argmin(axis=1)
+    return own, squares - squares.min(axis=1, keepdims=True) <= 2 * reach[:, None] * spacing[own]
+
+
 def _smallest(costs: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's `count` lowest costs, lowest first."""
     columns = np.argpartition(costs, max(count - 1, 0), axis=1)[:, :count]
@@ -116,30 +161,37 @@ def _smallest(costs: np.ndarray, count: int) -> np.ndarray:
 
 def cell_count(rows: int, density: float) -> int:
     """`density` times the root of `rows`, or more once cells would outgrow a tile."""
-    wanted = max(density * math.sqrt(rows), rows / _ROWS_PER_CELL, 1)
-    return min(round(wanted), MOST_CENTRES**2)
+    return round(max(density * math.sqrt(rows), rows / _ROWS_PER_CELL, 1))
 
 
 def learn_cells(rows: DataFrame, key: Sequence[str], total: int, count: int) -> Cells:
-    """Fit about `count` cells to a bounded sample of the `total` usable vectors in `rows`."""
-    coarse_count = min(count, MOST_CENTRES)
+    """Fit about `count` cells to the `total` usable vectors in `rows`.
+
+    A bounded sample only gives the centres their start; Spark then refines them over all rows.
+    """
+    coarse_count = max(min(count, MOST_CENTRES), math.isqrt(count))
     size = min(max(coarse_count * _SAMPLE_PER_CENTRE, _SMALLEST_SAMPLE), LARGEST_SAMPLE)
     sample = to_matrix(draw_sample(rows.select(*key, VECTOR), key, size, total)[VECTOR])
     if not len(sample):
         return Cells.around(np.zeros((1, 0)), np.zeros((1, 0)))
-    coarse = fit_centres(sample, coarse_count)
+    coarse = refine_centres(rows, fit_centres(sample, coarse_count), _PASSES_OVER_ALL_ROWS)
     if count == coarse_count:
         return Cells.around(coarse, np.zeros_like(coarse[:1]))
-    residuals = sample - coarse[nearest_centre(sample, coarse)]
-    return Cells.around(coarse, fit_centres(residuals, math.ceil(count / coarse_count)))
+
+    def residuals(matrix: np.ndarray) -> np.ndarray:
+        return matrix - coarse[nearest_centre(matrix, coarse)]
+
+    fine = fit_centres(residuals(sample), math.ceil(count / coarse_count))
+    return Cells.around(coarse, refine_centres(rows, fine, _PASSES_OVER_ALL_ROWS, residuals))
 
 
-def assign(items: DataFrame, cells: Cells) -> DataFrame:
-    """Give each item the cell that it lies in as its `scope`."""
+def assign(items: DataFrame, cells: Cells, by_home: bool = False) -> DataFrame:
+    """Give each item its nearest cell, or else its home, as its `scope`."""
 
     @F.arrow_udf("int")
     def cell_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells.nearest(to_matrix(vectors), 1)[:, 0])
+        matrix = to_matrix(vectors)
+        return pa.array(cells.homes(matrix) if by_home else cells.nearest(matrix, 1)[:, 0])
 
     return items.withColumn(SCOPE, cell_of(VECTOR))
 
@@ -162,9 +214,11 @@ def route(queries: DataFrame, cells: Cells, probes: int, rows: int) -> DataFrame
     return queries.withColumn(SCOPES, visits(VECTOR))
 
 
-def draw_trials(rows: DataFrame, key: Sequence[str], total: int) -> pa.ChunkedArray:
-    """A few vectors to try cells on, drawn independently of those the cells were fitted to."""
-    return draw_sample(rows.select(*key, VECTOR), key, _TRIALS, total, seed=1)[VECTOR]
+def draw_trials(
+    rows: DataFrame, key: Sequence[str], total: int, count: int = _TRIALS
+) -> pa.ChunkedArray:
+    """A few vectors to try cells on, drawn independently of those that started the cells."""
+    return draw_sample(rows.select(*key, VECTOR), key, count, total, seed=1)[VECTOR]
 
 
 def probes_for_recall(
@@ -179,11 +233,17 @@ def probes_for_recall(
     queries = pa.table({"trial": np.arange(len(trials)), VECTOR: trials})
     matcher = Matcher(["cell"], k=ranks[-1])
     schema = matcher.schema(T.StructType().add("trial", "long"), items.schema)
-    ranked = rank_hits(scan(queries, items, matcher, schema), ["trial"], matcher)
+    shared = items.sparkSession.sparkContext.broadcast(queries)
+    ranked = rank_hits(scan(shared, items, matcher, schema), ["trial"], matcher)
     hits = ranked.where(F.col(RANK) >= ranks[0]).select("trial", "cell").toArrow()
     if not hits.num_rows:
         return 1
-    order = cells.nearest(to_matrix(trials), MOST_CENTRES)[hits["trial"].to_numpy()]
-    found = order == hits["cell"].to_numpy()[:, None]
-    needed = np.where(found.any(axis=1), found.argmax(axis=1) + 1, cells.count)
-    return int(np.quantile(needed, recall, method="higher"))
+    matrix, trial, cell = to_matrix(trials), hits["trial"].to_numpy(), hits["cell"].to_numpy()
+    needed, depth = np.full(len(cell), cells.count), 0
+    while (probes := int(np.quantile(needed, recall, method="higher"))) > depth:
+        depth = max(4 * depth, MOST_CENTRES)
+        for number, order in enumerate(cells.nearest(matrix, depth)):
+            own = np.flatnonzero(trial == number)
+            found, place = np.nonzero(order == cell[own, None])
+            needed[own[found]] = place + 1
+    return probes

@@ -10,12 +10,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.distances import ROUNDING_SLACK, pairs_within, squared_distances
-from vicinage.functions.matrices import chosen_lists, pieces, squared_lengths, to_matrix
-from vicinage.operators.cells import MOST_CENTRES, Cells, cell_count, learn_cells
+from vicinage.functions.matrices import pieces, squared_lengths, to_matrix
+from vicinage.operators.aggregates import sum_batches
+from vicinage.operators.cells import Cells, cell_count, draw_trials, learn_cells
 from vicinage.operators.components import Forest
 from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.neighbours import JOIN_CELL_DENSITY
@@ -24,18 +26,23 @@ from vicinage.operators.tiles import tiled_join
 from vicinage.runtime import Materialized, materialize
 
 # In many dimensions a pair's line rarely crosses a border squarely, so its nearer end lies far
-# closer to the border than half the radius. Approximate joins look only this share of it ahead.
-_APPROXIMATE_REACH = 0.2
-_APPROXIMATE_BORDERS = 8
+# closer to the border than half the radius. Approximate joins try these shares of that half.
+_SHARES = (0.1, 0.2, 0.3, 0.4, 0.6, 0.8)
+_TRIALS = 1024
+# A share counts as having missed this many pairs more, so that few pairs prove nothing.
+_UNSEEN_MISSES = 3
 
 
-def close_pairs(rows: DataFrame, key: str, radius: float, exact: bool = True) -> DataFrame:
+def close_pairs(
+    rows: DataFrame, key: str, radius: float, exact: bool = True, recall: float = 0.985
+) -> DataFrame:
     """Each pair of different rows whose rounded distance `dst` is at most `radius`, once.
 
     The row with the smaller key is in the struct `a` and the other in `b`. If `exact` is false,
-    rows visit fewer cells and a few pairs may be missed, but never one of equal vectors.
+    rows visit only as many cells as it takes to find the measured share `recall` of the pairs. A
+    pair of equal vectors is never missed.
     """
-    placed = _place(rows, key, radius, exact).rows
+    placed = _place(rows, key, radius, None if exact else recall).rows
     carried = F.struct(*(name for name in rows.columns if name != VECTOR))
     visitors = placed.select(
         key, carried.alias("visitor"), F.col(SCOPE).alias("home"), SCOPES, VECTOR
@@ -66,7 +73,7 @@ def close_links(rows: DataFrame, key: str, radius: float) -> DataFrame:
     A large group of copies costs as many links as it has rows: each tile returns a spanning
     forest, and rows within half the radius of one centre are linked without being compared.
     """
-    held = _place(rows.select(F.col(key).alias("node"), VECTOR), "node", radius, exact=True)
+    held = _place(rows.select(F.col(key).alias("node"), VECTOR), "node", radius, recall=None)
     placed, in_core = held.rows, F.col("in_core")
     abroad = F.array_remove(SCOPES, F.col(SCOPE))
     visitors = placed.select(
@@ -91,19 +98,20 @@ def _forest(radius: float, visitors: pa.Table, residents: pa.Table) -> Iterator[
     yield forest.links()
 
 
-def _place(rows: DataFrame, key: str, radius: float, exact: bool) -> Materialized:
+def _place(rows: DataFrame, key: str, radius: float, recall: float | None) -> Materialized:
     """The rows with their home (`scope`), the cells they visit (`scopes`) and `in_core`."""
     total = rows.count()
-    count = cell_count(total, JOIN_CELL_DENSITY)
-    learned = learn_cells(rows, [key], total, min(count, MOST_CENTRES) if exact else count)
-    cells = Cells.around(_spaced(learned.coarse, radius), learned.fine)
-    borders = Cells.within_reach if exact else _nearest_borders
-    reach = radius * (0.5 if exact else _APPROXIMATE_REACH) + ROUNDING_SLACK
+    learned = learn_cells(rows, [key], total, cell_count(total, JOIN_CELL_DENSITY))
+    cells = Cells.around(_spaced(learned.coarse, radius), _spaced(learned.fine, radius))
+    share = 1.0
+    if recall and total:
+        trials = to_matrix(draw_trials(rows, [key], total, _TRIALS), widen=False)
+        share = _share_for_recall(rows, cells, trials, radius, recall)
 
     @F.arrow_udf(f"{SCOPE} int, {SCOPES} array<int>, in_core boolean")
     def place(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
-        home, visited = borders(cells, matrix, reach)
+        home, visited = cells.homes(matrix), _visits(cells, matrix, radius * share)
         in_core = squared_lengths(matrix - cells.centres(home)) <= (radius / 2) ** 2
         return pa.StructArray.from_arrays([home, visited, in_core], [SCOPE, SCOPES, "in_core"])
 
@@ -111,17 +119,36 @@ def _place(rows: DataFrame, key: str, radius: float, exact: bool) -> Materialize
     return materialize(placed, core_rows=F.count_if("in_core"))
 
 
-def _nearest_borders(cells: Cells, matrix: np.ndarray, reach: float) -> tuple[np.ndarray, pa.Array]:
-    """As `Cells.within_reach`, but among a few nearest cells, however many there are."""
-    order = cells.nearest(matrix, _APPROXIMATE_BORDERS)
-    home = cells.centres(order[:, 0])
-    to_home = squared_lengths(matrix - home)
-    near = [
-        squared_lengths(matrix - other) - to_home
-        <= 2 * reach * np.sqrt(squared_lengths(other - home))
-        for other in map(cells.centres, order.T)
-    ]
-    return order[:, 0], chosen_lists(order, np.column_stack(near))
+def _visits(cells: Cells, matrix: np.ndarray, radius: float) -> pa.ListArray:
+    """Abroad, a row may be the only one of its pair that travels, so it looks the whole radius."""
+    return cells.within_reach(matrix, radius / 2 + ROUNDING_SLACK, stretch=2)
+
+
+def _share_for_recall(
+    rows: DataFrame, cells: Cells, trials: np.ndarray, radius: float, recall: float
+) -> float:
+    """The least share of the reach at which the trial rows meet `recall` of all their partners."""
+
+    def arrives(matrix: np.ndarray, who: np.ndarray, where: np.ndarray, share: float) -> np.ndarray:
+        visits = _visits(cells, matrix, radius * share)
+        made = pc.list_parent_indices(visits).to_numpy() << 32 | visits.values.to_numpy()
+        return np.isin(who << 32 | where, made)
+
+    def count_meetings(batch: pa.RecordBatch) -> np.ndarray:
+        stored, counts = to_matrix(batch[VECTOR], widen=False), np.zeros(len(_SHARES) + 1)
+        for piece in pieces(len(stored), len(trials)):
+            pairs = pairs_within(trials, stored[piece], radius)
+            (tried, left), (partners, right) = (np.unique(n, return_inverse=True) for n in pairs)
+            one, other = np.float64(trials)[tried], np.float64(stored[piece])[partners]
+            here, there = cells.homes(one)[left], cells.homes(other)[right]
+            met = [arrives(one, left, there, s) | arrives(other, right, here, s) for s in _SHARES]
+            counts += [*np.sum(met, axis=1), len(left)]
+        return counts
+
+    # Every trial row also meets itself.
+    *met, pairs = sum_batches(rows.select(VECTOR), count_meetings, (len(_SHARES) + 1,)) - len(trials)
+    enough = (share for share, found in zip(_SHARES, met) if found - _UNSEEN_MISSES >= recall * pairs)
+    return next(enough, 1.0)
 
 
 def _spaced(centres: np.ndarray, gap: float) -> np.ndarray:

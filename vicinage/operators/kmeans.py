@@ -1,5 +1,6 @@
 """K-means: started on a bounded sample, then refined by Spark over all rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinage.errors import NotSettledError
 from vicinage.functions.distances import squared_distances
 from vicinage.functions.matrices import pieces, rounded, squared_lengths, to_matrix
 from vicinage.operators.aggregates import sum_batches
@@ -42,6 +44,26 @@ def fit_centres(sample: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
     return centres
 
 
+def refine_centres(
+    rows: DataFrame,
+    centres: np.ndarray,
+    passes: int,
+    prepare: Callable[[np.ndarray], np.ndarray] = np.asarray,
+) -> np.ndarray:
+    """Move centres by Lloyd passes over the vectors of all rows, as `prepare` presents them."""
+
+    def statistic(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = prepare(to_matrix(batch[VECTOR]))
+        return np.column_stack(_totals(matrix, nearest_centre(matrix, centres), len(centres)))
+
+    for _ in range(passes):
+        totals = sum_batches(rows.select(VECTOR), statistic, (len(centres), centres.shape[1] + 1))
+        centres, before = _means(totals[:, :-1], totals[:, -1], centres), centres
+        if np.allclose(centres, before):
+            break
+    return centres
+
+
 @dataclass(frozen=True, eq=False)
 class Clustering:
     """`members` are the input rows with `cluster_id` and `dst`, the distance to its mean."""
@@ -62,7 +84,8 @@ def kmeans(
     """Split usable vectors into at most `count` clusters.
 
     Each pass is one scan that shuffles only per-task sums. Passes stop once fewer than
-    `tolerance` of the rows are nearer to another cluster's mean than to their own.
+    `tolerance` of the rows are nearer to another cluster's mean than to their own; it is an error
+    if that takes more than `most_passes`.
     """
     total = rows.count()
     sample = draw_sample(rows, [key], min(LARGEST_SAMPLE, count * _SAMPLE_PER_CLUSTER), total)
@@ -73,6 +96,8 @@ def kmeans(
         if moved <= tolerance * total:
             break
         centres, means, sizes = means, next_means, next_sizes
+    else:
+        raise NotSettledError(f"the clusters still move after {most_passes} passes")
 
     @F.arrow_udf("cluster_id int, dst double")
     def place(vectors: pa.Array) -> pa.Array:

@@ -11,6 +11,8 @@ from vicinage.functions.distances import squared_distances
 from vicinage.functions.matrices import to_matrix
 from vicinage.operators.cells import cell_count, learn_cells
 from vicinage.operators.matching import VECTOR
+from vicinage.operators.neighbours import knn_graph
+from vicinage.runtime import checkpoint
 
 _MOST_LANDMARKS = 512
 _LANDMARK_DENSITY = 3
@@ -22,13 +24,18 @@ _EXAGGERATED_STEPS = 100
 _EXAGGERATION = 4
 _MOMENTUM = 0.8
 _TINY = 1e-12
+# Rows then move halfway to the middle of their nearest neighbours, a few times over.
+_NEIGHBOURS = 3
+_NEIGHBOUR_RECALL = 0.8
+_MOVES = 2
 
 
 def layout_2d(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Replace each usable `vector` by map coordinates `x` and `y`, and its `region` of the map.
 
-    A bounded number of cluster centres serve as landmarks and are laid out by t-SNE (van der
-    Maaten and Hinton, 2008). One scan then puts every row between its nearest landmarks.
+    Cluster centres of all rows serve as landmarks. Laid out by t-SNE (van der Maaten and Hinton,
+    2008), they give the map its outline, and every row starts between its nearest ones. The detail
+    comes from the neighbour graph of all rows, along which Spark then moves them.
     """
     total = rows.count()
     count = min(cell_count(total, _LANDMARK_DENSITY), _MOST_LANDMARKS)
@@ -44,7 +51,21 @@ def layout_2d(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         x, y = np.einsum("ra,rac->cr", pull / pull.sum(axis=1, keepdims=True), spots[anchors])
         return pa.StructArray.from_arrays([x, y, anchors[:, 0]], ["x", "y", "region"])
 
-    return rows.withColumn("_spot", place(VECTOR)).select(*rows.drop(VECTOR).columns, "_spot.*")
+    named = rows.withColumn("_node", F.to_json(F.struct(*key)))
+    placed = checkpoint(named.withColumn("_spot", place(VECTOR)).drop(VECTOR))
+    links = knn_graph(named.select("_node", VECTOR), "_node", _NEIGHBOURS, _NEIGHBOUR_RECALL)
+    moved = _draw_together(placed.select("_node", "_spot.x", "_spot.y"), links)
+    return placed.join(moved, "_node").select(*rows.drop(VECTOR).columns, "x", "y", "_spot.region")
+
+
+def _draw_together(spots: DataFrame, links: DataFrame) -> DataFrame:
+    links = checkpoint(links.select("_node", "neighbour__node"))
+    means = F.avg("x").alias("x"), F.avg("y").alias("y")
+    for _ in range(_MOVES):
+        around = links.join(spots.withColumnRenamed("_node", "neighbour__node"), "neighbour__node")
+        middles = around.groupBy("_node").agg(*means)
+        spots = checkpoint(spots.union(middles).groupBy("_node").agg(*means))
+    return spots
 
 
 def _lay_out(landmarks: np.ndarray) -> np.ndarray:

@@ -3,17 +3,19 @@
 Only a square matrix as wide as the vectors is solved locally, whatever the number of rows.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import null_mask, to_matrix, to_vectors
+from vicinage.functions.matrices import null_mask, pieces, to_matrix, to_vectors
 from vicinage.functions.vectors import VECTOR_TYPE
-from vicinage.operators.aggregates import sum_batches
+from vicinage.operators.aggregates import mean_vectors, sum_batches
 
 
 def cross_products(matrix: np.ndarray) -> np.ndarray:
@@ -109,6 +111,23 @@ class Ridge:
         weights = precision @ (moments.scatter[:split, split:] + penalty * prior)
         return cls(moments.count, moments.mean[:split], moments.mean[split:], weights, precision)
 
+    @classmethod
+    def fit_classes(
+        cls, rows: DataFrame, features: str, label: str, width: int, penalty: float
+    ) -> tuple[Self, list[str]]:
+        """Learn one output for each non-null text `label`; also returns those, in order.
+
+        The targets are never spelled out, since all that they add is each label's mean vector.
+        """
+        examples = rows.where(F.isnotnull(label))
+        moments = Moments.measure(examples.select(features), width)
+        classes = mean_vectors(examples, label, features).toArrow().sort_by(label)
+        sizes, means = classes["members"].to_numpy(), to_matrix(classes["mean"]).reshape(-1, width)
+        precision = np.linalg.inv(moments.scatter + penalty * np.eye(width))
+        weights = precision @ ((means - moments.mean).T * sizes)
+        model = cls(moments.count, moments.mean, sizes / max(moments.count, 1), weights, precision)
+        return model, classes[label].to_pylist()
+
     def predict_unseen(self, features: Column | str, target: Column | str) -> Column:
         """Predict each row by a model that was not trained on it; null if none can exist.
 
@@ -116,20 +135,39 @@ class Ridge:
         refitting on all other rows would give (the leave-one-out identity; Allen, 1974), which
         needs no second fit.
         """
-        examples, weights, precision = self.examples, self.weights, self.precision
-        feature_mean, target_mean = self.feature_mean, self.target_mean
 
         @F.arrow_udf("array<double>")
         def predict(vectors: pa.Array, targets: pa.Array) -> pa.Array:
-            centred = to_matrix(vectors) - feature_mean
-            predicted = centred @ weights + target_mean
             seen = ~null_mask(targets)
-            if examples > 1 and seen.any():
-                own = centred[seen]
-                leverage = 1 / examples + ((own @ precision) * own).sum(axis=1, keepdims=True)
-                own_share = leverage * to_matrix(targets.filter(seen))
-                predicted[seen] = (predicted[seen] - own_share) / (1 - leverage)
-            untrained = examples - seen < 1
+            predicted = self._unseen(to_matrix(vectors), seen, to_matrix(targets.filter(seen)))
+            untrained = self.examples - seen < 1
             return to_vectors(predicted).take(pa.array(np.arange(len(seen)), mask=untrained))
 
         return predict(features, target)
+
+    def classify_unseen(
+        self, features: Column | str, label: Column | str, labels: Sequence[str]
+    ) -> Column:
+        """As `predict_unseen` after `fit_classes`: the label with the highest output."""
+
+        @F.arrow_udf("string")
+        def classify(vectors: pa.Array, known: pa.Array) -> pa.Array:
+            names = pa.array(labels, pa.string())
+            numbers = pc.index_in(known, names).fill_null(-1).to_numpy()
+            best, seen = np.zeros(len(numbers), np.int64), numbers >= 0
+            for part in pieces(len(numbers) if labels else 0, len(labels)):
+                targets = numbers[part][seen[part], None] == np.arange(len(labels))
+                best[part] = self._unseen(to_matrix(vectors[part]), seen[part], targets).argmax(1)
+            return names.take(pa.array(best, mask=self.examples - seen < 1))
+
+        return classify(features, label)
+
+    def _unseen(self, matrix: np.ndarray, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Predictions, without the share that the `targets` of the `seen` rows have in their own."""
+        centred = matrix - self.feature_mean
+        predicted = centred @ self.weights + self.target_mean
+        if self.examples > 1 and seen.any():
+            own = centred[seen]
+            leverage = 1 / self.examples + ((own @ self.precision) * own).sum(axis=1, keepdims=True)
+            predicted[seen] = (predicted[seen] - leverage * targets) / (1 - leverage)
+        return predicted

@@ -42,6 +42,7 @@ class Matcher:
         radius: keep every item up to this rounded distance instead.
         metric: how pairs are measured.
         per: an item column whose values each get a ranking of their own.
+        one_per: an item column whose values each count once, by their best item.
         eligible: a per-pair filter; pairs that fail it take no place.
         keep_vector: also return the item's vector, to continue searching from it.
     """
@@ -52,6 +53,7 @@ class Matcher:
     radius: float | None = None
     metric: Metric = EUCLIDEAN
     per: str | None = None
+    one_per: str | None = None
     eligible: Eligibility | None = None
     keep_vector: bool = False
 
@@ -86,11 +88,13 @@ class Matcher:
         return [name for name in names if name not in dropped]
 
     def _match(self, queries: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:
-        if len(queries) >= _QUERIES_WORTH_THINNING and self.radius is None and not self.eligible:
+        plain = self.radius is None and not self.eligible and not self.one_per
+        if plain and len(queries) >= _QUERIES_WORTH_THINNING:
             items = self._first_copies(items, self._limits(queries).max(initial=1))
         asked, stored = _matrices(queries[VECTOR], items[VECTOR])
         no_vector = null_mask(items[VECTOR])
         precedence = self._tie_order(items).argsort()
+        owners = list(positions_by_value(items[self.one_per]).values()) if self.one_per else None
         for piece in pieces(len(asked), len(stored)):
             asking = queries[piece]
             estimates = self.metric.estimate(asked[piece], stored)
@@ -99,9 +103,12 @@ class Matcher:
             if self.eligible:
                 estimates[~self.eligible(asking, items)] = EXCLUDED
 
-            rows, columns = self._candidates(asking, asked[piece], estimates)
+            rows, columns = self._candidates(asking, asked[piece], estimates, owners)
             values = self.metric.measure(asked[piece], stored, (rows, columns), estimates)
             values[no_vector[columns]] = np.nan
+            if owners:
+                best = self._best_of_owners(owners, rows, columns, rounded(values), precedence)
+                rows, columns, values = rows[best], columns[best], values[best]
             kept = self._winners(asking, rows, rounded(values), precedence[columns])
             yield from self._hits(asking, items, (rows[kept], columns[kept]), values[kept])
 
@@ -121,16 +128,36 @@ class Matcher:
         limits = queries[MAX_HITS].to_numpy() if self.k is None else self.k
         return limits + np.full(len(queries), self.spare, np.int64)
 
-    def _candidates(self, queries: pa.Table, asked: np.ndarray, estimates: np.ndarray) -> Pairs:
+    def _candidates(
+        self, queries: pa.Table, asked: np.ndarray, estimates: np.ndarray, owners: list | None
+    ) -> Pairs:
         """The pairs whose estimate leaves open that they are hits."""
         if self.radius is not None:
             return pairs_where(estimates <= (self.radius + ROUNDING_SLACK) ** 2)
-        places = np.clip(self._limits(queries), 1, estimates.shape[1])
-        leaders = np.sort(np.partition(estimates, places.max() - 1)[:, : places.max()])
+        rivals = estimates
+        if owners:
+            rivals = np.column_stack([estimates[:, own].min(axis=1) for own in owners])
+        places = np.clip(self._limits(queries), 1, rivals.shape[1])
+        leaders = np.sort(np.partition(rivals, places.max() - 1)[:, : places.max()])
         cutoffs = self.metric.cutoff(asked, leaders[np.arange(len(places)), places - 1])
         finite = np.minimum(cutoffs, np.finfo(estimates.dtype).max).astype(estimates.dtype)
         return pairs_where(estimates <= finite[:, None])
 
+    def _best_of_owners(
+        self,
+        owners: list[np.ndarray],
+        rows: np.ndarray,
+        columns: np.ndarray,
+        values: np.ndarray,
+        precedence: np.ndarray,
+    ) -> np.ndarray:
+        """Each query's best candidate among the items of each owner, in order of `rows`."""
+        owner_of = np.empty(len(precedence), np.int64)
+        owner_of[np.concatenate(owners)] = np.repeat(np.arange(len(owners)), list(map(len, owners)))
+        pairings = rows * len(owners) + owner_of[columns]
+        ranked = np.lexsort((precedence[columns], -values if self.metric.descending else values))
+        return ranked[np.unique(pairings[ranked], return_index=True)[1]]
+
     def _winners(
         self, queries: pa.Table, rows: np.ndarray, values: np.ndarray, precedence: np.ndarray
     ) -> np.ndarray:

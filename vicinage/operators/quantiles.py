@@ -11,11 +11,12 @@ from vicinage.functions.distances import distances
 from vicinage.functions.matrices import rounded, to_matrix
 from vicinage.operators.matching import VECTOR
 from vicinage.operators.selection import attach, lot
+from vicinage.runtime import checkpoint
 
-# With this many rows a percentile's standard error is at most 0.1 points, whatever the data.
-_ENOUGH_ROWS = 500_000
 _ROWS_PER_PANEL = 512
 _POINTS_PER_PANEL = 2000
+# Running totals are taken within narrow bands of distances, and then across the bands.
+_BANDS_PER_UNIT = 1000
 
 
 def distance_percentiles(
@@ -25,7 +26,7 @@ def distance_percentiles(
 
     Rows are dealt at random into panels of about 512, so every pair is equally likely to share
     one. Each panel reduces its distances to a fixed number of weighted points, from which the
-    percentiles are read. The number of panels is bounded by the accuracy that is needed.
+    percentiles are read. Every row enters a panel.
     """
 
     def summarise(panel: pa.Table) -> pa.Table:
@@ -39,17 +40,20 @@ def distance_percentiles(
     dealt = attach(rows, rows.groupBy(group).agg(panels), group).select(
         group, F.floor(lot([key]) * F.col("panels")).alias("panel"), VECTOR
     )
-    points = (
-        dealt.where(F.col("panel") * _ROWS_PER_PANEL < _ENOUGH_ROWS)
-        .groupBy(group, "panel")
-        .applyInArrow(summarise, f"{group} string, dst double, pairs long")
+    schema = f"{group} string, dst double, pairs long"
+    points = dealt.groupBy(group, "panel").applyInArrow(summarise, schema)
+    weights = points.groupBy(group, "dst").agg(F.sum("pairs").alias("pairs"))
+    weights = checkpoint(weights.withColumn("band", F.floor(F.log1p("dst") * _BANDS_PER_UNIT)))
+
+    whole, total = Window.partitionBy(group), F.sum("pairs")
+    bands = weights.groupBy(group, "band").agg(total.alias("pairs"))
+    nearer = (total.over(whole.orderBy("band")) - F.col("pairs")).alias("nearer")
+    bands = bands.select(group, "band", nearer, total.over(whole).alias("all_pairs"))
+    in_band = total.over(Window.partitionBy(group, "band").orderBy("dst"))
+    cumulative = (
+        attach(weights, bands, [group, "band"])
+        .withColumn("no_farther", F.col("nearer") + in_band)
+        .withColumn("percent", F.explode(F.lit(list(percents))))
     )
-    whole = Window.partitionBy(group)
-    cumulative = points.withColumns(
-        {
-            "no_farther": F.sum("pairs").over(whole.orderBy("dst")),
-            "all_pairs": F.sum("pairs").over(whole),
-        }
-    ).withColumn("percent", F.explode(F.lit(list(percents))))
     reached = F.col("no_farther") * 100 >= F.col("percent") * F.col("all_pairs")
     return cumulative.where(reached).groupBy(group, "percent").agg(F.min("dst").alias("dst"))

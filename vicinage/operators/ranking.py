@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vicinage.runtime import checkpoint, materialize
@@ -14,6 +14,11 @@ _FUSION_OFFSET = 60
 _FUSION_DECIMALS = 8
 
 
+def trims_before_shuffle(spark: SparkSession, k: int) -> bool:
+    """Whether Spark lets each task keep just its own first `k` rows of a ranked group."""
+    return k <= int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def top_k(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
@@ -22,7 +27,7 @@ def top_k(
     Up to its window group limit Spark trims each group before the shuffle, so a hot group
     sends only `k` rows per task. Beyond that limit the groups are ranked in ranges.
     """
-    if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+    if trims_before_shuffle(rows.sparkSession, k):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(RANK, place).where(F.col(RANK) <= max(k, 0))
     ranked = rank_all(rows, group, order).where(F.col(RANK) <= k)

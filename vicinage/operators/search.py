@@ -1,15 +1,18 @@
 """Exact nearest-neighbour search. See `vicinage.operators.matching` for the column names."""
 
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vicinage.operators.matching import MAX_HITS, SCOPE, SCOPES, Matcher, positions_by_value
 from vicinage.operators.ranking import RANK, rank_all, top_k
+from vicinage.operators.selection import stack
 from vicinage.operators.tiles import tiled_join
 from vicinage.runtime import materialize
 
@@ -20,8 +23,8 @@ _MOST_LISTED_SCOPES = 10_000
 class Searches:
     """A table of query vectors, computed once and ready to be put to any number of collections.
 
-    If the queries measure less than the broadcast limit they travel to the items, which are
-    scanned in place without a shuffle. Otherwise both sides meet in a tiled join.
+    If the queries fit a few broadcasts they travel to the items, which are scanned in place,
+    once for each and without a shuffle. Otherwise both sides meet in a tiled join.
     """
 
     def __init__(self, queries: DataFrame, key: Sequence[str]) -> None:
@@ -32,26 +35,30 @@ class Searches:
         self.rows = held.rows
         self.count = held.count
         self.most_hits = held.metrics.get("most_hits") or 0
-        self._table = held.rows.toArrow() if held.fits_broadcast() else None
+        self._blocks = held.broadcast_blocks()
 
-    @property
+    @cached_property
     def scopes(self) -> list | None:
         """The scopes that any query visits, if they are few enough to filter a scan by."""
-        return None if self._table is None else _listed_scopes(self._table)
+        if SCOPES not in self.rows.columns or self._blocks is None or len(self._blocks) > 1:
+            return None
+        distinct = pc.unique(pc.list_flatten(self._blocks[0].value[SCOPES]))
+        return distinct.to_pylist() if len(distinct) <= _MOST_LISTED_SCOPES else None
 
     def find(self, items: DataFrame, matcher: Matcher) -> DataFrame:
         """Each query's hits among `items`, with their `rank` from 1."""
         schema = matcher.schema(self.rows.schema, items.schema)
-        if self._table is None:
+        if self.scopes is not None:
+            items = items.where(F.col(SCOPE).isin(self.scopes))
+        if self._blocks is None:
             found = tiled_join(self.rows, self.key, items, matcher.tie_break, matcher, schema)
         else:
-            found = scan(self._table, items, matcher, schema)
+            found = stack(scan(block, items, matcher, schema) for block in self._blocks)
         return rank_hits(found, self.key, matcher, self.most_hits)
 
 
-def scan(queries: pa.Table, items: DataFrame, matcher: Matcher, schema: T.StructType) -> DataFrame:
-    """Broadcast a few queries and keep their best candidates from every batch of items."""
-    shared = items.sparkSession.sparkContext.broadcast(queries)
+def scan(shared: Broadcast, items: DataFrame, matcher: Matcher, schema: T.StructType) -> DataFrame:
+    """Keep the best candidates of a broadcast table of queries from every batch of items."""
 
     def match_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,16 +74,22 @@ def scan(queries: pa.Table, items: DataFrame, matcher: Matcher, schema: T.Struct
                     asking = shared.value.take(askers[asked_at[scope]])
                     yield from matcher(asking, pa.table(batch.take(members)))
 
-    if SCOPES not in queries.column_names:
-        return items.mapInArrow(match_all, schema)
-    if (wanted := _listed_scopes(queries)) is not None:
-        items = items.where(F.col(SCOPE).isin(wanted))
-    return items.mapInArrow(match_scopes, schema)
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (match_scopes if SCOPES in shared.value.column_names else match_all)(batches)
 
+    return items.mapInArrow(match, schema)
 
-def _listed_scopes(queries: pa.Table) -> list | None:
-    distinct = pc.unique(pc.list_flatten(queries[SCOPES]))
-    return distinct.to_pylist() if len(distinct) <= _MOST_LISTED_SCOPES else None
+
+def look_up(
+    queries: DataFrame, shared: Broadcast, matcher: Matcher, schema: T.StructType
+) -> DataFrame:
+    """The reverse of `scan`: the queries stay in place and a table of items is broadcast."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from matcher(pa.table(batch), shared.value)
+
+    return queries.mapInArrow(match, schema)
 
 
 def rank_hits(
@@ -86,6 +99,8 @@ def rank_hits(
     group = matcher.ranking_key(key)
     direction = F.desc_nulls_last if matcher.metric.descending else F.asc_nulls_last
     order = [direction(matcher.metric.column), *map(F.asc_nulls_last, matcher.tie_break)]
+    if matcher.one_per:
+        candidates = top_k(candidates, [*group, matcher.one_per], order, 1).drop(RANK)
     if matcher.radius is not None:
         return rank_all(candidates, group, order)
     if matcher.k is not None:

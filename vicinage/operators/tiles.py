@@ -23,8 +23,10 @@ TileFunction = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 _WORK_PER_ROW = 3000
 # Less work than this does not pay for a task of its own.
 _LEAST_WORK = 3_000_000
-# Beyond this a task takes several tiles in turn, so that the shuffle keeps a workable width.
-_MOST_TASKS_PER_CORE = 32
+# Beyond this many tasks each takes several tiles, so that the shuffle keeps a workable width.
+_MOST_TASKS = 200_000
+# Items only stream past a tile's queries. Taking many blocks of them saves copies of the queries.
+_ITEM_BLOCKS_PER_TILE = 16
 
 
 def tiled_join(
@@ -80,7 +82,8 @@ def _side(rows: DataFrame, key: Sequence[str], scope: Column, role: str) -> Data
 def _one_grid(both: DataFrame, queries: int, items: int) -> tuple[DataFrame, int]:
     """Add the grid's `_height` and `_width`: about square tiles, in whole waves of tasks."""
     block = TILE_ROWS.get(both.sparkSession)
-    least_height, least_width = (math.ceil(rows / block) or 1 for rows in (queries, items))
+    least_height = math.ceil(queries / block) or 1
+    least_width = math.ceil(items / block / _ITEM_BLOCKS_PER_TILE) or 1
     work = queries * items + (queries + items) * _WORK_PER_ROW
     tasks = _task_count(both.sparkSession, work, least_height * least_width)
     square_height = math.isqrt(tasks * queries // max(items, 1))
@@ -107,8 +110,8 @@ def _grid_per_scope(both: DataFrame) -> tuple[DataFrame, int]:
 
 def _task_count(spark: SparkSession, work: float, full_tiles: float) -> int:
     cores = spark.sparkContext.defaultParallelism
-    waves = min(math.ceil(full_tiles / cores), _MOST_TASKS_PER_CORE)
-    return max(1, min(waves * cores, math.ceil(work / _LEAST_WORK)))
+    whole_waves = math.ceil(full_tiles / cores) * cores
+    return max(1, min(whole_waves, math.ceil(work / _LEAST_WORK), _MOST_TASKS))
 
 
 def _tiles() -> Column:

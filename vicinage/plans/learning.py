@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.responses import answer_vector
@@ -20,9 +20,6 @@ from vicinage.runtime import checkpoint, concurrently, materialize
 from vicinage.sources.models import load_arrays, save_arrays
 from vicinage.store import Collection, Snapshot
 
-# The classifier has one output per theme, and sums a square matrix of about that width.
-_MOST_THEMES = 4096
-
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -60,19 +57,10 @@ def classify_themes(
     The model trained on all labels is saved. The report holds the held-out `accuracy`.
     """
     pages = checkpoint(stored.usable().join(first_revisions(articles, "theme"), "pageid", "left"))
-    distinct = pages.select("theme").where(F.isnotnull("theme")).distinct().take(_MOST_THEMES + 1)
-    if len(distinct) > _MOST_THEMES:
-        raise ValueError(f"cannot learn more than {_MOST_THEMES} themes")
-    names = sorted(row.theme for row in distinct)
-
-    theme = F.col("theme")
-    one_hot = F.transform(_text_array(names), lambda name: (name == theme).cast("double"))
-    examples = pages.withColumn("target", F.when(theme.isNotNull(), one_hot))
-    prior = np.zeros((stored.spec.dimension, len(names)))
-    model = Ridge.fit(examples, VECTOR, "target", prior, penalty)
+    model, names = Ridge.fit_classes(pages, VECTOR, "theme", stored.spec.dimension, penalty)
     save_arrays(pages.sparkSession, model_path, {**vars(model), "themes": np.array(names, str)})
 
-    predictions = checkpoint(_with_best_theme(examples, model, names))
+    predictions, theme = checkpoint(_with_best_theme(pages, model, names)), F.col("theme")
     right = theme.eqNullSafe(F.col("predicted_theme")).cast("int")
     report = predictions.where(theme.isNotNull()).agg(
         F.count("*").alias("labelled"), F.avg(right).alias("accuracy")
@@ -84,20 +72,14 @@ def predict_themes(stored: Snapshot, model_path: str) -> DataFrame:
     """Label further pages with a model that `classify_themes` has saved."""
     saved = load_arrays(stored.rows.sparkSession, model_path)
     names = saved.pop("themes").tolist()
-    pages = stored.usable(F.lit(None).cast("array<double>").alias("target"))
-    return _with_best_theme(pages, Ridge(**saved), names)
+    pages = stored.usable(F.lit(None).cast("string").alias("theme"))
+    return _with_best_theme(pages, Ridge(**saved), names).drop("theme")
 
 
 def _with_best_theme(pages: DataFrame, model: Ridge, names: list[str]) -> DataFrame:
-    """Replace `vector` and `target` by the `predicted_theme`."""
-    scored = pages.withColumn("scores", model.predict_unseen(VECTOR, "target"))
-    best = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
-    named = scored.withColumn("predicted_theme", F.get(_text_array(names), best))
-    return named.drop(VECTOR, "target", "scores")
-
-
-def _text_array(texts: list[str]) -> Column:
-    return F.lit(texts).cast("array<string>")
+    """Replace `vector` by the `predicted_theme`."""
+    best = model.classify_unseen(VECTOR, "theme", names)
+    return pages.withColumn("predicted_theme", best).drop(VECTOR)
 
 
 def probe_card_views(cards: Snapshot, catalogue: DataFrame, penalty: float = 1.0) -> Evaluation:

@@ -9,16 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import chosen_lists, to_matrix
+from vicinage.functions.matrices import chosen_lists, pieces, to_matrix
 from vicinage.indexes.cell_index import CELL_DENSITY
-from vicinage.operators.cells import (
-    MOST_CENTRES,
-    Cells,
-    assign,
-    cell_count,
-    count_members,
-    learn_cells,
-)
+from vicinage.operators.cells import Cells, assign, cell_count, count_members, learn_cells
 from vicinage.operators.matching import SCOPES, VECTOR, Matcher
 from vicinage.operators.ranking import RANK
 from vicinage.operators.search import Searches
@@ -47,7 +40,7 @@ def effort_curve(
     """
     key, items = collection.key, collection.usable()
     total = items.count()
-    cells = learn_cells(items, [key], total, min(cell_count(total, CELL_DENSITY), MOST_CENTRES))
+    cells = learn_cells(items, [key], total, cell_count(total, CELL_DENSITY))
     assigned = checkpoint(assign(items, cells))
     cells = count_members(cells, assigned)
 
@@ -75,8 +68,7 @@ def _route_by_budget(queries: DataFrame, cells: Cells, budgets: Sequence[int]) -
     per_budget = f"struct<budget_pct: int, compared: bigint, {SCOPES}: array<int>>"
     names = [f"at_{budget}" for budget in budgets]
 
-    @F.arrow_udf(", ".join(f"{name} {per_budget}" for name in names))
-    def plan_visits(vectors: pa.Array) -> pa.Array:
+    def plan_piece(vectors: pa.Array) -> pa.Array:
         order = cells.nearest(to_matrix(vectors), cells.count)
         sizes, taken, plans = cells.sizes[order], np.zeros(order.shape, bool), []
         for budget, allowance in zip(budgets, allowances):
@@ -88,5 +80,10 @@ def _route_by_budget(queries: DataFrame, cells: Cells, budgets: Sequence[int]) -
             plans.append(pa.StructArray.from_arrays(plan, ["budget_pct", "compared", SCOPES]))
         return pa.StructArray.from_arrays(plans, names)
 
+    @F.arrow_udf(", ".join(f"{name} {per_budget}" for name in names))
+    def plan_visits(vectors: pa.Array) -> pa.Array:
+        parts = pieces(len(vectors), cells.count)
+        return pa.concat_arrays([plan_piece(vectors[part]) for part in parts])
+
     planned = queries.withColumn("_plans", plan_visits(VECTOR))
     return planned.select(*queries.columns, F.inline(F.array("_plans.*")))

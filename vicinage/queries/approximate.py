@@ -9,6 +9,7 @@ from vicinage.operators.ranking import RANK
 from vicinage.operators.selection import pending_rows
 from vicinage.plans import similarity
 from vicinage.plans.card_search import filterable_cards, meets_filters
+from vicinage.plans.corpora import ENGLISH_NOUNS
 from vicinage.plans.searches import SEARCH_ID, usable_searches
 from vicinage.plans.tuning import effort_curve
 from vicinage.queries.tables import Tables, publish
@@ -46,6 +47,18 @@ def approx_index_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.search(searches, SEARCH_ID, _HITS).select(SEARCH_ID, RANK, "word", "added", "dst")
 
 
+def approx_index_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete from a saved index the words that are no longer nouns, and search what remains."""
+    tables = Tables(spark, data_dir)
+    definitions = tables.snapshot(DEFINITIONS)
+    index = _saved_index(definitions.usable(), "word")
+    nouns = tables.source(ENGLISH_NOUNS).where(ENGLISH_NOUNS.is_selected()).select("word").distinct()
+    index.delete(pending_rows(definitions.rows.select("word"), nouns, "word"))
+    searches = usable_searches(tables["saved_searches"], [definitions])
+    hits = CellIndex.load(spark, index.folder).search(searches, SEARCH_ID, _HITS)
+    return hits.select(SEARCH_ID, RANK, "word", "dst")
+
+
 def approx_filtered_card_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten near cards per search that meet its filters, from one index for all filters."""
     tables = Tables(spark, data_dir)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +28,9 @@ class Setting:
 
 # The most measured bytes that are ever sent to every executor.
 BROADCAST_BYTES = Setting("spark.vicinage.broadcastBytes", 32 * 1024 * 1024)
-# The most vectors of either side that one task of a tiled join compares.
+# How many blocks of that size one side of a search may fill, each of which costs the other a scan.
+BROADCAST_BLOCKS = Setting("spark.vicinage.broadcastBlocks", 16)
+# The most vectors of either side that one task of a tiled join holds.
 TILE_ROWS = Setting("spark.vicinage.tileRows", 16_384)
 
 _SESSION_DEFAULTS = {
@@ -114,6 +116,15 @@ class Materialized:
         """Whether these columns, by default all, are small enough to send to every executor."""
         return self._bytes(columns) < BROADCAST_BYTES.get(self.rows.sparkSession)
 
+    def broadcast_blocks(self) -> list[Broadcast] | None:
+        """The rows as a few Arrow tables that each fit a broadcast; None if it takes too many."""
+        spark, size = self.rows.sparkSession, self._bytes(())
+        if size >= BROADCAST_BYTES.get(spark) * BROADCAST_BLOCKS.get(spark):
+            return None
+        count = size // BROADCAST_BYTES.get(spark) + 1
+        blocks = (self.rows.where(F.monotonically_increasing_id() % count == n) for n in range(count))
+        return [spark.sparkContext.broadcast(block.toArrow()) for block in blocks]
+
     def for_join(self, *columns: str) -> DataFrame:
         """These columns, by default all, as a side of a join that is broadcast if they fit."""
         return join_side(self.rows.select(*columns) if columns else self.rows, self._bytes(columns))
@@ -145,10 +156,12 @@ def bytes_in(column: T.StructField) -> Column:
 
 
 def _bytes_of(value: str, data_type: T.DataType) -> str:
-    """SQL for the room that a value takes in memory, counting eight bytes for any number."""
+    """SQL for the room that a value takes in memory, counting eight bytes for most numbers."""
     match data_type:
         case T.StringType() | T.BinaryType():
             content = f"octet_length({value})"
+        case T.ArrayType(elementType=T.FloatType()):
+            content = f"array_size({value}) * 4L"
         case T.ArrayType(elementType=T.NumericType()):
             content = f"array_size({value}) * 8L"
         case T.ArrayType(elementType=element):

@@ -6,17 +6,19 @@ import random
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.awkward_tables import archive, card_id
 from tests.building import tuples
 from vicinage.errors import DamagedDumpError
 from vicinage.plans.maintenance import restore
 from vicinage.sources.deliveries import land_files
-from vicinage.sources.dictionary import number_records, read_dictionary
+from vicinage.sources.dictionary import read_dictionary
 from vicinage.sources.dump import write_dump
 from vicinage.sources.jdbc import Database
 from vicinage.sources.lexicon import read_lexicon
-from vicinage.store import CARDS, Snapshot
+from vicinage.store import CARDS, WORDS, Snapshot
 
 NAMES = [None, "", r"\N", " \t\\t\\\\n\r\n\\", 'Æ, "quoted" \U0001f701']
 
@@ -29,9 +31,9 @@ def cards(spark):
 
 def random_csv(chance: random.Random) -> str:
     def field() -> str:
-        pieces = ["a", "é", " ", "\t", "\\", "#", '"', ",", "\n", "\r\n"]
+        pieces = ["a", "é", " ", "\t", "\\", "#", '"', ",", "\n", "\r\n", "\r", "\uffff"]
         text = "".join(chance.choices(pieces, k=chance.randint(0, 3)))
-        quoted = set(text) & set('",\n') or chance.random() < 0.1
+        quoted = set(text) & set('",\r\n') or chance.random() < 0.1
         return '"' + text.replace('"', '""') + '"' if quoted else text
 
     lines = (",".join(field() for _ in range(chance.randint(0, 5))) for _ in range(8))
@@ -45,7 +47,27 @@ def test_dictionary_files_read_as_with_pythons_csv_module(spark, tmp_path):
         (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
         records = filter(None, csv.reader(io.StringIO(text, newline="")))
         expected += [(file_id, at, *[*fields, "", ""][:3]) for at, fields in enumerate(records, 1)]
-    assert tuples(number_records(read_dictionary(spark, str(tmp_path))).drop("file")) == expected
+    assert tuples(read_dictionary(spark, str(tmp_path)).drop("file")) == expected
+
+
+def test_dictionary_fields_are_kept_as_written(spark, tmp_path):
+    quotes = '""' * 100_000
+    (tmp_path / "1.csv").write_bytes(f'a,n.,"x\r"\n"\r"\n\uffff,n.,y\r\nb,,"{quotes}"'.encode())
+    assert tuples(read_dictionary(spark, str(tmp_path)).drop("file", "file_id")) == [
+        (1, "a", "n.", "x\r"),
+        (2, "\r", "", ""),
+        (3, "\uffff", "n.", "y"),
+        (4, "b", "", '"' * 100_000),
+    ]
+
+
+def test_a_large_archive_is_read_in_blocks_and_filtered_early(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vicinage.sources.lexicon._BLOCK_CHARACTERS", 50)
+    lines = "".join(f"mot{at}\t{'VER' if at % 3 else 'NOM'}\r\n" for at in range(1, 100))
+    (tmp_path / "1.zip").write_bytes(archive({"lexicon.tsv": f"lemme\tcgram\n{lines}".encode()}))
+    nouns = F.col("cgram") == "NOM"
+    records = read_lexicon(spark, str(tmp_path), columns=["lemme", "cgram"], keep=nouns).records
+    assert tuples(records, "record_no", "lemme") == [(at, f"mot{at}") for at in range(3, 100, 3)]
 
 
 def test_a_broken_dictionary_file_does_not_disturb_the_others(spark, tmp_path):
@@ -53,7 +75,7 @@ def test_a_broken_dictionary_file_does_not_disturb_the_others(spark, tmp_path):
         b'Open,n.,"never closed\nNext,n.,line\n',
         b"Caf\xe9,n.,not \xff UTF-8\n",
         b"\xef\xbb\xbfMark,n.,starts with a byte order mark\n",
-        b"Wide,n.," + b"many," * 50_000 + b"\n",
+        b"Wide,n.," + b"many," * 300_000 + b"\n",
         b'\x00Nail,n.,a 5" nail\x00\n',
     ]
     for file_id, content in enumerate(contents):
@@ -131,8 +153,20 @@ def test_a_damaged_dump_is_refused(store, cards, tmp_path, lines, message):
 
 
 def test_a_collection_survives_a_relational_database(spark, cards, tmp_path):
-    database = Database.embedded(spark, str(tmp_path / "database"))
+    database = replace(Database.embedded(spark, str(tmp_path / "database")), connections=4)
     database.write(cards, "cards")
     copy = database.read(spark, cards.spec, "cards")
     assert copy.rows.rdd.getNumPartitions() == database.connections
     assert tuples(copy.rows) == tuples(cards.rows)
+    with pytest.raises(Py4JJavaError, match="primary key"):
+        database.append(cards, "cards")
+
+
+def test_any_database_table_is_read_in_even_ranges_of_its_key(spark, tmp_path):
+    rows = [(word, "fr", None) for word in [*(f"l'{at:02}" for at in range(40)), None]]
+    words = Snapshot(WORDS, spark.createDataFrame(rows, WORDS.schema))
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    database.write(words, "words")
+    copy = database.read(spark, WORDS, "words").rows
+    assert tuples(copy) == rows
+    assert tuples(copy.groupBy(F.spark_partition_id()).count(), "count") == [(5,)] * 7 + [(6,)]

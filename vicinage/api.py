@@ -14,10 +14,11 @@ from vicinage.embedders import Embedder, HashingEmbedder
 from vicinage.operators.ranking import RANK
 from vicinage.plans import card_search, chains, retrieval
 from vicinage.plans.corpora import ARTICLE_PAGES, ENGLISH_CARDS, ENGLISH_NOUNS, FRENCH_NOUNS
-from vicinage.plans.indexing import IndexRun, index_corpus
+from vicinage.plans.indexing import IndexRun, index_corpus, index_into_database
 from vicinage.plans.searches import DEFAULT_HITS, SEARCH_ID, one_search
 from vicinage.runtime import build_session, concurrently
 from vicinage.sources.dictionary import read_dictionary
+from vicinage.sources.jdbc import Database
 from vicinage.sources.lexicon import DEFAULT_MEMBER, read_lexicon
 from vicinage.sources.parquet import read_in_order
 from vicinage.store import VectorStore
@@ -53,7 +54,7 @@ def index_definitions(
     Files count in the order of their delivery numbers, or else of their names. `options`, here
     and below, are those of `index_corpus`.
     """
-    corpus = replace(ENGLISH_NOUNS, position=("file_id", "file", "position"))
+    corpus = replace(ENGLISH_NOUNS, position=("file_id", "file", "record_no"))
     return index_corpus(store, corpus, read_dictionary(store.spark, folder), embedder, **options)
 
 
@@ -68,8 +69,9 @@ def index_words(
 
     Files that cannot be used are listed in `store.rejected("files")`.
     """
-    lexicon = read_lexicon(store.spark, folder, member, columns=("lemme", "cgram", "nombre"))
     corpus = replace(FRENCH_NOUNS, position=("file", "record_no"))
+    columns = ("lemme", "cgram", "nombre")
+    lexicon = read_lexicon(store.spark, folder, member, columns, keep=corpus.is_selected())
     run, _ = concurrently(
         store.spark,
         [
@@ -102,6 +104,20 @@ def index_cards(
     return index_corpus(store, corpus, read_in_order(store.spark, path), embedder, **options)
 
 
+def index_cards_in_database(
+    path: str,
+    database: Database,
+    table: str,
+    store: VectorStore | None = None,
+    embedder: Embedder = DEFAULT_EMBEDDER,
+    **options: Any,
+) -> IndexRun:
+    """As `index_cards`, into an existing database table. Rejected cards go to the store."""
+    store = store or default_store()
+    source = read_in_order(store.spark, path)
+    return index_into_database(store, ENGLISH_CARDS, source, embedder, database, table, **options)
+
+
 def search(
     collection: str,
     text: str,

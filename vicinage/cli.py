@@ -17,6 +17,7 @@ from vicinage.plans.searches import DEFAULT_HITS
 from vicinage.queries.catalog import all_queries
 from vicinage.runtime import build_session
 from vicinage.sources.dump import write_dump
+from vicinage.sources.jdbc import Database
 from vicinage.store.database import DEFAULT_STORE, VectorStore
 
 _INDEXERS = {
@@ -59,6 +60,9 @@ def _run(options: argparse.Namespace, store: VectorStore) -> DataFrame | None:
             return store.describe()
         case "index":
             _INDEXERS[options.collection](options.source, store, embedder, commits=options.commits)
+        case "index-database":
+            database = Database(options.url)
+            api.index_cards_in_database(options.catalogue, database, options.table, store, embedder)
         case "search":
             return api.search(options.collection, options.text, options.limit, store, embedder)
         case "search-cards":
@@ -120,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("collection", choices=_INDEXERS)
     index.add_argument("source")
     index.add_argument("--commits", type=int, help="make the work durable in this many parts")
+    command("index-database", "add new cards to a JDBC table", "catalogue", "url", "table")
     for search in (
         command("search", "search one collection", "collection", "text"),
         command("search-cards", "search the cards in both views", "catalogue", "text"),

@@ -12,7 +12,7 @@ from vicinage.operators.matching import VECTOR
 from vicinage.operators.selection import attach, stack
 from vicinage.operators.validation import REASON
 from vicinage.plans.corpora import Corpus
-from vicinage.plans.indexing import plan_entries
+from vicinage.plans.indexing import accepted, plan_entries
 from vicinage.plans.loading import parse_responses
 from vicinage.runtime import checkpoint
 from vicinage.store import Snapshot, common_dimension
@@ -31,7 +31,13 @@ def coverage(corpus: Corpus, source: DataFrame, stored: Snapshot) -> DataFrame:
     )
 
 
-def remaining_time(coverages: DataFrame, responses: DataFrame) -> DataFrame:
+def backlog(corpus: Corpus, source: DataFrame, stored: Snapshot) -> DataFrame:
+    """One row: the `pending` entries that indexing would embed now; rejected rows do not count."""
+    entries = accepted(plan_entries(corpus, source, stored))
+    return entries.select(stored.label, F.count("*").alias("pending"))
+
+
+def remaining_time(backlogs: DataFrame, responses: DataFrame) -> DataFrame:
     """The model time that each corpus's pending entries need, at the pace of its responses so far.
 
     Dividing it by the number of requests that run at once gives the time to wait.
@@ -44,7 +50,7 @@ def remaining_time(coverages: DataFrame, responses: DataFrame) -> DataFrame:
         .agg(F.avg(seconds).alias("seconds_each"))
     )
     remaining = (F.col("pending") * F.col("seconds_each")).alias("seconds_left")
-    paced = coverages.join(pace, "collection", "left")
+    paced = backlogs.join(pace, "collection", "left")
     return paced.select("collection", "pending", "seconds_each", remaining)
 
 

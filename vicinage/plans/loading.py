@@ -24,8 +24,16 @@ REJECTED_BATCHES = "batches"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, with its body parsed. Copies are dropped before they cost a parse."""
-    return parse_answers(responses.dropDuplicates(["response_id"]))
+    """Each response once, with its body parsed. Copies are dropped before they cost a parse.
+
+    As long as the repeated ids measure small, only their bodies are shuffled.
+    """
+    counted = responses.groupBy("response_id").count()
+    repeated = materialize(counted.where(F.col("count") > 1).select("response_id"))
+    once = repeated.narrow(responses, "response_id").dropDuplicates(["response_id"])
+    if repeated.fits_broadcast():
+        once = stack([responses.join(repeated.for_join(), "response_id", "left_anti"), once])
+    return parse_answers(once)
 
 
 def extract_vectors(responses: DataFrame, dimension: int) -> DataFrame:
@@ -152,18 +160,19 @@ def load_batches_strictly(store: VectorStore, responses: DataFrame, name: str) -
     conflicts = key_conflicts(checked.where(fits()), stored, "item_key")
     conflict = F.when(fits(), F.concat(F.lit("item_key: "), REASON))
     judged = attach(checked, conflicts, "item_key", "left").withColumn("conflict", conflict)
-    batches = judged.groupBy("batch_id").agg(
+    verdicts = judged.groupBy("batch_id").agg(
         F.count("*").alias("responses"),
         F.count_if(~fits()).alias("invalid"),
         F.count("conflict").alias("conflicts"),
         F.bool_and(fits() & F.isnull("conflict")).alias("accepted"),
     )
+    batches = checkpoint(verdicts)
     accepted = attach(checked, batches.where("accepted").select("batch_id"), "batch_id")
     offence = F.coalesce(first_violation(), "conflict")
     concurrently(
         store.spark,
         [
-            lambda: collection.insert(as_entries(accepted, before.spec)),
+            lambda: collection.append(as_entries(accepted, before.spec)),
             lambda: reject_responses(store, REJECTED_BATCHES, judged, offence),
         ],
     )

@@ -1,21 +1,23 @@
 """Jobs that change what is already stored: rebuild, refresh, merge, prune and restore."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.embedders import Embedder
 from vicinage.errors import DamagedDumpError
+from vicinage.functions.text import render_prompt
 from vicinage.functions.vectors import l2_norm
-from vicinage.operators.embedding import embed_views, spread_for_model
+from vicinage.operators.embedding import embed, embed_views, spread_for_model
 from vicinage.operators.selection import pending_rows, stack
 from vicinage.operators.validation import key_conflicts
 from vicinage.plans.corpora import ARTICLE_PAGES, Corpus
 from vicinage.plans.indexing import accepted, file_rejected, plan_entries
 from vicinage.runtime import checkpoint, materialize
 from vicinage.sources.dump import read_dump
-from vicinage.store import Collection, Snapshot, VectorStore
+from vicinage.store import Collection, Field, Snapshot, VectorStore
 
 
 def rebuild(store: VectorStore, corpus: Corpus, source: DataFrame, embedder: Embedder) -> None:
@@ -36,29 +38,82 @@ def refresh_articles(collection: Collection, articles: DataFrame, embedder: Embe
     """Insert new pages, and embed again those whose latest text differs from their first.
 
     Returns the changed pages with their `action`, the `row_no` of the latest revision and the
-    new vector. A revision without a time counts as the oldest.
+    new vector. A revision without a time counts as the oldest. An entry records a digest of the
+    text that it was made from, so running again calls the model only for newer revisions.
     """
     spec = collection.spec
     spec.require_model(embedder)
+    digest = _digest_field("embedding")
+    collection.add_attributes(digest)
     revisions = ARTICLE_PAGES.renamed(articles)
+    latest = F.max_by(F.struct("row_no", "content"), F.struct("revised_at", "row_no"))
     pages = (
         revisions.where(F.isnotnull("pageid") & spec.key.problem().isNull())
         .groupBy("pageid")
-        .agg(
-            F.min_by("content", "row_no").alias("first_content"),
-            F.max_by(F.struct("row_no", "content"), F.struct("revised_at", "row_no")).alias("last"),
-        )
+        .agg(F.min_by(F.xxhash64("content"), "row_no").alias("first"), latest.alias("last"))
     )
-    stored = collection.read().select("pageid", F.lit(True).alias("is_stored"))
-    revised = ~F.col("last.content").eqNullSafe(F.col("first_content"))
+    stored = collection.read().select("pageid", digest.name, F.lit(True).alias("is_stored"))
+    revised = F.xxhash64("last.content") != F.coalesce(digest.name, "first")
     action = F.when(F.isnull("is_stored"), "insert").when(revised, "update").alias("action")
     due = pages.join(stored, "pageid", "left").select("pageid", action, "last.*")
     held = materialize(due.where(F.isnotnull("action")))
 
-    texts = spread_for_model(held.rows, held.count)
+    texts = spread_for_model(held.rows, held.count).withColumn(digest.name, F.xxhash64("content"))
     changed = checkpoint(embed_views(texts, ARTICLE_PAGES.prompts, embedder).drop("content"))
-    collection.upsert(changed, made_by=embedder)
-    return changed
+    if held.count:
+        collection.upsert(changed, made_by=embedder)
+    return changed.drop(digest.name)
+
+
+def change_prompts(
+    collection: Collection,
+    source: DataFrame,
+    old: Mapping[str, str],
+    new: Mapping[str, str],
+    embedder: Embedder,
+) -> DataFrame:
+    """Embed again just the vectors whose prompt differs under the `new` templates.
+
+    `source` has the templates' fields, in one row per key; entries without a row stay as they are.
+    A replaced vector records a digest of its prompt, which then counts instead of the `old`
+    template. Returns the key, `vector_column`, `prompt` and stored `embedding` of each change.
+    """
+    collection.spec.require_model(embedder)
+    digests = {column: _digest_field(column).name for column in new}
+    collection.add_attributes(*map(_digest_field, new))
+    stored, last_commit = collection.snapshot(), collection.last_commit
+
+    def due(column: str) -> Column:
+        before = F.coalesce(digests[column], F.xxhash64(render_prompt(old[column])))
+        prompt = render_prompt(new[column])
+        return F.when(F.xxhash64(prompt) != before, F.struct(prompt.alias("prompt"))).alias(column)
+
+    known = stored.rows.select(stored.key, *digests.values()).join(source, stored.key)
+    plan = known.select(stored.key, *map(due, new)).dropna(how="all", subset=list(new))
+    held = materialize(plan.select(stored.key, F.struct(*new).alias("due")))
+    if held.count:
+        rows = checkpoint(stored.rows.join(held.for_join(), stored.key))
+        changes = {}
+        for column, digest in digests.items():
+            stays, prompt = F.isnull(f"due.{column}"), F.col(f"due.{column}.prompt")
+            changes[column] = F.when(stays, F.col(column)).otherwise(embed(prompt, embedder))
+            changes[digest] = F.when(stays, F.col(digest)).otherwise(F.xxhash64(prompt))
+        collection.upsert(spread_for_model(rows, held.count).withColumns(changes), embedder)
+
+    updated = collection.read(after=last_commit).join(held.for_join(), stored.key)
+    return stack(
+        updated.where(F.isnotnull(f"due.{column}")).select(
+            stored.key,
+            F.lit(column).alias("vector_column"),
+            f"due.{column}.prompt",
+            F.col(column).alias("embedding"),
+        )
+        for column in new
+    )
+
+
+def _digest_field(vector: str) -> Field:
+    return Field(f"{vector}_digest", "bigint")
 
 
 def merge_collections(

@@ -8,11 +8,11 @@ import re
 from importlib.resources import files
 
 
-def expected_sql() -> dict[str, str]:
-    """One self-contained statement per query name, over views named after the tables."""
+def expected_sql(package: str = __package__) -> dict[str, str]:
+    """One self-contained statement per query of a package, over views named after the tables."""
     texts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8").strip()
-        for file in (files(__package__) / "sql").iterdir()
+        for file in (files(package) / "sql").iterdir()
     }
 
     def expanded(text: str) -> str:

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vicinage import api
 from vicinage.embedders import Embedder, InProcessService, OnnxEmbedder, ServiceEmbedder
@@ -12,7 +13,7 @@ from vicinage.operators.embedding import embed
 from vicinage.operators.matching import VECTOR, Matcher
 from vicinage.operators.ranking import RANK
 from vicinage.operators.search import Searches
-from vicinage.operators.selection import stack
+from vicinage.operators.selection import attach, stack
 from vicinage.plans.corpora import (
     ARTICLE_PAGES,
     ENGLISH_NOUNS,
@@ -26,7 +27,7 @@ from vicinage.plans.searches import DEFAULT_HITS
 from vicinage.queries.tables import Tables, publish
 from vicinage.runtime import concurrently, spread, work_folder
 from vicinage.sources.deliveries import land_files
-from vicinage.sources.dictionary import number_records, read_dictionary
+from vicinage.sources.dictionary import read_dictionary
 from vicinage.sources.lexicon import read_lexicon
 from vicinage.store import ARTICLES, CARDS, DEFINITIONS, WORDS, CollectionSpec, Field, Snapshot
 
@@ -56,7 +57,7 @@ def _delivered_and_stored(tables: Tables, suffix: str, spec: CollectionSpec) ->
 def load_dictionary_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered dictionary files into one table of numbered records."""
     records = read_dictionary(spark, _delivered(Tables(spark, data_dir), ".csv"))
-    return publish(number_records(records).drop("file"), "dictionary-records")
+    return publish(records.drop("file"), "dictionary-records")
 
 
 def load_lexicon_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +101,16 @@ def index_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.added.select(*CARDS.columns)
 
 
+def index_cards_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the new card names into a database table; return all its rows, marking the `added`."""
+    tables = Tables(spark, data_dir)
+    database, table = tables.new_database_table(CARDS)
+    run = api.index_cards_in_database(tables.path("cards"), database, table, tables.new_store())
+    added = run.added.select("uuid", F.lit(True).alias("added"))
+    cards = attach(database.read(spark, CARDS, table).rows, added, "uuid", "left").fillna(False)
+    return cards.select("uuid", "name", "added", *CARDS.vectors)
+
+
 def resume_interrupted_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index three corpora, stop each after the first of two commits, and restart the run.
 

@@ -28,8 +28,8 @@ def index_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_remaining_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much model time it will take to finish each corpus."""
-    responses = Tables(spark, data_dir)["model_responses"]
-    return audit.remaining_time(index_coverage(spark, data_dir), responses)
+    tables = Tables(spark, data_dir)
+    return audit.remaining_time(_per_corpus(tables, audit.backlog), tables["model_responses"])
 
 
 def index_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

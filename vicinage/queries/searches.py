@@ -1,19 +1,13 @@
 """Exact searches, each run for the whole table of saved searches at once."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vicinage import sql
 from vicinage.api import DEFAULT_EMBEDDER
-from vicinage.plans import card_search, chains, retrieval
+from vicinage.plans import card_search, chains, passages, retrieval
 from vicinage.queries.tables import Tables, publish
-from vicinage.runtime import work_folder
-from vicinage.sources.jdbc import Database
 from vicinage.store import ARTICLES, CARDS, DEFINITIONS, WORDS
 
-JDBC_URL_SETTING = "spark.vicinage.jdbcUrl"
-
 
 def search_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest entries of the collection that each text search names."""
@@ -70,6 +64,13 @@ def article_content_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.content_gaps(tables["search_requests"], stored, DEFAULT_EMBEDDER)
 
 
+def search_article_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the articles passage by passage; give each search five articles with their best one."""
+    tables = Tables(spark, data_dir)
+    stored = passages.index_passages(tables.new_store(), tables["articles"], DEFAULT_EMBEDDER)
+    return passages.search_passages(tables["saved_searches"], stored, DEFAULT_EMBEDDER)
+
+
 def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards nearest to each text in both views, with name and rules text."""
     tables = Tables(spark, data_dir)
@@ -79,15 +80,9 @@ def search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_cards_in_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the card vectors to a relational database, and search them there with the catalogue.
-
-    The database is the one that `spark.vicinage.jdbcUrl` names, or else an embedded one.
-    """
+    """Copy the card vectors to a relational database, and search them with the catalogue."""
     tables = Tables(spark, data_dir)
-    url = spark.conf.get(JDBC_URL_SETTING, None)
-    database = Database(url) if url else Database.embedded(spark, work_folder(spark, "database"))
-    table = f"cards_{uuid.uuid4().hex[:12]}"
-    database.write(tables.snapshot(CARDS), table)
+    database, table = tables.new_database_table(CARDS)
     cards = database.read(spark, CARDS, table).view("full_embedding")
     return card_search.search_printings(tables["saved_searches"], cards, tables["cards"])
 

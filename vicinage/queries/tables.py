@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vicinage.plans.corpora import Corpus
 from vicinage.runtime import concurrently, shared_folder, work_folder
+from vicinage.sources.jdbc import Database
 from vicinage.sources.parquet import save
 from vicinage.store import STANDARD_SPECS, CollectionSpec, Snapshot, VectorStore
 
 _log = logging.getLogger(__name__)
 
+JDBC_URL_SETTING = "spark.vicinage.jdbcUrl"
+
 SCHEMAS = {
     "source_files": "file_id bigint, path string, content binary",
     "dictionary_entries": "line_no bigint, word string, pos string, definition string",
@@ -99,6 +102,17 @@ class Tables:
         concurrently(self.spark, [partial(seed, spec) for spec in seeded])
         return store
 
+    def new_database_table(self, spec: CollectionSpec) -> tuple[Database, str]:
+        """A database, and a new table in it that holds a collection's stored vectors.
+
+        The database is the one that `spark.vicinage.jdbcUrl` names, or else an embedded one.
+        """
+        spark, table = self.spark, f"{spec.name}_{uuid.uuid4().hex[:12]}"
+        url = spark.conf.get(JDBC_URL_SETTING, None)
+        database = Database(url) if url else Database.embedded(spark, work_folder(spark, "database"))
+        database.write(self.snapshot(spec), table)
+        return database, table
+
 
 def publish(rows: DataFrame, label: str) -> DataFrame:
     """Write a result or a report to a new work folder, log where it is, and read it back."""

@@ -7,13 +7,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage import api
+from vicinage import api, sql
+from vicinage.functions.text import render
 from vicinage.operators.quantization import quantize
-from vicinage.operators.selection import stack
-from vicinage.plans import maintenance
-from vicinage.plans.corpora import ARTICLE_PAGES, ENGLISH_NOUNS, STANDARD_CORPORA, Corpus
+from vicinage.operators.selection import first_per_key, stack
+from vicinage.plans import loading, maintenance
+from vicinage.plans.corpora import (
+    ARTICLE_PAGES,
+    ENGLISH_CARDS,
+    ENGLISH_NOUNS,
+    STANDARD_CORPORA,
+    Corpus,
+    first_listings,
+)
 from vicinage.queries.tables import SCHEMAS, Tables, publish
-from vicinage.runtime import concurrently, work_folder
+from vicinage.runtime import checkpoint, concurrently, work_folder
 from vicinage.sources.dump import write_dump
 from vicinage.store import ARTICLES, CARDS, DEFINITIONS, STANDARD_SPECS, WORDS, VectorStore
 
@@ -81,6 +89,54 @@ def refresh_revised_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.refresh_articles(collection, tables["articles"], api.DEFAULT_EMBEDDER)
 
 
+def reindex_changed_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the cards to one-line prompts that omit a missing cost; return the replaced vectors."""
+    tables = Tables(spark, data_dir)
+    fields = first_listings(tables["cards"], "name", "type", "mana_cost", "mana_value", "text")
+    cost = F.when(F.isnotnull("mana_cost"), render(", cost {mana_cost} (total {mana_value:.1f})"))
+    derived = {"line": F.translate("text", "\n", " "), "cost": cost.otherwise("")}
+    templates = {
+        "base_embedding": "[{name}] {line}",
+        "full_embedding": 'Game card "{name}". Type "{type}"{cost}. Description: {line}',
+    }
+    changes = maintenance.change_prompts(
+        tables.new_store(CARDS).collection(CARDS.name),
+        fields.withColumns(derived),
+        ENGLISH_CARDS.prompts,
+        templates,
+        api.DEFAULT_EMBEDDER,
+    )
+    view = F.substring_index("vector_column", "_", 1).alias("view")
+    return changes.select("uuid", view, "prompt", "embedding")
+
+
+def sql_on_stored_collection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the articles by name in SQL: as stored, then after an upsert, a prune and a swap.
+
+    The new vectors are each page's latest valid response.
+    """
+    tables = Tables(spark, data_dir)
+    collection = tables.new_store(ARTICLES).collection(ARTICLES.name)
+    meant = tables["model_responses"].where(F.col("collection") == ARTICLES.name)
+    valid = loading.check_responses(meant, [ARTICLES]).where(loading.fits())
+    entries = loading.as_entries(valid, ARTICLES).select("response_id", *ARTICLES.columns).dropna()
+    fresh = checkpoint(first_per_key(entries, "pageid", [F.desc("response_id")]))
+    stages = []
+
+    def search() -> None:
+        hits = sql.search_stored(collection, tables["saved_searches"])
+        stages.append(checkpoint(hits.select(F.lit(len(stages) + 1).alias("stage"), "*")))
+
+    search()
+    collection.upsert(fresh)
+    search()
+    maintenance.prune_orphans(collection, ARTICLE_PAGES, tables["articles"])
+    search()
+    collection.replace(fresh)
+    search()
+    return stack(stages)
+
+
 def merge_term_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge French and English nouns into one vocabulary in which the French row wins a clash."""
     tables = Tables(spark, data_dir)
@@ -106,7 +162,7 @@ def sync_and_compact_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     maintenance.refresh_articles(collection, tables["articles"], api.DEFAULT_EMBEDDER)
     maintenance.prune_orphans(collection, ARTICLE_PAGES, tables["articles"])
     collection.compact()
-    return collection.read()
+    return collection.read().select(ARTICLES.columns)
 
 
 def dump_and_restore_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _FILES_PER_FOLDER = 100_000
+_MANIFEST, _MANIFEST_SCHEMA = "manifest", "file string, is_empty boolean"
 
 
 def land_files(files: DataFrame, folder: str, suffixes: Sequence[str]) -> int:
@@ -17,26 +20,42 @@ def land_files(files: DataFrame, folder: str, suffixes: Sequence[str]) -> int:
 
     Executors write the files. Each is named by its number, because delivered paths may repeat or
     be unsafe, and appears whole or not at all, so a task can be repeated. Null content gives an
-    empty file. Returns the number of files.
+    empty file. The folder also gets a manifest table of the files. Returns their number.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = open_folder(folder)
         for batch in batches:
+            names = []
             for file_id, suffix, content in zip(*batch.columns):
-                parent = f"{root}/{file_id.as_py() // _FILES_PER_FOLDER}"
-                unfinished = f"{parent}/_{uuid.uuid4().hex}"
-                file_system.create_dir(parent)
+                parent = file_id.as_py() // _FILES_PER_FOLDER
+                names.append(f"{parent}/{file_id}{suffix}")
+                unfinished = f"{root}/{parent}/_{uuid.uuid4().hex}"
+                file_system.create_dir(f"{root}/{parent}")
                 with file_system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_py() or b"")
-                file_system.move(unfinished, f"{parent}/{file_id}{suffix}")
-            yield pa.record_batch({"files": [batch.num_rows]})
+                file_system.move(unfinished, f"{root}/{names[-1]}")
+            is_empty = pc.equal(pc.binary_length(batch["content"]), 0).fill_null(True)
+            yield pa.record_batch({"file": [f"{folder}/{n}" for n in names], "is_empty": is_empty})
 
     file_system, root = open_folder(folder)
     file_system.create_dir(root)
     suffix = F.coalesce(*(F.when(F.col("path").endswith(ending), ending) for ending in suffixes))
     wanted = files.select("file_id", suffix.alias("suffix"), "content").where(F.isnotnull("suffix"))
-    return wanted.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+    manifest, counted = wanted.mapInArrow(write, _MANIFEST_SCHEMA), Observation()
+    manifest.observe(counted, F.count("*").alias("files")).write.parquet(f"{folder}/{_MANIFEST}")
+    return counted.get["files"]
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `file` without content, which scans skip and only a manifest can tell of."""
+    try:
+        manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/{_MANIFEST}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).selectExpr("'' AS file")
+    return manifest.where("is_empty").select("file")
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:

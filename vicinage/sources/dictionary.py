@@ -3,58 +3,35 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.operators.selection import attach
-from vicinage.runtime import checkpoint
 from vicinage.sources.deliveries import file_number, files_ending
 
-_FIELDS = ("word", "pos", "definition")
-# One more field is read only to learn whether the third was the last.
-_READ_FIELDS = (*_FIELDS, "further")
+_NAMES = ("word", "pos", "definition")
 
-_CSV_OPTIONS = {
-    "multiLine": True,
-    "escape": '"',
-    "maxColumns": 250_000,
-    # With LF fixed as the line end the parser leaves a CRLF inside quotes as it is.
-    "lineSep": "\n",
-    # A noncharacter, so that a quoted empty field is not turned into null.
-    "nullValue": "\uffff",
-}
+# Spark's CSV reader limits the number of fields, and cannot tell a quoted CR from half a line end.
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD}){{0,2}}+)(?:,{_FIELD})*+"
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the `.csv` files at `path`, in a single scan.
+    """The records of the `.csv` files at `path`, in a single scan without a shuffle.
 
     Quoted fields may hold commas, doubled quotes and line breaks. There is no header, missing
-    fields are empty, and empty lines are skipped. Columns: `file`, `file_id`, `position` (rising
-    by one from record to record within a file), `word`, `pos` and `definition`.
+    fields are empty, and empty lines are skipped. Columns: `file`, `file_id`, `record_no` (from 1
+    in each file), `word`, `pos` and `definition`. A task holds one whole file at a time.
     """
-    schema = ", ".join(f"{name} string" for name in _READ_FIELDS)
-    raw = files_ending(spark, ".csv").options(**_CSV_OPTIONS).schema(schema).csv(path)
-    empty_line = F.col("word").eqNullSafe("\r") & _is_last("word")
-    file = F.col("_metadata.file_path")
-    return raw.where(~empty_line).select(
-        file.alias("file"),
-        file_number(file).alias("file_id"),
-        F.monotonically_increasing_id().alias("position"),
-        *map(_field, _FIELDS),
+    files = files_ending(spark, ".csv").text(path, wholetext=True)
+    named = files.select(F.col("_metadata.file_path").alias("file"), "value")
+    split = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("before", "record")
+    records = named.select("file", file_number("file").alias("file_id"), split)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
+    return records.withColumn("fields", fields).select(
+        "file",
+        "file_id",
+        (F.col("before") + 1).cast("long").alias("record_no"),
+        *(_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(_NAMES)),
     )
 
 
-def number_records(records: DataFrame) -> DataFrame:
-    """Turn `position` into `record_no`, which counts from 1 in each file, without a sort."""
-    fixed = checkpoint(records)
-    starts = fixed.groupBy("file").agg(F.min("position").alias("start"))
-    record_no = (F.col("position") - F.col("start") + 1).alias("record_no")
-    return attach(fixed, starts, "file").select("file", "file_id", record_no, *_FIELDS)
-
-
-def _is_last(name: str) -> Column:
-    return F.coalesce(*_READ_FIELDS[_READ_FIELDS.index(name) + 1 :]).isNull()
-
-
-def _field(name: str) -> Column:
-    """A field without the CR that a CRLF leaves at the end of a record."""
-    value = F.coalesce(name, F.lit(""))
-    ends_record = value.endswith("\r") & _is_last(name)
-    return F.when(ends_record, F.left(value, F.length(value) - 1)).otherwise(value).alias(name)
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.coalesce(F.when(field.startswith('"') & field.endswith('"'), inside), field, F.lit(""))

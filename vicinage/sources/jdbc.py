@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Self
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from vicinage.functions.vectors import format_vector, parse_vector
 from vicinage.runtime import is_local
 from vicinage.store import CollectionSpec, Snapshot
 
-_SLICE = "slice_no"
-_SLICES = 4096
+# The length of a text key whose collection sets no limit.
+_KEY_LENGTH = 255
 
 
 @dataclass(frozen=True)
@@ -39,23 +40,64 @@ class Database:
         return cls(f"jdbc:derby:{path};create=true")
 
     def write(self, collection: Snapshot, table: str) -> None:
-        """Copy a collection to a new table, with a slice number for parallel reading."""
-        texts = {name: format_vector(name) for name in collection.spec.vectors}
-        slice_no = F.pmod(F.hash(collection.key), F.lit(_SLICES))
-        shared_out = collection.rows.repartition(self.connections)
-        rows = shared_out.withColumns({**texts, _SLICE: slice_no})
-        rows.write.format("jdbc").options(**self._options(table)).save()
-
-    def read(
-        self, spark: SparkSession, spec: CollectionSpec, table: str, sliced: bool = True
-    ) -> Snapshot:
-        """A table as a collection. Set `sliced` to false for a table that `write` did not make."""
-        reader = spark.read.format("jdbc").options(**self._options(table))
-        if sliced:
-            reader = reader.options(partitionColumn=_SLICE, lowerBound=0, upperBound=_SLICES)
+        """Copy a collection to a new table. A required key becomes its primary key."""
+        spark, key = collection.rows.sparkSession, collection.spec.key
+        writer = _as_text(collection).limit(0).write.format("jdbc").options(**self._options(table))
+        if key.data_type == "string":
+            key_type = f"{key.name} VARCHAR({key.max_length or _KEY_LENGTH})"
+            writer = writer.option("createTableColumnTypes", key_type)
+        writer.save()
+        if key.required:
+            # Spark runs other statements than queries only at the start of a read.
+            for change in ('ALTER COLUMN "{}" SET NOT NULL', 'ADD PRIMARY KEY ("{}")'):
+                statement = f"ALTER TABLE {table} {change.format(key.name)}"
+                self._reader(spark, table).option("sessionInitStatement", statement).load().first()
+        self.append(collection, table)
+
+    def append(self, collection: Snapshot, table: str) -> None:
+        """Add rows to an existing table, in one transaction per connection."""
+        rows, keyless = _as_text(collection), F.isnull(collection.key)
+        # Derby refuses Spark's typed null for a VARCHAR, so a missing key is left out instead.
+        parts = [rows.where(~keyless), rows.where(keyless).drop(collection.key)]
+        for part in [rows] if collection.spec.key.required else parts:
+            writer = part.repartition(self.connections).write.format("jdbc")
+            writer.options(**self._options(table)).mode("append").save()
+
+    def read(self, spark: SparkSession, spec: CollectionSpec, table: str) -> Snapshot:
+        """Any table with a collection's columns, read in one range of its key per connection."""
+        ranges = self._key_ranges(spark, table, spec.key.name)
+        rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=dict(self.options))
         vectors = {name: parse_vector(name) for name in spec.vectors}
-        return Snapshot(spec, reader.load().select(*spec.columns).withColumns(vectors))
+        return Snapshot(spec, rows.select(*spec.columns).withColumns(vectors))
+
+    def _key_ranges(self, spark: SparkSession, table: str, key: str) -> list[str]:
+        """Conditions that split the rows evenly. The database picks the cuts, in its own order."""
+
+        def ask(query: str) -> object:
+            return self._reader(spark, f"({query}) answer").load().first()[0]
+
+        names = {name.lower(): name for name in self._reader(spark, table).load().columns}
+        key = f'"{names[key.lower()]}"'
+        count = int(ask(f"SELECT count({key}) AS total FROM {table}"))
+        in_order = f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL ORDER BY {key}"
+        places = sorted({count * part // self.connections for part in range(self.connections)})
+        cuts = [ask(f"{in_order} OFFSET {at} ROWS FETCH FIRST 1 ROW ONLY") for at in places[1:]]
+        below = ["1 = 0", *(f"{key} < {_literal(cut)}" for cut in cuts), f"{key} IS NOT NULL"]
+        first, *others = (f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(below))
+        return [f"{key} IS NULL OR ({first})", *others]
+
+    def _reader(self, spark: SparkSession, table: str) -> DataFrameReader:
+        return spark.read.format("jdbc").options(**self._options(table))
 
     def _options(self, table: str) -> dict[str, str]:
-        connections = str(self.connections)
-        return {"url": self.url, "dbtable": table, "numPartitions": connections, **self.options}
+        return {"url": self.url, "dbtable": table, **self.options}
+
+
+def _as_text(collection: Snapshot) -> DataFrame:
+    texts = {name: format_vector(name) for name in collection.spec.vectors}
+    return collection.rows.select(*collection.spec.columns).withColumns(texts)
+
+
+def _literal(value: object) -> str:
+    """A key in standard SQL."""
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else str(value)

@@ -12,9 +12,10 @@ from vicinage.embedders import Embedder
 from vicinage.functions.vectors import l2_distance, l2_norm
 from vicinage.operators.embedding import embedding_function
 from vicinage.operators.matching import MAX_HITS, VECTOR, Matcher
-from vicinage.plans.searches import DEFAULT_HITS, SEARCH_ID, own_limit
+from vicinage.operators.ranking import trims_before_shuffle
+from vicinage.plans.searches import DEFAULT_HITS, SEARCH_ID, own_limit, usable_searches
 from vicinage.runtime import BROADCAST_BYTES, TILE_ROWS
-from vicinage.store import Snapshot
+from vicinage.store import Collection, Snapshot
 
 # The subquery embeds the text once instead of once per row.
 _ONE_TEXT = """
@@ -24,18 +25,35 @@ ORDER BY dst NULLS LAST, item_key NULLS LAST
 LIMIT :limit
 """
 
-_MANY_TEXTS = Template("""
+_MANY_SEARCHES = Template("""
 WITH asked AS (
-    SELECT struct(search_id, max_hits, embed(text) AS vector) AS search FROM {searches}
+    SELECT struct(search_id, max_hits, $vector AS vector) AS search FROM {searches}
+), found AS (
+    SELECT * FROM l2_nearest($partitions)
 ), ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY search_id ORDER BY dst NULLS LAST, item_key NULLS LAST
     ) AS rank
-    FROM l2_nearest($partitions)
+    FROM $candidates
 )
 SELECT search_id, rank, item_key, dst FROM ranked WHERE rank <= max_hits AND rank <= :most_hits
 """)
 
+# Above a certain limit Spark no longer trims a ranking before its shuffle. The candidates of every
+# 64 tasks are then ranked among themselves first.
+_PRESELECTED = """(
+    SELECT *, row_number() OVER (
+        PARTITION BY search_id, heat ORDER BY dst NULLS LAST, item_key NULLS LAST
+    ) AS place
+    FROM (SELECT *, spark_partition_id() div 64 AS heat FROM found)
+) WHERE place <= max_hits
+"""
+
+_STORED_ITEMS = """
+SELECT string(IDENTIFIER(:key)) AS item_key, IDENTIFIER(:vector) AS vector FROM IDENTIFIER(:name)
+"""
+_WITH_COUNT = "SELECT *, (SELECT count(*) FROM IDENTIFIER(:name)) AS stored_rows FROM {hits}"
+
 # A few searches ride on the first row of every partition, so the items are not shuffled.
 _IN_PLACE = """
 TABLE(
@@ -85,6 +103,10 @@ def register_functions(spark: SparkSession, embedder: Embedder) -> None:
     spark.udf.register("embed", embedding_function(embedder))
     spark.udf.register("l2_distance", l2_distance)
     spark.udf.register("l2_norm", l2_norm)
+    _register_nearest(spark)
+
+
+def _register_nearest(spark: SparkSession) -> None:
     hits = f"{SEARCH_ID} bigint, {MAX_HITS} int, item_key string, dst double"
     spark.udtf.register("l2_nearest", F.arrow_udtf(_NearestInPartition, returnType=hits))
 
@@ -100,16 +122,38 @@ def search_text(
 
 def search_texts(collection: Snapshot, embedder: Embedder, searches: DataFrame) -> DataFrame:
     """Rank a collection against a table of texts in one statement, each up to its own limit."""
-    spark, items = _prepare(collection, embedder)
+    _, items = _prepare(collection, embedder)
     asked = searches.where(F.isnotnull("text")).select(SEARCH_ID, "text", own_limit())
-    count, most_hits = asked.agg(F.count("*"), F.max(MAX_HITS)).first()
-    partitions, arguments = _IN_PLACE, {"most_hits": most_hits or 0}
-    if count * collection.spec.dimension * 8 >= BROADCAST_BYTES.get(spark):
+    return _rank(collection, items, asked, "embed(text)")
+
+
+def search_stored(
+    collection: Collection, searches: DataFrame, limit: int = DEFAULT_HITS
+) -> DataFrame:
+    """Rank a collection, read by its SQL name, against each search's own usable `embedding`.
+
+    Every hit also shows how many `stored_rows` SQL sees under that name.
+    """
+    spark, stored = collection.table.spark, collection.snapshot()
+    _register_nearest(spark)
+    names = {"name": collection.table.name, "key": stored.key, "vector": stored.spec.vectors[0]}
+    asked = usable_searches(searches, [stored], F.lit(limit).alias(MAX_HITS))
+    hits = _rank(stored, spark.sql(_STORED_ITEMS, args=names), asked, VECTOR)
+    return spark.sql(_WITH_COUNT, args=names, hits=hits)
+
+
+def _rank(collection: Snapshot, items: DataFrame, asked: DataFrame, vector: str) -> DataFrame:
+    """Run the statement for many searches, whose vectors are the SQL expression `vector`."""
+    spark = items.sparkSession
+    count, most_hits = asked.agg(F.count("*"), F.coalesce(F.max(MAX_HITS), F.lit(0))).first()
+    partitions, arguments = _IN_PLACE, {"most_hits": most_hits}
+    if count * collection.spec.dimension * 4 >= BROADCAST_BYTES.get(spark):
         partitions, block = _IN_TILES, TILE_ROWS.get(spark)
         arguments["search_blocks"] = math.ceil(count / block) or 1
         arguments["item_blocks"] = math.ceil(items.count() / block) or 1
-    statement = _MANY_TEXTS.substitute(partitions=partitions)
-    hits = spark.sql(statement, args=arguments, searches=asked, items=items)
+    candidates = "found" if trims_before_shuffle(spark, most_hits) else _PRESELECTED
+    parts = {"vector": vector, "partitions": partitions, "candidates": candidates}
+    hits = spark.sql(_MANY_SEARCHES.substitute(parts), args=arguments, searches=asked, items=items)
     return hits.withColumnRenamed("item_key", collection.key)
 
 

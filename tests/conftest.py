@@ -15,9 +15,21 @@ from vicinage.store import VectorStore
 
 pytest.register_assert_rewrite("tests.comparing", "tests.result_checks")
 
+# Of all events, only the start of each SQL execution is of use: it shows the plan.
+_UNLOGGED = [
+    *(f"SparkListener{event}" for event in ("TaskStart", "TaskEnd", "JobStart", "JobEnd")),
+    *(f"SparkListenerStage{event}" for event in ("Submitted", "Completed")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+@pytest.fixture(scope="session")
+def event_folder(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory, event_folder: Path) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
@@ -26,6 +38,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_folder),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_UNLOGGED),
         }
     )
     session.sparkContext.setLogLevel("OFF")
@@ -51,6 +68,8 @@ def either_spark(request: pytest.FixtureRequest) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -57,8 +57,8 @@ def repetitive_rows() -> list[tuple]:
         (5, "short"),
         (6, "a " * 300),
         (7, "b " + "a " * 200),
-        (8, "é€😀 " * 60 + "\0" * 150),
-        (9, "É" + "é€😀 " * 30 + "\0" * 101),
+        (8, "é€😀\u00a0" * 60 + "\0" * 150),
+        (9, "É" + "é€😀\u00a0" * 30 + "\0" * 101),
         (10, f"{passage} {passage}".replace(" ", " \n ")),
         (11, " ".join(words(49, "edge"))),
         (12, " ".join(words(50, "edge"))),

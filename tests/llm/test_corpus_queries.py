@@ -88,7 +88,8 @@ def test_exactly_the_quoted_test_items_are_found(spark, folder):
 def test_archived_pages_keep_their_payloads(spark, folder):
     payloads = {n: html.encode() for n, html in column(folder, "pages", "html").items()}
     expected = [
-        (n, len(raw), hashlib.sha1(raw).hexdigest(), "response", None) for n, raw in payloads.items()
+        (n, len(raw), hashlib.sha1(raw).hexdigest(), "response", None)
+        for n, raw in payloads.items()
     ]
     assert in_order(queries.archived_pages(spark, folder).collect()) == in_order(expected)
 

@@ -10,7 +10,8 @@ ACCESS = "AKIA" + "TESTONLY12345678"
 OPAQUE = "MadeUp0" + "xY7z" * 8
 HEX = "0123456789abcdef" * 2
 
-_ASSIGN = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGN = "(?ai)(?:password|passwd|secret|token|api_?key)"
+_ASSIGN += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _STRONG = [("assign", _ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 
@@ -26,7 +27,7 @@ def strong_findings(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_strong_findings_equal_plain_regular_expressions(spark):
     bits = ["token", "PassWord", "api_key", "toKen", "=", " : ", '"', "abc", "😀é", "\n\n", " "]
-    bits += ["AKIA", ACCESS, HEX, HEX[:23]]
+    bits += ["to\u212aen", "AKIA", ACCESS, HEX, HEX[:23]]
     chance = random.Random(0)
     rows = [(n, "".join(chance.choices(bits, k=25))) for n in range(300)]
     rows += [(-1, None), (-2, ""), (-3, "token=token:abcdefg"), (-4, f"é token={HEX} " * 5000)]

@@ -45,7 +45,7 @@ def by_brute_force(rows: list[tuple], window: int, by_word: bool) -> list[tuple]
     ("remove", "window", "by_word"),
     [(remove_repeated_bytes, 100, False), (remove_repeated_passages, 50, True)],
 )
-def test_removal_equals_brute_force_however_anchors_are_split(spark, remove, window, by_word, crowd):
+def test_removal_equals_brute_force_for_any_crowd_limit(spark, remove, window, by_word, crowd):
     rows = repetitive_rows()
     found = [
         (*row[:3], [edge for span in row.spans for edge in span], row[4])
@@ -86,4 +86,5 @@ def test_the_cover_holds_every_difference():
 def test_the_buckets_form_the_suffix_array(runs):
     text = b"".join(unit * count for unit, count in runs)
     buckets = SuffixSorter(text).buckets(np.arange(len(text)), size=32)
-    assert np.concatenate(list(buckets)).tolist() == sorted(range(len(text)), key=lambda n: text[n:])
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert np.concatenate(list(buckets)).tolist() == expected

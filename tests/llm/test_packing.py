@@ -13,8 +13,8 @@ from vicinage.llm.packing import Piece, SumOfSquaresPacker, assemble_sequences,
 from vicinage.llm.queries import TOKENIZER
 from vicinage.llm.tokens import Encoder, WordEncoder, read_tokenizer
 
-_BITS = ["The", "it's", "IT'S.", "é", "ß,", "J̌", "İ", "ΟΣ", " ", "\n", " ", "\x1c", "\0"]
-_BITS += [".", "!!", "12", "×", "😀", "<|endoftext|>", "<|ENDOFTEXT|>", "́", "x" * 60]
+_BITS = ["The", "it's", "IT'S.", "é", "ß,", "J\u030c", "İ", "ΟΣ", " ", "\n", "\u00a0", "\x1c", "\0"]
+_BITS += [".", "!!", "12", "×", "😀", "<|endoftext|>", "<|ENDOFTEXT|>", "\u0301", "x" * 60]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,11 @@ def definition() -> str:
 @pytest.fixture(scope="module")
 def encoders(definition):
     tokenizer = Tokenizer.from_str(definition)
-    return WordEncoder(definition), lambda t: tokenizer.encode(t or "", add_special_tokens=False).ids
+
+    def whole(text: str | None) -> list[int]:
+        return tokenizer.encode(text or "", add_special_tokens=False).ids
+
+    return WordEncoder(definition), whole
 
 
 @settings(max_examples=300, deadline=None)

@@ -10,7 +10,12 @@ from vicinage.llm.pivot_search import PivotTable, choose_pivots, quantize, top_i
 def search(spark, rows, k=10):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)
     vectors = with_clashing_columns(table.withColumn("vector", quantize("embedding", 1024)))
-    return in_order(top_inner_products(vectors.where(F.col("vec_id") % 10 == 0), vectors, k).collect())
+    queries = vectors.where(F.col("vec_id") % 10 == 0)
+    return in_order(top_inner_products(queries, vectors, k).collect())
+
+
+def score(query, vector):
+    return sum(math.floor(1024 * a) * math.floor(1024 * b) for a, b in zip(query, vector))
 
 
 def test_hits_equal_brute_force_with_ties_and_odd_rows(either_spark):
@@ -22,11 +27,7 @@ def test_hits_equal_brute_force_with_ties_and_odd_rows(either_spark):
     unusable = [(110, None), (120, [None]), (130, [math.nan]), (140, [-math.inf]), (150, [1e30])]
     expected = []
     for query_id, query in (row for row in usable if row[0] % 10 == 0):
-        scored = sorted(
-            (-sum(math.floor(1024 * a) * math.floor(1024 * b) for a, b in zip(query, vector)), other)
-            for other, vector in usable
-            if other != query_id
-        )
+        scored = sorted((-score(query, own), other) for other, own in usable if other != query_id)
         expected += [(query_id, n, other, -s) for n, (s, other) in enumerate(scored[:10], 1)]
     assert search(either_spark, [*usable, *unusable, (None, [99.0])]) == in_order(expected)
 
@@ -39,7 +40,7 @@ def test_few_candidates_give_few_hits_and_a_repeated_query_counts_once(spark):
 def test_pivots_spare_most_candidates_of_clustered_data():
     random = np.random.default_rng(1)
     centres = random.normal(0, 1000, (25, 32))
-    vectors = (centres[random.integers(25, size=5000)] + random.normal(0, 30, (5000, 32))).astype(int)
+    vectors = np.int64(random.choice(centres, 5000) + random.normal(0, 30, (5000, 32)))
     table = PivotTable(vectors, choose_pivots(vectors[:500], 32))
     rows, _, scored = table.search(vectors[0], np.ones(5000, bool), 10)
     assert rows.tolist() == np.argsort(-vectors @ vectors[0], stable=True)[:10].tolist()

@@ -80,8 +80,9 @@ def find_credentials(
     null or repeated.
     """
     finding = F.struct("start", "order", "kind", "end", "strong", "linked")
-    listed = _findings(docs, reach, detectors).groupBy("key").agg(F.collect_list(finding))
-    joined = docs.select(row_key()).join(stage(listed.toDF("key", "all"), "findings"), "key", "left")
+    gathered = F.collect_list(finding).alias("all")
+    listed = _findings(docs, reach, detectors).groupBy("key").agg(gathered)
+    joined = docs.select(row_key()).join(stage(listed, "findings"), "key", "left")
     findings = F.transform(
         F.sort_array(F.coalesce("all", F.array())), lambda found: found.dropFields("order")
     )

@@ -145,8 +145,8 @@ def test_a_side_of_a_few_broadcasts_spares_the_other_a_shuffle(spark, split):
     session.conf.set("spark.vicinage.broadcastBytes", "2000")
     queries, items = np.split(clustered(200, 16), [split])
     asked, stored = vector_table(session, queries, "q"), vector_table(session, items)
-    matcher = Matcher(["key"], k=3)
-    for hits in knn_join(asked, ["q"], stored, matcher), Searches(asked, ["q"]).find(stored, matcher):
+    matcher, searches = Matcher(["key"], k=3), Searches(asked, ["q"])
+    for hits in knn_join(asked, ["q"], stored, matcher), searches.find(stored, matcher):
         assert "Exchange" not in plan_of(hits).partition("MapInArrow")[2]
         assert tuples(hits, "q", "rank", "key", "dst") == expected_hits(queries, items, 3)
 

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vicinage.functions.matrices import to_matrix
 from vicinage.operators.cells import (
@@ -121,7 +120,7 @@ class CellIndex:
             self._publish(self._with_entries(assign(new.rows, every_cell)), recall)
 
     def delete(self, keys: DataFrame, recall: float = _RECALL) -> None:
-        """Hide the entries with these keys. Absent keys are ignored, and a key may be added again."""
+        """Hide the entries with these keys. Absent keys are ignored; a key may be added again."""
         version, name = self._version, uuid.uuid4().hex
         held = self._entries(version).select(self.key, _PART)
         gone = materialize(held.join(keys, self.key, "left_semi"))
@@ -144,7 +143,8 @@ class CellIndex:
         The narrower a query's filter, the more cells it visits. A query that finds too few hits
         widens its search step by step. So a result is short only if too few entries pass.
         """
-        matcher, probes, found = Matcher([self.key], k=k, eligible=eligible), self._probes_for(k), []
+        matcher = Matcher([self.key], k=k, eligible=eligible)
+        probes, found = self._probes_for(k), []
         while True:
             routed = checkpoint(self._route_filtered(queries, probes, k, eligible))
             hits = checkpoint(self._find(routed, key, matcher))

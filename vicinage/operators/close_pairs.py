@@ -145,10 +145,11 @@ def _share_for_recall(
             counts += [*np.sum(met, axis=1), len(left)]
         return counts
 
+    counts = sum_batches(rows.select(VECTOR), count_meetings, (len(_SHARES) + 1,))
     # Every trial row also meets itself.
-    *met, pairs = sum_batches(rows.select(VECTOR), count_meetings, (len(_SHARES) + 1,)) - len(trials)
-    enough = (share for share, found in zip(_SHARES, met) if found - _UNSEEN_MISSES >= recall * pairs)
-    return next(enough, 1.0)
+    *met, pairs = counts - len(trials)
+    needed = recall * pairs + _UNSEEN_MISSES
+    return next((share for share, found in zip(_SHARES, met) if found >= needed), 1.0)
 
 
 def _spaced(centres: np.ndarray, gap: float) -> np.ndarray:

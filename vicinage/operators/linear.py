@@ -163,7 +163,7 @@ class Ridge:
         return classify(features, label)
 
     def _unseen(self, matrix: np.ndarray, seen: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Predictions, without the share that the `targets` of the `seen` rows have in their own."""
+        """Predictions in which the `seen` rows get no help from their own `targets`."""
         centred = matrix - self.feature_mean
         predicted = centred @ self.weights + self.target_mean
         if self.examples > 1 and seen.any():

@@ -33,7 +33,11 @@ def split_passages(articles: DataFrame, length: int, overlap: int) -> DataFrame:
 
 
 def index_passages(
-    store: VectorStore, articles: DataFrame, embedder: Embedder, length: int = 128, overlap: int = 32
+    store: VectorStore,
+    articles: DataFrame,
+    embedder: Embedder,
+    length: int = 128,
+    overlap: int = 32,
 ) -> Snapshot:
     """Add the new passages to the collection `passages_<length>_<overlap>`, and return it."""
     spec = CollectionSpec(f"passages_{length}_{overlap}", Field("passage_id"), _ATTRIBUTES)

@@ -52,8 +52,8 @@ def approx_index_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     definitions = tables.snapshot(DEFINITIONS)
     index = _saved_index(definitions.usable(), "word")
-    nouns = tables.source(ENGLISH_NOUNS).where(ENGLISH_NOUNS.is_selected()).select("word").distinct()
-    index.delete(pending_rows(definitions.rows.select("word"), nouns, "word"))
+    nouns = tables.source(ENGLISH_NOUNS).where(ENGLISH_NOUNS.is_selected()).select("word")
+    index.delete(pending_rows(definitions.rows.select("word"), nouns.distinct(), "word"))
     searches = usable_searches(tables["saved_searches"], [definitions])
     hits = CellIndex.load(spark, index.folder).search(searches, SEARCH_ID, _HITS)
     return hits.select(SEARCH_ID, RANK, "word", "dst")

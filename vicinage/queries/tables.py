@@ -108,8 +108,8 @@ class Tables:
         The database is the one that `spark.vicinage.jdbcUrl` names, or else an embedded one.
         """
         spark, table = self.spark, f"{spec.name}_{uuid.uuid4().hex[:12]}"
-        url = spark.conf.get(JDBC_URL_SETTING, None)
-        database = Database(url) if url else Database.embedded(spark, work_folder(spark, "database"))
+        url, folder = spark.conf.get(JDBC_URL_SETTING, None), work_folder(spark, "database")
+        database = Database(url) if url else Database.embedded(spark, folder)
         database.write(self.snapshot(spec), table)
         return database, table
 

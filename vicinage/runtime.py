@@ -122,7 +122,8 @@ class Materialized:
         if size >= BROADCAST_BYTES.get(spark) * BROADCAST_BLOCKS.get(spark):
             return None
         count = size // BROADCAST_BYTES.get(spark) + 1
-        blocks = (self.rows.where(F.monotonically_increasing_id() % count == n) for n in range(count))
+        turn = F.monotonically_increasing_id() % count
+        blocks = (self.rows.where(turn == number) for number in range(count))
         return [spark.sparkContext.broadcast(block.toArrow()) for block in blocks]
 
     def for_join(self, *columns: str) -> DataFrame:

@@ -9,7 +9,7 @@ _NAMES = ("word", "pos", "definition")
 
 # Spark's CSV reader limits the number of fields, and cannot tell a quoted CR from half a line end.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A﻿)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD}){{0,2}}+)(?:,{_FIELD})*+"
+_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD}){{0,2}}+)(?:,{_FIELD})*+"
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:

@@ -13,9 +13,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from vicinage.functions.matrices import pieces
 from vicinage.llm.arrays import Ragged, by_text_size, number_values
 from vicinage.llm.recurring import recurring_keys
 from vicinage.llm.signatures import BANDS, HASH_BITS, PartEnum, shingle_sets
@@ -26,7 +27,6 @@ from vicinage.operators.selection import first_per_key
 # A block holds about this many shingles, and at most about this many sets.
 BLOCK_SHINGLES = 1 << 18
 _BLOCK_SETS = 256
-_COLUMNS_AT_ONCE = 4096
 
 
 def similarity_classes(
@@ -82,9 +82,8 @@ def similar_pairs(
     members = _circles(texts, size, PartEnum(width, percent), block)
     tiles = _tiles(members.withColumn("is_open", F.lit(True)), block)
     schema = "node long, parent long, doc_id long, other_id long, similarity double"
-    return tiles.applyInArrow(lambda tile: _all_links(tile, percent), schema).distinct().drop(
-        "node", "parent"
-    )
+    links = tiles.applyInArrow(lambda tile: _all_links(tile, percent), schema)
+    return links.distinct().drop("node", "parent")
 
 
 def _classes(texts: DataFrame, size: int, scheme: PartEnum, block: int) -> DataFrame:
@@ -137,7 +136,7 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
     leaves apart are then compared with the other blocks.
     """
 
-    def spanning_links(tiles) -> DataFrame:
+    def spanning_links(tiles: GroupedData) -> DataFrame:
         return tiles.applyInArrow(lambda tile: _span(tile, percent), "node long, parent long")
 
     hub = F.max(F.struct("pull", "text_no"))["text_no"].alias("hub")
@@ -174,7 +173,7 @@ def _blocks(block: int, counted: Column | bool = True) -> Column:
     return F.ceil(F.sum(F.when(F.lit(counted), F.col("weight"))) / block)
 
 
-def _tiles(members: DataFrame, block: int):
+def _tiles(members: DataFrame, block: int) -> GroupedData:
     """Groups of about two blocks, in which each `is_open` text meets all others of its circle."""
     sides = _blocks(block, F.col("is_open")).alias("height"), _blocks(block).alias("width")
     grids = stage(members.groupBy("circle").agg(*sides).where("height > 0"), "grids")
@@ -205,11 +204,11 @@ def _verify(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.nd
     is_shared = np.bincount(numbers) > 1
     kept = is_shared[numbers]
     rows, columns = sets.rows[kept], (np.cumsum(is_shared) - 1)[numbers[kept]]
-    common, shared = np.zeros((len(tile), len(tile)), np.int64), is_shared.sum()
-    for start in range(0, shared, _COLUMNS_AT_ONCE):
-        here = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
-        holds = np.zeros((len(tile), min(_COLUMNS_AT_ONCE, shared - start)), np.float32)
-        holds[rows[here], columns[here] - start] = 1
+    common = np.zeros((len(tile), len(tile)), np.int64)
+    for piece in pieces(is_shared.sum(), len(tile)):
+        here = (columns >= piece.start) & (columns < piece.stop)
+        holds = np.zeros((len(tile), piece.stop - piece.start), np.float32)
+        holds[rows[here], columns[here] - piece.start] = 1
         common += (holds @ holds.T).astype(np.int64)
     either = np.add.outer(sets.sizes, sets.sizes) - common
     left, right = np.nonzero(np.triu(100 * common >= percent * either, 1))

@@ -1,6 +1,7 @@
 """Searching for one text from Python, from SQL and from the command line."""
 
 import os
+import re
 import subprocess
 import sys
 from dataclasses import replace
@@ -73,8 +74,12 @@ def test_sql_reaches_every_partition_of_a_collection_without_shuffling_it(store,
     store.ensure(ARTICLES).append(awkward["article_vectors"].repartition(8))
     spread_out = store.collection("articles").snapshot()
     assert spread_out.rows.rdd.getNumPartitions() > 1
-    hits = sql.search_texts(spread_out, api.DEFAULT_EMBEDDER, awkward["saved_searches"])
-    assert plan_of(hits).count("Exchange hashpartitioning") == 1
+    searches = awkward["saved_searches"]
+    # A limit above 1000 adds a second level to the ranking of candidates.
+    for asked, rankings in (searches.where("max_hits <= 1000"), 1), (searches, 2):
+        hits = sql.search_texts(spread_out, api.DEFAULT_EMBEDDER, asked)
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(hits))
+        assert shuffles == ["search_id"] * rankings
     assert_same_rows(hits.toArrow(), run_sql(expected_sql()["sql_text_search"], awkward.folder))
 
 

@@ -151,12 +151,12 @@ def test_refreshing_changes_only_revised_and_new_pages(awkward, embedder):
     collection = awkward.new_store(ARTICLES).collection("articles")
     before = tuples(collection.read())
     changed = maintenance.refresh_articles(collection, awkward["articles"], embedder)
-    after = tuples(collection.read())
+    after = tuples(collection.read(), *ARTICLES.columns)
     assert dict(after) == dict(before) | dict(tuples(changed, "pageid", "embedding"))
     assert len(after) == len(dict(after)) and embedder.texts.value <= changed.count()
 
     maintenance.refresh_articles(collection, awkward["articles"], embedder)
-    assert tuples(collection.read()) == after
+    assert tuples(collection.read(), *ARTICLES.columns) == after
 
 
 def test_pruning_leaves_exactly_the_rows_with_a_source(awkward):

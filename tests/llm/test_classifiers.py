@@ -84,7 +84,7 @@ def test_junk_is_dropped_and_good_rows_stay_whole(spark):
 
     marks = [(n, int(n % 3 > 0)) for n in range(150)] + [(None, 1), (1, None), (1, 1), (999, 0)]
     labels = with_clashing_columns(spark.createDataFrame(marks, "doc_id long, quality int"))
-    late_junk = prose(500, 0) + " w1$$$" * 200_000
+    late_junk = prose(500, 0) + prose(200_000, 1).replace(" ", "$$$ ")
     rows = [*((n, text(n)) for n in range(200)), (None, text(1)), (1, text(1)), (300, late_junk)]
     docs = documents(spark, rows)
     model = train_quality_model(docs, labels, sample_rows=100)

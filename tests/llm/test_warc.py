@@ -3,6 +3,7 @@ import gzip
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.llm.corpora import in_order, prose, with_clashing_columns
 from vicinage.llm.staging import stage
@@ -42,8 +43,9 @@ def test_pages_round_trip_through_segments_archives_and_revisits(spark, tmp_path
     rows += [(5, ""), (-6, tricky), (7, prose(100_000, 0)), (1, large)]
     table = pages(spark, [(n, "http://a.test/é\r\nX: y" if n else None, html) for n, html in rows])
     layout = Layout(archive_bytes=50_000, segment_bytes=700, chunk_bytes=90)
-    for _ in range(2):
-        assert write_archives(table, str(tmp_path), DATE, layout) == len(rows)
+    assert write_archives(table, str(tmp_path), DATE, layout) == len(rows)
+    with pytest.raises(FileExistsError):
+        write_archives(table, str(tmp_path), DATE, layout)
     archives = list(tmp_path.iterdir())
     assert len(archives) > 5
     assert all(gzip.decompress(own.read_bytes()).startswith(b"WARC/1.1\r\n") for own in archives)
@@ -58,6 +60,20 @@ def test_pages_round_trip_through_segments_archives_and_revisits(spark, tmp_path
     assert {own.url for own in records} == {"http://a.test/é%0D%0AX:%20y", "about:blank"}
 
 
+def test_a_task_that_fails_midway_leaves_no_record_twice(spark, tmp_path, monkeypatch):
+    def failing_once(payload, size):
+        if payload == b"page 15" and not TaskContext.get().attemptNumber():
+            raise ConnectionError("the executor is lost")
+        return chunk(payload, size)
+
+    monkeypatch.setattr("vicinage.llm.warc.warc_format.chunk", failing_once)
+    rows = [(n, None, f"page {n}") for n in range(20)]
+    write_archives(pages(spark, rows), str(tmp_path), DATE, Layout(archive_bytes=700))
+    assert sorted(row.page_id for row in read_archives(spark, str(tmp_path)).collect()) == [
+        *range(20)
+    ]
+
+
 def test_segments_are_ordered_and_damage_is_reported(spark, tmp_path):
     def segment(origin, number, block, total=None):
         first = {"WARC-Type": "resource", "WARC-Record-ID": origin}

@@ -12,6 +12,7 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -69,6 +70,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, layout: Layout = La
     Null html is empty, and a null URL is 'about:blank'. A null id is smaller than all others.
     Rows that tie for the largest id are all responses.
     """
+    file_system, root = open_folder(folder)
+    file_system.create_dir(root)
+    if file_system.get_file_info(fs.FileSelector(root)):
+        raise FileExistsError(f"{folder} is not empty")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
         F.col("page_id").cast("long"), "url", payload.alias("text"), F.sha1(payload).alias("digest")
@@ -79,8 +84,6 @@ def write_archives(pages: DataFrame, folder: str, date: str, layout: Layout = La
     revisits = F.when(~F.col("page_id").eqNullSafe(F.col("stored.page_id")), F.col("stored"))
     planned = rows.join(stage(shared, "payloads"), "digest", "left").withColumn("stored", revisits)
     ordered = planned.sortWithinPartitions("page_id", "digest", "url")
-    file_system, root = open_folder(folder)
-    file_system.create_dir(root)
     written = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(
         partial(_write_partition, folder, date, layout), "pages long"
     )

@@ -1,7 +1,7 @@
 """Finding test items in training documents, also where they were edited or reworded.
 
 Rare word n-grams of the items are seeds. They are joined to the n-grams of the corpus, and the
-passage around each hit is aligned with the item.
+passage around each hit is aligned with the item. Only such passages are ever shuffled.
 """
 
 from collections.abc import Iterator
@@ -16,18 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.llm.alignment import MATCH, align
-from vicinage.llm.arrays import Ragged, by_text_size, ranges
+from vicinage.llm.arrays import Ragged, by_text_size, changes, ranges
 from vicinage.llm.staging import row_key, stage
-from vicinage.llm.words import ngram_hashes, plain_words
+from vicinage.llm.words import ngram_hashes, plain_words, split_words
 from vicinage.operators.aggregates import sum_batches
-from vicinage.operators.selection import first_per_key
+from vicinage.operators.ranking import top_k
 
 # Two tables of fixed size reach every executor: word counts by hash, and a bit per seed hash.
 _COUNT_BITS, _FILTER_BITS = 18, 25
-_FOUND = (
-    "key struct<doc_id: long, version: long>, item_id long, score long, similarity double, "
-    "start long, end long"
-)
+_KEY = "key struct<doc_id: long, version: long>"
+_PASSAGES = f"{_KEY}, offset long, text binary, hits array<struct<seed: long, place: long>>"
+_ALIGNMENTS = f"{_KEY}, item long, score long, similarity double, start long, end long"
+# An alignment with a positive score is shorter than this many times its item.
+_STRETCH = 3
 
 
 @dataclass(frozen=True)
@@ -82,18 +83,20 @@ def _copies(docs: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     counts = sum_batches(corpus.select("text"), _count_words, (1 << _COUNT_BITS,))
     surprise = np.log((counts.sum() + len(counts)) / (counts + 1)).astype(np.float32)
     pick = partial(_pick_seeds, surprise, rules)
-    seeds = stage(wordings.mapInArrow(pick, "seed long, item long"), "seeds")
-    scan = partial(_scan, _bit_filter(seeds), rules.seed_words)
-    schema = "key struct<doc_id: long, version: long>, seed long, place long"
-    hits = corpus.mapInArrow(scan, schema).join(seeds, "seed")
+    seeds = stage(wordings.mapInArrow(pick, "seed long, item long, item_words long"), "seeds")
+    reach = _STRETCH * (seeds.agg(F.max("item_words")).first()[0] or 0)
+    scan = partial(_scan, _bit_filter(seeds), rules.seed_words, reach)
+    passages, passage = stage(corpus.mapInArrow(scan, _PASSAGES), "passages"), ["key", "offset"]
+    hits = passages.select(*passage, F.inline("hits")).join(seeds, "seed")
 
-    by_item = hits.groupBy("key", "item").agg(F.collect_set("place").alias("places"))
+    by_item = hits.groupBy(*passage, "item").agg(F.collect_set("place").alias("places"))
     suspicion = F.collect_list(F.struct("item", "text", "places")).alias("suspicions")
-    suspects = stage(by_item.join(wordings, "item").groupBy("key").agg(suspicion), "suspects")
-    once = first_per_key(corpus.join(suspects, "key"), "key", ["key"])
-    found = once.mapInArrow(partial(_align_suspects, rules), _FOUND)
-    named = found.withColumnRenamed("item_id", "item").join(items.drop("text").distinct(), "item")
-    return named.select(found.columns)
+    suspects = stage(by_item.join(wordings, "item").groupBy(passage).agg(suspicion), "suspects")
+    accused = passages.drop("hits").join(suspects, passage)
+    found = accused.mapInArrow(partial(_align_suspects, rules), _ALIGNMENTS)
+    best = top_k(found, ["key", "item"], [F.desc("score"), "end", F.desc("start")], 1)
+    named = best.join(items.drop("text").distinct(), "item")
+    return named.select("key", "item_id", "score", "similarity", "start", "end")
 
 
 def _count_words(batch: pa.RecordBatch) -> np.ndarray:
@@ -120,7 +123,11 @@ def _pick_seeds(
         needed = np.minimum(Ragged(rarity, grams.bounds).reduce(np.maximum), -np.log(rules.rarity))
         seeds = grams.keep(rarity >= needed[grams.rows]).distinct()
         yield pa.record_batch(
-            {"seed": seeds.values.view(np.int64), "item": batch["item"].take(seeds.rows)}
+            {
+                "seed": seeds.values.view(np.int64),
+                "item": batch["item"].take(seeds.rows),
+                "item_words": words.sizes[seeds.rows],
+            }
         )
 
 
@@ -135,18 +142,29 @@ def _bit_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _scan(
-    cells: np.ndarray, seed_words: int, batches: Iterator[pa.RecordBatch]
+    cells: np.ndarray, seed_words: int, reach: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """The passages within `reach` words of n-grams that pass the filter, with those n-grams."""
     for batch in by_text_size(batches):
-        grams = ngram_hashes(plain_words(batch["text"]).hashes(), seed_words)
+        words = plain_words(batch["text"])
+        grams = ngram_hashes(words.hashes(), seed_words)
         slots = _slots(grams.values, _FILTER_BITS)
         passing = np.flatnonzero(cells[slots >> 6] >> (slots & 63) & 1)
         rows = np.searchsorted(grams.bounds, passing, "right") - 1
+        places = passing - grams.bounds[rows] + words.bounds[rows]
+
+        opening = changes(rows) | (np.diff(places, prepend=0) > reach)
+        bounds, rows = np.append(np.flatnonzero(opening), len(places)), rows[opening]
+        firsts = np.maximum(places[opening] - reach, words.bounds[rows])
+        lasts = np.minimum(places[bounds[1:] - 1] + reach, words.bounds[rows + 1]) - 1
+        places -= np.repeat(firsts, np.diff(bounds))
+        hits = pa.record_batch({"seed": grams.values[passing].view(np.int64), "place": places})
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
-                "seed": grams.values[passing].view(np.int64),
-                "place": passing - grams.bounds[rows],
+                "offset": firsts - words.bounds[rows],
+                "text": pa.array(words.spell(firsts, lasts), pa.binary()),
+                "hits": pa.ListArray.from_arrays(bounds.astype(np.int32), hits.to_struct_array()),
             }
         )
 
@@ -155,29 +173,30 @@ def _align_suspects(rules: Rules, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in by_text_size(batches):
         suspicions = batch["suspicions"].flatten()
         rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["suspicions"]))
-        texts, items = (plain_words(own).hashes() for own in (batch["text"], suspicions.field(1)))
+        texts, offsets = split_words(batch["text"]).hashes(), batch["offset"].to_numpy()[rows]
+        items = plain_words(suspicions.field("text")).hashes()
         places = Ragged.of_lists(suspicions.field("places")).sorted()
         best = [
-            _best_passage(items.row(number), texts.row(row), places.row(number))
+            _best_alignment(items.row(number), texts.row(row), places.row(number))
             for number, row in enumerate(rows)
         ]
         score, start, end = np.transpose(best)
         aligned = pa.record_batch(
             {
                 "key": batch["key"].take(rows),
-                "item_id": suspicions.field("item"),
+                "item": suspicions.field("item"),
                 "score": score,
                 "similarity": score / (MATCH * items.sizes),
-                "start": start,
-                "end": end,
+                "start": offsets + start,
+                "end": offsets + end,
             }
         )
         yield aligned.filter(score >= [rules.least_score(size) for size in items.sizes])
 
 
-def _best_passage(item: np.ndarray, text: np.ndarray, hits: np.ndarray) -> tuple[int, int, int]:
-    """Align the item with the surroundings of its hits. No alignment is three times as long."""
-    reach, best = 3 * len(item), (0, 0, 0)
+def _best_alignment(item: np.ndarray, text: np.ndarray, hits: np.ndarray) -> tuple[int, int, int]:
+    """Align the item with the surroundings of its hits."""
+    reach, best = _STRETCH * len(item), (0, 0, 0)
     for first, stop in pairwise([0, *np.flatnonzero(np.diff(hits) > reach) + 1, len(hits)]):
         offset = max(hits[first] - reach, 0)
         score, start, end = align(item, text[offset : hits[stop - 1] + reach])

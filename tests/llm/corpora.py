@@ -49,6 +49,9 @@ def repetitive_rows() -> list[tuple]:
     rows += [(200 + n, f"{prose(n * 5, n)} {passage} {prose(30, -n)}") for n in range(12)]
     rows += [(300 + n, f"{prose(45, n % 3)}\n{line}\n{prose(45, n % 4 + 9)}") for n in range(14)]
     rows += [(400 + n, prose(150, n, vocabulary=2)) for n in range(4)]
+    for n, period in enumerate([1, 2, 3, 7, 20, 34, 36, 49] * 3):
+        chant = f"{prose(period, period)} " * ((60 + n * 37 % 200) // period + 1)
+        rows.append((500 + n * 5 % 24, f"{prose(n % 2 * 9, 'lead')} {chant}{prose(n, n)}"))
     return rows + [
         (1, None),
         (2, ""),

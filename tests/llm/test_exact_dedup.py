@@ -77,6 +77,12 @@ def test_no_anchor_stays_crowded(spark):
     assert max(row["count"] for row in pieces.groupBy("anchor").count().collect()) <= 10
 
 
+def test_a_text_that_repeats_itself_gives_few_pieces(spark):
+    texts, size = distinct_texts(documents(spark, [(1, "ha ho " * 5000)]))
+    pieces, known = shared_pieces(texts, size, Winnowing(50, 16, True), 10, own_text_counts=False)
+    assert pieces.count() + known.count() <= 4
+
+
 def test_the_cover_holds_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 

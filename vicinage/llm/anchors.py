@@ -22,7 +22,11 @@ from vicinage.llm.words import run_hashes, split_words
 from vicinage.operators.selection import stack
 
 # A piece starts at unit `start` of its text, has `length` units, and its anchor at unit `seed`.
-_PIECES = "anchor long, text_no long, doc_id long, start long, length long, seed long, text binary"
+# Overlapping copies of it follow for `echo` more units, and share whatever is found for it.
+_PIECES = (
+    "anchor long, text_no long, doc_id long, start long, length long, seed long, echo long, "
+    "text binary"
+)
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 # Windows are winnowed this many at a time, which fits the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 15
@@ -56,7 +60,10 @@ class Winnowing:
                 kept = np.isin(found[1], wanted)
                 found = [column[kept] for column in found]
             for part in slices(found[4] - found[2], _UNITS_PER_BATCH):
-                rows, anchors, starts, seeds, stops = (column[part] for column in found)
+                rows, _, starts, _, stops = own = [column[part] for column in found]
+                texts = spell(starts, stops)
+                kept, echo = self._fold_echoes(rows, starts, texts)
+                rows, anchors, starts, seeds, stops = (column[kept] for column in own)
                 yield pa.record_batch(
                     {
                         "anchor": anchors.view(np.int64),
@@ -65,10 +72,24 @@ class Winnowing:
                         "start": batch["start"].to_numpy()[rows] + starts - units.bounds[rows],
                         "length": stops - starts,
                         "seed": seeds - starts,
-                        "text": spell(starts, stops),
+                        "echo": batch["echo"].to_numpy()[rows] + echo,
+                        "text": texts.take(kept),
                     }
                 )
 
+    def _fold_echoes(
+        self, rows: np.ndarray, starts: np.ndarray, texts: pa.Array
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A text like 'ha ha ha' gives a long run of equal pieces, of which two are kept.
+
+        The first may be the earliest of its kind, so it is the second that stands for the rest.
+        """
+        equal = pc.equal(texts[1:], texts[:-1]).to_numpy(False)
+        overlapping = (np.diff(rows) == 0) & (np.diff(starts) < self.window)
+        follows = np.append([False, False], equal & overlapping)
+        kept = np.flatnonzero(~(follows[1:] & follows[:-1]))
+        return kept, starts[np.append(kept[1:], len(starts)) - 1] - starts[kept]
+
     def _read(self, texts: pa.Array) -> tuple[Ragged, Callable[..., pa.Array]]:
         """The units of the texts, and a function that spells out ranges of them."""
         if self.by_word:
@@ -133,14 +154,15 @@ def shared_pieces(
         groups.append(pieces.join(crowded, "anchor", "left_anti"))
         hot = pieces.join(crowded, "anchor", "left_semi").withColumn("digest", F.sha2("text", 256))
         firsts = stage(hot.groupBy("digest").agg(F.min(place).alias("first")), "firsts")
-        marked = hot.join(firsts, "digest").drop("digest")
+        judged = hot.join(firsts, "digest").withColumn("text", F.when(~later, F.col("text")))
+        marked = stage(judged.drop("digest"), "crowded-pieces")
         repeats.append(marked.where(later))
         pieces = marked.where(~later).select(pieces.columns)
         if winnowing.anchor == winnowing.window:
             break
         winnowing = winnowing.lengthened()
         pieces = stage(pieces.mapInArrow(winnowing.cut, _PIECES), "pieces")
-    end = (F.col("start") + F.col("length")).alias("end")
+    end = (F.col("start") + F.col("length") + F.col("echo")).alias("end")
     return stack([*groups, pieces]), stack(repeats).select("text_no", "start", end, *source)
 
 
@@ -151,7 +173,8 @@ def _first_pieces(texts: DataFrame, size: int, winnowing: Winnowing) -> DataFram
     anchors = recurring_keys(texts, winnowing.anchors, expected)
     wanted = stage(anchors.groupBy("text_no").agg(F.collect_set("key").alias("wanted")), "anchors")
     joined = texts.join(wanted, "text_no")
-    whole = joined.withColumns({"doc_id": seniority(), "start": F.lit(0).cast("long")})
+    zeros = dict.fromkeys(["start", "echo"], F.lit(0).cast("long"))
+    whole = joined.withColumns({"doc_id": seniority(), **zeros})
     return whole.drop("digest").mapInArrow(winnowing.cut, _PIECES)
 
 

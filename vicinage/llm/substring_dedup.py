@@ -21,8 +21,8 @@ def repeated_passages(docs: DataFrame, window: int = 50, crowd: int = 1024) -> D
     """The maximal passages of `window` words or more that an earlier document already holds.
 
     Words `start` to `end` of `doc_id` first appeared in `source_id` from word `source_start` on.
-    Exact copies of a text are represented by their smallest id. Words, and odd rows, are as in
-    `remove_repeated_passages`.
+    A passage that keeps repeating itself may be longer than its source. Exact copies of a text are
+    represented by their smallest id. Words, and odd rows, are as in `remove_repeated_passages`.
     """
     texts, size = distinct_texts(docs)
     passages = _maximal_repeats(texts, size, window, crowd)
@@ -94,7 +94,7 @@ def _extend_seeds(window: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
         {
             "text_no": pieces["text_no"].take(rows),
             "start": start,
-            "end": start + counts[matched] + window - 1,
+            "end": start + counts[matched] + window - 1 + pieces["echo"].to_numpy()[rows],
             "source_id": ids[source],
             "source_start": (starts + seeds)[source] - before,
         }

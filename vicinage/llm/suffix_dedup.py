@@ -69,6 +69,6 @@ def _later_strings(window: int, pieces: pa.RecordBatch) -> pa.RecordBatch:
         {
             "text_no": pieces["text_no"].take(rows),
             "start": edges[::2] + shift,
-            "end": edges[1::2] + shift + window - 1,
+            "end": edges[1::2] + shift + window - 1 + pieces["echo"].to_numpy()[rows],
         }
     )

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, edited, in_order, prose, repetitive_rows, words
+from vicinage.llm import jaccard
 from vicinage.llm.arrays import Ragged
 from vicinage.llm.jaccard import BLOCK_SHINGLES, drop_near_copies, similar_pairs, similarity_classes
 from vicinage.llm.signatures import HASH_BITS, PartEnum
@@ -62,6 +63,28 @@ def test_classes_equal_brute_force_whatever_the_block_size(spark, block):
     assert in_order(found) == in_order(expected)
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_similar_families_are_compared_only_where_they_may_link(spark, monkeypatch, bridged):
+    own, opened, tiles = words(234, "families"), set(), jaccard._tiles
+    texts = [[*own[at : at + 204], f"end{at}-{n}"] for at in (0, 28) for n in range(150)]
+    # One text is close to the second family without a link; the bridge links with both.
+    texts += [[*own[44:222], *words(26, "stray")], *[own[14:218]] * bridged]
+    rows = list(enumerate(map(" ".join, texts)))
+
+    def watched_tiles(members, grids):
+        sides = members.groupBy("circle").agg({"doc_id": "min"}).join(members, "circle")
+        assert not sides.where("`min(doc_id)` < 150 AND doc_id BETWEEN 150 AND 299").isEmpty()
+        opened.update(row.doc_id for row in members.where("is_open").collect())
+        return tiles(members, grids)
+
+    monkeypatch.setattr(jaccard, "_tiles", watched_tiles)
+    found = similarity_classes(documents(spark, rows), block=8000).select("doc_id", "component_id")
+    expected = [(row[0], smallest_id(members)) for members in classes(rows) for row in members]
+    assert in_order(found.collect()) == in_order(expected)
+    assert len({first for _, first in expected}) == 3 - bridged
+    assert bridged or len(opened) <= 1
+
+
 def test_every_link_between_different_texts_is_listed(spark):
     rows = list(enumerate(dict.fromkeys(text for _, text in corpus() if text)))
     found = similar_pairs(documents(spark, rows), block=1000).collect()

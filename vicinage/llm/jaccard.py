@@ -22,7 +22,7 @@ from vicinage.llm.recurring import recurring_keys
 from vicinage.llm.signatures import BANDS, HASH_BITS, PartEnum, shingle_sets
 from vicinage.llm.staging import distinct_texts, id_and_text, stage, stage_and_sum, text_digest
 from vicinage.operators.components import Forest, connected_components
-from vicinage.operators.selection import first_per_key
+from vicinage.operators.selection import attach, first_per_key
 
 # A block holds about this many shingles, and at most about this many sets.
 BLOCK_SHINGLES = 1 << 18
@@ -80,7 +80,9 @@ def similar_pairs(
     """
     texts, size = distinct_texts(docs)
     members = _circles(texts, size, PartEnum(width, percent), block)
-    tiles = _tiles(members.withColumn("is_open", F.lit(True)), block)
+    members = members.withColumn("is_open", F.lit(True))
+    grids, _ = _grids(members, block)
+    tiles = _tiles(members, grids)
     schema = "node long, parent long, doc_id long, other_id long, similarity double"
     links = tiles.applyInArrow(lambda tile: _all_links(tile, percent), schema)
     return links.distinct().drop("node", "parent")
@@ -132,8 +134,9 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
     """The connected components of all links, verifying only those that can still matter.
 
     Each block of a circle is first verified on its own, together with the circle's most central
-    text. That joins most of a large group of near copies in linear time. Only the texts that it
-    leaves apart are then compared with the other blocks.
+    text. That joins most of a large family of near copies in linear time. If the texts that it
+    leaves apart fill several blocks, they are dealt anew, which joins the circle's other families.
+    Only the texts that may still link two components are then compared with the other blocks.
     """
 
     def spanning_links(tiles: GroupedData) -> DataFrame:
@@ -151,13 +154,28 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
     if not count:
         return roots
 
-    crowd = members.join(large, "circle")
-    for end in ("text_no", "hub"):
-        found = crowd.join(roots.withColumnRenamed("node", end), end, "left")
-        crowd = found.withColumn(f"root_of_{end}", F.coalesce("parent", end)).drop("parent")
-    crowd = crowd.withColumn("is_open", F.col("root_of_text_no") != F.col("root_of_hub"))
-    late = spanning_links(_tiles(_linkable(crowd, percent), block))
-    return connected_components(roots.union(late))
+    crowd = _linkable(_with_roots(members, large, roots), percent)
+    grids, extra_rows = _grids(crowd, block)
+    if extra_rows:
+        apart = crowd.where("is_open").join(grids.where("height > 1"), "circle")
+        tile = F.pmod(F.xxhash64("circle", "text_no"), "height")
+        blocks = apart.select("circle", tile.alias("tile"), "text_no", "shingles")
+        roots = connected_components(roots.union(spanning_links(blocks.groupBy("circle", "tile"))))
+        crowd = _close_families(stage(_with_roots(crowd, large, roots), "crowds"), percent, block)
+        grids, _ = _grids(crowd, block)
+    return connected_components(roots.union(spanning_links(_tiles(crowd, grids))))
+
+
+def _with_roots(members: DataFrame, large: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of `large` circles with their `root`. Those apart from the hub are `is_open`."""
+
+    def rooted(rows: DataFrame, node: str, name: str) -> DataFrame:
+        found = rows.join(roots.withColumnRenamed("node", node), node, "left")
+        return found.withColumn(name, F.coalesce("parent", node)).drop("parent")
+
+    hubs = stage(rooted(large, "hub", "hub_root").select("circle", "hub_root"), "hubs")
+    crowd = rooted(members.join(hubs, "circle"), "text_no", "root")
+    return crowd.withColumn("is_open", F.col("root") != F.col("hub_root")).drop("hub_root")
 
 
 def _linkable(members: DataFrame, percent: int) -> DataFrame:
@@ -169,14 +187,53 @@ def _linkable(members: DataFrame, percent: int) -> DataFrame:
     return stage(counted.where(100 * F.col("count") >= percent * F.col("size")), "linkable")
 
 
+def _close_families(crowd: DataFrame, percent: int, block: int) -> DataFrame:
+    """Close the texts of each family that cannot link with any other family of their circle.
+
+    A family is the hub's component, or one that fills more than a block. Texts of two families
+    have only mixed shingles in common, which several families hold, and each adds all its other
+    shingles to the union. Texts outside the families stay open, so they still meet every text.
+    """
+
+    @F.arrow_udf("array<long>")
+    def as_numbers(shingles: pa.Array) -> pa.Array:
+        sets = Ragged.of_bytes(shingles, "i8")
+        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values)
+
+    family, member, shingle = ["circle", "root"], ["circle", "text_no"], ["circle", "shingle"]
+    sized = crowd.groupBy(*family, "is_open").agg(_blocks(block).alias("blocks"))
+    families = stage(sized.where("blocks > 1 OR NOT is_open").select(family), "families")
+    kin, loners = (crowd.join(families, family, how) for how in ("left_semi", "left_anti"))
+
+    held = kin.select(*member, "root", "size", F.explode(as_numbers("shingles")).alias("shingle"))
+    holders = held.groupBy(shingle).agg((F.min("root") < F.max("root")).alias("is_mixed"))
+    mixed = attach(held, holders.where("is_mixed").select(shingle), shingle)
+    counted = stage(mixed.groupBy(*member, "size").count(), "overlaps")
+    fewest = counted.groupBy("circle").agg(F.min(F.col("size") - F.col("count")).alias("unmixed"))
+    may_link = 100 * F.col("count") >= percent * (F.col("size") + F.col("unmixed"))
+    doubtful = attach(counted, fewest, "circle").where(may_link).select(*member, "unmixed")
+
+    still_open = F.col("is_open") & F.isnotnull("unmixed")
+    judged = attach(kin, doubtful, member, "left").withColumn("is_open", still_open)
+    return stage(judged.drop("unmixed").unionByName(loners), "crowds")
+
+
 def _blocks(block: int, counted: Column | bool = True) -> Column:
     return F.ceil(F.sum(F.when(F.lit(counted), F.col("weight"))) / block)
 
 
-def _tiles(members: DataFrame, block: int) -> GroupedData:
-    """Groups of about two blocks, in which each `is_open` text meets all others of its circle."""
+def _grids(members: DataFrame, block: int) -> tuple[DataFrame, int]:
+    """Per circle, a row for each block of open texts and a column for each block of all texts.
+
+    Also returns how many rows the grids have beyond their first.
+    """
     sides = _blocks(block, F.col("is_open")).alias("height"), _blocks(block).alias("width")
-    grids = stage(members.groupBy("circle").agg(*sides).where("height > 0"), "grids")
+    grids = members.groupBy("circle").agg(*sides).where("height > 0")
+    return stage_and_sum(grids, "grids", F.col("height") - 1)
+
+
+def _tiles(members: DataFrame, grids: DataFrame) -> GroupedData:
+    """Groups of about two blocks, in which each `is_open` text meets all others of its circle."""
     lot, height, width = F.xxhash64("text_no"), F.col("height"), F.col("width")
     column = F.sequence(F.pmod(lot, width), height * width - 1, width)
     row = F.sequence(F.pmod(lot, height) * width, (F.pmod(lot, height) + 1) * width - 1)

@@ -154,27 +154,23 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
     if not count:
         return roots
 
-    crowd = _linkable(_with_roots(members, large, roots), percent)
+    crowd = _linkable(_with_roots(members.join(large, "circle"), roots), percent)
     grids, extra_rows = _grids(crowd, block)
     if extra_rows:
         apart = crowd.where("is_open").join(grids.where("height > 1"), "circle")
         tile = F.pmod(F.xxhash64("circle", "text_no"), "height")
         blocks = apart.select("circle", tile.alias("tile"), "text_no", "shingles")
         roots = connected_components(roots.union(spanning_links(blocks.groupBy("circle", "tile"))))
-        crowd = _close_families(stage(_with_roots(crowd, large, roots), "crowds"), percent, block)
+        crowd = _close_families(stage(_with_roots(crowd, roots), "crowds"), percent, block)
         grids, _ = _grids(crowd, block)
     return connected_components(roots.union(spanning_links(_tiles(crowd, grids))))
 
 
-def _with_roots(members: DataFrame, large: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of `large` circles with their `root`. Those apart from the hub are `is_open`."""
-
-    def rooted(rows: DataFrame, node: str, name: str) -> DataFrame:
-        found = rows.join(roots.withColumnRenamed("node", node), node, "left")
-        return found.withColumn(name, F.coalesce("parent", node)).drop("parent")
-
-    hubs = stage(rooted(large, "hub", "hub_root").select("circle", "hub_root"), "hubs")
-    crowd = rooted(members.join(hubs, "circle"), "text_no", "root")
+def _with_roots(crowd: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each text with the `root` of its component. Those apart from their `hub` are `is_open`."""
+    for end, name in (("text_no", "root"), ("hub", "hub_root")):
+        found = crowd.join(roots.withColumnRenamed("node", end), end, "left")
+        crowd = found.withColumn(name, F.coalesce("parent", end)).drop("parent")
     return crowd.withColumn("is_open", F.col("root") != F.col("hub_root")).drop("hub_root")
 
 

@@ -83,6 +83,22 @@ def test_deleted_keys_stay_hidden_until_added_again_and_failed_changes_are_unsee
     assert saved_keys() == list(range(70))
 
 
+def test_compaction_keeps_the_entries_and_earlier_readers_but_not_the_join(spark, tmp_path):
+    items = vector_table(spark, ITEMS[:100])
+    index = CellIndex.build(items.where(F.col("key") < 50), "key", str(tmp_path))
+    index.add(items)
+    index.delete(spark.range(40, 60).toDF("key"))
+    before = index.entries()
+    index.compact()
+    files = set(tmp_path.rglob("*"))
+    index.compact()
+    assert set(tmp_path.rglob("*")) == files
+    after = CellIndex.load(spark, str(tmp_path)).entries()
+    assert "Join" in plan_of(before) and "Join" not in plan_of(after)
+    assert tuples(after, *after.columns) == tuples(before, *after.columns)
+    assert after.count() == index.cells.sizes.sum() == 80
+
+
 def test_rows_outside_the_starting_sample_move_the_centres(spark):
     vectors = clustered(20_000, 4)
     learned = cells.learn_cells(vector_table(spark, vectors), ["key"], len(vectors), 1)

@@ -130,6 +130,16 @@ class CellIndex:
             after = replace(version, deletions=[*version.deletions, name], deleted_bytes=size)
             self._publish(after, recall)
 
+    def compact(self, recall: float = _RECALL) -> None:
+        """Fold appends and deletions into one part, so that a search reads few files and no join.
+
+        Earlier files stay, for readers of earlier versions.
+        """
+        version = self._version
+        if len(version.parts) > 1 or version.deletions:
+            newest = self._with_entries(self.entries().drop(_SHARD)).parts[-1:]
+            self._publish(replace(version, parts=newest, deletions=(), deleted_bytes=0), recall)
+
     def search(self, queries: DataFrame, key: str, k: int) -> DataFrame:
         """`k` near entries per query, or all if there are fewer, ranked by true distance."""
         routed = route(queries, self.cells, self._probes_for(k), k)

@@ -77,6 +77,7 @@ def test_two_similar_families_are_compared_only_where_they_may_link(spark, monke
         opened.update(row.doc_id for row in members.where("is_open").collect())
         return tiles(members, grids)
 
+    monkeypatch.setattr(jaccard, "_CHEAP_ROWS", 1)
     monkeypatch.setattr(jaccard, "_tiles", watched_tiles)
     found = similarity_classes(documents(spark, rows), block=8000).select("doc_id", "component_id")
     expected = [(row[0], smallest_id(members)) for members in classes(rows) for row in members]

@@ -27,6 +27,8 @@ from vicinage.operators.selection import attach, first_per_key
 # A block holds about this many shingles, and at most about this many sets.
 BLOCK_SHINGLES = 1 << 18
 _BLOCK_SETS = 256
+# Each row of a grid costs a pass over its circle. Closing families costs about this many passes.
+_CHEAP_ROWS = 16
 
 
 def similarity_classes(
@@ -135,7 +137,7 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
 
     Each block of a circle is first verified on its own, together with the circle's most central
     text. That joins most of a large family of near copies in linear time. If the texts that it
-    leaves apart fill several blocks, they are dealt anew, which joins the circle's other families.
+    leaves apart fill many blocks, they are dealt anew, which joins the circle's other families.
     Only the texts that may still link two components are then compared with the other blocks.
     """
 
@@ -221,11 +223,11 @@ def _blocks(block: int, counted: Column | bool = True) -> Column:
 def _grids(members: DataFrame, block: int) -> tuple[DataFrame, int]:
     """Per circle, a row for each block of open texts and a column for each block of all texts.
 
-    Also returns how many rows the grids have beyond their first.
+    Also returns how many rows the grids have beyond the cheap ones.
     """
     sides = _blocks(block, F.col("is_open")).alias("height"), _blocks(block).alias("width")
     grids = members.groupBy("circle").agg(*sides).where("height > 0")
-    return stage_and_sum(grids, "grids", F.col("height") - 1)
+    return stage_and_sum(grids, "grids", F.greatest(F.col("height") - _CHEAP_ROWS, F.lit(0)))
 
 
 def _tiles(members: DataFrame, grids: DataFrame) -> GroupedData:

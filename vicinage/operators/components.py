@@ -52,6 +52,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return held
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of `connected_components` after further `links` between its smallest nodes.
+
+    Only the new links are flattened. All other nodes follow their component in one join.
+    """
+    merges = connected_components(links)
+    moved = attach(components, merges.toDF("parent", "lowest"), "parent", "left")
+    followers = moved.select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return checkpoint(followers.union(merges))
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for links in batches:
         forest = Forest(pa.chunked_array([links["node"], links["parent"]]))

@@ -21,7 +21,7 @@ from vicinage.llm.arrays import Ragged, by_text_size, number_values
 from vicinage.llm.recurring import recurring_keys
 from vicinage.llm.signatures import BANDS, HASH_BITS, PartEnum, shingle_sets
 from vicinage.llm.staging import distinct_texts, id_and_text, stage, stage_and_sum, text_digest
-from vicinage.operators.components import Forest, connected_components
+from vicinage.operators.components import Forest, connected_components, merge_components
 from vicinage.operators.selection import attach, first_per_key
 
 # A block holds about this many shingles, and at most about this many sets.
@@ -82,7 +82,7 @@ def similar_pairs(
     """
     texts, size = distinct_texts(docs)
     members = _circles(texts, size, PartEnum(width, percent), block)
-    members = members.withColumn("is_open", F.lit(True))
+    members = members.withColumns({"root": F.col("text_no"), "is_open": F.lit(True)})
     grids, _ = _grids(members, block)
     tiles = _tiles(members, grids)
     schema = "node long, parent long, doc_id long, other_id long, similarity double"
@@ -139,6 +139,7 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
     text. That joins most of a large family of near copies in linear time. If the texts that it
     leaves apart fill many blocks, they are dealt anew, which joins the circle's other families.
     Only the texts that may still link two components are then compared with the other blocks.
+    Later passes report links between components, so they never repeat what is already known.
     """
 
     def spanning_links(tiles: GroupedData) -> DataFrame:
@@ -151,7 +152,7 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.array(F.pmod(F.xxhash64("text_no"), "blocks"))
     tile = F.explode(F.when(F.col("text_no") == F.col("hub"), every_block).otherwise(own_block))
-    blocks = shaped.select("circle", tile.alias("tile"), "text_no", "shingles")
+    blocks = shaped.select("circle", tile.alias("tile"), F.col("text_no").alias("root"), "shingles")
     roots = connected_components(spanning_links(blocks.groupBy("circle", "tile")))
     if not count:
         return roots
@@ -161,11 +162,11 @@ def _connect(members: DataFrame, percent: int, block: int) -> DataFrame:
     if extra_rows:
         apart = crowd.where("is_open").join(grids.where("height > 1"), "circle")
         tile = F.pmod(F.xxhash64("circle", "text_no"), "height")
-        blocks = apart.select("circle", tile.alias("tile"), "text_no", "shingles")
-        roots = connected_components(roots.union(spanning_links(blocks.groupBy("circle", "tile"))))
+        blocks = apart.select("circle", tile.alias("tile"), "root", "shingles")
+        roots = merge_components(roots, spanning_links(blocks.groupBy("circle", "tile")))
         crowd = _close_families(stage(_with_roots(crowd, roots), "crowds"), percent, block)
         grids, _ = _grids(crowd, block)
-    return connected_components(roots.union(spanning_links(_tiles(crowd, grids))))
+    return merge_components(roots, spanning_links(_tiles(crowd, grids)))
 
 
 def _with_roots(crowd: DataFrame, roots: DataFrame) -> DataFrame:
@@ -237,7 +238,7 @@ def _tiles(members: DataFrame, grids: DataFrame) -> GroupedData:
     row = F.sequence(F.pmod(lot, height) * width, (F.pmod(lot, height) + 1) * width - 1)
     tile = F.explode(F.when(F.col("is_open"), F.array_union(row, column)).otherwise(column))
     tiled = members.join(grids, "circle").select(
-        "circle", tile.alias("tile"), "text_no", "doc_id", "shingles"
+        "circle", tile.alias("tile"), "root", "doc_id", "shingles"
     )
     return tiled.groupBy("circle", "tile")
 
@@ -271,19 +272,19 @@ def _verify(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _span(tile: pa.Table, percent: int) -> pa.Table:
-    """Fewer links than the tile has rows, which connect the same texts as all its links."""
-    forest = Forest(tile["text_no"])
+    """Fewer links than the tile has rows, which connect the same components as all its links."""
+    forest = Forest(tile["root"])
     forest.link(*_verify(tile, percent)[:2])
     return pa.table(forest.links())
 
 
 def _all_links(tile: pa.Table, percent: int) -> pa.Table:
-    tile = tile.sort_by([("doc_id", "ascending"), ("text_no", "ascending")])
+    tile = tile.sort_by([("doc_id", "ascending"), ("root", "ascending")])
     left, right, similarity = _verify(tile, percent)
     return pa.table(
         {
-            "node": tile["text_no"].take(left),
-            "parent": tile["text_no"].take(right),
+            "node": tile["root"].take(left),
+            "parent": tile["root"].take(right),
             "doc_id": tile["doc_id"].take(left),
             "other_id": tile["doc_id"].take(right),
             "similarity": similarity,

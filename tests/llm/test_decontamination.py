@@ -1,10 +1,13 @@
+import random
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, in_order, prose, with_clashing_columns, words
 from vicinage.llm.alignment import align
-from vicinage.llm.decontamination import drop_contaminated, find_contamination
+from vicinage.llm.decontamination import Rules, drop_contaminated, find_contamination
 
 # A test item that is made up, like the documents around it.
 ITEM = words(30, "item")
@@ -54,6 +57,39 @@ def test_verbatim_and_edited_copies_are_caught_and_clean_documents_are_not(spark
     assert in_order(kept) == in_order(documents(spark, clean).collect())
 
 
+@pytest.mark.parametrize(
+    ("copy", "variants"),
+    [
+        (ITEM[:15], 1),
+        ([word if place % 4 else "changed" for place, word in enumerate(ITEM, 1)], 1000),
+    ],
+    ids=["shortened_in_equal_texts", "edited_in_different_texts"],
+)
+def test_a_copy_in_a_third_of_the_rows_is_caught(spark, copy, variants):
+    leaks = [(n, f"{prose(20, n % variants)} {' '.join(copy)}") for n in range(1000)]
+    docs = documents(spark, leaks + [(n, prose(40, n)) for n in range(1000, 3000)])
+    found = find_contamination(docs, items(spark, [(1, " ".join(ITEM))])).collect()
+    assert sorted(row.doc_id for row in found) == list(range(1000))
+
+
+def test_every_copy_that_keeps_a_seed_is_caught_when_all_words_are_common(spark):
+    chance = random.Random(0)
+    wordings = [words(size, size, vocabulary=60) for size in (3, 7, 16, 40, 260)]
+    rows, expected = [], set()
+    for n in range(300):
+        item = wordings[n % len(wordings)]
+        kept = chance.randrange(len(item) - 2)
+        edits = [chance.choice([[word], [word], [word, "x"], ["x"], []]) for word in item]
+        edits[kept : kept + 3] = [[word] for word in item[kept : kept + 3]]
+        text = [word for edit in edits[max(kept - 15, 0) : kept + 18] for word in edit]
+        rows.append((n, " ".join(text)))
+        if (score := best_score(item, text)) >= Rules().least_score(len(item)):
+            expected.add((n, n % len(wordings), score))
+    docs = documents(spark, [*rows, (-1, " ".join(f"w{n} x " * 2000 for n in range(60)))])
+    found = find_contamination(docs, items(spark, list(enumerate(map(" ".join, wordings)))))
+    assert len(expected) > 100 and expected <= {row[:3] for row in found.collect()}
+
+
 def test_empty_tables_give_no_findings(spark):
     assert find_contamination(documents(spark, []), items(spark, [(1, "a b c d")])).collect() == []
     assert find_contamination(documents(spark, [(1, "a b c d")]), items(spark, [])).collect() == []

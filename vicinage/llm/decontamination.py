@@ -1,7 +1,8 @@
 """Finding test items in training documents, also where they were edited or reworded.
 
-Rare word n-grams of the items are seeds. They are joined to the n-grams of the corpus, and the
-passage around each hit is aligned with the item. Only such passages are ever shuffled.
+The word n-grams of the items are seeds. They are joined to the n-grams of the corpus, and the
+passage around each hit is aligned with the item: always for a rare seed, and for a common one
+unless the words around it prove that no copy runs through it. Only such passages are ever shuffled.
 """
 
 from collections.abc import Iterator
@@ -15,15 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.llm.alignment import MATCH, align
-from vicinage.llm.arrays import Ragged, by_text_size, changes, ranges
+from vicinage.llm.alignment import GAP, MATCH, MISMATCH, align
+from vicinage.llm.arrays import Ragged, by_text_size, changes, ranges, slices
 from vicinage.llm.staging import row_key, stage
-from vicinage.llm.words import ngram_hashes, plain_words, split_words
+from vicinage.llm.words import ngram_hashes, plain_words, scramble, split_words
 from vicinage.operators.aggregates import sum_batches
 from vicinage.operators.ranking import top_k
 
-# Two tables of fixed size reach every executor: word counts by hash, and a bit per seed hash.
-_COUNT_BITS, _FILTER_BITS = 18, 25
+# Three tables of fixed size reach every executor: word counts by hash, a bit per seed hash, and
+# a byte per clue to what surrounds a seed in its item.
+_COUNT_BITS, _FILTER_BITS, _CLUE_BITS = 18, 25, 22
+_NO_CLUE = 255
+_SEEDS = "seed long, item long, item_words long, clues array<struct<slot: int, value: short>>"
 _KEY = "key struct<doc_id: long, version: long>"
 _PASSAGES = f"{_KEY}, offset long, text binary, hits array<struct<seed: long, place: long>>"
 _ALIGNMENTS = f"{_KEY}, item long, score long, similarity double, start long, end long"
@@ -35,11 +39,14 @@ _STRETCH = 3
 class Rules:
     """What counts as a seed, and as a copy.
 
-    A seed is a run of `seed_words` words that the corpus's word frequencies would put at a given
-    place with a chance below `rarity`; an item's rarest run always is one. An alignment scores 2
-    for each equal word, and -1 for each changed, added or missing one. It is a copy if it scores
-    as much as a verbatim `share` of the item, but no fewer than `least_words` (or the whole item)
-    are ever enough, and `enough_words` always are.
+    Every run of `seed_words` words of an item is a seed, and a copy that keeps one is found however
+    common its words are. A seed is rare, and its hits are aligned without a look at their
+    surroundings, if the corpus's word frequencies would put it at a given place with a chance
+    below `rarity`.
+
+    An alignment scores 2 for each equal word, and -1 for each changed, added or missing one. It is
+    a copy if it scores as much as a verbatim `share` of the item, but no fewer than `least_words`
+    (or the whole item) are ever enough, and `enough_words` always are.
     """
 
     seed_words: int = 3
@@ -83,9 +90,9 @@ def _copies(docs: DataFrame, items: DataFrame, rules: Rules) -> DataFrame:
     counts = sum_batches(corpus.select("text"), _count_words, (1 << _COUNT_BITS,))
     surprise = np.log((counts.sum() + len(counts)) / (counts + 1)).astype(np.float32)
     pick = partial(_pick_seeds, surprise, rules)
-    seeds = stage(wordings.mapInArrow(pick, "seed long, item long, item_words long"), "seeds")
+    seeds = stage(wordings.mapInArrow(pick, _SEEDS), "seeds")
     reach = _STRETCH * (seeds.agg(F.max("item_words")).first()[0] or 0)
-    scan = partial(_scan, _bit_filter(seeds), rules.seed_words, reach)
+    scan = partial(_scan, _bit_filter(seeds), _clue_table(seeds), rules.seed_words, reach)
     passages, passage = stage(corpus.mapInArrow(scan, _PASSAGES), "passages"), ["key", "offset"]
     hits = passages.select(*passage, F.inline("hits")).join(seeds, "seed")
 
@@ -113,24 +120,54 @@ def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
 def _pick_seeds(
     surprise: np.ndarray, rules: Rules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Rarity goes by single words, so an item stays findable however often it has leaked."""
-    for batch in by_text_size(batches):
+    """Every n-gram of every item, with the clues by which its hits are judged."""
+    for batch in by_text_size(batches, 1 << 15):
         words = plain_words(batch["text"]).hashes()
         grams = ngram_hashes(words, rules.seed_words)
-        firsts = ranges(words.bounds[:-1], grams.sizes)
+        firsts, rows = ranges(words.bounds[:-1], grams.sizes), grams.rows
         by_word = surprise[_slots(words.values, _COUNT_BITS)].astype(np.float64)
         rarity = sum(by_word[firsts + step] for step in range(rules.seed_words))
-        needed = np.minimum(Ragged(rarity, grams.bounds).reduce(np.maximum), -np.log(rules.rarity))
-        seeds = grams.keep(rarity >= needed[grams.rows]).distinct()
+        # Distances in a long item do not fit a byte, so all of its hits are aligned.
+        common = (rarity < -np.log(rules.rarity)) & (words.sizes[rows] < _NO_CLUE)
+        least = np.array([min(rules.least_score(size), _NO_CLUE) for size in words.sizes])
         yield pa.record_batch(
             {
-                "seed": seeds.values.view(np.int64),
-                "item": batch["item"].take(seeds.rows),
-                "item_words": words.sizes[seeds.rows],
+                "seed": grams.values.view(np.int64),
+                "item": batch["item"].take(rows),
+                "item_words": words.sizes[rows],
+                "clues": _clues(words, grams, np.ceil(least[rows]) * common, rules.seed_words),
             }
         )
 
 
+def _clues(words: Ragged, seeds: Ragged, needed: np.ndarray, seed_words: int) -> pa.ListArray:
+    """Per seed: the score `needed` of a hit and, unless that is 0, how far off each word lies."""
+    firsts, rows = ranges(words.bounds[:-1], seeds.sizes), seeds.rows
+    sizes = np.where(needed > 0, words.sizes[rows] - seed_words, 0)
+    owners, others = np.repeat(np.arange(len(rows)), sizes), ranges(words.bounds[rows], sizes)
+    after = others >= firsts[owners]
+    near = _word_slots(seeds.values[owners], after, words.values[others + after * seed_words])
+    starts = np.cumsum(sizes) - sizes
+    slots = np.insert(near, starts, _slots(seeds.values, _CLUE_BITS))
+    values = np.insert(np.abs(others - firsts[owners]) + after, starts, needed)
+    clues = pa.record_batch({"slot": slots.astype(np.int32), "value": values.astype(np.int16)})
+    bounds = Ragged.of_sizes(slots, sizes + 1).bounds
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), clues.to_struct_array())
+
+
+def _word_slots(seeds: np.ndarray, after: np.ndarray | bool, words: np.ndarray) -> np.ndarray:
+    return _slots(scramble(seeds + after) ^ words, _CLUE_BITS)
+
+
+def _clue_table(seeds: DataFrame) -> np.ndarray:
+    """The smallest clue of each slot, so that a collision can only let more hits pass."""
+    clues = seeds.select(F.inline("clues"))
+    filled = clues.groupBy("slot").agg(F.min("value").alias("value")).toArrow()
+    table = np.full(1 << _CLUE_BITS, _NO_CLUE, np.uint8)
+    table[filled["slot"].to_numpy()] = filled["value"].to_numpy()
+    return table
+
+
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
     """A bit for each slot that holds a seed. It only spares the join n-grams that cannot match."""
     slot = F.shiftrightunsigned("seed", 64 - _FILTER_BITS).alias("slot")
@@ -141,17 +178,58 @@ def _bit_filter(seeds: DataFrame) -> np.ndarray:
     return cells
 
 
+def _may_be_copy(
+    clues: np.ndarray,
+    words: Ragged,
+    seeds: np.ndarray,
+    places: np.ndarray,
+    seed_words: int,
+    reach: int,
+) -> np.ndarray:
+    """Marks the hits at which an upper bound of the score reaches what their seed needs.
+
+    An alignment that runs `r` words beyond the seed, in the text or the item, can only pair words
+    that lie within `r` of it in both, and pays for the rest of those `r`.
+    """
+    needed = clues[_slots(seeds, _CLUE_BITS)]
+    ceiling = np.full(len(seeds), MATCH * seed_words)
+    unsure = np.flatnonzero(ceiling < needed)
+    steps, penalty = np.arange(1, min(reach, _STRETCH * _NO_CLUE) + 1), max(MISMATCH, GAP)
+    width = len(steps) + 1
+    for part in slices(np.full(len(unsure), width), 1 << 16):
+        hits = unsure[part]
+        at = places[hits, None]
+        rows = np.searchsorted(words.bounds, at, "right") - 1
+        for after, around in ((False, at - steps), (True, at + seed_words - 1 + steps)):
+            nearby = words.values.take(around, mode="clip")
+            distances = clues[_word_slots(seeds[hits, None], after, nearby)]
+            inside = (around >= words.bounds[rows]) & (around < words.bounds[rows + 1])
+            hit, step = np.nonzero(inside & (distances < min(width, _NO_CLUE)))
+            radii = np.maximum(distances[hit, step], steps[step])
+            paired = np.bincount(hit * width + radii, minlength=len(hits) * width)
+            gains = (MATCH - penalty) * paired.reshape(-1, width).cumsum(axis=1)
+            ceiling[hits] += (gains + penalty * np.arange(width)).max(axis=1)
+    return ceiling >= needed
+
+
 def _scan(
-    cells: np.ndarray, seed_words: int, reach: int, batches: Iterator[pa.RecordBatch]
+    cells: np.ndarray,
+    clues: np.ndarray,
+    seed_words: int,
+    reach: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The passages within `reach` words of n-grams that pass the filter, with those n-grams."""
+    """The passages within `reach` words of n-grams that may lie in a copy, with those n-grams."""
     for batch in by_text_size(batches):
         words = plain_words(batch["text"])
-        grams = ngram_hashes(words.hashes(), seed_words)
+        hashes = words.hashes()
+        grams = ngram_hashes(hashes, seed_words)
         slots = _slots(grams.values, _FILTER_BITS)
         passing = np.flatnonzero(cells[slots >> 6] >> (slots & 63) & 1)
         rows = np.searchsorted(grams.bounds, passing, "right") - 1
         places = passing - grams.bounds[rows] + words.bounds[rows]
+        possible = _may_be_copy(clues, hashes, grams.values[passing], places, seed_words, reach)
+        passing, rows, places = passing[possible], rows[possible], places[possible]
 
         opening = changes(rows) | (np.diff(places, prepend=0) > reach)
         bounds, rows = np.append(np.flatnonzero(opening), len(places)), rows[opening]

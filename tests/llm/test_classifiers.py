@@ -45,6 +45,18 @@ def test_languages_are_learned_also_rare_ones_and_doubt_is_rejected(spark):
     assert foreign.lang in model.languages and foreign.rejected
 
 
+def test_every_word_of_a_long_training_text_is_learned(spark):
+    chance = random.Random(0)
+    once = {
+        lang: ["".join(chance.choices(letters, k=8)) for _ in range(20)]
+        for lang, letters in {"aa": "bcdefghj", "bb": "npqrsvwx"}.items()
+    }
+    rows = [(lang, "kalomi " * 20_000 + " ".join(own)) for lang, own in once.items()]
+    model = train_language_model(spark.createDataFrame(rows, "lang string, text string"))
+    found = identified(spark, model, once["aa"] + once["bb"])
+    assert [own.lang for own in found] == ["aa"] * 20 + ["bb"] * 20
+
+
 def test_without_examples_every_language_is_undetermined(spark):
     model = train_language_model(spark.createDataFrame([], "lang string, text string"))
     assert identified(spark, model, ["kalomi"]) == [("und", 0.0, True)]

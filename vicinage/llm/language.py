@@ -1,8 +1,9 @@
 """Language identification with averaged subword embeddings (Joulin et al., EACL 2017)."""
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ UNDETERMINED = "und"
 # Subwords are the byte n-grams of a word between two spaces, hashed into 2 ** 16 embeddings.
 _ORDERS = np.array([2, 3, 4, 5])
 _BUCKET_BITS, _DIMENSION = 16, 16
-# A training example is this many subwords, of words that are drawn from all over its text.
-_EXAMPLE_SUBWORDS = 512
-_STEPS, _STEP_EXAMPLES, _STEP_SUBWORDS, _RATE = 1500, 16, 96, 0.5
+_STEPS, _STEP_EXAMPLES, _RATE = 1500, 16, 0.5
+# Besides whole texts, calibration sees excerpts of so many subwords, which stand for short texts.
+_EXCERPTS = (8, 32, 128, 512)
+_EXAMPLES = "lang string, counts binary, excerpt binary"
 
 
 @dataclass(frozen=True)
@@ -53,24 +55,26 @@ def train_language_model(
     Four fifths of them train the model. The rest calibrate its scores, and set the threshold at
     which accepted answers are right with this `precision`. Rows without a language or without a
     letter teach nothing, and repeated rows count once.
+
+    A sampled text takes part with the counts of all its subwords, however long it is.
     """
     labelled = docs.select("lang", "text").where(F.isnotnull("lang"))
     sizes, count = stage_and_sum(labelled.groupBy("lang").count(), "languages")
     quota = sample_rows / max(count, 1)
     drawn = labelled.join(sizes, "lang").where(lot(["text"], seed) * F.col("count") < quota)
     examples = drawn.select("lang", "text", F.xxhash64("text").alias("seed")).mapInArrow(
-        _draw_examples, "lang string, size long, subwords binary"
+        _make_examples, _EXAMPLES
     )
     sample = bounded_sample(stage(examples, "examples"), sample_rows).toArrow()
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    subwords = Ragged.of_bytes(sample["subwords"], "u2").values.reshape(-1, _EXAMPLE_SUBWORDS)
+    counts = sample["counts"].to_numpy()
     held = np.arange(len(labels)) % 5 == 4
-    trained = _descend(subwords[~held], labels[~held], max(len(languages), 1), seed)
+    trained = _descend(counts[~held], labels[~held], max(len(languages), 1), seed)
     model = LanguageModel(tuple(languages) or (UNDETERMINED,), *trained)
     if not held.any():
         return model
-    sizes = sample["size"].to_numpy()
-    return _calibrate(model, subwords[held], sizes[held], labels[held], precision)
+    excerpts = Ragged.of_bytes(sample["excerpt"].filter(held), "u2")
+    return _calibrate(model, counts[held], excerpts, labels[held], precision)
 
 
 def identify_language(model: LanguageModel, text: Column | str = "text") -> Column:
@@ -128,56 +132,75 @@ def _mean_logits(table: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.nda
     return np.column_stack(sums) / np.maximum(counts, 1)[:, None], counts
 
 
-def _draw_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _make_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's subword counts, and an excerpt of words that are drawn from all over it."""
     for batch in by_text_size(batches):
         batch = batch.filter(_has_letter(batch["text"]))
         words, subwords = _subwords(batch["text"])
-        drawn = []
+        counts, excerpts, longest = [], [], max(_EXCERPTS)
         for row, seed in enumerate(batch["seed"].to_numpy().view(np.uint64)):
-            shuffled = np.random.default_rng(seed).permutation(words.row(row))
-            drawn.append(subwords.take(shuffled[:_EXAMPLE_SUBWORDS]).values[:_EXAMPLE_SUBWORDS])
-        filled = [np.resize(own, _EXAMPLE_SUBWORDS).astype("u2").tobytes() for own in drawn]
+            counts.append(_pack_counts(subwords.take(words.row(row)).values))
+            drawn = np.random.default_rng(seed).permutation(words.row(row))[:longest]
+            excerpts.append(subwords.take(drawn).values[:longest].astype("u2").tobytes())
         yield pa.record_batch(
             {
                 "lang": batch["lang"],
-                "size": pa.array(map(len, drawn), pa.int64()),
-                "subwords": pa.array(filled, pa.binary()),
+                "counts": pa.array(counts, pa.binary()),
+                "excerpt": pa.array(excerpts, pa.binary()),
             }
         )
 
 
+def _pack_counts(subwords: np.ndarray) -> bytes:
+    """The gaps between the buckets that occur and their counts, compressed byte plane by plane."""
+    buckets, counts = np.unique(subwords, return_counts=True)
+    numbers = np.concatenate([np.diff(buckets, prepend=0), counts]).astype("<u4")
+    return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in a text, and how often."""
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    gaps, counts = np.column_stack(planes).view("<u4").reshape(2, -1)
+    return np.cumsum(gaps, dtype=np.int64), counts.astype(np.float32)
+
+
+def _mean_row(table: np.ndarray, buckets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return counts @ table.take(buckets, axis=0) / counts.sum()
+
+
 def _descend(
     examples: np.ndarray, labels: np.ndarray, classes: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
-    embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSION))
+    embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSION), np.float32)
     weights = random.normal(0, _DIMENSION**-0.5, (_DIMENSION, classes))
     for rate in np.linspace(_RATE, 0, _STEPS if len(labels) else 0):
         rows = random.integers(len(labels), size=_STEP_EXAMPLES)
-        start = random.integers(_EXAMPLE_SUBWORDS - _STEP_SUBWORDS)
-        subwords = examples[rows, start : start + _STEP_SUBWORDS].astype(np.int64)
-        hidden = embeddings[subwords].mean(axis=1)
+        texts = [_unpack_counts(packed) for packed in examples[rows]]
+        hidden = np.array([_mean_row(embeddings, *text) for text in texts])
         errors = rate * (np.eye(classes)[labels[rows]] - _softmax(hidden @ weights))
-        nudges = np.repeat(errors @ weights.T / _STEP_SUBWORDS, _STEP_SUBWORDS, axis=0)
-        cells = subwords[..., None] * _DIMENSION + np.arange(_DIMENSION)
-        np.add.at(embeddings.ravel(), cells.ravel(), nudges.ravel())
+        for (buckets, counts), nudge in zip(texts, (errors @ weights.T).astype(np.float32)):
+            embeddings[buckets] += np.outer(counts / counts.sum(), nudge)
         weights += hidden.T @ errors
-    return embeddings.astype(np.float32), weights
+    return embeddings, weights
 
 
 def _calibrate(
     model: LanguageModel,
     examples: np.ndarray,
-    sizes: np.ndarray,
+    excerpts: Ragged,
     labels: np.ndarray,
     precision: float,
 ) -> LanguageModel:
-    """Fit the scaling and the threshold on held-back examples, cut to several lengths."""
-    table, cuts = model.embeddings @ model.weights, (8, 32, 128, _EXAMPLE_SUBWORDS)
-    logits = np.array([table[example[:cut]].mean(axis=0) for cut in cuts for example in examples])
-    subwords = np.concatenate([np.minimum(sizes, cut) for cut in cuts])
-    labels = np.tile(labels, len(cuts))
+    """Fit the scaling and the threshold on held-back texts, whole and in excerpts."""
+    table = model.embeddings @ model.weights
+    short = (excerpts.row(row)[:size] for size in _EXCERPTS for row in range(len(labels)))
+    texts = chain(map(_unpack_counts, examples), ((own, np.ones(len(own))) for own in short))
+    scored = [(_mean_row(table, buckets, counts), counts.sum()) for buckets, counts in texts]
+    logits, subwords = map(np.array, zip(*scored))
+    labels = np.tile(labels, 1 + len(_EXCERPTS))
     # As in Platt scaling, targets are softened, so that few examples cannot justify certainty.
     softness, classes = 1 / (len(labels) + 2), logits.shape[1]
     targets = np.eye(classes)[labels] * (1 - softness) + softness / classes

@@ -61,6 +61,29 @@ def test_dictionary_fields_are_kept_as_written(spark, tmp_path):
     ]
 
 
+def test_a_large_dictionary_is_read_in_parts_and_keeps_its_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    rows = [(f"word{at}", "n.", 'a, "b"\r\n\n' * (at % 40)) for at in range(6000)]
+    rows[3000] = ("long", "n.", "looks,like,a record\n" * 30_000)
+    with (tmp_path / "1.csv").open("w", newline="") as file:
+        csv.writer(file).writerows(rows)
+    records = read_dictionary(session, str(tmp_path))
+    assert records.select(F.spark_partition_id()).distinct().count() > 5
+    assert tuples(records.drop("file")) == [(1, at, *row) for at, row in enumerate(rows, 1)]
+
+
+def test_damaged_dictionaries_read_the_same_in_parts(either_spark, tmp_path, monkeypatch):
+    chance = random.Random(0)
+    pieces = [b"a", b",", b'"', b',"', b"\n", b"\n", b"\r\n", b"\r", b"\xe9", b"\xef\xbb\xbf"]
+    for file_id in range(150):
+        content = b"".join(chance.choices(pieces, k=chance.randint(0, 70)))
+        (tmp_path / f"{file_id}.csv").write_bytes(content)
+    whole = tuples(read_dictionary(either_spark, str(tmp_path)))
+    monkeypatch.setattr("vicinage.sources.dictionary._BLOCK_BYTES", 6)
+    assert tuples(read_dictionary(either_spark, str(tmp_path))) == whole
+
+
 def test_a_large_archive_is_read_in_blocks_and_filtered_early(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("vicinage.sources.lexicon._BLOCK_CHARACTERS", 50)
     lines = "".join(f"mot{at}\t{'VER' if at % 3 else 'NOM'}\r\n" for at in range(1, 100))

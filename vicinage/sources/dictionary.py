@@ -1,37 +1,138 @@
 """Dictionary files: comma-separated word, word class and definition, taken by position."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+from functools import partial
+from itertools import count, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vicinage.operators.selection import attach
+from vicinage.runtime import checkpoint
 from vicinage.sources.deliveries import file_number, files_ending
 
 _NAMES = ("word", "pos", "definition")
 
 # Spark's CSV reader limits the number of fields, and cannot tell a quoted CR from half a line end.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED, _BARE = r'(?:[^"]++|"")*+', r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = rf'(?:"{_QUOTED}"?)?+{_BARE}'
 _RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD}){{0,2}}+)(?:,{_FIELD})*+"
+# What is left of a record at the start of a text that begins inside quotes.
+_REST = rf'\A{_QUOTED}"?+{_BARE}(?:,{_FIELD})*+'
+# Whole lines that end outside quotes.
+_CLOSED = rf'\A(?:(?:"{_QUOTED}"|(?!")){_BARE}(?:,|\r?\n))*+\z'
+
+_BLOCK_BYTES = 1 << 20
+_BLOCK_KEY = ["file", "block"]
+_BLOCKS = "file string, size long, block struct<start: long, number: long>, text binary"
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the `.csv` files at `path`, in a single scan without a shuffle.
+    """The records of the `.csv` files at `path`.
 
     Quoted fields may hold commas, doubled quotes and line breaks. There is no header, missing
     fields are empty, and empty lines are skipped. Columns: `file`, `file_id`, `record_no` (from 1
-    in each file), `word`, `pos` and `definition`. A task holds one whole file at a time.
+    in each file), `word`, `pos` and `definition`.
+
+    Files of up to a megabyte take a single scan without a shuffle. Larger ones are read in
+    parallel parts, so that only each record has to fit into one task.
     """
-    files = files_ending(spark, ".csv").text(path, wholetext=True)
-    named = files.select(F.col("_metadata.file_path").alias("file"), "value")
-    split = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("before", "record")
-    records = named.select("file", file_number("file").alias("file_id"), split)
+    file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size")
+    small = files_ending(spark, ".csv").text(path, wholetext=True).where(size <= _BLOCK_BYTES)
+    texts = small.select(file, F.col("value").alias("text"), F.lit(0).cast("long").alias("earlier"))
+    large = files_ending(spark, ".csv").text(path, lineSep="\n").where(size > _BLOCK_BYTES)
+    if not large.isEmpty():
+        line = F.col("value").cast("binary").alias("line")
+        lines = large.select(file, size, "_metadata.file_block_start", line)
+        blocks = checkpoint(lines.mapInArrow(partial(_gather, _BLOCK_BYTES), _BLOCKS))
+        texts = texts.unionByName(_whole_records(blocks))
+
+    split = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD))).alias("before", "record")
+    records = texts.select("file", file_number("file").alias("file_id"), "earlier", split)
     fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"))
     return records.withColumn("fields", fields).select(
         "file",
         "file_id",
-        (F.col("before") + 1).cast("long").alias("record_no"),
+        (F.col("earlier") + F.col("before") + 1).alias("record_no"),
         *(_unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(_NAMES)),
     )
 
 
+def _gather(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lines of each part of a file into numbered blocks of about `limit` bytes."""
+    numbers = count()
+    for batch in batches:
+        files, sizes, starts, lines = batch.columns
+        filled = np.cumsum(pc.binary_length(lines).to_numpy() + 1, dtype=np.int64) // limit
+        cuts = pc.not_equal(files[1:], files[:-1]).to_numpy(False)
+        cuts = cuts | (np.diff(starts.to_numpy()) != 0) | (np.diff(filled) != 0)
+        for first, stop in pairwise([0, *np.flatnonzero(cuts) + 1, len(batch)]):
+            block = pa.record_batch({"start": starts.slice(first, 1), "number": [next(numbers)]})
+            yield pa.record_batch(
+                {
+                    "file": files.slice(first, 1),
+                    "size": sizes.slice(first, 1),
+                    "block": block.to_struct_array(),
+                    "text": [b"\n".join([*lines[first:stop].to_numpy(False), b""])],
+                }
+            )
+
+
+def _quote_states(blocks: DataFrame) -> DataFrame:
+    """Per block: whether it begins `inside` quotes, and whether its last line was `unended`."""
+    text = F.col("text").cast("string")
+    effects = blocks.select(
+        *_BLOCK_KEY,
+        "size",
+        F.octet_length("text").alias("bytes"),
+        (~text.rlike(_CLOSED)).cast("int").alias("opens"),
+        (~F.concat(F.lit('"'), text).rlike(_CLOSED)).cast("int").alias("stays_open"),
+    )
+    by_file = Window.partitionBy("file")
+    in_order = by_file.orderBy("block")
+    # A block keeps the state, flips it, or sets it whatever it was. Flips count from the last set.
+    counted = effects.withColumn("flips", F.sum("opens").over(in_order) - F.col("opens"))
+    last_set = F.max(F.when(F.col("opens") == F.col("stays_open"), F.col("flips")))
+    void = F.coalesce(last_set.over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Blocks end every line, and lack the three bytes of a byte order mark.
+    surplus = F.sum("bytes").over(by_file) - F.col("size")
+    return counted.select(
+        *_BLOCK_KEY,
+        ((F.col("flips") - void) % 2 == 1).alias("inside"),
+        (F.isnull(F.lead("bytes").over(in_order)) & surplus.isin(1, 1 - 3)).alias("unended"),
+    )
+
+
+def _whole_records(blocks: DataFrame) -> DataFrame:
+    """Per block: the `text` of the records that begin in it, and the number of `earlier` ones."""
+    text, inside = F.col("text").cast("string"), F.col("inside")
+    text = F.when(F.col("unended"), F.regexp_replace(text, r"\n\z", "")).otherwise(text)
+    own = F.when(inside, F.regexp_replace(text, _REST, "")).otherwise(text)
+    parts = attach(blocks, _quote_states(blocks), _BLOCK_KEY).select(
+        *_BLOCK_KEY,
+        F.when(inside, F.regexp_extract(text, _REST, 0)).alias("rest"),
+        # After an empty line, a leading U+FEFF cannot be taken for a byte order mark.
+        F.concat(F.lit("\n"), own).alias("own"),
+    )
+    counted = parts.withColumn("records", F.regexp_count("own", F.lit(_RECORD)))
+    counted = checkpoint(counted.drop("own"))
+
+    in_order = Window.partitionBy("file").orderBy("block")
+    places = counted.select(
+        *_BLOCK_KEY,
+        F.max(F.when(F.col("records") > 0, F.col("block"))).over(in_order).alias("owner"),
+        (F.sum("records").over(in_order) - F.col("records")).alias("earlier"),
+    ).withColumn("owner", F.lag("owner").over(in_order))
+    rests = counted.where(F.isnotnull("rest")).join(places, _BLOCK_KEY)
+    ending = F.array_join(F.sort_array(F.collect_list(F.struct("block", "rest")))["rest"], "")
+    endings = rests.groupBy("file", "owner").agg(ending).toDF(*_BLOCK_KEY, "ending")
+    ended = attach(parts, places.join(endings, _BLOCK_KEY, "left"), _BLOCK_KEY)
+    return ended.select("file", F.concat_ws("", "own", "ending").alias("text"), "earlier")
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.coalesce(F.when(field.startswith('"') & field.endswith('"'), inside), field, F.lit(""))

@@ -41,7 +41,7 @@ def test_query_equals_its_sql(spark, folder, name):
 def test_findings_are_counted_and_digested(spark, folder):
     expected = []
     for doc_id, text in column(folder, "documents", "text").items():
-        found = strong_findings(text)
+        found = strong_findings(text, group=0)
         spelled, kinds = ",".join("%s:%d:%d" % own for own in found), [own[0] for own in found]
         counts = map(kinds.count, ("assign", "access", "hex"))
         expected.append((doc_id, *counts, hashlib.sha256(spelled.encode()).hexdigest()))
@@ -49,6 +49,16 @@ def test_findings_are_counted_and_digested(spark, folder):
     assert in_order(result) == in_order(expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    rows = [(1, f"😀 Token = '{'ab12' * 6}' secret=short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.credential_findings(spark, str(tmp_path)).first()
+    assert found.spans == "assign:2:35,hex:11:35"
+    assert found.base_sha256 == hashlib.sha256(found.spans.encode()).hexdigest()
+
+
 @pytest.mark.parametrize(
     ("query", "answer", "truth"),
     [

@@ -15,9 +15,9 @@ _ASSIGN += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 _STRONG = [("assign", _ASSIGN, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
 
 
-def strong_findings(text: str | None) -> list[tuple[str, int, int]]:
+def strong_findings(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     found = sorted(
-        (match.start(1), order, kind, match.end(1))
+        (match.start(group), order, kind, match.end(group))
         for order, (kind, pattern, least) in enumerate(_STRONG)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

@@ -1,9 +1,12 @@
 """Exact search and joins against a brute-force scan, on both the broadcast and the tiled path."""
 
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,6 +23,7 @@ from vicinage.operators.metrics import COSINE, INNER_PRODUCT
 from vicinage.operators.neighbours import knn_graph, knn_join
 from vicinage.operators.search import Searches
 from vicinage.operators.tiles import tiled_join
+from vicinage.runtime import TILE_ROWS, shared_folder
 
 WORDS = [
     ("beta", [1.0, 0.0]),
@@ -207,3 +211,19 @@ def test_a_few_searches_scan_the_collection_without_shuffling_it(spark, tmp_path
     above, _, below = plan_of(searches.find(items, Matcher(["key"], k=2))).partition("MapInArrow")
     assert "Partial" in above and above.count("Exchange") == 1
     assert "Exchange" not in below and "unused" not in below
+
+
+def test_many_tiles_share_one_stored_copy_of_each_vector(tiled_spark):
+    folder = Path(urlsplit(shared_folder(tiled_spark)).path)
+    earlier = set(folder.glob("blocks-*/*.parquet"))
+    queries, items = np.split(clustered(400, 8), [150])
+    asked, stored = vector_table(tiled_spark, queries, "q"), vector_table(tiled_spark, items)
+    viewed = stored.withColumn("view", F.explode(F.lit(["base", "full"])))
+    hits = knn_join(asked, ["q"], viewed, Matcher(["key"], k=3, per="view"))
+    assert "vector#" not in plan_of(hits)
+    assert tuples(hits, "view", "q", "rank", "key", "dst") == [
+        (view, *hit) for view in ("base", "full") for hit in expected_hits(queries, items, 3)
+    ]
+    files = set(folder.glob("blocks-*/*.parquet")) - earlier
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 150 + 2 * 250 and max(sizes) <= TILE_ROWS.get(tiled_spark)

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vicinage.functions.matrices import runs
+
 # A partial sum travels in chunks of this many numbers, so that many tasks share the adding up.
 _CHUNK = 16_384
 # The partial sums of this many tasks are added up first, and then those totals.
@@ -27,11 +29,12 @@ def mean_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
 def sum_batches(
     rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """The sum of `statistic` over all batches of `rows`: one array of a fixed `shape`."""
+    """The sum of `statistic` over short runs of all `rows`: one array of a fixed `shape`."""
     size = math.prod(shape)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(statistic, batches), np.zeros(shape)).ravel()
+        parts = (batch[run] for batch in batches for run in runs(len(batch)))
+        total = sum(map(statistic, parts), np.zeros(shape)).ravel()
         if total.any():
             yield _chunks({start: total[start:][:_CHUNK] for start in range(0, size, _CHUNK)})
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import null_mask, pieces, to_matrix, to_vectors
+from vicinage.functions.matrices import null_mask, pieces, piecewise, to_matrix, to_vectors
 from vicinage.functions.vectors import VECTOR_TYPE
 from vicinage.operators.aggregates import mean_vectors, sum_batches
 
@@ -137,6 +137,7 @@ class Ridge:
         """
 
         @F.arrow_udf("array<double>")
+        @piecewise
         def predict(vectors: pa.Array, targets: pa.Array) -> pa.Array:
             seen = ~null_mask(targets)
             predicted = self._unseen(to_matrix(vectors), seen, to_matrix(targets.filter(seen)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.building import clustered, vector_table
 from vicinage.functions.matrices import to_vectors
 from vicinage.operators.linear import Ridge
+from vicinage.operators.quantization import quantize, to_codes
 
 ROWS, WIDTH = 20_000, 128
 MATRIX = clustered(ROWS, WIDTH)
@@ -61,3 +62,9 @@ def test_fitting_and_predicting(rows, sent):
     Ridge.fit(examples, "vector", "y", np.zeros((WIDTH, 1)), 1).predict_unseen("vector", "y")
     assert peak(sent["partial_sums"], [pa.record_batch({"x": VECTORS, "y": targets})]) < ONE_COPY
     assert peak(sent["predict"], VECTORS, targets) < ONE_COPY
+
+
+def test_quantizing(rows, sent):
+    quantize(rows)
+    assert peak(sent["shrink"], VECTORS) < ONE_COPY
+    assert sent["shrink"](VECTORS).field("codes") == to_vectors(to_codes(np.float64(MATRIX))[1])

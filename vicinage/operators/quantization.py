@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import rounded, squared_lengths, to_matrix, to_vectors
+from vicinage.functions.matrices import piecewise, rounded, squared_lengths, to_matrix, to_vectors
 from vicinage.operators.matching import VECTOR
 
 LARGEST_CODE = 127
@@ -22,6 +22,7 @@ def quantize(rows: DataFrame) -> DataFrame:
     """Replace each usable `vector` by `peak`, `codes` and the distance `error` this causes."""
 
     @F.arrow_udf("peak double, codes array<tinyint>, error double")
+    @piecewise
     def shrink(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         peaks, codes = to_codes(matrix)

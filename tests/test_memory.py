@@ -68,3 +68,9 @@ def test_quantizing(rows, sent):
     quantize(rows)
     assert peak(sent["shrink"], VECTORS) < ONE_COPY
     assert sent["shrink"](VECTORS).field("codes") == to_vectors(to_codes(np.float64(MATRIX))[1])
+
+
+def test_classifying(rows, sent):
+    model = Ridge(40, np.zeros(WIDTH), np.zeros(2), np.ones((WIDTH, 2)), np.eye(WIDTH))
+    model.classify_unseen("vector", "label", ["a", "b"])
+    assert peak(sent["classify"], VECTORS, pa.repeat("a", ROWS)) < ONE_COPY

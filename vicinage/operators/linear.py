@@ -152,6 +152,7 @@ class Ridge:
         """As `predict_unseen` after `fit_classes`: the label with the highest output."""
 
         @F.arrow_udf("string")
+        @piecewise
         def classify(vectors: pa.Array, known: pa.Array) -> pa.Array:
             names = pa.array(labels, pa.string())
             numbers = pc.index_in(known, names).fill_null(-1).to_numpy()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import clustered, vector_table
 from vicinage.functions.matrices import to_vectors
+from vicinage.operators import close_pairs
 from vicinage.operators.linear import Ridge
 from vicinage.operators.quantization import quantize, to_codes
 
@@ -74,3 +75,8 @@ def test_classifying(rows, sent):
     model = Ridge(40, np.zeros(WIDTH), np.zeros(2), np.ones((WIDTH, 2)), np.eye(WIDTH))
     model.classify_unseen("vector", "label", ["a", "b"])
     assert peak(sent["classify"], VECTORS, pa.repeat("a", ROWS)) < ONE_COPY
+
+
+def test_placing_rows_for_close_links(rows, sent):
+    close_pairs.close_links(rows, "key", 0.5)
+    assert peak(sent["place"], VECTORS) < ONE_COPY

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.distances import ROUNDING_SLACK, pairs_within, squared_distances
-from vicinage.functions.matrices import pieces, squared_lengths, to_matrix
+from vicinage.functions.matrices import pieces, piecewise, squared_lengths, to_matrix
 from vicinage.operators.aggregates import sum_batches
 from vicinage.operators.cells import Cells, cell_count, draw_trials, learn_cells
 from vicinage.operators.components import Forest
@@ -109,6 +109,7 @@ def _place(rows: DataFrame, key: str, radius: float, recall: float | None) -> Ma
         share = _share_for_recall(rows, cells, trials, radius, recall)
 
     @F.arrow_udf(f"{SCOPE} int, {SCOPES} array<int>, in_core boolean")
+    @piecewise
     def place(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         home, visited = cells.homes(matrix), _visits(cells, matrix, radius * share)

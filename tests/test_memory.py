@@ -80,3 +80,8 @@ def test_classifying(rows, sent):
 def test_placing_rows_for_close_links(rows, sent):
     close_pairs.close_links(rows, "key", 0.5)
     assert peak(sent["place"], VECTORS) < ONE_COPY
+
+
+def test_tuning_approximate_close_pairs(rows, sent):
+    close_pairs.close_pairs(rows, "key", 0.5, exact=False)
+    assert peak(sent["partial_sums"], [pa.record_batch({"vector": VECTORS})]) < ONE_COPY

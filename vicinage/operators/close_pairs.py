@@ -140,7 +140,7 @@ def _share_for_recall(
         for piece in pieces(len(stored), len(trials)):
             pairs = pairs_within(trials, stored[piece], radius)
             (tried, left), (partners, right) = (np.unique(n, return_inverse=True) for n in pairs)
-            one, other = np.float64(trials)[tried], np.float64(stored[piece])[partners]
+            one, other = trials[tried].astype(float), stored[piece][partners].astype(float)
             here, there = cells.homes(one)[left], cells.homes(other)[right]
             met = [arrives(one, left, there, s) | arrives(other, right, here, s) for s in _SHARES]
             counts += [*np.sum(met, axis=1), len(left)]

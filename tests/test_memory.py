@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import clustered, vector_table
 from vicinage.functions.matrices import to_vectors
+from vicinage.indexes import CodeIndex
 from vicinage.operators import close_pairs
 from vicinage.operators.linear import Ridge
 from vicinage.operators.quantization import quantize, to_codes
@@ -85,3 +86,9 @@ def test_placing_rows_for_close_links(rows, sent):
 def test_tuning_approximate_close_pairs(rows, sent):
     close_pairs.close_pairs(rows, "key", 0.5, exact=False)
     assert peak(sent["partial_sums"], [pa.record_batch({"vector": VECTORS})]) < ONE_COPY
+
+
+def test_encoding_and_projecting(rows, sent, tmp_path):
+    CodeIndex.build(rows, "key", WIDTH, str(tmp_path / "index")).projection.apply("vector")
+    assert peak(sent["encode"], VECTORS) < ONE_COPY
+    assert peak(sent["project"], VECTORS) < ONE_COPY

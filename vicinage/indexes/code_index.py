@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vicinage.functions.matrices import squared_lengths, to_matrix, to_vectors
+from vicinage.functions.matrices import piecewise, squared_lengths, to_matrix, to_vectors
 from vicinage.operators.linear import Projection
 from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
 from vicinage.operators.quantization import LARGEST_CODE, to_codes
@@ -41,6 +41,7 @@ class CodeIndex:
         mean, directions = projection.mean, projection.directions
 
         @F.arrow_udf("coordinates array<tinyint>, step float, remainder float")
+        @piecewise
         def encode(vectors: pa.Array) -> pa.Array:
             centred = to_matrix(vectors) - mean
             coordinates = centred @ directions

@@ -79,6 +79,7 @@ class Projection:
         mean, directions = self.mean, self.directions
 
         @F.arrow_udf(VECTOR_TYPE)
+        @piecewise
         def project(vectors: pa.Array) -> pa.Array:
             return to_vectors(((to_matrix(vectors) - mean) @ directions).astype(np.float32))
 

@@ -10,15 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import clustered, vector_table
+from vicinage.embedders import HashingEmbedder
 from vicinage.functions.matrices import to_vectors
 from vicinage.indexes import CodeIndex
 from vicinage.operators import close_pairs
+from vicinage.operators.embedding import embed
 from vicinage.operators.linear import Ridge
 from vicinage.operators.quantization import quantize, to_codes
 
 ROWS, WIDTH = 20_000, 128
 MATRIX = clustered(ROWS, WIDTH)
 VECTORS = to_vectors(MATRIX)
+TEXTS = pa.array([f"text {number % 150} {number // 150}" for number in range(ROWS)])
 ONE_COPY = ROWS * WIDTH * 8
 
 
@@ -92,3 +95,18 @@ def test_encoding_and_projecting(rows, sent, tmp_path):
     CodeIndex.build(rows, "key", WIDTH, str(tmp_path / "index")).projection.apply("vector")
     assert peak(sent["encode"], VECTORS) < ONE_COPY
     assert peak(sent["project"], VECTORS) < ONE_COPY
+
+
+def test_embedding(sent):
+    model = HashingEmbedder(WIDTH)
+    embed("text", model)
+    assert peak(sent["embed"], [TEXTS]) < ONE_COPY
+
+
+def test_a_batch_of_several_runs_gets_each_vector_beside_its_text(spark, embedder):
+    texts = spark.range(3000, numPartitions=1).selectExpr("string(nullif(id % 1100, 0)) AS text")
+    embedded = texts.withColumn("vector", embed("text", embedder)).toArrow()
+    filled = embedded.drop_null()
+    expected = np.float32(HashingEmbedder().open()(filled["text"].to_pylist()))
+    assert np.array_equal(np.stack(filled["vector"].to_numpy()), expected)
+    assert (len(filled), embedded["vector"].null_count, embedder.texts.value) == (2997, 3, 1099)

@@ -14,6 +14,7 @@ from vicinage.embedders import HashingEmbedder
 from vicinage.functions.matrices import to_vectors
 from vicinage.indexes import CodeIndex
 from vicinage.operators import close_pairs
+from vicinage.operators.cells import Cells, assign, route
 from vicinage.operators.embedding import embed
 from vicinage.operators.linear import Ridge
 from vicinage.operators.quantization import quantize, to_codes
@@ -110,3 +111,10 @@ def test_a_batch_of_several_runs_gets_each_vector_beside_its_text(spark, embedde
     expected = np.float32(HashingEmbedder().open()(filled["text"].to_pylist()))
     assert np.array_equal(np.stack(filled["vector"].to_numpy()), expected)
     assert (len(filled), embedded["vector"].null_count, embedder.texts.value) == (2997, 3, 1099)
+
+
+def test_assigning_and_routing(rows, sent):
+    cells = Cells.around(np.float64(MATRIX[:8]), np.zeros((1, WIDTH)))
+    route(assign(rows, cells), cells, probes=2, rows=1)
+    assert peak(sent["cell_of"], VECTORS) < ONE_COPY
+    assert peak(sent["visits"], VECTORS) < ONE_COPY

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import clustered, vector_table
 from vicinage.embedders import HashingEmbedder
+from vicinage.embedders.latent import train_latent
 from vicinage.functions.matrices import to_vectors
 from vicinage.indexes import CodeIndex
 from vicinage.operators import close_pairs
@@ -118,3 +119,8 @@ def test_assigning_and_routing(rows, sent):
     route(assign(rows, cells), cells, probes=2, rows=1)
     assert peak(sent["cell_of"], VECTORS) < ONE_COPY
     assert peak(sent["visits"], VECTORS) < ONE_COPY
+
+
+def test_training_a_text_model(spark, sent):
+    train_latent(spark.createDataFrame([("a b",), ("b c",)], "text string"), "text", 2, WIDTH)
+    assert peak(sent["partial_sums"], [pa.record_batch({"text": TEXTS})]) < ONE_COPY

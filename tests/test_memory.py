@@ -17,6 +17,7 @@ from vicinage.indexes import CodeIndex
 from vicinage.operators import close_pairs
 from vicinage.operators.cells import Cells, assign, route
 from vicinage.operators.embedding import embed
+from vicinage.operators.kmeans import kmeans
 from vicinage.operators.linear import Ridge
 from vicinage.operators.quantization import quantize, to_codes
 
@@ -124,3 +125,9 @@ def test_assigning_and_routing(rows, sent):
 def test_training_a_text_model(spark, sent):
     train_latent(spark.createDataFrame([("a b",), ("b c",)], "text string"), "text", 2, WIDTH)
     assert peak(sent["partial_sums"], [pa.record_batch({"text": TEXTS})]) < ONE_COPY
+
+
+def test_clustering(rows, sent):
+    kmeans(rows, "key", WIDTH, count=2)
+    assert peak(sent["partial_sums"], [pa.record_batch({"vector": VECTORS})]) < ONE_COPY
+    assert peak(sent["place"], VECTORS) < ONE_COPY

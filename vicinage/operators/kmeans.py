@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vicinage.errors import NotSettledError
 from vicinage.functions.distances import squared_distances
-from vicinage.functions.matrices import pieces, rounded, squared_lengths, to_matrix
+from vicinage.functions.matrices import pieces, piecewise, rounded, squared_lengths, to_matrix
 from vicinage.operators.aggregates import sum_batches
 from vicinage.operators.matching import VECTOR
 from vicinage.operators.selection import draw_sample
@@ -100,6 +100,7 @@ def kmeans(
         raise NotSettledError(f"the clusters still move after {most_passes} passes")
 
     @F.arrow_udf("cluster_id int, dst double")
+    @piecewise
     def place(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
         labels = nearest_centre(matrix, centres)

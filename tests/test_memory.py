@@ -19,7 +19,9 @@ from vicinage.operators.cells import Cells, assign, route
 from vicinage.operators.embedding import embed
 from vicinage.operators.kmeans import kmeans
 from vicinage.operators.linear import Ridge
+from vicinage.operators.matching import Matcher
 from vicinage.operators.quantization import quantize, to_codes
+from vicinage.operators.search import Searches
 
 ROWS, WIDTH = 20_000, 128
 MATRIX = clustered(ROWS, WIDTH)
@@ -131,3 +133,10 @@ def test_clustering(rows, sent):
     kmeans(rows, "key", WIDTH, count=2)
     assert peak(sent["partial_sums"], [pa.record_batch({"vector": VECTORS})]) < ONE_COPY
     assert peak(sent["place"], VECTORS) < ONE_COPY
+
+
+def test_scanning(spark, rows, sent):
+    Searches(vector_table(spark, MATRIX[:200], "q"), ["q"]).find(rows, Matcher(["key"], k=3))
+    batch = pa.record_batch({"key": range(ROWS), "vector": VECTORS})
+    assert peak(sent["match"], [batch]) < ONE_COPY
+    assert sum(map(len, sent["match"]([batch[:9000], batch[9000:]]))) == 200 * 3

@@ -77,6 +77,16 @@ def test_no_anchor_stays_crowded(spark):
     assert max(row["count"] for row in pieces.groupBy("anchor").count().collect()) <= 10
 
 
+def test_near_copies_in_one_batch_give_way_before_any_join(spark):
+    passage = prose(200, "shared")
+    texts, size = distinct_texts(documents(spark, [(n, passage + chr(33 + n)) for n in range(90)]))
+    pieces, known = shared_pieces(
+        texts.coalesce(1), size, Winnowing(100, 32, False), 1024, True, any_source=True
+    )
+    assert pieces.count() == pieces.select("text").distinct().count() < known.count()
+    assert {row.source_id for row in known.collect()} == {0}
+
+
 def test_a_text_that_repeats_itself_gives_few_pieces(spark):
     texts, size = distinct_texts(documents(spark, [(1, "ha ho " * 5000)]))
     pieces, known = shared_pieces(texts, size, Winnowing(50, 16, True), 10, own_text_counts=False)

@@ -27,6 +27,7 @@ _PIECES = (
     "anchor long, text_no long, doc_id long, start long, length long, seed long, echo long, "
     "text binary"
 )
+_MARKED_PIECES = f"{_PIECES}, first struct<doc_id: long, start: long>"
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 # Windows are winnowed this many at a time, which fits the processor's cache.
 _WINDOWS_AT_ONCE = 1 << 15
@@ -131,7 +132,12 @@ class Winnowing:
 
 
 def shared_pieces(
-    texts: DataFrame, size: int, winnowing: Winnowing, crowd: int, own_text_counts: bool
+    texts: DataFrame,
+    size: int,
+    winnowing: Winnowing,
+    crowd: int,
+    own_text_counts: bool,
+    any_source: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """The pieces of `size` bytes of distinct texts whose anchor occurs more than once.
 
@@ -140,12 +146,18 @@ def shared_pieces(
     `crowd` pieces, which are thinned in two steps until they fit: equal pieces give way to their
     earliest, and the rest are cut again around longer anchors. A piece gives way to one of its
     own document only if `own_text_counts`.
+
+    With `any_source`, a source need not be the earliest of its kind. Pieces then give way to equal
+    ones of their own batch as soon as they are cut, and are never joined or shuffled.
     """
-    pieces = stage(_first_pieces(texts, size, winnowing), "pieces")
+    pieces = stage(_first_pieces(texts, size, winnowing, any_source), "pieces")
     source = F.col("first.doc_id").alias("source_id"), F.col("first.start").alias("source_start")
     place = F.struct("doc_id", "start")
     later = place > F.col("first") if own_text_counts else F.col("doc_id") > F.col("first.doc_id")
     groups, repeats = [], [pieces.withColumn("first", place).limit(0)]
+    if any_source:
+        repeats = [pieces.where(F.isnotnull("first"))]
+        pieces = pieces.where(F.isnull("first")).drop("first")
     while True:
         counted = pieces.groupBy("anchor").count().where(F.col("count") > crowd)
         crowded, crowds = stage_and_sum(counted.select("anchor"), "crowds")
@@ -166,7 +178,7 @@ def shared_pieces(
     return stack([*groups, pieces]), stack(repeats).select("text_no", "start", end, *source)
 
 
-def _first_pieces(texts: DataFrame, size: int, winnowing: Winnowing) -> DataFrame:
+def _first_pieces(texts: DataFrame, size: int, winnowing: Winnowing, marked: bool) -> DataFrame:
     # A word takes at least two bytes, and winnowing picks two anchors in so many choices.
     units = size / 2 if winnowing.by_word else size
     expected = 2 * units / (winnowing.window - winnowing.anchor + 2)
@@ -174,8 +186,26 @@ def _first_pieces(texts: DataFrame, size: int, winnowing: Winnowing) -> DataFram
     wanted = stage(anchors.groupBy("text_no").agg(F.collect_set("key").alias("wanted")), "anchors")
     joined = texts.join(wanted, "text_no")
     zeros = dict.fromkeys(["start", "echo"], F.lit(0).cast("long"))
-    whole = joined.withColumns({"doc_id": seniority(), **zeros})
-    return whole.drop("digest").mapInArrow(winnowing.cut, _PIECES)
+    whole = joined.withColumns({"doc_id": seniority(), **zeros}).drop("digest")
+    if marked:
+        return whole.mapInArrow(partial(_cut_and_mark, winnowing), _MARKED_PIECES)
+    return whole.mapInArrow(winnowing.cut, _PIECES)
+
+
+def _cut_and_mark(
+    winnowing: Winnowing, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A piece that an earlier document of its batch has too gets that place as `first`."""
+    for pieces in winnowing.cut(batches):
+        kinds = pieces["text"].dictionary_encode().indices.to_numpy()
+        ids, starts = pieces["doc_id"].to_numpy(), pieces["start"].to_numpy()
+        ranked = np.lexsort((starts, ids, kinds))
+        earliest = ranked[changes(kinds[ranked])][kinds]
+        kept = pa.array(ids[earliest] == ids)
+        places = [ids[earliest], starts[earliest]]
+        first = pa.StructArray.from_arrays(places, ["doc_id", "start"], mask=kept)
+        text = pc.if_else(kept, pieces["text"], None)
+        yield pieces.drop_columns("text").append_column("text", text).append_column("first", first)
 
 
 def map_anchor_groups(

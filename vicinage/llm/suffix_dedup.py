@@ -36,7 +36,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 100, crowd: int = 1024)
         raise ValueError("the window must hold at least 8 bytes")
     texts, size = distinct_texts(docs)
     winnowing = Winnowing(window, anchor=window // 3 - 1, by_word=False)
-    pieces, known = shared_pieces(texts, size, winnowing, crowd, own_text_counts=True)
+    pieces, known = shared_pieces(
+        texts, size, winnowing, crowd, own_text_counts=True, any_source=True
+    )
     schema = "text_no long, start long, end long"
     found = map_anchor_groups(pieces, partial(_later_strings, window), schema, _SHARD_BYTES)
     repeats = stage(found.union(known.select(found.columns)), "repeats")

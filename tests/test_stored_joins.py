@@ -1,7 +1,11 @@
 """Exact joins of large tables, whose tiles read vectors from files instead of a shuffle."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +13,29 @@ from tests.building import clustered, plan_of, tuples, vector_table
 from tests.test_search import expected_hits
 from vicinage.functions.matrices import to_vectors
 from vicinage.operators.blocks import Blocks
+from vicinage.operators.cells import Cells
 from vicinage.operators.matching import Matcher
 from vicinage.operators.neighbours import knn_join
+from vicinage.operators.pruning import cells_in_reach
+from vicinage.runtime import shared_folder
+
+
+def stored_lists(spark) -> int:
+    """How many vectors and lists of cells the shared folder holds."""
+    files = map(pq.ParquetFile, Path(urlsplit(shared_folder(spark)).path).glob("blocks-*/part-*"))
+    return sum(
+        file.metadata.num_rows * sum(map(pa.types.is_list, file.schema_arrow.types))
+        for file in files
+    )
+
+
+def test_a_pruned_join_stores_only_each_vector_and_the_first_cells(tiled_spark):
+    queries, items = np.split(clustered(270, 16, noise=1), [130])
+    asked, stored = vector_table(tiled_spark, queries, "q"), vector_table(tiled_spark, items)
+    before = stored_lists(tiled_spark)
+    hits = knn_join(asked.coalesce(1), ["q"], stored.coalesce(1), Matcher(["key"], k=3))
+    assert tuples(hits, "q", "rank", "key", "dst") == expected_hits(queries, items, 3)
+    assert stored_lists(tiled_spark) - before == 2 * len(queries) + len(items)
 
 
 def test_a_query_visits_further_cells_without_a_copy_for_each(tiled_spark):
@@ -21,6 +46,16 @@ def test_a_query_visits_further_cells_without_a_copy_for_each(tiled_spark):
     assert tuples(hits, "q", "rank", "key", "dst") == expected_hits(queries, items, 1)
 
 
+def test_cells_in_reach_leave_out_those_already_visited():
+    vectors = np.float64(clustered(2500, 4, noise=1))
+    cells = Cells.around(vectors[:9], np.zeros((1, 4)))
+    bounds, visited = np.linspace(0, 2, 2500), [[row % 9, row % 7] for row in range(2500)]
+    queries = pa.table({"vector": to_vectors(vectors), "bound": bounds, "scopes": visited})
+    reached = cells.within_reach(vectors, bounds).to_pylist()
+    expected = [sorted({*near} - {*seen}) for near, seen in zip(reached, visited)]
+    assert cells_in_reach(cells, queries).to_pylist() == expected
+
+
 def test_scattered_scopes_are_gathered_into_few_files(tiled_spark):
     rows = vector_table(tiled_spark, clustered(96, 2)).withColumn("scope", F.col("key") % 12)
     blocks = Blocks.write(rows.repartitionByRange(8, "key"), ["key"])

@@ -56,6 +56,18 @@ def test_cells_in_reach_leave_out_those_already_visited():
     assert cells_in_reach(cells, queries).to_pylist() == expected
 
 
+@pytest.mark.parametrize("bound", [0.0, 1.0, 1.414214, 100.0])
+def test_a_bound_loses_no_hit_within_it(bound):
+    vectors = clustered(65, 2, noise=3).round()
+    queries = pa.table({"q": range(15), "vector": to_vectors(vectors[:15]), "bound": [bound] * 15})
+    items = pa.table({"key": range(60), "vector": to_vectors(vectors[5:])})
+    bounded, plain = (
+        [hit for hits in matcher(queries, items) for hit in hits.to_pylist() if hit["dst"] <= bound]
+        for matcher in (Matcher(["key"], k=3, bound="bound"), Matcher(["key"], k=3))
+    )
+    assert bounded == plain != []
+
+
 def test_scattered_scopes_are_gathered_into_few_files(tiled_spark):
     rows = vector_table(tiled_spark, clustered(96, 2)).withColumn("scope", F.col("key") % 12)
     blocks = Blocks.write(rows.repartitionByRange(8, "key"), ["key"])

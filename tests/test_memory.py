@@ -91,6 +91,25 @@ def test_placing_rows_for_close_links(rows, sent):
     assert peak(sent["place"], VECTORS) < ONE_COPY
 
 
+@pytest.mark.parametrize("join", [close_pairs.close_pairs, close_pairs.close_links])
+def test_comparing_a_crowded_cell(rows, monkeypatch, join):
+    compares, tiled_join = [], close_pairs.tiled_join
+
+    def noting_join(*arguments):
+        compares.append(arguments[4])
+        return tiled_join(*arguments)
+
+    monkeypatch.setattr(close_pairs, "tiled_join", noting_join)
+    join(rows, "key", 0.5)
+    visitors = pa.table({"node": range(ROWS), "vector": VECTORS})
+    keys = range(ROWS, ROWS + 1500)
+    residents = pa.table({"resident_key": keys, "node": keys, "vector": VECTORS[700:2200]})
+    assert peak(compares[0], visitors, residents) < ONE_COPY
+    found = pa.Table.from_batches(compares[0](visitors, residents))
+    pairs = [sorted(pair) for pair in zip(found[0].to_pylist(), found[1].to_pylist())]
+    assert sorted(pairs) == [[700 + at, ROWS + at] for at in range(1500)]
+
+
 def test_tuning_approximate_close_pairs(rows, sent):
     close_pairs.close_pairs(rows, "key", 0.5, exact=False)
     assert peak(sent["partial_sums"], [pa.record_batch({"vector": VECTORS})]) < ONE_COPY

@@ -7,15 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.building import clustered, plan_of, tuples, vector_table
 from tests.test_search import expected_hits
 from vicinage.functions.matrices import to_vectors
-from vicinage.operators.blocks import Blocks
+from vicinage.operators.blocks import BlockReader, Blocks
 from vicinage.operators.cells import Cells
 from vicinage.operators.matching import Matcher
-from vicinage.operators.neighbours import knn_join
+from vicinage.operators.neighbours import knn_graph, knn_join
 from vicinage.operators.pruning import cells_in_reach
 from vicinage.runtime import shared_folder
 
@@ -46,6 +47,22 @@ def test_a_query_visits_further_cells_without_a_copy_for_each(tiled_spark):
     assert tuples(hits, "q", "rank", "key", "dst") == expected_hits(queries, items, 1)
 
 
+def test_bounds_too_large_to_broadcast_are_not_joined_with_vectors(tiled_spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_plan)
+    vectors = clustered(130, 16)
+    links = knn_graph(vector_table(tiled_spark, vectors).coalesce(1), "key", k=2)
+    with_self = expected_hits(vectors, vectors, 3)
+    expected = [(key, rank - 1, other, dst) for key, rank, other, dst in with_self if rank > 1]
+    assert tuples(links, "key", "rank", "neighbour_key", "dst") == expected
+    assert plans and not any("Join" in plan and "vector#" in plan for plan in plans)
+
+
 def test_cells_in_reach_leave_out_those_already_visited():
     vectors = np.float64(clustered(2500, 4, noise=1))
     cells = Cells.around(vectors[:9], np.zeros((1, 4)))
@@ -76,6 +93,15 @@ def test_scattered_scopes_are_gathered_into_few_files(tiled_spark):
     assert blocks.listing.count() < 12 + blocks.files
 
 
+def test_a_file_of_items_is_read_one_scope_at_a_time(tmp_path):
+    scopes = [None] * 5 + [0] * 1500 + [1] * 3 + [2] * 1000
+    items = pa.table({"key": range(len(scopes)), "scope": scopes})
+    pq.write_table(items, tmp_path / "items.parquet")
+    parts = list(BlockReader(str(tmp_path), items.schema).by_scope("items.parquet"))
+    assert [len(part) for part in parts] == [5, 1500, 3, 1000]
+    assert pa.concat_tables(parts) == items
+
+
 @pytest.mark.parametrize("interval", [4, 20, 1000])
 def test_merging_keeps_the_best_hits_of_all_blocks(monkeypatch, interval):
     monkeypatch.setattr("vicinage.operators.matching._HITS_WORTH_MERGING", interval)

@@ -7,6 +7,7 @@ enough that each row visits its home and the cells whose border is that near.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vicinage.functions.distances import ROUNDING_SLACK, pairs_within, squared_distances
-from vicinage.functions.matrices import pieces, piecewise, squared_lengths, to_matrix
+from vicinage.functions.matrices import pieces, piecewise, runs, squared_lengths, to_matrix
 from vicinage.operators.aggregates import sum_batches
 from vicinage.operators.cells import Cells, cell_count, draw_trials, learn_cells
 from vicinage.operators.components import Forest
@@ -56,7 +57,8 @@ def close_pairs(
     )
     matcher = Matcher(["resident_key"], radius=radius)
     schema = matcher.schema(visitors.schema, residents.schema)
-    met = tiled_join(visitors, [key], residents, matcher.tie_break, matcher, schema)
+    compare = partial(_match_in_runs, matcher)
+    met = tiled_join(visitors, [key], residents, matcher.tie_break, compare, schema)
 
     visitor_first = F.col(key) < F.col("resident_key")
     met_only_here = ~F.array_contains("resident_visits", F.col("home"))
@@ -89,12 +91,21 @@ def close_links(rows: DataFrame, key: str, radius: float) -> DataFrame:
     return links.unionByName(attach(core, firsts, SCOPE).drop(SCOPE))
 
 
+def _match_in_runs(
+    matcher: Matcher, visitors: pa.Table, residents: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    """Pairs within a radius do not compete, so a crowded cell is matched in short runs."""
+    for here, there in product(runs(len(visitors)), runs(len(residents))):
+        yield from matcher(visitors[here], residents[there])
+
+
 def _forest(radius: float, visitors: pa.Table, residents: pa.Table) -> Iterator[pa.RecordBatch]:
     forest = Forest(pa.chunked_array([*visitors["node"].chunks, *residents["node"].chunks]))
-    visiting, residing = (to_matrix(side[VECTOR], widen=False) for side in (visitors, residents))
-    for piece in pieces(len(visiting), len(residing)):
-        rows, columns = pairs_within(visiting[piece], residing, radius)
-        forest.link(rows + piece.start, columns + len(visiting))
+    for here, there in product(runs(len(visitors)), runs(len(residents))):
+        visiting = to_matrix(visitors[VECTOR][here], widen=False)
+        residing = to_matrix(residents[VECTOR][there], widen=False)
+        rows, columns = pairs_within(visiting, residing, radius)
+        forest.link(rows + here.start, columns + there.start + len(visitors))
     yield forest.links()
 
 

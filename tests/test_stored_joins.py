@@ -1,5 +1,7 @@
 """Exact joins of large tables, whose tiles read vectors from files instead of a shuffle."""
 
+from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -18,7 +20,10 @@ from vicinage.operators.cells import Cells
 from vicinage.operators.matching import Matcher
 from vicinage.operators.neighbours import knn_graph, knn_join
 from vicinage.operators.pruning import cells_in_reach
+from vicinage.operators.tiles import tiled_join
+from vicinage.plans.similarity import hub_words
 from vicinage.runtime import shared_folder
+from vicinage.store import ARTICLES, WORDS, Snapshot
 
 
 def stored_lists(spark) -> int:
@@ -63,6 +68,23 @@ def test_bounds_too_large_to_broadcast_are_not_joined_with_vectors(tiled_spark,
     assert plans and not any("Join" in plan and "vector#" in plan for plan in plans)
 
 
+def test_counting_hub_words_stores_no_unused_columns(tiled_spark):
+    asked, stored = np.split(clustered(270, 16, noise=1), [130])
+    articles = vector_table(tiled_spark, asked, "pageid").withColumnRenamed("vector", "embedding")
+    words = vector_table(tiled_spark, stored, "word").withColumnRenamed("vector", "embedding")
+    shared = Path(urlsplit(shared_folder(tiled_spark)).path)
+    before = set(shared.glob("blocks-*/part-*"))
+    hubs = hub_words(
+        Snapshot(replace(ARTICLES, dimension=16), articles.coalesce(1)),
+        Snapshot(replace(WORDS, dimension=16), words.selectExpr("*", "'fr' language").coalesce(1)),
+    )
+    listed = Counter(word for _, _, word, _ in expected_hits(asked, stored, 10))
+    assert tuples(hubs, "word", "times_listed") == [(word, listed[word]) for word in range(140)]
+    written = set(shared.glob("blocks-*/part-*")) - before
+    columns = {name for file in written for name in pq.read_schema(file).names}
+    assert columns == {"pageid", "word", "vector", "scope", "scopes"}
+
+
 def test_cells_in_reach_leave_out_those_already_visited():
     vectors = np.float64(clustered(2500, 4, noise=1))
     cells = Cells.around(vectors[:9], np.zeros((1, 4)))

@@ -115,6 +115,19 @@ def test_scattered_scopes_are_gathered_into_few_files(tiled_spark):
     assert blocks.listing.count() < 12 + blocks.files
 
 
+def test_queries_that_meet_few_files_leave_one_list_of_hits(tiled_spark, monkeypatch):
+    monkeypatch.setattr("vicinage.operators.tiles._TILES_PER_CORE", 0)
+    rows = vector_table(tiled_spark, clustered(96, 2)).coalesce(1)
+    items = Blocks.write(rows.selectExpr("*", "int(key % 4) AS scope"), ["key"])
+    queries = Blocks.write(items.rows.selectExpr("key q", "vector", "array(scope) scopes"), ["q"])
+    matcher = Matcher(["key"], k=3)
+    schema = matcher.schema(queries.schema, items.schema)
+    found = tiled_join(
+        queries, ["q"], items, ["key"], matcher, schema, None, lambda f: matcher.merge(["q"], f)
+    )
+    assert found.count() == 96 * 3
+
+
 def test_a_file_of_items_is_read_one_scope_at_a_time(tmp_path):
     scopes = [None] * 5 + [0] * 1500 + [1] * 3 + [2] * 1000
     items = pa.table({"key": range(len(scopes)), "scope": scopes})

@@ -105,12 +105,16 @@ def _stored_join(
     spark = queries.rows.sparkSession
     full_stripes = items.count / TILE_ROWS.get(spark) / _ITEM_BLOCKS_PER_TILE
     for_all_cores = _TILES_PER_CORE * spark.sparkContext.defaultParallelism / max(queries.files, 1)
-    stripes = math.ceil(max(min(full_stripes, _MOST_STRIPES), for_all_cores, 2))
+    whole_table = math.ceil(max(min(full_stripes, _MOST_STRIPES), 2))
+    # Queries that meet only some of the item files need only that share of the stripes.
+    same_queries = Window.partitionBy("queries")
+    share = F.count("*").over(same_queries) / max(items.files, 1)
+    stripes = F.ceil(F.greatest(share * whole_table, F.lit(for_all_cores)))
 
     asking = queries.listing.toDF("queries", SCOPE, "askers")
     work = F.expr(f"sum(double(askers) * size + (askers + size) * {_WORK_PER_ROW}) AS work")
     met = asking.join(items.listing, SCOPE).groupBy("queries", "file").agg(work)
-    turn = F.row_number().over(Window.partitionBy("queries").orderBy(F.desc("work"), "file"))
+    turn = F.row_number().over(same_queries.orderBy(F.desc("work"), "file"))
     tiles = materialize(
         met.withColumn("stripe", turn % stripes)
         .groupBy("queries", "stripe")

@@ -149,3 +149,21 @@ def test_merging_keeps_the_best_hits_of_all_blocks(monkeypatch, interval):
         for batches in (matcher.merge(["q"], found), matcher(queries, items))
     )
     assert merged == best if len(best) <= 2 * interval else merged >= best
+
+
+def test_no_task_reads_more_tiles_than_another(spark, monkeypatch):
+    monkeypatch.setattr("vicinage.operators.tiles._LEAST_WORK", 1)
+    session = spark.newSession()
+    session.conf.set("spark.vicinage.tileRows", "16")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    side = Blocks.write(vector_table(session, clustered(40, 2)).coalesce(1), ["key"])
+
+    def one_row(found):
+        yield next(found)[:1]
+
+    def keys(queries, items):
+        return queries.select(["key"]).to_batches()
+
+    schema = side.rows.select("key").schema
+    tiles = tiled_join(side, ["key"], side, ["key"], keys, schema, merge=one_row)
+    assert set(tuples(tiles.groupBy(F.spark_partition_id()).count(), "count")) == {(1,)}

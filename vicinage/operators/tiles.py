@@ -122,7 +122,8 @@ def _stored_join(
         work=F.sum("work"),
     )
     tasks = _task_count(spark, tiles.metrics["work"] or 1, tiles.count)
-    dealt = tiles.rows.repartition(max(1, min(tasks, tiles.count)))
+    # Dealing in turn starts anew in every partition, and so heaps tiles on some tasks.
+    dealt = tiles.rows.repartitionByRange(max(1, min(tasks, tiles.count)), "stripe", "queries")
     read_tiles = partial(_read_tiles, queries.read, items.read, compare, merge, meet)
     return dealt.mapInArrow(read_tiles, schema)
 

@@ -1,5 +1,6 @@
 """Work on a large batch takes less memory than one copy of that batch in double precision."""
 
+import hashlib
 import tracemalloc
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -127,6 +128,16 @@ def test_embedding(sent):
     assert peak(sent["embed"], [TEXTS]) < ONE_COPY
 
 
+def test_an_open_model_does_not_pile_up_long_tokens():
+    def encode_all(count):
+        encode = HashingEmbedder(WIDTH).open()
+        return (encode([f"{number:02000}"]) for number in range(count))
+
+    assert peak(encode_all, 2000) < peak(encode_all, 200) + 100_000
+    digest = int(hashlib.md5(b"0" * 2000).hexdigest()[:8], 16)
+    assert next(encode_all(1))[0, digest % WIDTH] == (-1) ** (digest // WIDTH)
+
+
 def test_a_batch_of_several_runs_gets_each_vector_beside_its_text(spark, embedder):
     texts = spark.range(3000, numPartitions=1).selectExpr("string(nullif(id % 1100, 0)) AS text")
     embedded = texts.withColumn("vector", embed("text", embedder)).toArrow()

@@ -159,6 +159,12 @@ def test_training_a_text_model(spark, sent):
     assert peak(sent["partial_sums"], [pa.record_batch({"text": TEXTS})]) < ONE_COPY
 
 
+def test_training_unpacks_one_long_text_at_a_time(spark, sent):
+    train_latent(spark.createDataFrame([("a b",), ("b c",)], "text string"), "text", 2, 16)
+    texts = pa.array([f"word{number}".ljust(5000, ".") for number in range(1000)])
+    assert peak(sent["partial_sums"], [pa.record_batch({"text": texts})]) < texts.nbytes / 4
+
+
 def test_clustering(rows, sent):
     kmeans(rows, "key", WIDTH, count=2)
     assert peak(sent["partial_sums"], [pa.record_batch({"vector": VECTORS})]) < ONE_COPY

@@ -59,13 +59,13 @@ def train_latent(
 
     def statistics(batch: pa.RecordBatch) -> np.ndarray:
         count_words = _word_counter(buckets)
-        counts = np.zeros((batch.num_rows, buckets))
-        for row, text in zip(counts, batch[column].to_pylist()):
-            used, weights = count_words(text)
-            row[used] = weights
-        counts = counts[counts.any(axis=1)]
+        counts, filled = np.zeros((batch.num_rows, buckets)), 0
+        for text in batch[column]:
+            used, weights = count_words(text.as_py())
+            counts[filled, used] = weights
+            filled += len(used) > 0
         texts_per_bucket = np.append(0, np.count_nonzero(counts, axis=0))
-        return np.vstack([cross_products(counts), texts_per_bucket])
+        return np.vstack([cross_products(counts[:filled]), texts_per_bucket])
 
     present = texts.select(column).where(F.isnotnull(column))
     totals = sum_batches(present, statistics, (buckets + 2, buckets + 1))

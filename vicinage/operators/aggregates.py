@@ -33,10 +33,13 @@ def sum_batches(
     size = math.prod(shape)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[run] for batch in batches for run in runs(len(batch)))
-        total = sum(map(statistic, parts), np.zeros(shape)).ravel()
+        total = np.zeros(shape)
+        for batch in batches:
+            for run in runs(len(batch)):
+                total += statistic(batch[run])
         if total.any():
-            yield _chunks({start: total[start:][:_CHUNK] for start in range(0, size, _CHUNK)})
+            for start in range(0, size, _CHUNK):
+                yield _chunks({start: total.ravel()[start:][:_CHUNK]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}

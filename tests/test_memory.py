@@ -20,7 +20,7 @@ from vicinage.operators.cells import Cells, assign, route
 from vicinage.operators.embedding import embed
 from vicinage.operators.kmeans import kmeans
 from vicinage.operators.linear import Ridge
-from vicinage.operators.matching import Matcher
+from vicinage.operators.matching import Matcher, meetings, rows_at
 from vicinage.operators.quantization import quantize, to_codes
 from vicinage.operators.search import Searches
 
@@ -111,6 +111,23 @@ def test_comparing_a_crowded_cell(rows, monkeypatch, join):
     assert sorted(pairs) == [[700 + at, ROWS + at] for at in range(1500)]
 
 
+def test_the_visitors_of_a_cell_are_not_all_copied_at_once():
+    scopes = [[key % 2] for key in range(ROWS)]
+    whole = pa.table({"key": range(ROWS), "vector": VECTORS, "scopes": scopes})
+    chunked = pa.Table.from_batches(whole.to_batches(256))
+    before, keys = pa.total_allocated_bytes(), []
+    for visitors, _ in meetings(chunked, [pa.table({"item": [0], "scope": [1]})], in_runs=True):
+        assert pa.total_allocated_bytes() - before < VECTORS.nbytes / 5
+        keys += visitors["key"].to_pylist()
+    assert keys == [*range(1, ROWS, 2)]
+
+
+@pytest.mark.parametrize("positions", [[], [2, 3, 4], [0, 0, 2, 9], [7, 1, 4]])
+def test_picking_rows_across_chunks(positions):
+    chunked = pa.Table.from_batches(pa.table({"key": range(10)}).to_batches(3))
+    assert rows_at(chunked, np.array(positions, np.int64))["key"].to_pylist() == positions
+
+
 def test_tuning_approximate_close_pairs(rows, sent):
     close_pairs.close_pairs(rows, "key", 0.5, exact=False)
     assert peak(sent["partial_sums"], [pa.record_batch({"vector": VECTORS})]) < ONE_COPY

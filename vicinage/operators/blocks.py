@@ -25,7 +25,9 @@ Router = Callable[[pa.Table], pa.ListArray]
 
 # A scope that is scattered over shorter runs than this costs more to visit than to gather.
 _SHORTEST_RUN = 256
-_ROWS_PER_READ = 1024
+# Decoding takes several times the room of the rows that it gives.
+_ROWS_PER_READ = 256
+_BYTES_PER_READ = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class BlockReader:
     schema: pa.Schema
 
     def __call__(self, file: str) -> pa.Table:
-        return pa.concat_tables(self._runs(file)).combine_chunks()
+        return pa.concat_tables(self._runs(file))
 
     def by_scope(self, file: str) -> Iterator[pa.Table]:
         """A file of items, read one scope at a time."""
@@ -49,12 +51,14 @@ class BlockReader:
             for scope, members in positions_by_value(run[SCOPE]).items()
         )
         for _, of_scope in groupby(parts, key=itemgetter(0)):
-            yield pa.concat_tables(rows for _, rows in of_scope).combine_chunks()
+            yield pa.concat_tables(rows for _, rows in of_scope)
 
     def _runs(self, file: str) -> Iterator[pa.Table]:
         file_system, root = open_folder(self.folder)
         with file_system.open_input_file(f"{root}/{file}") as source:
-            content = pq.ParquetFile(source, coerce_int96_timestamp_unit="us")
+            content = pq.ParquetFile(
+                source, buffer_size=_BYTES_PER_READ, coerce_int96_timestamp_unit="us"
+            )
             for batch in content.iter_batches(_ROWS_PER_READ, use_threads=False):
                 yield pa.table(batch).cast(self.schema)
 

@@ -20,7 +20,7 @@ from vicinage.functions.matrices import pieces, piecewise, runs, squared_lengths
 from vicinage.operators.aggregates import sum_batches
 from vicinage.operators.cells import Cells, cell_count, draw_trials, learn_cells
 from vicinage.operators.components import Forest
-from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher
+from vicinage.operators.matching import SCOPE, SCOPES, VECTOR, Matcher, meetings
 from vicinage.operators.neighbours import JOIN_CELL_DENSITY
 from vicinage.operators.selection import attach
 from vicinage.operators.tiles import tiled_join
@@ -57,8 +57,10 @@ def close_pairs(
     )
     matcher = Matcher(["resident_key"], radius=radius)
     schema = matcher.schema(visitors.schema, residents.schema)
-    compare = partial(_match_in_runs, matcher)
-    met = tiled_join(visitors, [key], residents, matcher.tie_break, compare, schema)
+    compare, meet = partial(_match_in_runs, matcher), partial(meetings, in_runs=True)
+    met = tiled_join(
+        visitors, [key], residents, matcher.tie_break, compare, schema, None, iter, meet
+    )
 
     visitor_first = F.col(key) < F.col("resident_key")
     met_only_here = ~F.array_contains("resident_visits", F.col("home"))

@@ -139,6 +139,8 @@ def _read_tiles(
     """Hold each tile's file of queries, and one scope of one of its files of items at a time."""
     for batch in batches:
         for tile in batch.to_pylist():
+            # Workers are reused, and would otherwise keep what earlier tiles and stages freed.
+            pa.default_memory_pool().release_unused()
             blocks = chain.from_iterable(map(read_items.by_scope, tile["items"]))
             met = meet(read_queries(tile["queries"]), blocks)
             yield from merge(chain.from_iterable(starmap(compare, met)))
